@@ -50,7 +50,8 @@ def fit_linear(examples: DataFrame, features: Mapping[str, str], target: str) ->
     if points.isEmpty():
         return dict.fromkeys([INTERCEPT, *features], 0.0)
     fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(points)
-    return {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.tolist()))}
+    weights = fitted.coefficients.toArray().tolist()
+    return {INTERCEPT: fitted.intercept, **dict(zip(features, weights))}
 
 
 def predict_linear(weights: Mapping[str, float], features: Mapping[str, str]) -> Column:

@@ -72,11 +72,13 @@ def serving_view(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
     return widen(rows.selectExpr(*VIEW_COLUMNS))
 
 
-def register_views(forecasts: DataFrame, cities: DataFrame) -> None:
-    """Make `forecasts`, `cities` and `serving_view` available to `spark.sql`."""
+def register_views(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Make `forecasts`, `cities` and `serving_view` available to `spark.sql`; return the view."""
+    view = serving_view(forecasts, cities)
     forecasts.createOrReplaceTempView("forecasts")
     cities.createOrReplaceTempView("cities")
-    serving_view(forecasts, cities).createOrReplaceTempView("serving_view")
+    view.createOrReplaceTempView("serving_view")
+    return view
 
 
 def selected_rows(forecasts: DataFrame, cities: DataFrame) -> DataFrame:

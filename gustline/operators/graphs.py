@@ -92,11 +92,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         "inline(array(struct(source, target), struct(target AS source, source AS target)))"
     )
     contracted = _in_chunks(both_ways, _contract, "node long, root long", chunk_edges)
-    roots, links = materialize_counting(
-        contracted.withColumn("least", F.min("root").over(Window.partitionBy("node"))),
-        "root != least",
+    by_root = Window.partitionBy("node").orderBy("root")
+    ranked = contracted.withColumns(
+        {"least": F.first("root").over(by_root), "place": F.row_number().over(by_root)}
     )
-    labels = roots.where("root = least")
+    roots, links = materialize_counting(ranked, "root != least")
+    labels = roots.where("place = 1")
     if not links:
         return labels.selectExpr("node", "root AS component")
     linked = roots.where("root != least").selectExpr("root AS source", "least AS target").distinct()

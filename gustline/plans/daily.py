@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,9 @@ class DailyRun:
     A run is known by `as_of` and `load_time`. Each finished stage is recorded under that name,
     so starting the same run again resumes after the last one, and a later load time is a new
     run. Every stage may be repeated safely, in case the job dies before its record is written.
+
+    Silver is built from the whole archive. With `lookback_days` it is built only from the files
+    issued that many days before `as_of` or since, so that the cost stays level as years go by.
     """
 
     lake: Lake
@@ -44,6 +47,7 @@ class DailyRun:
     clock: Clock = time
     strict: bool = False
     layer_format: str = "parquet"
+    lookback_days: int | None = None
 
     @property
     def folder(self) -> str:
@@ -84,7 +88,7 @@ class DailyRun:
             "fetch": self._fetch,
             "archive": self._archive,
             "silver": lambda: layers.write_silver(
-                lake, lake.bronze.read(), self.strict, self.layer_format
+                lake, self._archived_files(), self.strict, self.layer_format
             ),
             "gold": lambda: layers.write_gold(lake, self.as_of, self.model, self.layer_format),
             "load_cities": lambda: load.load_cities(lake, self.strict),
@@ -102,3 +106,9 @@ class DailyRun:
     def _archive(self) -> Counts:
         outcomes = self.fetch.outcomes.read()
         return layers.archive_documents(self.lake, outcomes, self.as_of, self.load_time)
+
+    def _archived_files(self) -> DataFrame:
+        if self.lookback_days is None:
+            return self.lake.bronze.read()
+        ages = range(self.lookback_days + 1)
+        return self.lake.bronze.read(self.as_of - timedelta(days=age) for age in ages)

@@ -6,11 +6,28 @@ shared folder. Where SQL can state a result, a constant `<NAME>_SQL` beside the
 DuckDB's dialect, over views named after the tables, and the tests hold the query to it.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 RUN_DAY = date(2025, 10, 15)
 LOAD_TIME = datetime(2025, 10, 15, 12)
 
 # The start of the day before the run, and the oldest issue date that the archive should hold.
 EVE_OF_RUN = datetime(2025, 10, 14)
 FIRST_ARCHIVED_DAY = date(2025, 10, 6)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, member in vars(importlib.import_module(module.name)).items():
+            is_public_function = inspect.isfunction(member) and not name.startswith("_")
+            if is_public_function and [*inspect.signature(member).parameters] == ["spark", "folder"]:
+                found[name] = member
+    return found

@@ -30,6 +30,14 @@ def catalog_as_csv(inputs: Inputs) -> DataFrame:
     return read_catalog(inputs.spark, path)
 
 
+def scan_city_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the catalog as the CSV reader sees it, in file order."""
+    return catalog_as_csv(Inputs(spark, folder)).orderBy("src_order").drop("src_order")
+
+
+SCAN_CITY_CATALOG_SQL = "SELECT * EXCLUDE (src_order) FROM city_catalog ORDER BY src_order"
+
+
 def select_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Read the CSV catalog, write the layer of cities that get forecasts, and return it."""
     lake = Lake(spark, new_workspace(spark, "lake"))

@@ -25,8 +25,7 @@ DEFAULT_SELECTION_SQL = f"""
 
 def serving_view(spark: SparkSession, folder: str) -> DataFrame:
     """The flat view of forecasts with their cities. It and both tables get names for SQL."""
-    dashboard.register_views(*Inputs(spark, folder).store())
-    return spark.table("serving_view")
+    return dashboard.register_views(*Inputs(spark, folder).store())
 
 
 SERVING_VIEW_SQL = f"""

@@ -8,6 +8,7 @@ from gustline.queries import FIRST_ARCHIVED_DAY, RUN_DAY
 from gustline.queries.catalog import SELECTED_IDS_SQL, SELECTED_LINES_SQL
 from gustline.queries.scoring import CATEGORY_COLUMNS_SQL, WEEKDAY_COLUMNS_SQL, WITH_RISK_SQL
 from gustline.schemas import CITY_DAY, MEASURES, WHOLE_MEASURES
+from gustline.sources.archive import export_archive_tree, read_archive_tree
 from gustline.sources.inputs import Inputs
 from gustline.sources.lake import Lake
 from gustline.sources.workspace import new_workspace
@@ -46,11 +47,11 @@ def newest_weather(inputs: Inputs) -> DataFrame:
     return silver.newest_per_city_day(bronze.flatten_files(inputs.files()))
 
 
-def lake_with_silver(inputs: Inputs) -> Lake:
+def lake_with_silver(inputs: Inputs, file_format: str = "parquet") -> Lake:
     """A new lake in which the cities have been selected and silver has been built."""
     lake = Lake(inputs.spark, new_workspace(inputs.spark, "lake"))
     layers.write_selected_cities(lake, inputs.catalog())
-    layers.write_silver(lake, inputs.files())
+    layers.write_silver(lake, inputs.files(), file_format=file_format)
     return lake
 
 
@@ -81,6 +82,16 @@ NEWEST_WEATHER_SQL = f"""
 """
 
 
+def scan_bronze_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the archive as a folder tree of JSON documents, and flatten it from there."""
+    tree = new_workspace(spark, "tree")
+    export_archive_tree(Inputs(spark, folder).files(), tree)
+    return bronze.flatten_files(read_archive_tree(spark, f"{tree}/bronze"))
+
+
+SCAN_BRONZE_JSON_SQL = FLATTEN_BRONZE_SQL
+
+
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the files that cannot be read as forecasts, and list them with their reason."""
     quarantine = Lake(spark, new_workspace(spark, "lake")).rejected_files
@@ -105,6 +116,14 @@ BUILD_SILVER_SQL = f"""
 """
 
 
+def scan_layer_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the silver layer as CSV, for tools that need text, and read it back."""
+    return lake_with_silver(Inputs(spark, folder), "csv").silver.read()
+
+
+SCAN_LAYER_CSV_SQL = BUILD_SILVER_SQL
+
+
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Write the gold layer as CSV from the stored silver layer, and return it."""
     lake = lake_with_silver(Inputs(spark, folder))

@@ -1,12 +1,23 @@
-"""The bronze archive as input: a folder tree of JSON documents, or a table of their texts."""
+"""The bronze archive in its two forms: a folder tree of JSON documents, or a table of their texts."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.errors import MissingData
+from gustline.operators.keyed import spread
+from gustline.shipping import ship_with_tasks
 from gustline.sources.locations import Location
 
+ship_with_tasks(__name__)
+
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archive file. A path ending in `.parquet` is a table, any other a folder tree."""
@@ -31,3 +42,38 @@ def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast(schemas.TIMESTAMP).alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def _write_document(system: FileSystem, root: str, file_path: str, body: str) -> None:
+    path = posixpath.normpath(f"{root}/{file_path}")
+    if not path.startswith(f"{root}/"):
+        raise ValueError(f"{file_path} would lie outside the exported archive")
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(body.encode())
+    system.move(draft, path)
+
+
+def export_archive_tree(files: DataFrame, folder: str) -> int:
+    """Write each row as a file under the new `folder`, for tools that want single documents.
+
+    Executors write in parallel. A document gets its name only when it is whole, so a task that
+    is lost leaves no half of one. Returns the number of files.
+    """
+    target = Location(files.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    (target / "bronze").make_folder()
+    address = quote(target.absolute(), safe="/:@")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(address)
+        for batch in batches:
+            for row in batch.to_pylist():
+                _write_document(system, root, **row)
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    written = spread(files.select("file_path", "body"), "file_path").mapInArrow(write, "files long")
+    return written.agg(F.sum("files")).first()[0] or 0

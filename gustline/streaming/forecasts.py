@@ -32,7 +32,7 @@ def bronze_ingest(files: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL)
     Bad files go to `<path>/quarantine` and stop nothing.
     """
     newest = NewestForecasts(files.sparkSession, path, model)
-    return StreamJob(files, newest.absorb, newest.table.read, path)
+    return StreamJob(files, newest.absorb, newest.table.read, path, newest.quarantine.read)
 
 
 def distinct_history(forecasts: DataFrame, path: str) -> StreamJob:
@@ -78,7 +78,7 @@ def risk_upsert(
 
     scored = with_risk(forecasts, model)
     stream = scored.withColumn("days_ahead", F.datediff("forecast_date", "issue_date"))
-    return StreamJob(stream, absorb, table.read, path)
+    return StreamJob(stream, absorb, table.read, path, quarantine.read)
 
 
 def risk_alerts(forecasts: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL) -> StreamJob:

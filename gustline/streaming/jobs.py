@@ -30,12 +30,13 @@ def read_landing(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the sink for its batches, and the way to read the result so far."""
+    """A stream, the sink for its batches, and the ways to read its result and its quarantine."""
 
     stream: DataFrame
     absorb: Callable[[DataFrame], None]
     result: Callable[[], DataFrame]
     path: str
+    rejected: Callable[[], DataFrame] | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume. `availableNow=True` catches up and stops; see Spark's `trigger`."""
