@@ -142,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, parents=shared)
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, help=action.__doc__, parents=shared)
         added.set_defaults(action=action)
         return added.add_argument
 

@@ -61,7 +61,7 @@ def _smoothed_chances(seen: np.ndarray, risky: np.ndarray) -> list[list[float]]:
 
 
 def predict(rows: DataFrame, chances: Sequence[Sequence[float]]) -> DataFrame:
-    """Add `high_chance` to rows with `lead_days` and `risk_score`, from a fitted or loaded table."""
+    """Add `high_chance` by `lead_days` and `risk_score`, from a fitted or loaded table."""
     table = ", ".join(f"array({', '.join(f'{chance}D' for chance in lead)})" for lead in chances)
     return rows.withColumn("high_chance", F.expr(f"array({table})[lead_days - 1][{_BAND}]"))
 

@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Mapping
+from itertools import combinations_with_replacement
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 
-# Just enough regularisation to give one answer where features depend on one another.
-_RIDGE = 1e-6
+# Just enough damping that a constant feature gets no weight from rounding noise.
+_RIDGE = 1e-9
 
 
 def save_model(spark: SparkSession, path: str, model: Any, report: Mapping[str, Any]) -> None:
@@ -44,14 +44,24 @@ def load_report(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 def fit_linear(examples: DataFrame, features: Mapping[str, str], target: str) -> dict[str, float]:
-    """Least-squares weights of named SQL expressions for `target`; all zero without examples."""
-    vector = array_to_vector(F.expr(f"array({', '.join(features.values())})").cast("array<double>"))
-    points = examples.select(vector.alias("features"), F.expr(target).alias("label"))
-    if points.isEmpty():
-        return dict.fromkeys([INTERCEPT, *features], 0.0)
-    fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(points)
-    weights = fitted.coefficients.toArray().tolist()
-    return {INTERCEPT: fitted.intercept, **dict(zip(features, weights))}
+    """Least-squares weights of named SQL expressions for `target`; all zero without examples.
+
+    One aggregation gives the means of all terms and of their products, and the fit needs no more.
+    """
+    terms = ["1", *features.values(), target]
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    numbers = examples.selectExpr(*(f"double({term}) AS t{n}" for n, term in enumerate(terms)))
+    found = numbers.selectExpr(*(f"coalesce(avg(t{a} * t{b}), 0)" for a, b in pairs)).first()
+    moments = np.empty((len(terms), len(terms)))
+    for (a, b), moment in zip(pairs, found):
+        moments[a, b] = moments[b, a] = moment
+
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    ridge = np.diag(_RIDGE * (1 + means[:-1] ** 2))
+    weights = np.linalg.lstsq(covariance[:-1, :-1] + ridge, covariance[:-1, -1])[0]
+    intercept = means[-1] - weights @ means[:-1]
+    return dict(zip([INTERCEPT, *features], map(float, [intercept, *weights])))
 
 
 def predict_linear(weights: Mapping[str, float], features: Mapping[str, str]) -> Column:

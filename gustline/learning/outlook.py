@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 
 from gustline.functions.numbers import tenths
 from gustline.learning.models import save_model
-from gustline.schemas import CITY_DAY
-from gustline.sources.workspace import materialize
+from gustline.schemas import CITY_DAY, DOUBLE, LONG, struct_of
+from gustline.sources.tables import Layer
 
 # The overall mean counts as this many of a city's own days.
 PRIOR_DAYS = 10
 
+CITY_HISTORIES = struct_of(city_id=LONG, days=LONG, tenths=LONG, last_score=DOUBLE)
+
 
 def learn_outlook(forecasts: DataFrame, split: date, model_path: str) -> DataFrame:
     """Train on the days before `split` and predict the week that starts seven days after it.
 
     Each prediction stands beside the city's last known score, the rival to beat, and the stored
-    score of that day if there is one.
+    score of that day if there is one. The cities' totals are stored with the model.
     """
-    cities = materialize(
+    histories = Layer(forecasts.sparkSession, f"{model_path}/cities", CITY_HISTORIES)
+    histories.replace(
         forecasts.where(F.col("forecast_date") < split)
         .groupBy("city_id")
         .agg(
@@ -33,6 +36,7 @@ def learn_outlook(forecasts: DataFrame, split: date, model_path: str) -> DataFra
             F.expr("double(max_by(risk_score, forecast_date)) AS last_score"),
         )
     )
+    cities = histories.read()
     overall = cities.selectExpr("sum(tenths) / sum(days) / 10").first()[0] or 0.0
     shrunk = f"(tenths / 10 + {PRIOR_DAYS * overall}D) / (days + {PRIOR_DAYS})"
 

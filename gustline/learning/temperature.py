@@ -53,7 +53,8 @@ def examples(history: DataFrame) -> DataFrame:
 
 def correct(rows: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Add `corrected_value` to `examples`, with weights that were just fitted or loaded."""
-    return rows.withColumn("corrected_value", F.col("raw_value") + predict_linear(weights, FEATURES))
+    correction = predict_linear(weights, FEATURES)
+    return rows.withColumn("corrected_value", F.col("raw_value") + correction)
 
 
 def learn_correction(history: DataFrame, split: date, model_path: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gustline.functions import documents, file_names
 from gustline.functions.dates import local_time
-from gustline.operators.keyed import spread
 from gustline.schemas import MEASURE_TYPES
 
 # Among the rows of one city and date, the greatest in these columns is the newest forecast.
@@ -21,7 +20,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     gets a `reason`: bad_name, bad_json, no_days, uneven or bad_value. The result is a small
     fraction of the archive, so a job that needs both kinds can cache it.
     """
-    parsed = spread(files.where(file_names.is_json_file()), "file_path").withColumns(
+    parsed = files.where(file_names.is_json_file()).withColumns(
         {
             "city_id": file_names.city_id_of(),
             "issue_date": file_names.issue_date_of(),

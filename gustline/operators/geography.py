@@ -4,22 +4,32 @@ Distances are great-circle. A place with coordinates off the globe takes no part
 """
 
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.dates import week_start
 from gustline.functions.numbers import tenths
 from gustline.functions.risk import is_high, is_safe
 from gustline.operators.cities import COUNTRY, in_country
 from gustline.operators.gold import is_past
 from gustline.operators.graphs import connected_components, nearest_origins
 from gustline.operators.keyed import attach
-from gustline.operators.proximity import CROWD_SIZE, cube_of, locate, nearest, neighbourhoods
+from gustline.operators.proximity import (
+    CROWD_SIZE,
+    arc_km,
+    cube_of,
+    locate,
+    nearest,
+    neighbourhoods,
+)
 from gustline.schemas import CITY_DAY
 from gustline.sources.workspace import materialize
 
 _BLOCK_DAY = ["block", "part", "forecast_date"]
+_WEEKDAYS = range(7)
 
 # Graph nodes are numbered region by region, so that most links stay within one task.
 _REGION_KM = 2000
@@ -49,7 +59,10 @@ def nearest_safe_city(
         crowd_size=crowd_size,
     )
     return risky.join(found, list(CITY_DAY), "left").selectExpr(
-        *CITY_DAY, "safe_city_id", "metres / 1000 AS distance_km", "double(risk_score) AS safe_score"
+        *CITY_DAY,
+        "safe_city_id",
+        "metres / 1000 AS distance_km",
+        "double(risk_score) AS safe_score",
     )
 
 
@@ -98,6 +111,30 @@ def _dates_of(days: DataFrame) -> Column:
     return days.agg(F.collect_set("forecast_date")).scalar()
 
 
+def _temperature_weeks(forecasts: DataFrame) -> DataFrame:
+    """Each city's weeks, with the seven maxima in tenths as `own`; null where there is none."""
+    value = tenths("temperature_2m_max").cast("int")
+    days = (F.max(F.when(F.weekday("forecast_date") == n, value)) for n in _WEEKDAYS)
+    weeks = forecasts.groupBy("city_id", week_start("forecast_date").alias("week"))
+    return weeks.agg(F.array(*days).alias("own"))
+
+
+def _block_weeks(weeks: DataFrame, crowd_members: DataFrame) -> DataFrame:
+    """The weeks of each block as `others`, each standing for `count` cities.
+
+    A crowd is a histogram: one row per day and temperature, with the other days left empty.
+    """
+    one_day = f"transform(array{tuple(_WEEKDAYS)}, n -> IF(n = weekday, value, NULL))"
+    of_crowds = (
+        weeks.join(crowd_members, "city_id")
+        .selectExpr("block", "part", "week", "posexplode(own) AS (weekday, value)")
+        .groupBy("block", "part", "week", "weekday", "value")
+        .count()
+        .selectExpr("block", "part", "week", f"{one_day} AS others", "count")
+    )
+    return of_crowds.union(weeks.selectExpr("city_id", "0L", "week", "own", "1L"))
+
+
 def neighbour_outliers(
     forecasts: DataFrame,
     cities: DataFrame,
@@ -109,35 +146,35 @@ def neighbour_outliers(
     """Temperatures more than `tolerance` degrees off the median of the surrounding cities.
 
     That needs half of the neighbours to be so far off on one side, which plain counts can tell.
-    Exact medians are computed only for the few rows that pass this test.
+    Exact medians are computed only for the few rows that pass this test. A row carries a whole
+    week, so the join between neighbours moves a seventh of the rows.
     """
     near = neighbourhoods(located_cities(cities), radius_km, crowd_size)
-    readings = forecasts.where("temperature_2m_max IS NOT NULL").select(
-        *CITY_DAY, tenths("temperature_2m_max").alias("own")
-    )
-    of_cities = readings.selectExpr(
-        "city_id AS block", "0L AS part", "forecast_date", "own AS other", "1L AS count"
-    )
-    of_crowds = readings.join(near.crowd_members, "city_id").withColumnRenamed("own", "other")
-    histograms = of_cities.unionByName(of_crowds.groupBy(*_BLOCK_DAY, "other").count())
+    weeks = materialize(_temperature_weeks(forecasts))
+    blocks = _block_weeks(weeks, near.crowd_members)
 
     def surroundings(rows: DataFrame) -> DataFrame:
-        return rows.join(near.reach, "city_id").join(histograms, _BLOCK_DAY)
+        return rows.join(near.reach, "city_id").join(blocks.hint("merge"), ["block", "part", "week"])
 
     limit = round(tolerance * 10)
+    tallies = ", ".join(
+        f"struct(sum(IF(others[{n}] IS NULL, 0, count)) - 1 AS neighbour_count,"
+        f" sum(IF(others[{n}] - own[{n}] > {limit}, count, 0)) AS warmer,"
+        f" sum(IF(own[{n}] - others[{n}] > {limit}, count, 0)) AS colder)"
+        for n in _WEEKDAYS
+    )
     suspects = (
-        surroundings(readings)
-        .groupBy(*CITY_DAY, "own")
-        .agg(
-            F.expr("sum(count) - 1 AS neighbour_count"),
-            F.expr(f"sum(IF(other - own > {limit}, count, 0)) AS warmer"),
-            F.expr(f"sum(IF(own - other > {limit}, count, 0)) AS colder"),
-        )
+        surroundings(weeks)
+        .groupBy("city_id", "week", "own")
+        .agg(F.expr(f"array({tallies}) AS tallies"))
+        .selectExpr("*", "posexplode(tallies) AS (weekday, tally)")
+        .selectExpr("city_id", "week", "weekday", "own[weekday] AS own", "tally.*")
         .where(f"neighbour_count BETWEEN {least_neighbours} AND 2 * greatest(warmer, colder)")
     )
     suspect = [*CITY_DAY, "own", "neighbour_count"]
     return (
         surroundings(materialize(suspects))
+        .selectExpr("*", "date_add(week, weekday) AS forecast_date", "others[weekday] AS other")
         .groupBy(*suspect, "other")
         .agg(F.expr("sum(count) - IF(other = own, 1, 0) AS count"))
         .groupBy(*suspect)
@@ -220,6 +257,27 @@ def storm_systems(
     return attach(members, systems, ["component"]).drop("node", "component")
 
 
+def storm_tracks(systems: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each day of each of `storm_systems`: its cities, its people, its centre and how far it moved.
+
+    The centre is the mean of the cities' points in space, so it is right across the 180th meridian.
+    """
+    system = ("system_date", "system_city_id")
+    days = (
+        systems.join(located_cities(cities), "city_id")
+        .groupBy(*system, "forecast_date")
+        .agg(
+            F.count("*").alias("city_count"),
+            F.expr("coalesce(sum(population), 0) AS people"),
+            F.expr("degrees(atan2(sum(z), hypot(sum(x), sum(y)))) AS lat"),
+            F.expr("degrees(atan2(sum(y), sum(x))) AS lng"),
+        )
+    )
+    by_day = Window.partitionBy(*system).orderBy("forecast_date")
+    chord = reduce(F.hypot, (F.col(axis) - F.lag(axis).over(by_day) for axis in "xyz"))
+    return locate(days).withColumn("moved_km", arc_km(chord)).drop("x", "y", "z")
+
+
 def safe_route_legs(
     forecasts: DataFrame,
     cities: DataFrame,

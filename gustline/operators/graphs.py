@@ -118,7 +118,8 @@ def _relax(edges: pa.Table) -> dict[str, np.ndarray]:
     improved = np.zeros(len(nodes), dtype=bool)
     active = distance != _UNREACHED
     while (taken := np.flatnonzero(active[source])).size:
-        to, far, start = target[taken], distance[source[taken]] + length[taken], origin[source[taken]]
+        come_from, to = source[taken], target[taken]
+        far, start = distance[come_from] + length[taken], origin[come_from]
         better = (far < distance[to]) | ((far == distance[to]) & (start < origin[to]))
         to, far, start = to[better], far[better], start[better]
         order = np.lexsort((start, far, to))

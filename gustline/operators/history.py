@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from gustline.functions.dates import period_start
 from gustline.functions.numbers import finite_or_null, nan_to_null
-from gustline.functions.risk import is_high
+from gustline.functions.risk import is_high, is_scorable
 from gustline.model import DEFAULT_MODEL, RiskModel
 from gustline.operators.gold import scored_only, with_risk
-from gustline.operators.keyed import keep_latest
-from gustline.schemas import CITY_DAY, FRACTIONAL_MEASURES
+from gustline.operators.keyed import attach, keep_latest
+from gustline.schemas import CITY_DAY, FRACTIONAL_MEASURES, SCORED_MEASURES
 
 ISSUE_KEY = ("city_id", "issue_date", "forecast_date")
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -50,6 +50,29 @@ def latest_forecasts(history: DataFrame) -> DataFrame:
     return without_nan(keep_latest(history, CITY_DAY, ISSUE_ORDER))
 
 
+def rescued_scores(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Scores for the city-days whose newest forecast has none, with holes filled from older rows.
+
+    Without this, one missing measure makes a day critical. Each scored measure comes from the
+    newest row that has it, and `oldest_issue_date` tells how far back that reached. The score
+    stays null where no row has the measure.
+    """
+    holed = latest_forecasts(history).where(~is_scorable()).select(*CITY_DAY, "weather_code")
+    rows = attach(without_nan(history).drop("weather_code"), holed, CITY_DAY)
+    newest_known = (
+        F.max(F.when(F.isnotnull(name), F.struct(*ISSUE_ORDER, name))).alias(name)
+        for name in SCORED_MEASURES
+    )
+    filled = (
+        rows.groupBy(*CITY_DAY, "weather_code")
+        .agg(*newest_known)
+        .withColumn("oldest_issue_date", F.least(*(f"{m}.issue_date" for m in SCORED_MEASURES)))
+        .withColumns({name: F.col(f"{name}.{name}") for name in SCORED_MEASURES})
+    )
+    scored = with_risk(filled, model)
+    return scored.select(*CITY_DAY, "oldest_issue_date", "risk_score", "risk_level")
+
+
 def stack_snapshots(history: DataFrame, flat: DataFrame) -> DataFrame:
     """All rows of the history and of the archive. A column that one side lacks is null there."""
     return without_nan(history).unionByName(flat.drop("day_index"), allowMissingColumns=True)
@@ -120,17 +143,22 @@ def forecast_at_cutoff(
     return known.selectExpr(*CITY_DAY, *(f"IF(in_time, {name}, NULL) AS {name}" for name in values))
 
 
+def scored_fetches(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """The rows that have a score, reduced to that score and whether its level is `high`."""
+    scored = scored_only(history, model)
+    return scored.select(*CITY_DAY, "fetch_id", "fetched_at", "risk_score", is_high().alias("high"))
+
+
 def risk_alerts(scored: DataFrame) -> DataFrame:
     """The fetches at which a city-day turned risky ('raised') or calm again ('cleared').
 
-    `scored` holds every distinct scored fetch, so a much-fetched city-day can be of any size.
-    Its series is therefore cut into minutes. Most rows find their predecessor within the
-    minute; only each minute's first row goes on to meet the last state of the minute before.
+    `scored` holds every distinct row of `scored_fetches`, so a much-fetched city-day can be of
+    any size. Its series is therefore cut into minutes. Most rows find their predecessor within
+    the minute; only each minute's first row goes on to meet the last state of the minute before.
     """
     minute = Window.partitionBy(*CITY_DAY, "minute").orderBy(*FETCH_ORDER)
     whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = scored.withColumns({"high": is_high(), "minute": period_start("fetched_at", 1)})
-    rows = rows.withColumns(
+    rows = scored.withColumn("minute", period_start("fetched_at", 1)).withColumns(
         {"was_high": F.lag("high").over(minute), "ends_high": F.last("high").over(whole_minute)}
     )
     carried = F.lag("ends_high", 1, False).over(Window.partitionBy(*CITY_DAY).orderBy("minute"))

@@ -51,17 +51,6 @@ def attach(
     return rows.join(other, same_key, how).drop(*(f"_{key}" for key in keys))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of an input that has too few splits for the costly step after it.
-
-    An input with enough splits, which is any large one, is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, key)
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, without moving them to one task.
 

@@ -12,7 +12,7 @@ from gustline.functions.numbers import mean_of_tenths, tenths
 from gustline.functions.risk import is_high, is_safe
 from gustline.model import DEFAULT_MODEL, RiskModel
 from gustline.operators.gold import SUB_SCORES, is_past, with_sub_scores
-from gustline.operators.keyed import keep_first
+from gustline.operators.keyed import keep_first, number_rows
 from gustline.schemas import CITY_DAY
 
 
@@ -99,7 +99,7 @@ def next_safe_day(forecasts: DataFrame) -> DataFrame:
 
 
 def risk_drivers(forecasts: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Each city's risky days by their largest sub-score: wind, rain, temp or code, in that order."""
+    """Each city's risky days by their largest sub-score. Ties go to wind, then rain, then temp."""
     scores = F.array(*(F.round(name, 9) for name in SUB_SCORES))
     causes = F.lit([name.removesuffix("_score") for name in SUB_SCORES])
     largest = F.expr("int(array_position(scores, array_max(scores)))")
@@ -111,3 +111,19 @@ def risk_drivers(forecasts: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Data
     )
     all_causes = F.sum("high_days").over(Window.partitionBy("city_id"))
     return counts.withColumn("share", F.col("high_days") / all_causes)
+
+
+def fetch_priority(forecasts: DataFrame, cities: DataFrame, as_of: date) -> DataFrame:
+    """The order in which to fetch the stored cities when the quota will not cover them all.
+
+    The city with the fewest days left in its outlook comes first. Among equals it is the one with
+    the worst coming day, and then the largest.
+    """
+    outlooks = (
+        forecasts.where(~is_past(as_of))
+        .groupBy("city_id")
+        .agg(F.count("*").alias("days_left"), F.expr("double(max(risk_score)) AS peak_score"))
+    )
+    needs = cities.selectExpr("id AS city_id", "population").join(outlooks, "city_id", "left")
+    order = ["days_left", F.desc("peak_score"), F.desc_nulls_last("population"), "city_id"]
+    return number_rows(needs.fillna({"days_left": 0}), order, "priority")

@@ -39,7 +39,9 @@ _BOX = [f"{end}_{axis}" for axis in _AXES for end in ("low", "high")]
 
 
 def _length(template: str) -> str:
-    return f"sqrt({' + '.join(f'pow({template.format(axis)}, 2)' for axis in _AXES)})"
+    """SQL for the length of the vector whose component on each axis is `template`."""
+    squares = (f"({template}) * ({template})".format(axis) for axis in _AXES)
+    return f"sqrt({' + '.join(squares)})"
 
 
 _CHORD = _length("{0} - p{0}")
@@ -47,9 +49,15 @@ _TO_NEAR_SIDE = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
 _TO_FAR_SIDE = _length("greatest({0} - low_{0}, high_{0} - {0})")
 
 
-def chord_km(arc_km: float) -> float:
-    """The straight line between two places that are `arc_km` apart on the surface."""
-    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+def chord_km(arc: float) -> float:
+    """The straight line between two places that are `arc` km apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(arc / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def arc_km(chord: Column) -> Column:
+    """The way over the surface between two places that are `chord` km apart in a straight line."""
+    half_sine = chord / (2 * EARTH_RADIUS_KM)
+    return F.asin(F.when(half_sine > 1, 1.0).otherwise(half_sine)) * (2 * EARTH_RADIUS_KM)
 
 
 def locate(places: DataFrame) -> DataFrame:
@@ -91,11 +99,11 @@ def _visit_cubes(searches: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _meet(visits: DataFrame, points: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
-    diameter = f"{2 * EARTH_RADIUS_KM}D"
+    """Join visits to points. Spark takes exploded rows for few, so it must not broadcast them."""
     return (
-        visits.join(points, [*keys, "cube", "part"])
+        visits.join(points.hint("merge"), [*keys, "cube", "part"])
         .where(f"{_CHORD} <= {chord_km(radius_km)}D")
-        .withColumn("distance_km", F.expr(f"{diameter} * asin(least({_CHORD} / {diameter}, 1))"))
+        .withColumn("distance_km", arc_km(F.expr(_CHORD)))
         .drop("cube", "part", *_AS_POINT.values())
     )
 
@@ -128,7 +136,8 @@ def _split_crowds(
     be split, but neither does any search need to look inside it; its points get a null part.
     """
     eighth = " + ".join(
-        f"IF(p{axis} > (low_{axis} + high_{axis}) / 2, {2**bit}, 0)" for bit, axis in enumerate(_AXES)
+        f"IF(p{axis} > (low_{axis} + high_{axis}) / 2, {2**bit}, 0)"
+        for bit, axis in enumerate(_AXES)
     )
     has_extent = " OR ".join(f"low_{axis} < high_{axis}" for axis in _AXES)
     points = points.withColumn("parts", F.expr("CAST(array() AS ARRAY<BIGINT>)"))
@@ -142,7 +151,7 @@ def _split_crowds(
             {
                 "parts": F.expr("IF(crowd IS NULL, parts, array_append(parts, part))"),
                 "part": F.expr(
-                    f"CASE WHEN crowd IS NULL THEN part WHEN {has_extent} THEN 8 * part + {eighth} END"
+                    f"IF(crowd IS NULL, part, IF({has_extent}, 8 * part + {eighth}, NULL))"
                 ),
             }
         )

@@ -1,7 +1,8 @@
 """Risk summed up over many cities: by level, by region and week, and by map tile."""
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,21 +17,26 @@ from gustline.operators.reports import with_city
 GRAINS = ["region_week", "region", "week", "total"]
 
 
-def _partial_totals() -> list[Column]:
+def _totals() -> list[Column]:
     return [
         F.count("*").alias("days"),
         F.count_if(is_high()).alias("high"),
         F.sum(tenths("risk_score")).alias("score_tenths"),
-        F.max("risk_score").alias("peak"),
+        F.max(tenths("risk_score")).alias("peak"),
     ]
 
 
-def _merged_totals(rows_name: str, high_name: str) -> list[Column]:
+def _merged_totals() -> list[Column]:
+    sums = (F.sum(name).alias(name) for name in ("days", "high", "score_tenths"))
+    return [*sums, F.max("peak").alias("peak")]
+
+
+def _figures(rows_name: str, high_name: str) -> list[Column]:
     return [
-        F.sum("days").alias(rows_name),
-        F.sum("high").alias(high_name),
-        mean_of_tenths(F.sum("score_tenths"), F.sum("days")).alias("mean_score"),
-        F.max("peak").cast("double").alias("peak_score"),
+        F.col("days").alias(rows_name),
+        F.col("high").alias(high_name),
+        mean_of_tenths(F.col("score_tenths"), F.col("days")).alias("mean_score"),
+        (F.col("peak") / 10).alias("peak_score"),
     ]
 
 
@@ -53,33 +59,37 @@ def region_rollup(forecasts: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     weeks = forecasts.groupBy("city_id", week_start("forecast_date").alias("week_start"))
     return (
-        weeks.agg(*_partial_totals())
+        weeks.agg(*_totals())
         .join(one_per_id(catalog), "city_id", "left")
         .cube("admin_name", "week_start")
         .agg(
             F.get(F.lit(GRAINS), F.grouping_id().cast("int")).alias("grain"),
             F.count_distinct("city_id").alias("city_count"),
-            *_merged_totals("city_days", "high_days"),
+            *_merged_totals(),
         )
         .where("city_count > 0")
-        .selectExpr("grain", "* EXCEPT (grain)")
+        .select(
+            "grain", "admin_name", "week_start", "city_count", *_figures("city_days", "high_days")
+        )
     )
 
 
 def map_tiles(
     forecasts: DataFrame, cities: DataFrame, cells_per_degree: Sequence[int] = (1, 4, 16)
 ) -> DataFrame:
-    """Daily risk on several map grids. All are merged from one grid that divides each of them."""
-    finest = math.lcm(*cells_per_degree)
-    placed = cities.selectExpr("id", f"floor(lat * {finest}) AS y", f"floor(lng * {finest}) AS x")
-    fine = with_city(forecasts, placed).groupBy("y", "x", "forecast_date").agg(*_partial_totals())
-    return (
-        fine.withColumn("cells_per_degree", F.explode(F.lit(list(cells_per_degree))))
-        .groupBy(
-            "cells_per_degree",
-            F.expr(f"int(floor(y * cells_per_degree / {finest})) AS cell_y"),
-            F.expr(f"int(floor(x * cells_per_degree / {finest})) AS cell_x"),
-            "forecast_date",
-        )
-        .agg(*_merged_totals("city_count", "high_count"))
+    """Daily risk on several map grids. Each is merged from the next finer, which it must divide."""
+    sizes = sorted(cells_per_degree, reverse=True)
+    if any(fine % coarse for fine, coarse in pairwise(sizes)):
+        raise ValueError(f"the grids {cells_per_degree} do not nest")
+    placed = cities.selectExpr(
+        "id", f"int(floor(lat * {sizes[0]})) AS cell_y", f"int(floor(lng * {sizes[0]})) AS cell_x"
+    )
+    tile = ("cell_y", "cell_x", "forecast_date")
+    grids = [with_city(forecasts, placed).groupBy(*tile).agg(*_totals())]
+    for fine, coarse in pairwise(sizes):
+        cells = {name: F.expr(f"int(floor({name} / {fine // coarse}))") for name in tile[:2]}
+        grids.append(grids[-1].withColumns(cells).groupBy(*tile).agg(*_merged_totals()))
+    sized = (grid.withColumn("cells_per_degree", F.lit(size)) for grid, size in zip(grids, sizes))
+    return reduce(DataFrame.union, sized).select(
+        "cells_per_degree", *tile, *_figures("city_count", "high_count")
     )

@@ -69,25 +69,32 @@ def daily_sessions(replies: DataFrame) -> DataFrame:
 def answer_events(replies: DataFrame) -> DataFrame:
     """The answered requests, as events of their city and issue date."""
     return replies.where(_IS_GOOD).selectExpr(
-        "city_id", "date(requested_at) AS issue_date", "reply_id", "string(NULL) AS file_path"
+        "city_id",
+        "date(requested_at) AS issue_date",
+        "false AS is_file",
+        "string(reply_id) AS name",
     )
 
 
 def file_events(files: DataFrame) -> DataFrame:
     """The files that are named exactly as the archive names them, as events of the same form."""
+    is_plainly_spelled = F.expr("string(city_id)") == file_names.city_id_text("name")
     return files.select(
         file_names.city_id_of().alias("city_id"),
         file_names.issue_date_of().alias("issue_date"),
-        F.expr("bigint(NULL) AS reply_id"),
-        "file_path",
-    ).where((F.expr("string(city_id)") == file_names.city_id_text()) & F.isnotnull("issue_date"))
+        F.lit(True).alias("is_file"),
+        F.col("file_path").alias("name"),
+    ).where(F.isnotnull("issue_date") & is_plainly_spelled)
 
 
 def reconcile(events: DataFrame) -> DataFrame:
     """For each city and day with an answer: its answers, its files and whether it has any."""
     return (
         events.groupBy("city_id", "issue_date")
-        .agg(F.count("reply_id").alias("answer_count"), F.count("file_path").alias("file_count"))
+        .agg(
+            F.expr("count_if(NOT is_file) AS answer_count"),
+            F.expr("count_if(is_file) AS file_count"),
+        )
         .where("answer_count > 0")
         .withColumn("is_archived", F.col("file_count") > 0)
     )

@@ -82,7 +82,7 @@ def _best_pairs(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
 
 
 def risk_profiles(forecasts: DataFrame) -> DataFrame:
-    """Each city's `profile`: its score on every date of the table, or its mean where it has none."""
+    """Each city's `profile`: its score on every date of the table, or else its own mean score."""
     scores = forecasts.select(
         "city_id", F.unix_date("forecast_date").alias("day"), tenths("risk_score").alias("tenths")
     )
@@ -185,7 +185,8 @@ def _candidate_pairs(
 
     # Of any number of equal profiles, the few with the lowest ids are all that anyone can need.
     distinct_enough = keep_first(profiles, ["profile"], ["city_id"], count + 1)
-    homes = _with_cells(distinct_enough, context.broadcast((np.arange(len(positions)), positions)), 1)
+    all_centres = context.broadcast((np.arange(len(positions)), positions))
+    homes = _with_cells(distinct_enough, all_centres, 1)
     members = materialize(homes.selectExpr("city_id", "profile", "cells[0] AS cell"))
     inhabited = np.sort([cell for (cell,) in members.select("cell").distinct().collect()])
     centres = context.broadcast((inhabited, positions[inhabited]))

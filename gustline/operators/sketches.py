@@ -34,6 +34,7 @@ def measure_quantiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)
         .groupBy("measure_name", "issue_date")
         .agg(F.expr(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE}) AS sketch"))
     )
+    estimates = (f"{pct}, kll_sketch_get_quantile_double(sketch, {pct / 100}D)" for pct in percents)
     return (
         daily.withColumn("issue_date", F.expr("explode(array(issue_date, NULL))"))
         .groupBy("measure_name", "issue_date")
@@ -42,9 +43,7 @@ def measure_quantiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)
             "measure_name",
             "issue_date",
             "kll_sketch_get_n_double(sketch) AS value_count",
-            "explode(map({})) AS (pct, estimate)".format(
-                ", ".join(f"{p}, kll_sketch_get_quantile_double(sketch, {p / 100}D)" for p in percents)
-            ),
+            f"explode(map({', '.join(estimates)})) AS (pct, estimate)",
         )
         .select("measure_name", "issue_date", "pct", "value_count", "estimate")
     )

@@ -55,6 +55,32 @@ def level_transitions(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> D
     return counts.withColumn("share", F.col("pair_count") / announced)
 
 
+def threshold_skill(
+    history: DataFrame,
+    thresholds: Sequence[int] = range(30, 75, 5),
+    model: RiskModel = DEFAULT_MODEL,
+) -> DataFrame:
+    """How warning at an early score above each threshold would have fared, per lead time.
+
+    `threat_score` is hits over hits, misses and false alarms together, so it ignores the many
+    calm days and is greatest at the best threshold. Pairs are counted by score before they are
+    tried against the thresholds.
+    """
+    pairs = with_final(scored_only(issues(history), model), ["risk_level"])
+    counts = pairs.groupBy("lead_days", "risk_score", is_high("final_risk_level").alias("came"))
+    return (
+        counts.count()
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy("lead_days", "threshold")
+        .agg(
+            F.expr("sum(IF(risk_score > threshold AND came, count, 0)) AS hits"),
+            F.expr("sum(IF(risk_score <= threshold AND came, count, 0)) AS misses"),
+            F.expr("sum(IF(risk_score > threshold AND NOT came, count, 0)) AS false_alarms"),
+        )
+        .withColumn("threat_score", F.expr("try_divide(hits, hits + misses + false_alarms)"))
+    )
+
+
 def warning_notice(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """For each day that turned out risky: when it was first announced, and since when steadily."""
     in_time = scored_only(issues(history).where("lead_days >= 0"), model)

@@ -14,6 +14,7 @@ from gustline.operators.cities import COUNTRY, POPULATION_THRESHOLD
 from gustline.operators.fetching import Clock, FetchPolicy
 from gustline.plans import layers, load
 from gustline.plans.fetch import Fetch
+from gustline.sources.archive import for_all_cores
 from gustline.sources.lake import Lake
 from gustline.sources.locations import Ledger, Location
 from gustline.sources.service import Service
@@ -88,7 +89,7 @@ class DailyRun:
             "fetch": self._fetch,
             "archive": self._archive,
             "silver": lambda: layers.write_silver(
-                lake, self._archived_files(), self.strict, self.layer_format
+                lake, for_all_cores(self._archived_files()), self.strict, self.layer_format
             ),
             "gold": lambda: layers.write_gold(lake, self.as_of, self.model, self.layer_format),
             "load_cities": lambda: load.load_cities(lake, self.strict),

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.concurrency import together
-from gustline.functions.dates import local_time
 from gustline.model import DEFAULT_MODEL, RiskModel
 from gustline.operators import bronze
 from gustline.operators.gold import with_risk
-from gustline.operators.keyed import keep_latest, spread
+from gustline.operators.keyed import keep_latest
 from gustline.schemas import CITY_DAY, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
-from gustline.sources.tables import AppendLog, DailyTable
-from gustline.sources.workspace import cached, materialize
+from gustline.sources.archive import for_all_cores
+from gustline.sources.locations import Ledger, Location
+from gustline.sources.tables import DailyTable
+from gustline.sources.workspace import cached
 
-LANDINGS = struct_of(file_path=STRING, modified_at=TIMESTAMP)
+# A file that is written again lands again.
+LANDING = ["file_path", "modified_at"]
+PROCESSED = struct_of(file_path=STRING, modified_at=TIMESTAMP, landed_on=DATE)
+QUARANTINED = schemas.extended(schemas.REJECTED_FILES, landed_on=DATE)
 
 NEWEST = struct_of(
     city_id=LONG,
@@ -29,7 +33,18 @@ NEWEST = struct_of(
 )
 
 # The landing time counts only between two versions of one file.
-_NEWEST_FIRST = ("issue_date", "file_path", "modified_at", "day_index")
+_RECENCY = ("issue_date", "file_path", "modified_at", "day_index")
+
+
+def _with_landing_day(files: DataFrame) -> DataFrame:
+    return files.withColumn("landed_on", F.to_date("modified_at"))
+
+
+def _fingerprints(files: DataFrame) -> dict[str, list[int]]:
+    """For each landing day, the number of its files and a checksum of their paths and times."""
+    days = _with_landing_day(files).groupBy(F.col("landed_on").cast("string"))
+    totals = days.agg(F.count("*"), F.bit_xor(F.xxhash64(*LANDING)))
+    return {day: fingerprint for day, *fingerprint in totals.collect()}
 
 
 class NewestForecasts:
@@ -43,39 +58,46 @@ class NewestForecasts:
         self.spark = spark
         self.model = model
         self.table = DailyTable(spark, f"{path}/forecasts", NEWEST, "forecast_date")
-        self.quarantine = AppendLog(spark, f"{path}/quarantine", schemas.REJECTED_FILES)
-        self.processed = AppendLog(spark, f"{path}/processed", LANDINGS)
+        self.quarantine = DailyTable(spark, f"{path}/quarantine", QUARANTINED, "landed_on")
+        self._processed = DailyTable(spark, f"{path}/processed", PROCESSED, "landed_on")
+        self._progress = Ledger(Location(spark, path) / "progress")
 
-    def absorb(self, files: DataFrame) -> None:
-        """Parse `files` once, quarantine the bad ones and merge the rest into the table."""
+    def absorb(self, files: DataFrame) -> int:
+        """Parse `files` once, quarantine the bad ones and merge the rest. Returns their number."""
         with cached(bronze.inspect_files(files)) as inspected:
+            count = inspected.count()
             flat = bronze.flatten_days(inspected, "modified_at")
-            days = self.table.days_of(flat)
+            rejected = _with_landing_day(bronze.rejected_files(inspected))
             together(
                 self.spark,
-                lambda: self.table.merge(flat, self._newest, days),
-                lambda: self.quarantine.append_new(bronze.rejected_files(inspected), LANDINGS.names),
+                lambda: self.table.merge(flat, self._newest),
+                lambda: self.quarantine.append_new(rejected, LANDING),
             )
+        return count
 
     def refresh(self, files: DataFrame) -> int:
         """Absorb the files that no earlier run has processed, and return their number.
 
-        They are found by path and landing time alone. The texts are then read only from the
-        earliest of them on, a filter that reaches the scan. Progress is recorded last, so a run
-        that dies is simply done again.
+        Fingerprints, which need neither texts nor a shuffle of files, tell which landing days
+        have changed. Only those are compared with the list of processed files, so even a file
+        with an old time is found. Progress is recorded last, and a run that dies is done again.
         """
-        landed = files.select(*LANDINGS.names)
-        new = materialize(landed.join(self.processed.read(), LANDINGS.names, "left_anti"))
-        count, earliest = new.agg(F.count("*"), F.min("modified_at")).first()
-        if count:
-            recent = files.where(F.col("modified_at") >= local_time(earliest))
-            self.absorb(spread(recent, "file_path").join(new, LANDINGS.names, "left_semi"))
-            self.processed.append(new)
+        progress = self._progress.latest()
+        fingerprints = _fingerprints(files)
+        days = {day for day, found in fingerprints.items() if found != progress.content.get(day)}
+        if not days:
+            return 0
+        recent = files.where(f"modified_at >= TIMESTAMP_NTZ '{min(days)}'")
+        changed = _with_landing_day(recent).where(F.col("landed_on").isin(*days))
+        new = for_all_cores(changed).join(self._processed.read(days), LANDING, "left_anti")
+        count = self.absorb(new)
+        self._processed.append_new(changed, LANDING, days)
+        self._progress.publish(progress.content | fingerprints, progress)
         return count
 
     def _newest(self, stored: DataFrame, flat: DataFrame) -> DataFrame:
         candidates = flat.unionByName(stored.drop("risk_score", "risk_level"))
-        return with_risk(keep_latest(candidates, CITY_DAY, _NEWEST_FIRST), self.model)
+        return with_risk(keep_latest(candidates, CITY_DAY, _RECENCY), self.model)
 
 
 def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:

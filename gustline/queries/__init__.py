@@ -27,7 +27,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
         for name, member in vars(importlib.import_module(module.name)).items():
-            is_public_function = inspect.isfunction(member) and not name.startswith("_")
-            if is_public_function and [*inspect.signature(member).parameters] == ["spark", "folder"]:
+            is_public = inspect.isfunction(member) and not name.startswith("_")
+            if is_public and [*inspect.signature(member).parameters] == ["spark", "folder"]:
                 found[name] = member
     return found

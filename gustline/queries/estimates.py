@@ -34,7 +34,7 @@ def approx_heavy_fetchers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """For each city, the five with the most similar risk history, as stand-ins for a failed fetch."""
+    """Each city's five most similar by risk history, as stand-ins for when its fetch fails."""
     return similarity.similar_cities(Inputs(spark, folder).forecasts())
 
 

@@ -1,5 +1,6 @@
 """The fetch and the archiving of its documents, played back from the recorded replies."""
 
+import logging
 from contextlib import suppress
 from datetime import date
 
@@ -19,6 +20,8 @@ from gustline.sources.lake import Lake
 from gustline.sources.service import RecordedService
 from gustline.sources.workspace import new_workspace
 
+log = logging.getLogger(__name__)
+
 JUDGED_REPLIES_SQL = """
     SELECT city_id, requested_at::DATE AS day, body,
         row_number() OVER (PARTITION BY city_id, day ORDER BY requested_at, reply_id) AS request,
@@ -42,8 +45,10 @@ def playback(inputs: Inputs, day: date) -> dict:
 def _run_day_fetch(inputs: Inputs) -> Fetch:
     """The run day's fetch, finished or stopped by the quota, which its outcomes then show."""
     fetch = Fetch(inputs.spark, new_workspace(inputs.spark, "fetch"), **playback(inputs, RUN_DAY))
-    with suppress(QuotaExceeded):
+    try:
         fetch.run(select_cities(inputs.catalog()))
+    except QuotaExceeded as refusal:
+        log.error("the fetch failed: %s", refusal)
     return fetch
 
 
@@ -67,7 +72,7 @@ FETCH_FORECASTS_SQL = f"""
 
 
 def fetch_resume_after_quota(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart the previous day's fetch after each refusal for quota, until all cities are settled."""
+    """Restart the previous day's fetch after each refusal, until all cities are settled."""
     inputs = Inputs(spark, folder)
     selected = select_cities(inputs.catalog())
     fetch = Fetch(spark, new_workspace(spark, "fetch"), **playback(inputs, EVE_OF_RUN.date()))

@@ -95,6 +95,11 @@ def storm_systems(spark: SparkSession, folder: str) -> DataFrame:
     return geography.storm_systems(*Inputs(spark, folder).store())
 
 
+def storm_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each weather system stood on each day, whom it covered and how far it had moved."""
+    return geography.storm_tracks(storm_systems(spark, folder), Inputs(spark, folder).cities())
+
+
 def safe_route_legs(spark: SparkSession, folder: str) -> DataFrame:
     """For each coming day, how calm cities are reached from a depot without passing a risky one."""
     return geography.safe_route_legs(*Inputs(spark, folder).store(), RUN_DAY)

@@ -6,7 +6,7 @@ from gustline.operators import audits, history, verification
 from gustline.plans.history import write_level_versions
 from gustline.queries.layers import MEASURE_COLUMNS_SQL
 from gustline.queries.reports import IS_HIGH_SQL
-from gustline.queries.scoring import HISTORY_WITHOUT_NAN_SQL, SCORED_HISTORY_SQL
+from gustline.queries.scoring import HISTORY_WITHOUT_NAN_SQL, SCORED_HISTORY_SQL, WITH_RISK_SQL
 from gustline.schemas import CITY_DAY, MEASURES
 from gustline.sources.inputs import Inputs
 from gustline.sources.workspace import new_workspace
@@ -39,6 +39,34 @@ LATEST_FORECASTS_SQL = f"""
 """
 
 
+def rescued_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores for the days whose newest forecast lacks a measure, filled from older forecasts."""
+    return history.rescued_scores(Inputs(spark, folder).history())
+
+
+FILLED_FORECASTS_SQL = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY city_id, forecast_date
+            ORDER BY issue_date DESC, fetched_at DESC, fetch_id DESC) AS age
+        FROM ({SCORED_HISTORY_SQL}))
+    SELECT city_id, forecast_date, max(weather_code) FILTER (age = 1) AS weather_code,
+        least(max(issue_date) FILTER (n.temperature_2m_max IS NOT NULL),
+            max(issue_date) FILTER (n.precipitation_sum IS NOT NULL),
+            max(issue_date) FILTER (n.wind_gusts_10m_max IS NOT NULL)) AS oldest_issue_date,
+        arg_min(temperature_2m_max, age) AS temperature_2m_max,
+        arg_min(precipitation_sum, age) AS precipitation_sum,
+        arg_min(wind_gusts_10m_max, age) AS wind_gusts_10m_max
+    FROM numbered n
+    GROUP BY city_id, forecast_date
+    HAVING count(risk_score) FILTER (age = 1) = 0
+"""
+
+RESCUED_SCORES_SQL = f"""
+    SELECT city_id, forecast_date, oldest_issue_date, risk_score, risk_level
+    FROM ({WITH_RISK_SQL.format(rows=FILLED_FORECASTS_SQL, top_gust=80)})
+"""
+
+
 def repeated_forecast_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts held more than once for one issue date, and whether the copies disagree."""
     return audits.repeated_forecast_keys(Inputs(spark, folder).history())
@@ -148,6 +176,23 @@ RISK_LEVEL_TRANSITIONS_SQL = f"""
 """
 
 
+def warning_threshold_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, misses and false alarms of each warning threshold, to choose one per lead time."""
+    return verification.threshold_skill(Inputs(spark, folder).history())
+
+
+WARNING_THRESHOLD_SKILL_SQL = f"""
+    SELECT lead_days, threshold,
+        count(*) FILTER (early.risk_score > threshold AND final.risk_score > 50) AS hits,
+        count(*) FILTER (final.risk_score > 50) - hits AS misses,
+        count(*) FILTER (early.risk_score > threshold) - hits AS false_alarms,
+        hits / nullif(hits + misses + false_alarms, 0) AS threat_score
+    FROM (SELECT *, unnest(range(30, 75, 5))::INT AS threshold FROM ({EARLY_AND_FINAL_SQL}))
+    WHERE early.risk_score IS NOT NULL AND final.risk_score IS NOT NULL
+    GROUP BY lead_days, threshold
+"""
+
+
 def warning_notice(spark: SparkSession, folder: str) -> DataFrame:
     """For each day that turned out risky, the days of warning that the forecasts gave."""
     return verification.warning_notice(Inputs(spark, folder).history())

@@ -20,7 +20,7 @@ INSPECTED_FILES_SQL = rf"""
         WHEN city_id IS NULL OR issue_date IS NULL THEN 'bad_name'
         WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
         WHEN json_type(daily, 'time') IS DISTINCT FROM 'ARRAY' THEN 'no_days'
-        WHEN true IN [json_type(m) = 'ARRAY' AND json_array_length(m) != len(days) FOR m IN measures]
+        WHEN true IN [json_array_length(m) != len(days) FOR m IN measures IF json_type(m) = 'ARRAY']
             THEN 'uneven'
         WHEN false IN [(try_cast(d AS DATE)::TEXT = d AND len(d) = 10) IS TRUE FOR d IN days]
             OR false IN [json_type(m) IN ('ARRAY', 'NULL') FOR m IN measures]
@@ -44,20 +44,20 @@ INSPECTED_FILES_SQL = rf"""
 
 def newest_weather(inputs: Inputs) -> DataFrame:
     """The archive's newest forecast per city and date: silver before it gets its cities."""
-    return silver.newest_per_city_day(bronze.flatten_files(inputs.files()))
+    return silver.newest_per_city_day(bronze.flatten_files(inputs.documents()))
 
 
 def lake_with_silver(inputs: Inputs, file_format: str = "parquet") -> Lake:
     """A new lake in which the cities have been selected and silver has been built."""
     lake = Lake(inputs.spark, new_workspace(inputs.spark, "lake"))
     layers.write_selected_cities(lake, inputs.catalog())
-    layers.write_silver(lake, inputs.files(), file_format=file_format)
+    layers.write_silver(lake, inputs.documents(), file_format=file_format)
     return lake
 
 
 def flatten_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's readable files as one row per file and day."""
-    return bronze.flatten_files(Inputs(spark, folder).files())
+    return bronze.flatten_files(Inputs(spark, folder).documents())
 
 
 FLATTEN_BRONZE_SQL = f"""
@@ -95,7 +95,8 @@ SCAN_BRONZE_JSON_SQL = FLATTEN_BRONZE_SQL
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the files that cannot be read as forecasts, and list them with their reason."""
     quarantine = Lake(spark, new_workspace(spark, "lake")).rejected_files
-    quarantine.replace(bronze.rejected_files(bronze.inspect_files(Inputs(spark, folder).files())))
+    inspected = bronze.inspect_files(Inputs(spark, folder).documents())
+    quarantine.replace(bronze.rejected_files(inspected))
     return quarantine.read().select("file_path", "reason")
 
 
@@ -157,8 +158,13 @@ SILVER_NULL_PROFILE_SQL = f"""
 
 
 def silver_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver rows with implausible weather or no city. The build logs the count of each."""
-    return silver.findings(lake_with_silver(Inputs(spark, folder)).silver.read())
+    """The silver rows with implausible weather or no city. The count of each kind is logged."""
+    inputs = Inputs(spark, folder)
+    flat = bronze.flatten_files(inputs.documents())
+    selected = cities.select_cities(inputs.catalog())
+    lake = Lake(spark, new_workspace(spark, "lake"))
+    layers.write_findings(lake, silver.build_silver(flat, selected))
+    return lake.findings.read()
 
 
 SILVER_FINDINGS_SQL = f"""
@@ -176,7 +182,7 @@ SILVER_FINDINGS_SQL = f"""
 
 def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of one run, from archive files to gold rows."""
-    return audits.layer_summary(bronze.inspect_files(Inputs(spark, folder).files()), RUN_DAY)
+    return audits.layer_summary(bronze.inspect_files(Inputs(spark, folder).documents()), RUN_DAY)
 
 
 LAYER_SUMMARY_SQL = f"""
@@ -206,7 +212,8 @@ RISK_LEVEL_COUNTS_SQL = f"""
 def archive_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of days on which a selected city has no usable file."""
     inputs = Inputs(spark, folder)
-    inspected, selected = bronze.inspect_files(inputs.files()), cities.select_cities(inputs.catalog())
+    inspected = bronze.inspect_files(inputs.documents())
+    selected = cities.select_cities(inputs.catalog())
     return audits.archive_gaps(inspected, selected, FIRST_ARCHIVED_DAY, RUN_DAY)
 
 

@@ -22,7 +22,7 @@ from gustline.sources.workspace import new_workspace
 
 def replay_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild stored risk from the archive, as ten daily runs would have left it."""
-    files = Inputs(spark, folder).files()
+    files = Inputs(spark, folder).documents()
     return replay(files, new_workspace(spark, "replay"), FIRST_ARCHIVED_DAY, RUN_DAY).read()
 
 
@@ -72,10 +72,11 @@ def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Write one compact table of all forecasts ever issued, and return it."""
     inputs = Inputs(spark, folder)
     path = new_workspace(spark, "snapshots")
-    return compact_snapshots(inputs.history(), inputs.files(), path).read()
+    return compact_snapshots(inputs.history(), inputs.documents(), path).read()
 
 
 UNION_SNAPSHOTS_SQL = f"""
-    SELECT city_id, issue_date, forecast_date, fetch_id, fetched_at, file_path, {MEASURE_COLUMNS_SQL}
+    SELECT city_id, issue_date, forecast_date, fetch_id, fetched_at, file_path,
+        {MEASURE_COLUMNS_SQL}
     FROM (({HISTORY_WITHOUT_NAN_SQL}) UNION ALL BY NAME ({FLATTEN_BRONZE_SQL}))
 """

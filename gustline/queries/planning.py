@@ -25,6 +25,22 @@ STORE_COVERAGE_SQL = f"""
 """
 
 
+def fetch_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored cities in the order in which they most need a new forecast."""
+    return planning.fetch_priority(*Inputs(spark, folder).store(), RUN_DAY)
+
+
+FETCH_PRIORITY_SQL = f"""
+    SELECT c.id AS city_id, population, count(f.id) AS days_left,
+        max(risk_score)::DOUBLE AS peak_score,
+        row_number() OVER (ORDER BY days_left, peak_score DESC, population DESC NULLS LAST, c.id)
+            AS priority
+    FROM stored_cities c
+    LEFT JOIN stored_forecasts f ON c.id = f.city_id AND forecast_date >= '{RUN_DAY}'
+    GROUP BY c.id, population
+"""
+
+
 def risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether wind, rain, heat or the weather code causes each city's risky days."""
     return planning.risk_drivers(Inputs(spark, folder).forecasts())
@@ -133,7 +149,8 @@ def region_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REGION_RISK_ROLLUP_SQL = f"""
-    SELECT ['region_week', 'region', 'week', 'total'][grouping(admin_name, week_start) + 1] AS grain,
+    SELECT
+        ['region_week', 'region', 'week', 'total'][grouping(admin_name, week_start) + 1] AS grain,
         admin_name, week_start, count(DISTINCT city_id) AS city_count, count(*) AS city_days,
         count(*) FILTER ({IS_HIGH_SQL}) AS high_days, avg(risk_score) AS mean_score,
         max(risk_score)::DOUBLE AS peak_score

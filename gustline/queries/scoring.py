@@ -14,7 +14,8 @@ HISTORY_ROW = ("fetch_id", "city_id", "forecast_date")
 
 def weather_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each forecast's four categories and its calendar features, as seen from its issue date."""
-    labelled = gold.with_calendar(gold.with_categories(Inputs(spark, folder).history()), "issue_date")
+    history = Inputs(spark, folder).history()
+    labelled = gold.with_calendar(gold.with_categories(history), "issue_date")
     return labelled.selectExpr(*HISTORY_ROW, *CATEGORIES, "day_of_week", "is_weekend", "days_ahead")
 
 
@@ -42,7 +43,9 @@ CATEGORY_COLUMNS_SQL = """
         WHEN weather_code IN (95, 96, 99) THEN 'Orage' ELSE 'Inconnu' END AS weather_category
 """
 
-WEEKDAY_COLUMNS_SQL = "dayname(forecast_date) AS day_of_week, isodow(forecast_date) > 5 AS is_weekend"
+WEEKDAY_COLUMNS_SQL = """
+    dayname(forecast_date) AS day_of_week, isodow(forecast_date) > 5 AS is_weekend
+"""
 
 WEATHER_CATEGORIES_SQL = f"""
     SELECT fetch_id, city_id, forecast_date, {CATEGORY_COLUMNS_SQL}, {WEEKDAY_COLUMNS_SQL},
@@ -61,8 +64,8 @@ def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 WITH_RISK_SQL = f"""
     SELECT * EXCLUDE (mean),
         CASE WHEN mean IS NOT NULL THEN printf('%.1f', least(100, greatest(mean,
-            6e-1 * greatest(temp_score, rain_score, wind_score, code_score) + 4e-1 * mean)))::DOUBLE
-        END AS risk_score,
+            0.6e0 * greatest(temp_score, rain_score, wind_score, code_score) + 0.4e0 * mean
+        )))::DOUBLE END AS risk_score,
         CASE WHEN risk_score <= 25 THEN 'Faible' WHEN risk_score <= 50 THEN 'Modere'
             WHEN risk_score <= 75 THEN 'Eleve' ELSE 'Critique' END AS risk_level
     FROM (
@@ -79,7 +82,8 @@ WITH_RISK_SQL = f"""
             coalesce(
                 map({[*CODE_SEVERITIES]}, {[*CODE_SEVERITIES.values()]})[weather_code], 10
             )::DOUBLE AS code_score,
-            wind_score * 35e-2 + rain_score * 35e-2 + temp_score * 15e-2 + code_score * 15e-2 AS mean
+            wind_score * 0.35e0 + rain_score * 0.35e0 + temp_score * 0.15e0 + code_score * 0.15e0
+                AS mean
         FROM ({{rows}}))
 """
 

@@ -100,6 +100,16 @@ HISTORY = struct_of(
 
 SILVER = struct_of(forecast_date=DATE, **MEASURE_TYPES, city_id=LONG, **CITY_ATTRIBUTE_TYPES)
 
+FINDINGS = struct_of(
+    city_id=LONG,
+    forecast_date=DATE,
+    finding=STRING,
+    temperature_2m_max=DOUBLE,
+    temperature_2m_min=DOUBLE,
+    precipitation_sum=DOUBLE,
+    wind_speed_10m_max=DOUBLE,
+)
+
 GOLD = struct_of(
     city_id=LONG,
     forecast_date=DATE,

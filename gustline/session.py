@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions with the settings that suit these jobs. Any other session works as well."""
 
 from collections.abc import Mapping
 
@@ -10,16 +10,33 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A run is many short Spark jobs. These cut the fixed cost of planning and compiling each.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session where spark-submit says, or return the running one."""
+    builder = SparkSession.builder.appName("gustline")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("gustline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session that uses this machine alone."""
+    return build_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.sql.shuffle.partitions": str(cores),
+            **(settings or {}),
+        }
+    )

@@ -1,4 +1,4 @@
-"""The bronze archive in its two forms: a folder tree of JSON documents, or a table of their texts."""
+"""The bronze archive in its two forms: a folder tree of JSON documents, or a table of them."""
 
 import posixpath
 import uuid
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.errors import MissingData
-from gustline.operators.keyed import spread
 from gustline.shipping import ship_with_tasks
 from gustline.sources.locations import Location
 
@@ -44,6 +43,17 @@ def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def for_all_cores(files: DataFrame) -> DataFrame:
+    """Give every core a share of a scan of the archive, before its documents are parsed.
+
+    JSON compresses so well that a small archive has too few splits for the work that it holds.
+    A large one has enough, and is returned as it is.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    enough = 2 * files.rdd.getNumPartitions() > cores
+    return files if enough else files.repartition(cores, "file_path")
+
+
 def _write_document(system: FileSystem, root: str, file_path: str, body: str) -> None:
     path = posixpath.normpath(f"{root}/{file_path}")
     if not path.startswith(f"{root}/"):
@@ -75,5 +85,5 @@ def export_archive_tree(files: DataFrame, folder: str) -> int:
                 _write_document(system, root, **row)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = spread(files.select("file_path", "body"), "file_path").mapInArrow(write, "files long")
+    written = for_all_cores(files.select("file_path", "body")).mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0

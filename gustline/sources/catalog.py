@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.errors import MissingData

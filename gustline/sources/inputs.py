@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gustline import schemas
-from gustline.sources.archive import read_archive
+from gustline.sources.archive import for_all_cores, read_archive
 from gustline.sources.locations import Location
 
 
@@ -37,6 +37,10 @@ class Inputs:
         found = Location(self.spark, table).exists()
         return read_archive(self.spark, table if found else f"{self.folder}/bronze")
 
+    def documents(self) -> DataFrame:
+        """The same files, laid out for parsing."""
+        return for_all_cores(self.files())
+
     def history(self) -> DataFrame:
         """Older fetches, one row per fetch and forecast date."""
         return self._read("forecast_history", schemas.HISTORY)

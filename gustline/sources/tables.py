@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,13 +28,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One copy of each row whose key is not stored. Rows with equal keys must be copies."""
-    known = stored.selectExpr(*(f"{key} AS _{key}" for key in keys))
-    same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-    return rows.selectExpr(*stored.columns).distinct().join(known, same_key, "left_anti")
-
-
 class _PublishedFolders:
     """What all kinds of table share: a ledger, and one new folder for each write."""
 
@@ -53,7 +46,10 @@ class _PublishedFolders:
         entry = self._ledger.latest()
         if entry.number:
             raise GustlineError(f"{self.path} already holds a table")
-        self._ledger.publish({"adopted": Location(self.spark, parquet_path).absolute()}, entry)
+        self._ledger.publish(self._describe_adopted(parquet_path), entry)
+
+    def _describe_adopted(self, parquet_path: str) -> dict:
+        return {"adopted": Location(self.spark, parquet_path).absolute()}
 
     def _new_folder(self) -> str:
         return f"write=w{uuid.uuid4().hex}"
@@ -115,7 +111,8 @@ class AppendLog(_PublishedFolders):
     """A Parquet table that only grows. It is empty until its first write."""
 
     def read(self) -> DataFrame:
-        folders = [(self._data / name).path for name in self._ledger.latest().content.get("all", ())]
+        names = self._ledger.latest().content.get("all", ())
+        folders = [(self._data / name).path for name in names]
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -129,16 +126,13 @@ class AppendLog(_PublishedFolders):
         self._as_declared(rows).write.parquet((self._data / folder).path)
         self._ledger.publish({"all": [*entry.content.get("all", ()), folder]}, entry)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one copy of each row whose key is not stored yet."""
-        self.append(_not_yet_stored(rows, self.read(), keys))
-
 
 class DailyTable(_PublishedFolders):
     """A Parquet table partitioned by a date, so that a change costs only the days it touches.
 
     The table is empty until its first write. `day_of_adopted` computes the date for adopted
-    files that do not hold it as a column.
+    files that do not hold it as a column. `serial` names a column whose highest value is kept
+    with each state, so that new ids can be dealt without reading the table.
     """
 
     def __init__(
@@ -148,10 +142,16 @@ class DailyTable(_PublishedFolders):
         schema: StructType,
         day: str,
         day_of_adopted: Callable[[], Column] | None = None,
+        serial: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.day = day
         self._day_of_adopted = day_of_adopted
+        self._serial = serial
+
+    def highest_serial(self) -> int:
+        """The highest value that the `serial` column has ever held, and at least 0."""
+        return self._ledger.latest().content.get("highest", 0)
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
         """The current rows. With `days`, the folders of other days are not even listed."""
@@ -161,26 +161,23 @@ class DailyTable(_PublishedFolders):
         """The days that `rows` fall on. Their number is bounded by the calendar."""
         return {row[0] for row in rows.select(self.day).distinct().select(self._label()).collect()}
 
-    def append(self, rows: DataFrame) -> None:
-        self._publish(self._ledger.latest(), self._write(rows), replaced=())
-
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], days: set[str] | None = None
     ) -> None:
-        """Append one copy of each row whose key is not stored yet. Copies share their day."""
+        """Append one of each row whose key is not stored. Rows with equal keys must be copies."""
         entry = self._ledger.latest()
-        stored = self._read(entry, self.days_of(rows) if days is None else days)
-        self._publish(entry, self._write(_not_yet_stored(rows, stored, keys)), replaced=())
+        days = self.days_of(rows) if days is None else days
+        if days:
+            new = rows.dropDuplicates([*keys]).join(self._read(entry, days), [*keys], "left_anti")
+            self._publish(entry, new)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date | str] = ()) -> None:
-        """Replace the days that `rows` fall on, and empty any other of `days`."""
-        entry = self._ledger.latest()
-        written = self._write(rows)
-        self._publish(entry, written, replaced={*written, *map(str, days)})
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that `rows` fall on, and leave all others."""
+        self._publish(self._ledger.latest(), rows, replacing=set())
 
     def replace(self, rows: DataFrame) -> None:
-        entry = self._ledger.latest()
-        self._publish(entry._replace(content={}), self._write(rows), replaced=())
+        """Replace the whole table."""
+        self._publish(self._ledger.latest()._replace(content={}), rows)
 
     def merge(
         self,
@@ -195,7 +192,7 @@ class DailyTable(_PublishedFolders):
         entry = self._ledger.latest()
         days = self.days_of(batch) if days is None else days
         if days:
-            self._publish(entry, self._write(combine(self._read(entry, days), batch)), days)
+            self._publish(entry, combine(self._read(entry, days), batch), replacing=days)
 
     def unused_folders(self) -> list[str]:
         """Day folders of earlier states and of unfinished writes."""
@@ -204,6 +201,13 @@ class DailyTable(_PublishedFolders):
         found = (self._folder(write, day) for write in writes for day in self._days_in(write))
         return [folder for folder in found if folder not in used]
 
+    def _describe_adopted(self, parquet_path: str) -> dict:
+        description = super()._describe_adopted(parquet_path)
+        if self._serial:
+            rows = self.spark.read.schema(self.schema).parquet(parquet_path)
+            description["highest"] = max(rows.agg(F.max(self._serial)).first()[0] or 0, 0)
+        return description
+
     def _label(self) -> Column:
         return F.expr(f"coalesce(string({self.day}), '{_NO_DAY}')")
 
@@ -245,22 +249,23 @@ class DailyTable(_PublishedFolders):
             return no_rows(self.spark, self.schema)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write a new folder and return its name by day.
+    def _publish(self, entry: Entry, rows: DataFrame, replacing: set[str] | None = None) -> None:
+        """Add `rows` to the state `entry`. With `replacing`, those days and their own are cleared.
 
         Rebalancing gives a small day one file and spreads a large day over many tasks.
         """
-        write = self._new_folder()
-        balanced = self._as_declared(rows).hint("rebalance", self.day)
-        balanced.write.partitionBy(self.day).parquet((self._data / write).path)
-        return dict.fromkeys(self._days_in(write), write)
-
-    def _publish(self, entry: Entry, written: dict[str, str], replaced: Iterable[str]) -> None:
-        content = dict(entry.content)
-        days = {day: kept for day, kept in content.get("days", {}).items() if day not in replaced}
-        for day, write in written.items():
-            days[day] = [*days.get(day, ()), write]
-        content["days"] = days
+        content, write, seen = dict(entry.content), self._new_folder(), Observation()
+        rows = self._as_declared(rows).hint("rebalance", self.day)
+        if self._serial:
+            rows = rows.observe(seen, F.max(self._serial).alias("highest"))
+        rows.write.partitionBy(self.day).parquet((self._data / write).path)
+
+        written = self._days_in(write)
+        cleared = set() if replacing is None else {*replacing, *written}
+        days = {day: kept for day, kept in content.get("days", {}).items() if day not in cleared}
+        content["days"] = days | {day: [*days.get(day, ()), write] for day in written}
         if "adopted" in content:
-            content["replaced"] = sorted({*content.get("replaced", ()), *replaced})
+            content["replaced"] = sorted({*content.get("replaced", ()), *cleared})
+        if self._serial:
+            content["highest"] = max(content.get("highest", 0), seen.get["highest"] or 0)
         self._ledger.publish(content, entry)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from gustline import schemas
 from gustline.concurrency import together
+from gustline.functions.dates import days_ahead
 from gustline.functions.risk import is_scorable
 from gustline.model import DEFAULT_MODEL, RiskModel
 from gustline.operators import history
-from gustline.operators.gold import scored_only, with_risk
+from gustline.operators.gold import with_risk
 from gustline.operators.keyed import keep_latest
 from gustline.operators.reports import with_city
 from gustline.plans.incremental import NewestForecasts
 from gustline.schemas import CITY_DAY, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
+from gustline.sources.archive import for_all_cores
 from gustline.sources.tables import DailyTable
 from gustline.streaming.jobs import GroupedResult, StreamJob
 
@@ -20,9 +22,16 @@ from gustline.streaming.jobs import GroupedResult, StreamJob
 FETCHED_DAY = ("fetch_id", "forecast_date")
 
 _FETCH_TYPES = {"city_id": LONG, "forecast_date": DATE, "fetch_id": LONG, "fetched_at": TIMESTAMP}
-SCORED_FETCHES = struct_of(**_FETCH_TYPES, risk_score=DOUBLE, risk_level=STRING)
+SCORED_FETCHES = struct_of(**_FETCH_TYPES, risk_score=DOUBLE, high=schemas.BOOLEAN)
 ALERTS = struct_of(**_FETCH_TYPES, alert=STRING, risk_score=DOUBLE)
-CURRENT_RISK = schemas.extended(SCORED_FETCHES, city_ascii=STRING, issue_date=DATE, days_ahead=INT)
+CURRENT_RISK = struct_of(
+    **_FETCH_TYPES,
+    issue_date=DATE,
+    city_ascii=STRING,
+    risk_score=DOUBLE,
+    risk_level=STRING,
+    days_ahead=INT,
+)
 REJECTED_FETCHES = schemas.extended(schemas.HISTORY, reason=STRING)
 
 
@@ -32,7 +41,13 @@ def bronze_ingest(files: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL)
     Bad files go to `<path>/quarantine` and stop nothing.
     """
     newest = NewestForecasts(files.sparkSession, path, model)
-    return StreamJob(files, newest.absorb, newest.table.read, path, newest.quarantine.read)
+    return StreamJob(
+        files,
+        lambda batch: newest.absorb(for_all_cores(batch)),
+        newest.table.read,
+        path,
+        newest.quarantine.read,
+    )
 
 
 def distinct_history(forecasts: DataFrame, path: str) -> StreamJob:
@@ -62,8 +77,12 @@ def risk_upsert(
     reason = F.when(~is_scorable(), "no_score").when(F.isnull("city_ascii"), "unknown_city")
 
     def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        contenders = keep_latest(batch.where("risk_score IS NOT NULL"), CITY_DAY, history.ISSUE_ORDER)
-        accepted = with_city(contenders, cities).selectExpr(*CURRENT_RISK.names)
+        contenders = keep_latest(batch.where(is_scorable()), CITY_DAY, history.ISSUE_ORDER)
+        accepted = (
+            with_risk(with_city(contenders, cities), model)
+            .withColumn("days_ahead", days_ahead("forecast_date", "issue_date"))
+            .selectExpr(*CURRENT_RISK.names)
+        )
         return keep_latest(stored.unionByName(accepted), CITY_DAY, history.ISSUE_ORDER)
 
     def absorb(batch: DataFrame) -> None:
@@ -76,9 +95,7 @@ def risk_upsert(
             ),
         )
 
-    scored = with_risk(forecasts, model)
-    stream = scored.withColumn("days_ahead", F.datediff("forecast_date", "issue_date"))
-    return StreamJob(stream, absorb, table.read, path, quarantine.read)
+    return StreamJob(forecasts, absorb, table.read, path, quarantine.read)
 
 
 def risk_alerts(forecasts: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL) -> StreamJob:
@@ -94,5 +111,5 @@ def risk_alerts(forecasts: DataFrame, path: str, model: RiskModel = DEFAULT_MODE
         group_key=CITY_DAY,
         derive=history.risk_alerts,
     )
-    scored = scored_only(forecasts, model).selectExpr(*SCORED_FETCHES.names)
+    scored = history.scored_fetches(forecasts, model)
     return StreamJob(scored, alerts.absorb, alerts.table.read, path)

@@ -38,7 +38,7 @@ SESSIONS = struct_of(
     recovered=BOOLEAN,
     day=DATE,
 )
-ARCHIVE_EVENTS = struct_of(city_id=LONG, issue_date=DATE, reply_id=LONG, file_path=STRING)
+ARCHIVE_EVENTS = struct_of(city_id=LONG, issue_date=DATE, is_file=BOOLEAN, name=STRING)
 RECONCILED = struct_of(
     city_id=LONG, issue_date=DATE, answer_count=LONG, file_count=LONG, is_archived=BOOLEAN
 )
@@ -66,7 +66,8 @@ def fetch_monitor(replies: DataFrame, path: str) -> StreamJob:
             "day", F.to_date("window_start")
         ),
     )
-    return StreamJob(_requests(replies), periods.absorb, lambda: periods.table.read().drop("day"), path)
+    requests = _requests(replies)
+    return StreamJob(requests, periods.absorb, lambda: periods.table.read().drop("day"), path)
 
 
 def retry_sessions(replies: DataFrame, path: str) -> StreamJob:
@@ -99,7 +100,7 @@ def archive_reconciliation(replies: DataFrame, files: DataFrame, path: str) -> S
     matches = GroupedResult(
         events=DailyTable(spark, f"{path}/events", ARCHIVE_EVENTS, "issue_date"),
         table=DailyTable(spark, f"{path}/reconciled", RECONCILED, "issue_date"),
-        event_key=["reply_id", "file_path"],
+        event_key=["is_file", "name"],
         group_key=["city_id", "issue_date"],
         derive=service_health.reconcile,
     )

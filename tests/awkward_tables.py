@@ -27,12 +27,15 @@ HUB = 7_000_000_000
 IDS = [-5, 0, *range(HUB, HUB + 38)]
 NAMES = ["", " Lead", "Trail ", 'Say "hi"', "A, B", "Two\nlines", "Back\\slash", "Éa", "ea", "Ea"]
 NAMES += ["\U0001d538" * 100, "Ａ", "null", "#hash", "Carriage\r\nreturn"]
+ANSWERS = [200, 200, 200, 304, 500, None, "timeout", "connection", "other"]
 CENTRES = [(31.0, -7.0), (31.0, -7.0), (-17.0, 180.0), (89.85, 0.0)]
 
 
 def _measures(chance: random.Random, strange: list) -> dict:
     def measure(low: float, high: float):
-        return chance.choice(strange) if chance.random() < 0.04 else round(chance.uniform(low, high), 1)
+        if chance.random() < 0.04:
+            return chance.choice(strange)
+        return round(chance.uniform(low, high), 1)
 
     return {
         "temperature_2m_max": measure(15, 47),
@@ -84,7 +87,8 @@ def _catalog(chance: random.Random) -> list[dict]:
 
 
 def _document(chance: random.Random, issued: int) -> str:
-    days = [_measures(chance, [None, 9999.9, 12.35, -0.05, 999.95]) for _ in range(chance.randrange(9))]
+    strange = [None, 9999.9, 12.35, -0.05, 999.95]
+    days = [_measures(chance, strange) for _ in range(chance.randrange(9))]
     arrays = {name: [values[name] for values in days] for name in schemas.MEASURES}
     if chance.random() < 0.2:
         arrays |= chance.choice(
@@ -100,7 +104,8 @@ def _document(chance: random.Random, issued: int) -> str:
             ]
         )
     body = rows.document(issued - chance.randrange(2), len(days), **arrays)
-    return chance.choice(["", "[]", "{}", body[:-9], body + "}"]) if chance.random() < 0.08 else body
+    broken = ["", "[]", "{}", body[:-9], body + "}"]
+    return chance.choice(broken) if chance.random() < 0.08 else body
 
 
 def _files(chance: random.Random) -> list[dict]:
@@ -116,7 +121,8 @@ def _files(chance: random.Random) -> list[dict]:
         )
         for city_id, issued, folder in places
     ]
-    names = ["weather_007_2025-10-15.json", "weather_1_2025-13-01.json", "weather_1_2025-10-15.JSON"]
+    names = ["weather_007_2025-10-15.json", "weather_1_2025-13-01.json"]
+    names += ["weather_1_2025-10-15.JSON"]
     names += [f"weather_{2**63}_2025-10-15.json", "weather_0_2025-10-15.json/notes.json"]
     return files + [rows.file(0, file_path=f"bronze/odd/{name}") for name in names]
 
@@ -128,9 +134,10 @@ def _replies(chance: random.Random) -> list[dict]:
             start = chance.choice([time(5, 9, 30), time(23, 58), time(0, 0, 20)])
             moment = datetime.combine(rows.day(offset), start)
             for _ in range(chance.randrange(5)):
-                answer = chance.choice([200, 200, 200, 304, 500, None, "timeout", "connection", "other"])
+                answer = chance.choice(ANSWERS)
                 body = _document(chance, offset) if answer in (200, 304) else None
-                changes = {"requested_at": moment, "body": body, "elapsed_ms": chance.randrange(999)}
+                elapsed = chance.randrange(999)
+                changes = {"requested_at": moment, "body": body, "elapsed_ms": elapsed}
                 replies.append(rows.reply(-len(replies), city_id, answer, **changes))
                 moment += timedelta(seconds=chance.choice([0, 2, 59.999, 60, 60.001]))
     midnight = datetime.combine(rows.day(-1), time())
@@ -148,16 +155,16 @@ def _history(chance: random.Random) -> list[dict]:
         for lead in range(chance.choice([-1, 0, 0, 0, 1]), chance.choice([7, 7, 10])):
             measures = _measures(chance, [None, math.nan, math.inf, -math.inf, 9999.9])
             moment = datetime.combine(rows.day(issued), at)
-            history.append(
-                rows.fetched(fetch_id, city_id, issued, issued + lead, fetched_at=moment, **measures)
-            )
+            row = rows.fetched(fetch_id, city_id, issued, issued + lead, fetched_at=moment)
+            history.append(row | measures)
     return history + chance.sample(history, 200)
 
 
 def _cities(chance: random.Random) -> list[dict]:
     populations = [None, 0, 90_000, 90_000, 150_000, 150_001, 1_000_000, 2_000_000_000]
+    names = NAMES + [""] * 15
     cities = [
-        rows.city(i, chance.choice(NAMES + [""] * 15), *_position(chance), chance.choice(populations))
+        rows.city(i, chance.choice(names), *_position(chance), chance.choice(populations))
         for i in IDS[:-4]
     ]
     return [*cities, rows.city(200, lat=90.000001), rows.city(201, lng=-353), rows.city(202)]
@@ -167,7 +174,8 @@ def _forecasts(chance: random.Random) -> list[dict]:
     forecasts = []
     for city_id in [*IDS[:-3], 200, 201]:
         for offset in chance.sample(range(-32, 6), 33):
-            score = chance.choice([0.0, 10.2, 10.3, 50.0, 50.1, 100.0, round(chance.uniform(0, 80), 1)])
+            any_score = round(chance.uniform(0, 80), 1)
+            score = chance.choice([0.0, 10.2, 10.3, 50.0, 50.1, 100.0, any_score])
             changes = _measures(chance, [None]) | {
                 "id": 7 * len(forecasts),
                 "days_ahead": chance.choice([None, 0, 0, 1]),

@@ -4,7 +4,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 TABLES = (
     "city_catalog",
@@ -44,7 +43,3 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, ordered: bool = False)
         elif not left.equals(right):
             row = pc.index(pc.not_equal(left, right), True).as_py()
             assert found.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
-
-
-def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool = False) -> None:
-    assert_same_rows(result.toArrow(), run_sql(sql, folder), ordered)

@@ -2,24 +2,19 @@ import os
 
 import pytest
 
-from gustline.session import build_session
+from gustline.session import local_session
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A small session, in a time zone with summer time so that any reliance on it shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.default.parallelism": "2",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = local_session(8, "6g", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

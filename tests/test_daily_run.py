@@ -65,7 +65,8 @@ def test_run_that_died_in_its_load_resumes_there(spark, tmp_path, monkeypatch):
 
 def test_lookback_leaves_older_issues_unread(spark, tmp_path):
     daily = replace(daily_run(spark, tmp_path, []), lookback_days=1)
-    layers.import_archive(daily.lake, frame(spark, schemas.ARCHIVE_FILES, [file(1, -1), file(2, -2)]))
+    older_files = frame(spark, schemas.ARCHIVE_FILES, [file(1, -1), file(2, -2)])
+    layers.import_archive(daily.lake, older_files)
     assert daily.run(until="silver")["silver"]["files"] == 1
     with pytest.raises(ValueError):
         daily.run(until="platinum")
@@ -84,7 +85,8 @@ def test_command_line_from_import_to_reports(spark, tmp_path, capsys):
     today = ("--as-of", TODAY, "--load-time", NOON, "--replies", tmp_path / "replies.parquet")
 
     assert json.loads(run("import", "--archive", tmp_path / "old/bronze")) == {"documents": 1}
-    report = run("daily", "--catalog", tmp_path / "catalog", "--model", tmp_path / "model.json", *today)
+    model = ("--model", tmp_path / "model.json")
+    report = run("daily", "--catalog", tmp_path / "catalog", *model, *today)
     assert json.loads(report)["gold"] == {"rows": 3, "past_rows": 1, "Eleve": 3}
     assert "|Second    |74.0" in run("report", "riskiest_cities")
 

@@ -57,7 +57,7 @@ def test_sparse_heatmap_is_ordered_by_its_filled_cells(tables):
     ]
 
 
-def test_refresh_replaces_all_datasets_and_reports_an_empty_selection(spark, tables, tmp_path, caplog):
+def test_refresh_replaces_datasets_and_reports_an_empty_selection(spark, tables, tmp_path, caplog):
     published = Dashboard(spark, str(tmp_path))
     with pytest.raises(MissingData):
         published.read("rain_events")

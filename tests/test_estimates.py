@@ -44,7 +44,7 @@ def test_cities_at_risk_are_within_five_percent(spark, folder):
 
 
 def test_heavy_fetchers_stand_out_among_more_cities_than_the_sketch_holds(spark):
-    city_id = "CASE WHEN n < 100000 THEN -1 WHEN n < 103001 THEN -2 WHEN n < 105390 THEN -3 ELSE n END"
+    city_id = "IF(n < 100000, -1, IF(n < 103001, -2, IF(n < 105390, -3, n)))"
     rows = spark.range(300_000, numPartitions=6).select((F.col("id") * 7919 % 300_000).alias("n"))
     found = values(sketches.heavy_fetchers(rows.selectExpr(f"{city_id} AS city_id")))
     assert found == [
@@ -54,20 +54,19 @@ def test_heavy_fetchers_stand_out_among_more_cities_than_the_sketch_holds(spark)
 
 
 def check_similar(found, stored):
-    scores = stored.astype({"risk_score": float}).pivot(
-        index="forecast_date", columns="city_id", values="risk_score"
-    )
-    profiles = scores.fillna(scores.mean())
-    wanted, close_enough = min(5, len(profiles.columns) - 1), 0
-    assert len(found) == wanted * len(profiles.columns)
-    for city_id, rows in found.sort_values("similarity_rank").groupby("city_id"):
-        true = profiles.sub(profiles[city_id], axis=0).pow(2).sum().pow(0.5).drop(city_id)
-        pairs = list(zip(rows.profile_distance, rows.similar_city_id))
-        assert list(rows.similarity_rank) == list(range(1, wanted + 1))
-        assert pairs == sorted(set(pairs))
-        assert list(rows.profile_distance) == pytest.approx(list(true[rows.similar_city_id]))
-        close_enough += (rows.profile_distance <= true.nsmallest(wanted).max() + 1e-9).sum()
-    assert close_enough >= 0.9 * len(found)
+    scores = stored.set_index(["city_id", "forecast_date"]).risk_score.astype(float).unstack()
+    profiles = np.where(scores.isna(), scores.mean(axis=1).to_numpy()[:, None], scores)
+    distances = np.array([np.linalg.norm(profiles - profile, axis=1) for profile in profiles])
+    np.fill_diagonal(distances, np.inf)
+    wanted = min(5, len(profiles) - 1)
+
+    found = found.sort_values(["city_id", "profile_distance", "similar_city_id"])
+    own, other = (scores.index.get_indexer(found[name]) for name in ("city_id", "similar_city_id"))
+    assert list(found.similarity_rank) == list(range(1, wanted + 1)) * len(profiles)
+    assert len(set(zip(own, other))) == len(found)
+    np.testing.assert_allclose(found.profile_distance, distances[own, other])
+    close_enough = distances[own, other] <= np.sort(distances)[own, wanted - 1]
+    assert close_enough.sum() >= 0.9 * len(found)
 
 
 def test_similar_cities_are_nearly_all_the_true_nearest(spark, folder):

@@ -51,7 +51,8 @@ def scripted_lane(replies, policy=FetchPolicy(lanes=1), index=0):
 def test_retry_skip_and_abort_policy(replies, status, times):
     lane, asked_at = scripted_lane(replies)
     body = replies[-1].body if status == "saved" else None
-    assert lane.fetch(CITY) == {"city_id": 1, "status": status, "attempts": len(times), "body": body}
+    expected = {"city_id": 1, "status": status, "attempts": len(times), "body": body}
+    assert lane.fetch(CITY) == expected
     assert asked_at == times
 
 

@@ -17,7 +17,8 @@ DAYS = (-1, 0, 1)
 
 def km(a, b):
     lat_a, lat_b = math.radians(a["lat"]), math.radians(b["lat"])
-    across = math.cos(lat_a) * math.cos(lat_b) * math.sin(math.radians(a["lng"] - b["lng"]) / 2) ** 2
+    east = math.radians(a["lng"] - b["lng"])
+    across = math.cos(lat_a) * math.cos(lat_b) * math.sin(east / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
 
 
@@ -119,7 +120,8 @@ def test_neighbour_outliers(world, tables, crowd_size):
     measured, expected = world.rows(lambda row: row["temperature_2m_max"] is not None), []
     for (city_id, date), row in measured.items():
         near = world.around(world.places[city_id], date, measured, 25)
-        tenths = [round(other["temperature_2m_max"] * 10) for _, i, _, other in near if i != city_id]
+        others = [other for _, i, _, other in near if i != city_id]
+        tenths = [round(other["temperature_2m_max"] * 10) for other in others]
         own = row["temperature_2m_max"]
         if len(tenths) >= 3 and abs(round(own * 10) - statistics.median(tenths)) > 80:
             expected.append((city_id, date, own, len(tenths), statistics.median(tenths) / 10))
@@ -132,14 +134,26 @@ def test_storm_systems(world, tables, crowd_size):
     while unvisited:
         system = [unvisited.popitem()[0]]
         for city_id, date in system:
-            linked = [(i, date) for _, i, *_ in world.around(world.places[city_id], date, unvisited, 20)]
-            linked += [(city_id, other) for other in map(day, DAYS) if abs((other - date).days) == 1]
+            near = world.around(world.places[city_id], date, unvisited, 20)
+            linked = [(i, date) for _, i, *_ in near]
+            linked += [(city_id, on) for on in map(day, DAYS) if abs((on - date).days) == 1]
             system += [key for key in linked if unvisited.pop(key, None)]
         name = min((date, city_id) for city_id, date in system)
         expected += [(*key, *name, len(system), len({i for i, _ in system})) for key in system]
     assert values(geography.storm_systems(*tables, crowd_size=crowd_size)) == sorted(expected)
 
 
+def test_storm_is_tracked_across_the_180th_meridian(spark):
+    cities = [city(1, "", 0, 179.8), city(2, "", 0, 179.95), city(3, "", 0, -179.9, None)]
+    risky = [forecast(1, 0, 60.0), forecast(2, 0, 60.0), forecast(2, 1, 60.0), forecast(3, 1, 60.0)]
+    tables = store(spark, [*risky, forecast(1, 1), forecast(9, 0, 60.0)], cities)
+    moved = km({"lat": 0, "lng": 179.875}, {"lat": 0, "lng": -179.975})
+    assert values(geography.storm_tracks(geography.storm_systems(*tables), tables[1])) == [
+        (day(0), 1, day(0), 2, 200_000, 0, pytest.approx(179.875), None),
+        (day(0), 1, day(1), 2, 100_000, 0, pytest.approx(-179.975), pytest.approx(moved)),
+    ]
+
+
 def test_safe_route_legs(world, tables, crowd_size):
     cut_off = world.rows(lambda row: is_calm(row) and row["forecast_date"] >= TODAY)
     front = {key: key[0] for key in cut_off if (world.places[key[0]]["population"] or 0) >= 10**6}

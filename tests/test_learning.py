@@ -61,7 +61,8 @@ def test_temperature_correction_beats_the_raw_forecast(spark, sample, tmp_path):
 
 
 def test_chance_of_a_risky_day_beats_both_rivals(spark, sample, tmp_path):
-    predicted = high_risk.learn_chances(Inputs(spark, sample).history(), HISTORY_SPLIT, str(tmp_path))
+    history = Inputs(spark, sample).history()
+    predicted = high_risk.learn_chances(history, HISTORY_SPLIT, str(tmp_path))
     rows = with_truth(predicted, sample, "risk_score")
     label = (rows.truth > 50).astype(int)
     report = load_report(spark, str(tmp_path))
@@ -81,7 +82,7 @@ def test_chance_of_a_risky_day_beats_both_rivals(spark, sample, tmp_path):
         (high_risk.learn_chances, "risk_score", 0, 1),
     ],
 )
-def test_predictions_for_odd_rows_ignore_later_issues(spark, awkward, tmp_path, learn, value, low, high):
+def test_predictions_ignore_later_issues(spark, awkward, tmp_path, learn, value, low, high):
     history = Inputs(spark, awkward).history()
     known_then = F.col("issue_date") <= HISTORY_SPLIT + timedelta(days=1)
     predicted = learn(history, HISTORY_SPLIT, str(tmp_path))
@@ -134,7 +135,7 @@ def test_climate_groups_are_tight_and_settled(spark, request, tmp_path, tables):
 
     points = (traits - traits.mean()) / traits.std(ddof=0)
     means = points.groupby(found.group_no).mean()
-    distances = pd.DataFrame({no: (points - mean).pow(2).sum(axis=1) for no, mean in means.iterrows()})
+    distances = means.apply(lambda mean: (points - mean).pow(2).sum(axis=1), axis=1).T
     assert set(found.group_no) <= set(range(1, 7))
     assert (distances.idxmin(axis=1) == found.group_no).mean() >= 0.95
     assert distances.min(axis=1).sum() <= 0.5 * points.pow(2).to_numpy().sum()
@@ -156,7 +157,8 @@ def test_outlook_beats_the_last_score_and_ignores_later_rows(spark, sample, tmp_
     assert len(rows) == 7 * len(last) and rows.expected_score.between(0, 100).all()
     assert (rows.last_score == rows.city_id.map(last).astype(float)).all()
 
-    model, rival = (rmse(rows[name] - rows.actual_score) for name in ("expected_score", "last_score"))
+    model = rmse(rows.expected_score - rows.actual_score)
+    rival = rmse(rows.last_score - rows.actual_score)
     assert model <= 0.95 * rival
     assert load_report(spark, str(tmp_path)) == pytest.approx(
         {"held_out_rows": rows.actual_score.count(), "model_rmse": model, "last_score_rmse": rival}

@@ -62,7 +62,12 @@ def test_scores_at_the_boundaries(spark):
         ),
         (
             lambda value: risk.category(value, DEFAULT_MODEL.rain_bands),
-            {"Aucune": [-1, 0, None], "Faible": [1e-300, 14.9], "Moderee": [15, 34.9], "Forte": [35]},
+            {
+                "Aucune": [-1, 0, None],
+                "Faible": [1e-300, 14.9],
+                "Moderee": [15, 34.9],
+                "Forte": [35],
+            },
         ),
         (
             lambda value: risk.category(value, DEFAULT_MODEL.wind_bands),
@@ -82,7 +87,12 @@ def test_scores_at_the_boundaries(spark):
         ),
         (
             lambda value: risk.risk_level(value, DEFAULT_MODEL.levels),
-            {"Faible": [0, 25], "Modere": [25.1, 50], "Eleve": [50.1, 75], "Critique": [75.1, None]},
+            {
+                "Faible": [0, 25],
+                "Modere": [25.1, 50],
+                "Eleve": [50.1, 75],
+                "Critique": [75.1, None],
+            },
         ),
         (
             lambda value: risk.code_score(value.cast("int"), DEFAULT_MODEL),
@@ -99,7 +109,7 @@ def test_labels_at_the_boundaries(spark, label_of, expected):
 
 def test_rounding_equals_pythons_on_every_tie_and_beside_it(spark):
     ties = [twentieths / 20 for twentieths in range(2001)]
-    numbers = [near for tie in ties for near in (math.nextafter(tie, 0), tie, math.nextafter(tie, 101))]
+    numbers = [math.nextafter(tie, towards) for tie in ties for towards in (0, tie, 101)]
     rounded = frame(spark, "x double", zip(numbers)).select(round_to_even_tenth(F.col("x")))
     assert [x for (x,) in rounded.collect()] == [round(x, 1) for x in numbers]
 

@@ -50,7 +50,8 @@ def test_older_issue_never_replaces_a_newer_one_and_rejects_are_kept_once(spark,
     job = forecasts.risk_upsert(landing.stream, cities, str(tmp_path))
     landing.add(fetched(2, 1, -1, 0))
     catch_up(job)
-    landing.add(fetched(9, 1, -2, 0), fetched(3, 1, 0, 0, wind_gusts_10m_max=None), fetched(4, 7, 0, 0))
+    unscored = fetched(3, 1, 0, 0, wind_gusts_10m_max=None)
+    landing.add(fetched(9, 1, -2, 0), unscored, fetched(4, 7, 0, 0))
     assert values(crash_then_catch_up(job), "city_id", "fetch_id", "days_ahead") == [(1, 2, 1)]
     assert values(job.rejected(), "fetch_id", "reason") == [(3, "no_score"), (4, "unknown_city")]
 
@@ -74,7 +75,8 @@ def test_late_forecast_withdraws_an_alert(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", HISTORY)
     job = forecasts.risk_alerts(landing.stream, str(tmp_path))
     landing.add(gusts(2, -2, 90.0), gusts(4, 0, 10.0), gusts(5, 0, 90.0, city_id=2))
-    assert values(catch_up(job), "fetch_id", "alert") == [(2, "raised"), (4, "cleared"), (5, "raised")]
+    alerts = values(catch_up(job), "fetch_id", "alert")
+    assert alerts == [(2, "raised"), (4, "cleared"), (5, "raised")]
     landing.add(gusts(1, -3, 90.0), gusts(3, -1, 10.0))
     alerts = values(crash_then_catch_up(job), "fetch_id", "alert")
     assert alerts == [(1, "raised"), (3, "cleared"), (5, "raised")]
@@ -99,7 +101,8 @@ def test_monitor_counts_a_repeated_reply_once(spark, tmp_path):
     skipped_by_summer_time = datetime(2025, 3, 9, 2, 39, 59, 999_999)
     landing.add(reply(1, 1, 429))
     catch_up(job)
-    landing.add(reply(1, 1, 429), reply(2, 2, 503), reply(3, 1, requested_at=skipped_by_summer_time))
+    late = reply(3, 1, requested_at=skipped_by_summer_time)
+    landing.add(reply(1, 1, 429), reply(2, 2, 503), late)
     assert values(crash_then_catch_up(job), "window_start", "requests", "quota_refusals") == [
         (datetime(2025, 3, 9, 2, 30), 1, 0),
         (NOON, 2, 1),
@@ -137,8 +140,10 @@ def test_refresh_reads_only_new_files_whatever_their_landing_time(spark, tmp_pat
     stormy = document(weather_code=[95, 95])
     not_landed_again = file(1, body=stormy)
     landed_again = file(2, body=stormy, modified_at=NOON + timedelta(hours=1))
-    assert newest.refresh(frame(spark, ARCHIVE_FILES, [not_landed_again, landed_again, file(1, -1)])) == 2
-    assert values(newest.table.read(), "city_id", "forecast_date", "issue_date", "weather_code") == [
+    files = [not_landed_again, landed_again, file(1, -1)]
+    assert newest.refresh(frame(spark, ARCHIVE_FILES, files)) == 2
+    stored = newest.table.read()
+    assert values(stored, "city_id", "forecast_date", "issue_date", "weather_code") == [
         (1, day(-1), day(-1), 0),
         (1, day(0), day(0), 0),
         (1, day(1), day(0), 0),

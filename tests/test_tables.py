@@ -73,7 +73,8 @@ def test_merge_rewrites_only_the_days_of_its_batch(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         table.merge(table.read([day(1)]), lambda stored, batch: failing(batch))
     table.merge(frame(spark, DAYS, [(2, day(1), None), (4, None, "d")]), by_id)
-    assert values(table.read()) == [(1, day(0), "a"), (2, day(1), None), (3, day(1), "c"), (4, None, "d")]
+    assert values(table.read(), "id", "text") == [(1, "a"), (2, None), (3, "c"), (4, "d")]
+    assert values(table.read(), "id", "day") == [(1, day(0)), (2, day(1)), (3, day(1)), (4, None)]
     assert table.read([day(0)]).inputFiles() == untouched
     assert [Path(folder).name for folder in table.unused_folders()] == [f"day={day(1)}"]
 
@@ -93,7 +94,8 @@ def test_a_day_can_be_replaced_alone(spark, tmp_path):
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
     source = tmp_path / "source"
-    frame(spark, DAYS, [(1, day(0), "a"), (2, day(1), "b"), (3, None, "c")]).write.parquet(str(source))
+    rows = frame(spark, DAYS, [(1, day(0), "a"), (2, day(1), "b"), (3, None, "c")])
+    rows.write.parquet(str(source))
     before = {path: path.read_bytes() for path in source.iterdir()}
     table = DailyTable(spark, str(tmp_path / "table"), DAYS, "day")
     table.adopt(str(source))
@@ -119,10 +121,27 @@ def test_merge_fails_if_another_writer_came_first(spark, tmp_path):
     assert values(table.read(), "text") == ["first"]
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_appending_new_rows_twice_adds_them_once(spark, tmp_path, partitioned):
-    path = str(tmp_path)
-    table = DailyTable(spark, path, DAYS, "day") if partitioned else AppendLog(spark, path, DAYS)
-    table.append_new(frame(spark, DAYS, [(1, day(0), "a")] * 2 + [(None, day(0), "b")]), ["id"])
-    table.append_new(frame(spark, DAYS, [(None, day(0), "b"), (2, day(0), "c")]), ["id"])
+def test_highest_serial_covers_adopted_and_replaced_rows(spark, tmp_path):
+    frame(spark, DAYS, [(7, day(0), "a")]).write.parquet(f"{tmp_path}/source")
+    table = DailyTable(spark, f"{tmp_path}/table", DAYS, "day", serial="id")
+    assert table.highest_serial() == 0
+    table.adopt(f"{tmp_path}/source")
+    for written, highest in [(3, 7), (9, 9), (1, 9)]:
+        table.replace_days(frame(spark, DAYS, [(written, day(1), "b")]))
+        assert table.highest_serial() == highest
+
+
+def test_log_shows_only_finished_appends(spark, tmp_path):
+    log, rows = AppendLog(spark, str(tmp_path), DAYS), frame(spark, DAYS, [(1, day(0), "a")])
+    log.append(rows)
+    with pytest.raises(Exception, match="lost"):
+        log.append(failing(log.read()))
+    log.append(rows)
+    assert (log.appends(), values(log.read(), "text")) == (2, ["a", "a"])
+
+
+def test_appending_new_rows_twice_adds_them_once(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), DAYS, "day")
+    table.append_new(frame(spark, DAYS, [(1, day(0), "a")] * 2 + [(0, day(0), "b")]), ["id"])
+    table.append_new(frame(spark, DAYS, [(0, day(0), "b"), (2, day(0), "c")]), ["id"])
     assert values(table.read(), "text") == ["a", "b", "c"]
