@@ -31,8 +31,8 @@ from gustline.sources.workspace import materialize
 _BLOCK_DAY = ["block", "part", "forecast_date"]
 _WEEKDAYS = range(7)
 
-# Graph nodes are numbered region by region, so that most links stay within one task.
-_REGION_KM = 2000
+# Graph nodes are numbered through nested cubes of these sizes, so most links stay within one task.
+_AREAS_KM = {"region": 2048, "district": 256, "locality": 32}
 
 
 def located_cities(cities: DataFrame) -> DataFrame:
@@ -111,28 +111,38 @@ def _dates_of(days: DataFrame) -> Column:
     return days.agg(F.collect_set("forecast_date")).scalar()
 
 
+def _by_weekday(name: str) -> Column:
+    """Aggregate a column into an array with one slot for each `weekday`."""
+    return F.expr(f"array({', '.join(f'max(IF(weekday = {n}, {name}, NULL))' for n in _WEEKDAYS)})")
+
+
 def _temperature_weeks(forecasts: DataFrame) -> DataFrame:
     """Each city's weeks, with the seven maxima in tenths as `own`; null where there is none."""
-    value = tenths("temperature_2m_max").cast("int")
-    days = (F.max(F.when(F.weekday("forecast_date") == n, value)) for n in _WEEKDAYS)
-    weeks = forecasts.groupBy("city_id", week_start("forecast_date").alias("week"))
-    return weeks.agg(F.array(*days).alias("own"))
+    days = forecasts.withColumns(
+        {"weekday": F.weekday("forecast_date"), "value": tenths("temperature_2m_max").cast("int")}
+    )
+    weeks = days.groupBy("city_id", week_start("forecast_date").alias("week"))
+    return weeks.agg(_by_weekday("value").alias("own"))
 
 
 def _block_weeks(weeks: DataFrame, crowd_members: DataFrame) -> DataFrame:
-    """The weeks of each block as `others`, each standing for `count` cities.
+    """The temperatures of each block as weeks of `others`, each found in `counts` of its cities.
 
-    A crowd is a histogram: one row per day and temperature, with the other days left empty.
+    A crowd has as many rows per week as it has different temperatures on one day.
     """
-    one_day = f"transform(array{tuple(_WEEKDAYS)}, n -> IF(n = weekday, value, NULL))"
+    block_week = ("block", "part", "week")
+    place = F.row_number().over(Window.partitionBy(*block_week, "weekday").orderBy("value"))
     of_crowds = (
         weeks.join(crowd_members, "city_id")
-        .selectExpr("block", "part", "week", "posexplode(own) AS (weekday, value)")
-        .groupBy("block", "part", "week", "weekday", "value")
+        .selectExpr(*block_week, "posexplode(own) AS (weekday, value)")
+        .groupBy(*block_week, "weekday", "value")
         .count()
-        .selectExpr("block", "part", "week", f"{one_day} AS others", "count")
+        .withColumn("place", place)
+        .groupBy(*block_week, "place")
+        .agg(_by_weekday("value").alias("others"), _by_weekday("count").alias("counts"))
+        .drop("place")
     )
-    return of_crowds.union(weeks.selectExpr("city_id", "0L", "week", "own", "1L"))
+    return of_crowds.union(weeks.selectExpr("city_id", "0L", "week", "own", "array_repeat(1L, 7)"))
 
 
 def neighbour_outliers(
@@ -154,13 +164,14 @@ def neighbour_outliers(
     blocks = _block_weeks(weeks, near.crowd_members)
 
     def surroundings(rows: DataFrame) -> DataFrame:
-        return rows.join(near.reach, "city_id").join(blocks.hint("merge"), ["block", "part", "week"])
+        reaching = rows.join(near.reach, "city_id")
+        return reaching.join(blocks.hint("merge"), ["block", "part", "week"])
 
     limit = round(tolerance * 10)
     tallies = ", ".join(
-        f"struct(sum(IF(others[{n}] IS NULL, 0, count)) - 1 AS neighbour_count,"
-        f" sum(IF(others[{n}] - own[{n}] > {limit}, count, 0)) AS warmer,"
-        f" sum(IF(own[{n}] - others[{n}] > {limit}, count, 0)) AS colder)"
+        f"struct(sum(IF(others[{n}] IS NULL, 0, counts[{n}])) - 1 AS neighbour_count,"
+        f" sum(IF(others[{n}] - own[{n}] > {limit}, counts[{n}], 0)) AS warmer,"
+        f" sum(IF(own[{n}] - others[{n}] > {limit}, counts[{n}], 0)) AS colder)"
         for n in _WEEKDAYS
     )
     suspects = (
@@ -175,8 +186,9 @@ def neighbour_outliers(
     return (
         surroundings(materialize(suspects))
         .selectExpr("*", "date_add(week, weekday) AS forecast_date", "others[weekday] AS other")
+        .where("other IS NOT NULL")
         .groupBy(*suspect, "other")
-        .agg(F.expr("sum(count) - IF(other = own, 1, 0) AS count"))
+        .agg(F.expr("sum(counts[weekday]) - IF(other = own, 1, 0) AS count"))
         .groupBy(*suspect)
         .agg(F.expr("percentile(other, 0.5, count) AS median"))
         .where(f"abs(own - median) > {limit}")
@@ -192,7 +204,8 @@ def neighbour_outliers(
 class _DayGraph(NamedTuple):
     """City-days and the crowds that hold them as numbered nodes, linked within each day.
 
-    `reaching` leads from a block to each city near it, `joining` from a city to its crowds.
+    `reaching` leads from a block to each city near it, and is `mutual` between two cities.
+    `joining` leads from a city to its crowds.
     """
 
     city_days: DataFrame
@@ -203,13 +216,14 @@ class _DayGraph(NamedTuple):
 def _day_graph(days: DataFrame, cities: DataFrame, radius_km: float, crowd_size: int) -> _DayGraph:
     places = located_cities(cities)
     near = neighbourhoods(places, radius_km, crowd_size)
-    placed = days.join(places, "city_id").select(*CITY_DAY, cube_of(_REGION_KM).alias("region"))
+    areas = (cube_of(side).alias(area) for area, side in _AREAS_KM.items())
+    placed = days.select(*CITY_DAY).join(places.select("city_id", *areas), "city_id")
     crowds = placed.join(near.crowd_members, "city_id").groupBy(*_BLOCK_DAY)
     nodes = materialize(
-        placed.selectExpr("city_id AS block", "0L AS part", "forecast_date", "region")
-        .unionByName(crowds.agg(F.min("region").alias("region")))
+        placed.selectExpr("city_id AS block", "0L AS part", "forecast_date", *_AREAS_KM)
+        .union(crowds.min(*_AREAS_KM))
         .hint("rebalance", "region", "forecast_date")
-        .sortWithinPartitions("region", "forecast_date")
+        .sortWithinPartitions("region", "forecast_date", "district", "locality")
         .select(*_BLOCK_DAY, F.monotonically_increasing_id().alias("node"))
     )
     city_days = nodes.where("part = 0").selectExpr("block AS city_id", "forecast_date", "node")
@@ -220,7 +234,7 @@ def _day_graph(days: DataFrame, cities: DataFrame, radius_km: float, crowd_size:
 
     return _DayGraph(
         city_days,
-        links(near.reach).selectExpr("node AS source", "city_node AS target"),
+        links(near.reach).selectExpr("node AS source", "city_node AS target", "part = 0 AS mutual"),
         links(near.crowd_members).selectExpr("city_node AS source", "node AS target"),
     )
 
@@ -238,10 +252,11 @@ def storm_systems(
     )
     overnight = eves.join(graph.city_days, list(CITY_DAY)).selectExpr("source", "node AS target")
     # A crowd binds its cities together only on the days when some risky city reaches all of it.
-    reached = graph.reaching.selectExpr("source AS target").distinct()
+    reached = graph.reaching.where("NOT mutual").selectExpr("source AS target").distinct()
     within_crowds = attach(graph.joining, reached, ["target"], "left_semi")
 
-    edges = graph.reaching.unionByName(overnight).unionByName(within_crowds)
+    nearby = graph.reaching.where("source <= target OR NOT mutual").drop("mutual")
+    edges = nearby.unionByName(overnight).unionByName(within_crowds)
     members = materialize(graph.city_days.join(connected_components(edges), "node"))
     systems = (
         members.groupBy("component", "city_id")
@@ -294,9 +309,8 @@ def safe_route_legs(
     graph = _day_graph(forecasts.where(is_safe() & ~is_past(as_of)), cities, leg_km, crowd_size)
     large = cities.where(F.col("population") >= depot_population).selectExpr("id AS city_id")
     depots = graph.city_days.join(large, "city_id").selectExpr("node", "city_id AS origin")
-    edges = graph.reaching.withColumn("length", F.lit(1)).unionByName(
-        graph.joining.withColumn("length", F.lit(0))
-    )
+    legs = graph.reaching.selectExpr("source", "target", "1 AS length")
+    edges = legs.unionByName(graph.joining.withColumn("length", F.lit(0)))
     return graph.city_days.join(nearest_origins(edges, depots), "node", "left").selectExpr(
         *CITY_DAY, "int(distance) AS legs", "origin AS depot_id"
     )

@@ -28,10 +28,14 @@ _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _UNREACHED = np.iinfo(np.int64).max
 
 
+def _with_block(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("block", F.expr(f"source DIV {NODES_PER_BLOCK}"))
+
+
 def _in_chunks(
     edges: DataFrame, solve: Callable[[pa.Table], dict], schema: str, chunk_edges: int
 ) -> DataFrame:
-    """Apply `solve` to chunks of edges with neighbouring sources."""
+    """Apply `solve` to chunks of edges with neighbouring sources. A hub's edges span several."""
 
     def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -45,13 +49,8 @@ def _in_chunks(
         if waiting:
             yield pa.record_batch(solve(pa.Table.from_batches(waiting)))
 
-    return (
-        edges.withColumn("block", F.expr(f"source DIV {NODES_PER_BLOCK}"))
-        .hint("rebalance", "block")
-        .drop("block")
-        .sortWithinPartitions("source")
-        .mapInArrow(solve_partition, schema)
-    )
+    ranges = edges.repartitionByRange("source", "target").sortWithinPartitions("source")
+    return ranges.mapInArrow(solve_partition, schema)
 
 
 def _renumber(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,18 +136,20 @@ def nearest_origins(
     """Each reachable `node` with its least `distance` and the lowest `origin` at that distance.
 
     `edges` are directed: `source`, `target` and a whole `length` of zero or more. `origins`
-    has `node` and `origin`. Passes go on until no label improves.
+    has `node` and `origin`. Passes go on until no label improves, and each takes up only the
+    blocks of nodes in which one just has.
     """
-    edges = materialize(edges)
-    labels = origins.selectExpr("node", "0L AS distance", "origin")
+    edges = materialize(_with_block(edges))
+    labels = origins.selectExpr("node", "0L AS distance", "origin", "true AS is_new")
     while True:
-        known = edges.join(labels.withColumnRenamed("node", "source"), "source", "left")
+        sources = labels.withColumnRenamed("node", "source")
+        active = _with_block(sources.where("is_new")).select("block").distinct()
+        known = edges.join(active, "block", "left_semi").join(sources, "source", "left")
         offers = _in_chunks(known, _relax, "node long, distance long, origin long", chunk_edges)
         rivals = labels.withColumn("is_new", F.lit(False)).unionByName(
             offers.withColumn("is_new", F.lit(True))
         )
         best = keep_first(rivals, ["node"], ["distance", "origin", "is_new"])
         labels, improved = materialize_counting(best, "is_new")
-        labels = labels.drop("is_new")
         if not improved:
-            return labels
+            return labels.drop("is_new")

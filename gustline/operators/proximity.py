@@ -10,6 +10,7 @@ to look inside. So a dense city costs a few more steps instead of all of its pai
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +24,7 @@ from gustline.sources.workspace import materialize, materialize_counting
 
 EARTH_RADIUS_KM = 6371.0
 
-# A part with more points than this is split.
+# A cube with more points than this is a crowd. It is split until no part has a sixteenth of that.
 CROWD_SIZE = 512
 
 # A part's number has three bits for each split, and must fit 64 bits.
@@ -89,22 +90,23 @@ def _in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _visit_cubes(searches: DataFrame, radius_km: float) -> DataFrame:
+    """One row per search and cube around it. `bound` is the longest chord still of interest."""
     corner = cube_of(_side_km(radius_km), [-chord_km(radius_km)] * 3)
     steps = ", ".join(f"{sum(step)}L" for step in product(*((0, w) for w in _AXES.values())))
     return (
-        searches.withColumn("corner", corner)
+        searches.withColumns({"corner": corner, "bound": F.lit(chord_km(radius_km))})
         .selectExpr("*", f"explode(array({steps})) AS step")
         .selectExpr("* EXCEPT (corner, step)", "corner + step AS cube", "1L AS part")
     )
 
 
-def _meet(visits: DataFrame, points: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+def _meet(visits: DataFrame, points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Join visits to points. Spark takes exploded rows for few, so it must not broadcast them."""
     return (
         visits.join(points.hint("merge"), [*keys, "cube", "part"])
-        .where(f"{_CHORD} <= {chord_km(radius_km)}D")
+        .where(f"{_CHORD} <= bound")
         .withColumn("distance_km", arc_km(F.expr(_CHORD)))
-        .drop("cube", "part", *_AS_POINT.values())
+        .drop("cube", "part", "bound", *_AS_POINT.values())
     )
 
 
@@ -113,56 +115,64 @@ def pairs_within(searches: DataFrame, points: DataFrame, radius_km: float) -> Da
 
     Crowds are not split, so this is for points that are known to keep a distance from another.
     """
-    return _meet(_visit_cubes(searches, radius_km), _in_cubes(points, radius_km), radius_km, ())
+    return _meet(_visit_cubes(searches, radius_km), _in_cubes(points, radius_km))
 
 
-def _find_crowds(points: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame | None:
-    """The bounding box of each part with too many points, or None if there is no such part."""
+def _boxes(points: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
+    """Each part's `size` and bounding box. It `is_split` if it is too large and not a mere spot."""
     ends = (f"{end}(p{axis})" for axis in _AXES for end in ("min", "max"))
-    parts = points.where("part IS NOT NULL").groupBy(*keys, "cube", "part")
-    boxes = parts.agg(
-        F.count("*").alias("crowd"), *(F.expr(f"{end} AS {name}") for end, name in zip(ends, _BOX))
+    has_extent = " OR ".join(f"low_{axis} < high_{axis}" for axis in _AXES)
+    return (
+        points.groupBy(*keys, "cube", "part")
+        .agg(F.count("*").alias("size"), *(F.expr(e).alias(name) for e, name in zip(ends, _BOX)))
+        .withColumn("is_split", F.expr(f"size > {part_size} AND ({has_extent})"))
     )
-    crowds, found = materialize_counting(boxes.where(f"crowd > {crowd_size}"))
+
+
+def _find_crowds(points: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame | None:
+    """The boxes of the crowded cubes, or None if there is none."""
+    boxes = _boxes(points, keys, crowd_size).where(f"size > {crowd_size}")
+    crowds, found = materialize_counting(boxes)
     return crowds if found else None
 
 
 def _split_crowds(
-    points: DataFrame, keys: Sequence[str], crowd_size: int
+    points: DataFrame, crowds: DataFrame, keys: Sequence[str], crowd_size: int
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Move points into ever smaller parts. Returns them, and the crowds met at each depth.
+    """Move the points of crowds into ever smaller parts; return them and the boxes of each depth.
 
-    Each point lists the crowds that it belongs to in `parts`. A crowd on one single spot cannot
-    be split, but neither does any search need to look inside it; its points get a null part.
+    A whole cube is part 1, and the eighths of part n are the parts 8n to 8n + 7.
     """
     eighth = " + ".join(
         f"IF(p{axis} > (low_{axis} + high_{axis}) / 2, {2**bit}, 0)"
         for bit, axis in enumerate(_AXES)
     )
-    has_extent = " OR ".join(f"low_{axis} < high_{axis}" for axis in _AXES)
-    points = points.withColumn("parts", F.expr("CAST(array() AS ARRAY<BIGINT>)"))
-    depths = []
-    while len(depths) < _MOST_SPLITS:
-        crowds = _find_crowds(points, keys, crowd_size)
-        if crowds is None:
-            break
-        depths.append(crowds)
-        moved = points.join(crowds, [*keys, "cube", "part"], "left").withColumns(
-            {
-                "parts": F.expr("IF(crowd IS NULL, parts, array_append(parts, part))"),
-                "part": F.expr(
-                    f"IF(crowd IS NULL, part, IF({has_extent}, 8 * part + {eighth}, NULL))"
-                ),
-            }
+    depths = [crowds]
+    for depth in range(1, _MOST_SPLITS + 1):
+        points = materialize(
+            points.join(depths[-1], [*keys, "cube", "part"], "left")
+            .withColumn("part", F.expr(f"IF(is_split, 8 * part + {eighth}, part)"))
+            .select(*points.columns)
         )
-        points = materialize(moved.drop("crowd", *_BOX))
+        part_size = max(crowd_size // 16, 1) if depth < _MOST_SPLITS else sys.maxsize
+        boxes = _boxes(points.where(f"part >= {8**depth}"), keys, part_size)
+        boxes, to_split = materialize_counting(boxes, "is_split")
+        depths.append(boxes)
+        if not to_split:
+            break
     return points, depths
 
 
+def _with_boxes(visits: DataFrame, boxes: DataFrame, depth: int, keys: Sequence[str]) -> DataFrame:
+    """Give the visits to parts of this depth their box, and end those that find an empty eighth."""
+    boxed = visits.join(boxes, [*keys, "cube", "part"], "left")
+    return boxed.where(f"size IS NOT NULL OR part < {8**depth}") if depth else boxed
+
+
 def _look_inside(visits: DataFrame) -> DataFrame:
-    """Turn each visit to a crowd into visits to its eight parts."""
-    inside = "explode(IF(crowd IS NULL, array(part), sequence(8 * part, 8 * part + 7)))"
-    return visits.withColumn("part", F.expr(inside)).drop("crowd", *_BOX)
+    """Turn each visit to a part that is split into visits to its eighths."""
+    inside = "explode(IF(is_split, sequence(8 * part, 8 * part + 7), array(part)))"
+    return visits.withColumn("part", F.expr(inside)).drop("size", "is_split", *_BOX)
 
 
 def nearest(
@@ -181,23 +191,18 @@ def nearest(
     Both sides are located. Nearness goes by `metres`, the distance rounded to whole metres,
     and then by the lowest `point_id`. A search without any point in its radius has no row.
     """
-    crowd_size = max(crowd_size, count)
     one_search = [*keys, search_id]
     visits, points = _visit_cubes(searches, radius_km), _in_cubes(points, radius_km)
-    if _find_crowds(points, keys, crowd_size) is not None:
+    if (crowds := _find_crowds(points, keys, crowd_size)) is not None:
         can_win = keep_first(points, [*keys, *_AS_POINT.values()], [point_id], count)
-        points, depths = _split_crowds(materialize(can_win), keys, crowd_size)
-        points = points.drop("parts")
-        # A crowd holds enough points, so nothing a metre or more beyond its far side can win.
-        enough_within = F.min(F.expr(_TO_FAR_SIDE)).over(Window.partitionBy(*one_search)) + 0.002
-        for crowds in depths:
-            visits = _look_inside(
-                visits.join(crowds, [*keys, "cube", "part"], "left")
-                .withColumn("bound", F.least(enough_within, F.lit(chord_km(radius_km))))
-                .where(f"{_TO_NEAR_SIDE} <= bound")
-                .drop("bound")
-            )
-    found = _meet(visits, points, radius_km, keys)
+        points, depths = _split_crowds(can_win, crowds, keys, crowd_size)
+        # Where a part holds enough points, nothing over a metre beyond its far side can win.
+        suffices = F.expr(f"IF(size >= {count}, {_TO_FAR_SIDE} + 0.002D, NULL)")
+        bound = F.min(F.least("bound", suffices)).over(Window.partitionBy(*one_search))
+        for depth, boxes in enumerate(depths):
+            bounded = _with_boxes(visits, boxes, depth, keys).withColumn("bound", bound)
+            visits = _look_inside(bounded.where(f"{_TO_NEAR_SIDE} <= bound"))
+    found = _meet(visits, points, keys)
     measured = found.withColumn("metres", F.expr("floor(distance_km * 1000 + 0.5D)"))
     return keep_first(measured, one_search, ["metres", point_id], count)
 
@@ -206,8 +211,8 @@ def nearest(
 class Neighbourhoods:
     """The cities within a radius of each city, itself included, as disjoint blocks.
 
-    A block is known by `block` and `part`. It is one city (its id, and part 0) or a whole crowd.
-    `reach` gives each `city_id` its blocks, and `crowd_members` gives each crowd its cities.
+    A block is known by `block` and `part`. It is one city (its id, and part 0) or a whole part of
+    a crowd. `reach` gives each `city_id` its blocks, and `crowd_members` each part its cities.
     """
 
     reach: DataFrame
@@ -219,20 +224,21 @@ def neighbourhoods(
 ) -> Neighbourhoods:
     """Work out once, for use with any number of days, which located cities are near each."""
     points = _in_cubes(cities.selectExpr("city_id AS member_id", *_AXES), radius_km)
-    points, depths = _split_crowds(points, (), crowd_size)
     visits = _visit_cubes(cities.select("city_id", *_AXES), radius_km)
-    wholly_near = f"coalesce({_TO_FAR_SIDE} <= {chord_km(radius_km)}D, false)"
-    whole_crowds = []
-    for crowds in depths:
-        met = visits.join(crowds, ["cube", "part"], "left")
-        met = materialize(met.where(f"{_TO_NEAR_SIDE} <= {chord_km(radius_km)}D"))
-        whole_crowds.append(met.where(wholly_near).selectExpr("city_id", "cube AS block", "part"))
+    crowded, depths, blocks = points.limit(0), [], []
+    if (crowds := _find_crowds(points, (), crowd_size)) is not None:
+        points, depths = _split_crowds(points, crowds, (), crowd_size)
+        crowded = points.join(crowds, "cube", "left_semi")
+
+    wholly_near = f"coalesce({_TO_FAR_SIDE} <= bound, false)"
+    for depth, boxes in enumerate(depths):
+        met = materialize(_with_boxes(visits, boxes, depth, ()).where(f"{_TO_NEAR_SIDE} <= bound"))
+        blocks.append(met.where(wholly_near).selectExpr("city_id", "cube AS block", "part"))
         visits = _look_inside(met.where(f"NOT {wholly_near}"))
-    singles = _meet(visits, points, radius_km, ())
-    reach = reduce(
-        DataFrame.unionByName,
-        whole_crowds,
-        singles.selectExpr("city_id", "member_id AS block", "0L AS part"),
+    blocks.append(_meet(visits, points).selectExpr("city_id", "member_id AS block", "0L AS part"))
+
+    enclosing = f"transform(sequence(0, {len(depths)}), n -> shiftright(part, least(3 * n, 63)))"
+    members = crowded.selectExpr(
+        "cube AS block", f"explode(array_remove({enclosing}, 0L)) AS part", "member_id AS city_id"
     )
-    members = points.selectExpr("cube AS block", "explode(parts) AS part", "member_id AS city_id")
-    return Neighbourhoods(materialize(reach), members if depths else members.limit(0))
+    return Neighbourhoods(materialize(reduce(DataFrame.union, blocks)), members)

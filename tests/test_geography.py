@@ -86,7 +86,7 @@ def tables(spark, world):
     return store(spark, world.forecasts, world.cities)
 
 
-@pytest.fixture(params=[CROWD_SIZE, 12], ids=["plain", "crowds split"])
+@pytest.fixture(params=[CROWD_SIZE, 64], ids=["plain", "crowds split"])
 def crowd_size(request):
     return request.param
 
