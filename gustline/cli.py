@@ -21,13 +21,15 @@ from gustline.plans.dashboard import Dashboard
 from gustline.plans.incremental import NewestForecasts
 from gustline.plans.replay import replay
 from gustline.queries import all_queries
-from gustline.schemas import SERVICE_REPLIES
+from gustline.schemas import ARCHIVE_FILES, HISTORY, SERVICE_REPLIES
 from gustline.session import build_session
 from gustline.sources.archive import read_archive
 from gustline.sources.catalog import read_catalog
 from gustline.sources.database import Database
 from gustline.sources.lake import Lake
 from gustline.sources.service import FORECAST_URL, HttpService, RecordedService
+from gustline.streaming import forecasts, replies
+from gustline.streaming.jobs import read_landing
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +40,27 @@ REPORTS = {
     "wettest_city_days": reports.wettest_city_days,
     "riskiest_cities": reports.riskiest_cities,
     "worst_day_per_city": reports.worst_day_per_city,
-    "riskiest_days": lambda forecasts, _: reports.riskiest_days(forecasts),
-    "global_summary": lambda forecasts, _: reports.global_summary(forecasts),
+    "riskiest_days": lambda stored, _: reports.riskiest_days(stored),
+    "global_summary": lambda stored, _: reports.global_summary(stored),
+}
+
+# Each stream job with the schemas of its landing folders.
+STREAMS = {
+    "bronze_ingest": (forecasts.bronze_ingest, ARCHIVE_FILES),
+    "risk_upsert": (forecasts.risk_upsert, HISTORY),
+    "distinct_history": (forecasts.distinct_history, HISTORY),
+    "risk_alerts": (forecasts.risk_alerts, HISTORY),
+    "fetch_monitor": (replies.fetch_monitor, SERVICE_REPLIES),
+    "retry_sessions": (replies.retry_sessions, SERVICE_REPLIES),
+    "archive_reconciliation": (replies.archive_reconciliation, SERVICE_REPLIES, ARCHIVE_FILES),
 }
 
 
 def _daily(spark: SparkSession, given: Arguments) -> dict:
     """Run, or resume, the day's refresh from the catalog to the stored tables."""
     if given.replies:
-        replies = spark.read.schema(SERVICE_REPLIES).parquet(given.replies)
-        service = RecordedService(replies, given.as_of)
+        recorded = spark.read.schema(SERVICE_REPLIES).parquet(given.replies)
+        service = RecordedService(recorded, given.as_of)
     else:
         service = HttpService(given.url)
     return DailyRun(
@@ -105,6 +118,22 @@ def _refresh(spark: SparkSession, given: Arguments) -> dict:
     return {"new_files": NewestForecasts(spark, given.output, given.model).refresh(files)}
 
 
+def _stream(spark: SparkSession, given: Arguments) -> dict:
+    """Run a stream job over landing folders, until it has caught up or else at an interval."""
+    build, *input_schemas = STREAMS[given.name]
+    if len(given.landing) != len(input_schemas):
+        raise GustlineError(f"{given.name} reads {len(input_schemas)} landing folder(s)")
+    inputs = [read_landing(spark, *landing) for landing in zip(given.landing, input_schemas)]
+    if build is forecasts.risk_upsert:
+        if not given.lake:
+            raise GustlineError(f"{given.name} needs --lake for its cities")
+        inputs.append(Lake(spark, given.lake).cities.read)
+    job = build(*inputs, given.output)
+    trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
+    job.start(**trigger).awaitTermination()
+    return {"rows": job.result().count()}
+
+
 def _report(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show one of the standing reports."""
     return REPORTS[given.name](*Lake(spark, given.lake).store())
@@ -182,6 +211,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--first-day", required=True, type=date.fromisoformat)
     option("--last-day", required=True, type=date.fromisoformat)
 
+    option = command(_stream)
+    option("name", choices=sorted(STREAMS))
+    option("--landing", required=True, nargs="+", help="folder of Parquet files; replies go first")
+    option("--output", required=True, help="folder for the job's tables and checkpoint")
+    option("--lake", help="where risk_upsert finds the stored cities")
+    option("--every", help="an interval such as '5 minutes', to keep running")
+
     command(_refresh, lake, scoring)("--output", required=True)
     command(_report, lake, showing)("name", choices=sorted(REPORTS))
     command(_sql, lake, showing)("statement")

@@ -24,10 +24,12 @@ FIRST_ARCHIVED_DAY = date(2025, 10, 6)
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query of this package by its name."""
-    found = {}
-    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            is_public = inspect.isfunction(member) and not name.startswith("_")
-            if is_public and [*inspect.signature(member).parameters] == ["spark", "folder"]:
-                found[name] = member
-    return found
+    modules = pkgutil.iter_modules(__path__, f"{__name__}.")
+    return {
+        name: function
+        for module in (importlib.import_module(found.name) for found in modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if inspect.getmodule(function) is module
+        and not name.startswith("_")
+        and [*inspect.signature(function).parameters] == ["spark", "folder"]
+    }

@@ -38,7 +38,7 @@ def stream_risk_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts scored and upserted as they arrive, where an older issue never wins."""
     inputs = Inputs(spark, folder)
     history = _feed(inputs.history())
-    job = forecasts.risk_upsert(history.stream, inputs.cities(), new_workspace(spark, "upsert"))
+    job = forecasts.risk_upsert(history.stream, inputs.cities, new_workspace(spark, "upsert"))
     return backfill(job, [history]).selectExpr(
         *CITY_DAY, "city_ascii", "fetch_id", "issue_date", "risk_score", "risk_level", "days_ahead"
     )

@@ -194,6 +194,13 @@ class DailyTable(_PublishedFolders):
         if days:
             self._publish(entry, combine(self._read(entry, days), batch), replacing=days)
 
+    def compact(self, most_writes: int = 1) -> None:
+        """Rewrite the days that appends have scattered over more than `most_writes` folders."""
+        entry = self._ledger.latest()
+        writes = entry.content.get("days", {})
+        if days := {day for day in writes if len(writes[day]) > most_writes}:
+            self._publish(entry, self._read(entry, days), replacing=days)
+
     def unused_folders(self) -> list[str]:
         """Day folders of earlier states and of unfinished writes."""
         used = set(self._folders(self._ledger.latest(), None))

@@ -1,5 +1,8 @@
 """Stream jobs over arriving forecasts: the newest per day, the full history, and alerts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,18 +68,22 @@ def distinct_history(forecasts: DataFrame, path: str) -> StreamJob:
 
 
 def risk_upsert(
-    forecasts: DataFrame, cities: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL
+    forecasts: DataFrame,
+    read_cities: Callable[[], DataFrame],
+    path: str,
+    model: RiskModel = DEFAULT_MODEL,
 ) -> StreamJob:
     """Score forecasts as they arrive and keep the newest issue of each city and date.
 
     Rows without a score or without a stored city go to `<path>/quarantine` and replace nothing.
+    The cities are read anew for each batch, so a running job learns of those that loads add.
     """
     spark = forecasts.sparkSession
     table = DailyTable(spark, f"{path}/risk", CURRENT_RISK, "forecast_date")
     quarantine = DailyTable(spark, f"{path}/quarantine", REJECTED_FETCHES, "issue_date")
     reason = F.when(~is_scorable(), "no_score").when(F.isnull("city_ascii"), "unknown_city")
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def newest(cities: DataFrame, stored: DataFrame, batch: DataFrame) -> DataFrame:
         contenders = keep_latest(batch.where(is_scorable()), CITY_DAY, history.ISSUE_ORDER)
         accepted = (
             with_risk(with_city(contenders, cities), model)
@@ -86,10 +93,11 @@ def risk_upsert(
         return keep_latest(stored.unionByName(accepted), CITY_DAY, history.ISSUE_ORDER)
 
     def absorb(batch: DataFrame) -> None:
+        cities = read_cities()
         judged = with_city(batch, cities, "left").withColumn("reason", reason)
         together(
             spark,
-            lambda: table.merge(batch, newest),
+            lambda: table.merge(batch, partial(newest, cities)),
             lambda: quarantine.append_new(
                 judged.where("reason IS NOT NULL"), FETCHED_DAY, quarantine.days_of(batch)
             ),

@@ -10,11 +10,13 @@ from gustline.errors import QuotaExceeded, StageFailed
 from gustline.operators.fetching import FetchPolicy, InstantClock
 from gustline.plans import layers, load
 from gustline.plans.daily import DailyRun
+from gustline.queries import loading
 from gustline.sources.archive import export_archive_tree
 from gustline.sources.catalog import write_catalog
 from gustline.sources.lake import Lake
 from gustline.sources.service import RecordedService
-from tests.rows import NOON, TODAY, day, file, frame, line, reply, table, values
+from tests import awkward_tables
+from tests.rows import NOON, TODAY, city, day, file, forecast, frame, line, reply, table, values
 
 CATALOG = [line(1, "First"), line(2, "Second"), line(3, "Third")]
 
@@ -42,6 +44,17 @@ def test_refused_run_archives_what_it_saved_and_resumes(spark, tmp_path):
     assert daily.run(until="archive")["archive"] == {"documents": 3}
 
 
+def test_refusal_leaves_the_stored_tables_as_they_were_in_every_phase(spark, tmp_path):
+    tables = {
+        "city_catalog": CATALOG,
+        "service_replies": [reply(1, 1), reply(2, 2, 429), reply(3, 2)],
+        "stored_cities": [city(1)],
+        "stored_forecasts": [forecast(1, 0, 12.5)],
+    }
+    phases = loading.daily_refresh_restart(spark, awkward_tables.write(tmp_path, tables))
+    assert values(phases.drop("phase")) == [(1, 1, 12.5, NOON - timedelta(days=1), 1)] * 3
+
+
 def test_run_that_died_in_its_load_resumes_there(spark, tmp_path, monkeypatch):
     daily = daily_run(spark, tmp_path, [reply(1, 1), reply(2, 2, 500)])
     with monkeypatch.context() as patch:

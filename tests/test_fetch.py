@@ -111,10 +111,11 @@ def test_live_service_is_asked_for_a_week_of_all_measures():
     assert failures == ["timeout", "connection", "other"]
 
 
-def test_live_service_runs_on_executors(spark, tmp_path):
+def test_live_service_and_real_clock_run_on_executors(spark, tmp_path):
     selected = frame(spark, SELECTED_CITIES, [line(n, f"C{n}", lat=float(n)) for n in range(5)])
     service = HttpService(new_session=stub_session)
-    fetch = Fetch(spark, str(tmp_path), service, FetchPolicy(lanes=2), InstantClock())
+    hurried = FetchPolicy(retry_waits=(0.01, 0.02), cities_per_second=100, lanes=2)
+    fetch = Fetch(spark, str(tmp_path), service, hurried)
     assert fetch.run(selected) == {"gave_up": 2, "skipped": 1, "saved": 2}
 
 

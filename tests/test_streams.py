@@ -1,5 +1,6 @@
 """Stream jobs and the incremental refresh under late rows, repeats, replays and crashes."""
 
+import json
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -7,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gustline import cli
 from gustline.plans.incremental import NewestForecasts
 from gustline.schemas import ARCHIVE_FILES, CITIES, HISTORY, SERVICE_REPLIES
+from gustline.sources.lake import Lake
 from gustline.streaming import forecasts, replies
 from gustline.streaming.jobs import read_landing
 from tests.rows import NOON, TODAY, city, day, document, fetched, file, frame, reply, table, values
@@ -47,7 +50,7 @@ def crash_then_catch_up(job):
 def test_older_issue_never_replaces_a_newer_one_and_rejects_are_kept_once(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", HISTORY)
     cities = frame(spark, CITIES.schema, [city(1)])
-    job = forecasts.risk_upsert(landing.stream, cities, str(tmp_path))
+    job = forecasts.risk_upsert(landing.stream, lambda: cities, str(tmp_path))
     landing.add(fetched(2, 1, -1, 0))
     catch_up(job)
     unscored = fetched(3, 1, 0, 0, wind_gusts_10m_max=None)
@@ -129,6 +132,15 @@ def test_bad_file_is_quarantined_once_and_stops_nothing(spark, tmp_path):
     assert values(job.rejected(), "reason") == ["bad_json"]
 
 
+def test_command_line_catches_up_with_a_landing_folder(spark, tmp_path, capsys):
+    Landing(spark, tmp_path / "in", HISTORY).add(fetched(1, 1, 0, 0), fetched(2, 2, 0, 0))
+    Lake(spark, f"{tmp_path}/lake").cities.replace(frame(spark, CITIES.schema, [city(1)]))
+    command = ["stream", "risk_upsert", "--landing", f"{tmp_path}/in", "--output", str(tmp_path)]
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--lake", f"{tmp_path}/lake"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"rows": 1}
+
+
 def test_refresh_reads_only_new_files_whatever_their_landing_time(spark, tmp_path):
     newest = NewestForecasts(spark, str(tmp_path))
     files = [file(1), file(2)]

@@ -140,8 +140,13 @@ def test_log_shows_only_finished_appends(spark, tmp_path):
     assert (log.appends(), values(log.read(), "text")) == (2, ["a", "a"])
 
 
-def test_appending_new_rows_twice_adds_them_once(spark, tmp_path):
+def test_new_rows_are_appended_once_and_can_be_compacted(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), DAYS, "day")
     table.append_new(frame(spark, DAYS, [(1, day(0), "a")] * 2 + [(0, day(0), "b")]), ["id"])
     table.append_new(frame(spark, DAYS, [(0, day(0), "b"), (2, day(0), "c")]), ["id"])
     assert values(table.read(), "text") == ["a", "b", "c"]
+
+    assert len(table.read().inputFiles()) == 2
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert values(table.read(), "text") == ["a", "b", "c"]
