@@ -35,12 +35,12 @@ def level_counts(gold: DataFrame) -> DataFrame:
     )
 
 
-def layer_summary(inspected: DataFrame, as_of: date) -> DataFrame:
+def layer_summary(parsed: DataFrame, as_of: date) -> DataFrame:
     """One row that reconciles files, flat rows, silver and gold, from one read of the archive.
 
     A file is counted on its first day, and a file without days on a row with no date.
     """
-    days = inspected.selectExpr(
+    days = parsed.selectExpr(
         "city_id", "daily IS NULL AS rejected", "posexplode_outer(daily.time) AS (day_index, day)"
     )
     city_days = days.groupBy("city_id", F.expr("date(day) AS forecast_date")).agg(
@@ -77,7 +77,7 @@ def repeated_forecast_keys(history: DataFrame) -> DataFrame:
 
 
 def archive_gaps(
-    inspected: DataFrame, selected: DataFrame, first_day: date, last_day: date
+    parsed: DataFrame, selected: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """The stretches of issue dates on which a selected city has no file with a forecast in it.
 
@@ -86,7 +86,7 @@ def archive_gaps(
     """
     expected = selected.where("id IS NOT NULL").selectExpr("id AS city_id")
     covered = (
-        inspected.where(F.col("issue_date").between(first_day, last_day))
+        parsed.where(F.col("issue_date").between(first_day, last_day))
         .selectExpr("city_id", "issue_date", "explode(slice(daily.time, 1, 1))")
         .select("city_id", "issue_date")
         .distinct()

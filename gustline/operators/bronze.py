@@ -1,24 +1,31 @@
 """From the archive's raw documents to flat forecast rows, and the files that yield none."""
 
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import documents, file_names
 from gustline.functions.dates import local_time
-from gustline.schemas import MEASURE_TYPES
+from gustline.operators.keyed import keep_latest
+from gustline.schemas import CITY_DAY, MEASURE_TYPES
+from gustline.sources.workspace import counting, materialize
 
 # Among the rows of one city and date, the greatest in these columns is the newest forecast.
 FILE_ORDER = ("issue_date", "file_path", "day_index")
 
+# The same where one path may have landed more than once, the later version being the newer.
+LANDING_ORDER = ("issue_date", "file_path", "modified_at", "day_index")
 
-def inspect_files(files: DataFrame) -> DataFrame:
+_IS_WELL_NAMED = "city_id IS NOT NULL AND issue_date IS NOT NULL"
+
+
+def parse_files(files: DataFrame) -> DataFrame:
     """Parse each `.json` file once, in the JVM and without a shuffle.
 
-    A readable file gets its `daily` arrays and loses its text. Any other keeps its `body` and
-    gets a `reason`: bad_name, bad_json, no_days, uneven or bad_value. The result is a small
-    fraction of the archive, so a job that needs both kinds can cache it.
+    Adds `city_id` and `issue_date` from the name, and the `daily` arrays, which are null for a
+    file that cannot be read as a forecast.
     """
     parsed = files.where(file_names.is_json_file()).withColumns(
         {
@@ -27,26 +34,28 @@ def inspect_files(files: DataFrame) -> DataFrame:
             "parsed": documents.parse_document("body"),
         }
     )
-    well_named = F.expr("city_id IS NOT NULL AND issue_date IS NOT NULL")
-    readable, daily = F.col("readable"), F.col("daily")
-    reason = F.when(well_named, documents.defect("body")).otherwise("bad_name")
+    daily = F.col("daily")
     return (
         parsed.withColumn("daily", documents.daily_arrays(F.col("parsed")))
-        .withColumn("readable", well_named & documents.is_sound(daily))
-        .withColumns(
-            {
-                "daily": F.when(readable, daily),
-                "reason": F.when(~readable, reason),
-                "body": F.when(~readable, F.col("body")),
-            }
-        )
-        .drop("parsed", "readable")
+        .withColumn("daily", F.when(F.expr(_IS_WELL_NAMED) & documents.is_sound(daily), daily))
+        .drop("parsed")
     )
 
 
-def flatten_days(inspected: DataFrame, *keep: str) -> DataFrame:
-    """One row per readable file and day. An absent measure is null on all of its days."""
-    days = inspected.selectExpr("*", "posexplode(daily.time) AS (day_index, day)")
+def inspect_files(files: DataFrame) -> DataFrame:
+    """`parse_files`, with a `reason` for each unreadable file. Only those keep their `body`.
+
+    The reason is the first of bad_name, bad_json, no_days, uneven and bad_value that applies.
+    """
+    unreadable = F.isnull("daily")
+    reason = F.when(F.expr(_IS_WELL_NAMED), documents.defect("body")).otherwise("bad_name")
+    return parse_files(files).withColumns(
+        {"reason": F.when(unreadable, reason), "body": F.when(unreadable, F.col("body"))}
+    )
+
+
+def _unpack_days(parsed: DataFrame, generator: str, *keep: str) -> DataFrame:
+    days = parsed.selectExpr("*", f"{generator}(daily.time) AS (day_index, day)")
     return days.selectExpr(
         "file_path",
         "day_index",
@@ -61,6 +70,11 @@ def flatten_days(inspected: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def flatten_files(files: DataFrame) -> DataFrame:
+    """One row per readable file and day. An absent measure is null on all of its days."""
+    return _unpack_days(parse_files(files), "posexplode")
+
+
 def rejected_files(inspected: DataFrame) -> DataFrame:
     """The files that cannot be read as forecasts, with their reason and their text.
 
@@ -72,9 +86,25 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     )
 
 
-def flatten_files(files: DataFrame) -> DataFrame:
-    """One row per readable `.json` file and day, straight from the files' texts."""
-    return flatten_days(inspect_files(files))
+class Digest(NamedTuple):
+    """All that a job needs of a set of files, at a tiny fraction of their size."""
+
+    newest: DataFrame
+    rejected: DataFrame
+    file_count: int
+
+
+def digest(files: DataFrame) -> Digest:
+    """Read `files` once, and store both the newest row of each city-day and the rejected files.
+
+    A file without days goes through the same shuffle as the days, under a key of its own.
+    """
+    inspected, file_count = counting(inspect_files(files))
+    rows = _unpack_days(inspected, "posexplode_outer", "modified_at", "reason", "body")
+    keyed = rows.withColumn("dayless", F.expr("IF(forecast_date IS NULL, file_path, NULL)"))
+    stored = materialize(keep_latest(keyed, [*CITY_DAY, "dayless"], LANDING_ORDER).drop("dayless"))
+    newest = stored.where("forecast_date IS NOT NULL").drop("reason", "body")
+    return Digest(newest, rejected_files(stored.where("reason IS NOT NULL")), file_count())
 
 
 def as_archive_files(outcomes: DataFrame, issue_date: date, landed_at: datetime) -> DataFrame:

@@ -161,11 +161,12 @@ def risk_alerts(scored: DataFrame) -> DataFrame:
     rows = scored.withColumn("minute", period_start("fetched_at", 1)).withColumns(
         {"was_high": F.lag("high").over(minute), "ends_high": F.last("high").over(whole_minute)}
     )
-    carried = F.lag("ends_high", 1, False).over(Window.partitionBy(*CITY_DAY).orderBy("minute"))
-    openers = rows.where("was_high IS NULL").withColumn("was_high", carried)
+    apart_unless_first = F.expr("IF(was_high IS NULL, NULL, minute)")
+    first_rows = Window.partitionBy(*CITY_DAY, apart_unless_first).orderBy("minute")
+    carried = F.lag("ends_high", 1, False).over(first_rows)
     return (
-        rows.where("was_high IS NOT NULL")
-        .unionByName(openers)
+        rows.where("high IS DISTINCT FROM was_high")
+        .withColumn("was_high", F.coalesce("was_high", carried))
         .where("high != was_high")
         .selectExpr(
             *CITY_DAY,

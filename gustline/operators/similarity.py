@@ -184,7 +184,8 @@ def _candidate_pairs(
     positions = _train_centres(_matrix(sample))
 
     # Of any number of equal profiles, the few with the lowest ids are all that anyone can need.
-    distinct_enough = keep_first(profiles, ["profile"], ["city_id"], count + 1)
+    marked = profiles.withColumn("mark", F.xxhash64("profile"))
+    distinct_enough = keep_first(marked, ["mark"], ["city_id"], count + 1).drop("mark")
     all_centres = context.broadcast((np.arange(len(positions)), positions))
     homes = _with_cells(distinct_enough, all_centres, 1)
     members = materialize(homes.selectExpr("city_id", "profile", "cells[0] AS cell"))

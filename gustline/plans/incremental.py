@@ -13,7 +13,6 @@ from gustline.schemas import CITY_DAY, DATE, DOUBLE, INT, LONG, STRING, TIMESTAM
 from gustline.sources.archive import for_all_cores
 from gustline.sources.locations import Ledger, Location
 from gustline.sources.tables import DailyTable
-from gustline.sources.workspace import cached
 
 # A file that is written again lands again.
 LANDING = ["file_path", "modified_at"]
@@ -32,9 +31,6 @@ NEWEST = struct_of(
     risk_level=STRING,
 )
 
-# The landing time counts only between two versions of one file.
-_RECENCY = ("issue_date", "file_path", "modified_at", "day_index")
-
 
 def _with_landing_day(files: DataFrame) -> DataFrame:
     return files.withColumn("landed_on", F.to_date("modified_at"))
@@ -64,16 +60,13 @@ class NewestForecasts:
 
     def absorb(self, files: DataFrame) -> int:
         """Parse `files` once, quarantine the bad ones and merge the rest. Returns their number."""
-        with cached(bronze.inspect_files(files)) as inspected:
-            count = inspected.count()
-            flat = bronze.flatten_days(inspected, "modified_at")
-            rejected = _with_landing_day(bronze.rejected_files(inspected))
-            together(
-                self.spark,
-                lambda: self.table.merge(flat, self._newest),
-                lambda: self.quarantine.append_new(rejected, LANDING),
-            )
-        return count
+        newest, rejected, file_count = bronze.digest(files)
+        together(
+            self.spark,
+            lambda: self.table.merge(newest, self._newest),
+            lambda: self.quarantine.append_new(_with_landing_day(rejected), LANDING),
+        )
+        return file_count
 
     def refresh(self, files: DataFrame) -> int:
         """Absorb the files that no earlier run has processed, and return their number.
@@ -97,7 +90,7 @@ class NewestForecasts:
 
     def _newest(self, stored: DataFrame, flat: DataFrame) -> DataFrame:
         candidates = flat.unionByName(stored.drop("risk_score", "risk_level"))
-        return with_risk(keep_latest(candidates, CITY_DAY, _RECENCY), self.model)
+        return with_risk(keep_latest(candidates, CITY_DAY, bronze.LANDING_ORDER), self.model)
 
 
 def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -182,7 +182,7 @@ SILVER_FINDINGS_SQL = f"""
 
 def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of one run, from archive files to gold rows."""
-    return audits.layer_summary(bronze.inspect_files(Inputs(spark, folder).documents()), RUN_DAY)
+    return audits.layer_summary(bronze.parse_files(Inputs(spark, folder).documents()), RUN_DAY)
 
 
 LAYER_SUMMARY_SQL = f"""
@@ -212,9 +212,9 @@ RISK_LEVEL_COUNTS_SQL = f"""
 def archive_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of days on which a selected city has no usable file."""
     inputs = Inputs(spark, folder)
-    inspected = bronze.inspect_files(inputs.documents())
+    parsed = bronze.parse_files(inputs.documents())
     selected = cities.select_cities(inputs.catalog())
-    return audits.archive_gaps(inspected, selected, FIRST_ARCHIVED_DAY, RUN_DAY)
+    return audits.archive_gaps(parsed, selected, FIRST_ARCHIVED_DAY, RUN_DAY)
 
 
 ARCHIVE_GAPS_SQL = f"""

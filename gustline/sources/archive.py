@@ -46,12 +46,19 @@ def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
 def for_all_cores(files: DataFrame) -> DataFrame:
     """Give every core a share of a scan of the archive, before its documents are parsed.
 
-    JSON compresses so well that a small archive has too few splits for the work that it holds.
-    A large one has enough, and is returned as it is.
+    JSON compresses so well that a small archive can lie almost wholly in one split. It is then
+    shuffled. A large archive has many splits for each core, and is returned as it is.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    enough = 2 * files.rdd.getNumPartitions() > cores
-    return files if enough else files.repartition(cores, "file_path")
+    splits = files.rdd.getNumPartitions()
+    if splits > 4 * cores or (2 * splits > cores and _largest_share(files) <= 2 / cores):
+        return files
+    return files.repartition(cores, "file_path")
+
+
+def _largest_share(files: DataFrame) -> float:
+    sizes = [size for _, size in files.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes) if sizes else 0.0
 
 
 def _write_document(system: FileSystem, root: str, file_path: str, body: str) -> None:

@@ -9,29 +9,32 @@ from gustline.sources import csv_files
 from gustline.sources.locations import Location
 
 # `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
-_LINES_PER_FILE = 2**33
+_LINES_PER_TASK = 2**33
+_BYTES_PER_FILE = 2**40
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, line_breaks_in_values: bool = True) -> DataFrame:
     """Read the catalog from one CSV file or a folder of them, finding columns by their names.
 
     `src_order` rises, with gaps, from the first line of the first file by name to the last line
     of the last. An absent catalog, an absent column and text in place of a number are errors.
+    Files are read in parallel. Without `line_breaks_in_values`, so are the parts of one file.
     """
     if not Location(spark, path).exists():
         raise MissingData(f"there is no city catalog at {path}")
-    lines = spark.read.options(**csv_files.DIALECT, **csv_files.READING).csv(path)
+    reader = spark.read.options(**csv_files.DIALECT, **csv_files.READING)
+    lines = reader.csv(path, multiLine=line_breaks_in_values)
     fields = [field for field in schemas.CATALOG if field.name != "src_order"]
     if absent := sorted({field.name for field in fields} - set(lines.columns)):
         raise MissingData(f"the city catalog at {path} lacks the columns {absent}")
 
     names = sorted(file.rsplit("/", 1)[-1] for file in lines.inputFiles())
     file_starts = spark.createDataFrame(
-        pa.table({"file": names, "start": [n * _LINES_PER_FILE for n in range(len(names))]})
+        pa.table({"file": names, "start": [n * _BYTES_PER_FILE for n in range(len(names))]})
     )
     typed = lines.selectExpr(
         "_metadata.file_name AS file",
-        f"monotonically_increasing_id() % {_LINES_PER_FILE} AS line",
+        f"_metadata.file_block_start + monotonically_increasing_id() % {_LINES_PER_TASK} AS line",
         *(
             field.name
             if field.dataType == schemas.STRING

@@ -41,16 +41,6 @@ class _PublishedFolders:
     def exists(self) -> bool:
         return self._ledger.latest().number > 0
 
-    def adopt(self, parquet_path: str) -> None:
-        """Start the table from existing Parquet files, which are neither copied nor changed."""
-        entry = self._ledger.latest()
-        if entry.number:
-            raise GustlineError(f"{self.path} already holds a table")
-        self._ledger.publish(self._describe_adopted(parquet_path), entry)
-
-    def _describe_adopted(self, parquet_path: str) -> dict:
-        return {"adopted": Location(self.spark, parquet_path).absolute()}
-
     def _new_folder(self) -> str:
         return f"write=w{uuid.uuid4().hex}"
 
@@ -65,7 +55,21 @@ class _PublishedFolders:
         return rows
 
 
-class Layer(_PublishedFolders):
+class _AdoptingTable(_PublishedFolders):
+    """A table that can begin as files which something else has written."""
+
+    def adopt(self, parquet_path: str) -> None:
+        """Start the table from existing Parquet files, which are neither copied nor changed."""
+        entry = self._ledger.latest()
+        if entry.number:
+            raise GustlineError(f"{self.path} already holds a table")
+        self._ledger.publish(self._describe_adopted(parquet_path), entry)
+
+    def _describe_adopted(self, parquet_path: str) -> dict:
+        return {"adopted": Location(self.spark, parquet_path).absolute()}
+
+
+class Layer(_AdoptingTable):
     """A table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
@@ -127,7 +131,7 @@ class AppendLog(_PublishedFolders):
         self._ledger.publish({"all": [*entry.content.get("all", ()), folder]}, entry)
 
 
-class DailyTable(_PublishedFolders):
+class DailyTable(_AdoptingTable):
     """A Parquet table partitioned by a date, so that a change costs only the days it touches.
 
     The table is empty until its first write. `day_of_adopted` computes the date for adopted

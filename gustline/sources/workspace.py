@@ -3,10 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import GustlineError
@@ -41,24 +40,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, Callable[[], int]]:
-    """`rows`, and a function that tells after they are written how many met `condition`."""
+def counting_each(
+    rows: DataFrame, conditions: Mapping[str, Column]
+) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """`rows`, and a function that tells, once they are written, how many met each condition."""
     seen = Observation()
-    observed = rows.observe(seen, F.expr(f"count_if({condition}) AS matches"))
-    return observed, lambda: seen.get["matches"]
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.observe(seen, *counts), lambda: seen.get
+
+
+def counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, Callable[[], int]]:
+    """`counting_each` for one condition in SQL, by default for all rows."""
+    observed, counts = counting_each(rows, {"matches": F.expr(condition)})
+    return observed, lambda: counts()["matches"]
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """`materialize`, and count in the same pass the rows that meet `condition`."""
     observed, matches = counting(rows, condition)
     return materialize(observed), matches()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside a `with` block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,6 +7,7 @@ from gustline.operators import cities
 from gustline.schemas import CATALOG
 from gustline.sources.catalog import read_catalog
 from tests.rows import frame, line, values
+from tests.sessions import settings
 
 HEADER = "id,population,city_ascii,city,lat,lng,country,iso2,iso3,admin_name,capital,unused"
 
@@ -50,6 +51,16 @@ def test_lines_keep_their_order_however_the_catalog_is_split(spark, tmp_path, fi
     ]
 
 
+def test_one_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    for name, ids in [("a.csv", range(300)), ("b.csv", range(300, 420))]:
+        (tmp_path / name).write_text("\n".join([HEADER, *(csv_line(n, 1, "A") for n in ids)]))
+    with settings(spark, {"files.maxPartitionBytes": "3000", "files.openCostInBytes": "0"}):
+        catalog = read_catalog(spark, str(tmp_path), line_breaks_in_values=False)
+        rows = values(catalog.selectExpr("src_order", "id", "spark_partition_id()"))
+    orders, ids, tasks = zip(*rows)
+    assert len(set(tasks)) > 5 and len(set(orders)) == 420 and ids == tuple(range(420))
+
+
 def test_absent_catalog_absent_column_and_bad_number_are_errors(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     with pytest.raises(MissingData, match="no city catalog"):

@@ -76,6 +76,12 @@ def test_run_that_died_in_its_load_resumes_there(spark, tmp_path, monkeypatch):
     assert daily.lake.bronze.read().count() == 1
 
 
+def test_first_run_that_gets_no_answer_still_loads_its_cities(spark, tmp_path):
+    report = daily_run(spark, tmp_path, []).run()
+    assert report["silver"]["files"] == 0 and report["gold"] == {"rows": 0, "past_rows": 0}
+    assert (report["load_cities"]["loaded"], report["load_forecasts"]["loaded"]) == (3, 0)
+
+
 def test_lookback_leaves_older_issues_unread(spark, tmp_path):
     daily = replace(daily_run(spark, tmp_path, []), lookback_days=1)
     older_files = frame(spark, schemas.ARCHIVE_FILES, [file(1, -1), file(2, -2)])

@@ -1,7 +1,6 @@
 """The properties of the plans that keep them fast on large and lopsided data."""
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +15,7 @@ from gustline.sources.inputs import Inputs
 from gustline.sources.tables import DailyTable
 from gustline.sources.workspace import materialize, shared_folder
 from tests.rows import day, frame, values
+from tests.sessions import settings
 
 
 @pytest.fixture
@@ -32,17 +32,6 @@ def plan(spark, sample, explain):
     return lambda name: explain(all_queries()[name](spark, sample))
 
 
-@contextmanager
-def settings(spark, changes):
-    for name, value in changes.items():
-        spark.conf.set(f"spark.sql.{name}", value)
-    try:
-        yield
-    finally:
-        for name in changes:
-            spark.conf.unset(f"spark.sql.{name}")
-
-
 @pytest.mark.parametrize("name", ["risk_scores", "weather_categories", "rescore_with_model"])
 def test_scoring_needs_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
