@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.geography import located_cities
 from gustline.operators.keyed import keep_first
-from gustline.operators.proximity import chord_km, cube_of, pairs_within
+from gustline.operators.proximity import chord_km, cube_of, located_cities, pairs_within
 from gustline.shipping import ship_with_tasks
 from gustline.sources.workspace import materialize, materialize_counting
 

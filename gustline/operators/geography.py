@@ -1,43 +1,18 @@
-"""Risk in space: where to divert, what lies between cities, and how storms and routes connect.
+"""Answers from the nearest cities: where to divert, and the risk of places without forecasts.
 
 Distances are great-circle. A place with coordinates off the globe takes no part.
 """
 
 from datetime import date
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.dates import week_start
-from gustline.functions.numbers import tenths
 from gustline.functions.risk import is_high, is_safe
 from gustline.operators.cities import COUNTRY, in_country
 from gustline.operators.gold import is_past
-from gustline.operators.graphs import connected_components, nearest_origins
-from gustline.operators.keyed import attach
-from gustline.operators.proximity import (
-    CROWD_SIZE,
-    arc_km,
-    cube_of,
-    locate,
-    nearest,
-    neighbourhoods,
-)
+from gustline.operators.proximity import CROWD_SIZE, locate, located_cities, nearest
 from gustline.schemas import CITY_DAY
-from gustline.sources.workspace import materialize
-
-_BLOCK_DAY = ["block", "part", "forecast_date"]
-_WEEKDAYS = range(7)
-
-# Graph nodes are numbered through nested cubes of these sizes, so most links stay within one task.
-_AREAS_KM = {"region": 2048, "district": 256, "locality": 32}
-
-
-def located_cities(cities: DataFrame) -> DataFrame:
-    """The stored cities that lie on the globe, keyed by `city_id`."""
-    return locate(cities.withColumnRenamed("id", "city_id"))
 
 
 def nearest_safe_city(
@@ -81,6 +56,7 @@ def small_town_risk(
     Cities weigh by their inverse squared distance, taken as at least 1 km.
     """
     lines = locate(in_country(catalog, country))
+    # Lines without an id go around the join, where they would all meet in one task.
     identified = lines.where("id IS NOT NULL").join(cities, "id", "left_anti")
     towns = identified.unionByName(lines.where("id IS NULL"))
     coming = forecasts.where(~is_past(as_of)).join(located_cities(cities), "city_id")
@@ -109,208 +85,3 @@ def small_town_risk(
 def _dates_of(days: DataFrame) -> Column:
     """The distinct forecast dates as one array. Its length is bounded by the calendar."""
     return days.agg(F.collect_set("forecast_date")).scalar()
-
-
-def _by_weekday(name: str) -> Column:
-    """Aggregate a column into an array with one slot for each `weekday`."""
-    return F.expr(f"array({', '.join(f'max(IF(weekday = {n}, {name}, NULL))' for n in _WEEKDAYS)})")
-
-
-def _temperature_weeks(forecasts: DataFrame) -> DataFrame:
-    """Each city's weeks, with the seven maxima in tenths as `own`; null where there is none."""
-    days = forecasts.withColumns(
-        {"weekday": F.weekday("forecast_date"), "value": tenths("temperature_2m_max").cast("int")}
-    )
-    weeks = days.groupBy("city_id", week_start("forecast_date").alias("week"))
-    return weeks.agg(_by_weekday("value").alias("own"))
-
-
-def _block_weeks(weeks: DataFrame, crowd_members: DataFrame) -> DataFrame:
-    """The temperatures of each block as weeks of `others`, each found in `counts` of its cities.
-
-    A crowd has as many rows per week as it has different temperatures on one day.
-    """
-    block_week = ("block", "part", "week")
-    place = F.row_number().over(Window.partitionBy(*block_week, "weekday").orderBy("value"))
-    of_crowds = (
-        weeks.join(crowd_members, "city_id")
-        .selectExpr(*block_week, "posexplode(own) AS (weekday, value)")
-        .groupBy(*block_week, "weekday", "value")
-        .count()
-        .withColumn("place", place)
-        .groupBy(*block_week, "place")
-        .agg(_by_weekday("value").alias("others"), _by_weekday("count").alias("counts"))
-        .drop("place")
-    )
-    return of_crowds.union(weeks.selectExpr("city_id", "0L", "week", "own", "array_repeat(1L, 7)"))
-
-
-def neighbour_outliers(
-    forecasts: DataFrame,
-    cities: DataFrame,
-    radius_km: float = 25,
-    least_neighbours: int = 3,
-    tolerance: float = 8,
-    crowd_size: int = CROWD_SIZE,
-) -> DataFrame:
-    """Temperatures more than `tolerance` degrees off the median of the surrounding cities.
-
-    That needs half of the neighbours to be so far off on one side, which plain counts can tell.
-    Exact medians are computed only for the few rows that pass this test. A row carries a whole
-    week, so the join between neighbours moves a seventh of the rows.
-    """
-    near = neighbourhoods(located_cities(cities), radius_km, crowd_size)
-    weeks = materialize(_temperature_weeks(forecasts))
-    blocks = _block_weeks(weeks, near.crowd_members)
-
-    def surroundings(rows: DataFrame) -> DataFrame:
-        reaching = rows.join(near.reach, "city_id")
-        return reaching.join(blocks.hint("merge"), ["block", "part", "week"])
-
-    limit = round(tolerance * 10)
-    tallies = ", ".join(
-        f"struct(sum(IF(others[{n}] IS NULL, 0, counts[{n}])) - 1 AS neighbour_count,"
-        f" sum(IF(others[{n}] - own[{n}] > {limit}, counts[{n}], 0)) AS warmer,"
-        f" sum(IF(own[{n}] - others[{n}] > {limit}, counts[{n}], 0)) AS colder)"
-        for n in _WEEKDAYS
-    )
-    suspects = (
-        surroundings(weeks)
-        .groupBy("city_id", "week", "own")
-        .agg(F.expr(f"array({tallies}) AS tallies"))
-        .selectExpr("*", "posexplode(tallies) AS (weekday, tally)")
-        .selectExpr("city_id", "week", "weekday", "own[weekday] AS own", "tally.*")
-        .where(f"neighbour_count BETWEEN {least_neighbours} AND 2 * greatest(warmer, colder)")
-    )
-    suspect = [*CITY_DAY, "own", "neighbour_count"]
-    return (
-        surroundings(materialize(suspects))
-        .selectExpr("*", "date_add(week, weekday) AS forecast_date", "others[weekday] AS other")
-        .where("other IS NOT NULL")
-        .groupBy(*suspect, "other")
-        .agg(F.expr("sum(counts[weekday]) - IF(other = own, 1, 0) AS count"))
-        .groupBy(*suspect)
-        .agg(F.expr("percentile(other, 0.5, count) AS median"))
-        .where(f"abs(own - median) > {limit}")
-        .selectExpr(
-            *CITY_DAY,
-            "own / 10 AS temperature_2m_max",
-            "neighbour_count",
-            "median / 10 AS neighbour_median",
-        )
-    )
-
-
-class _DayGraph(NamedTuple):
-    """City-days and the crowds that hold them as numbered nodes, linked within each day.
-
-    `reaching` leads from a block to each city near it, and is `mutual` between two cities.
-    `joining` leads from a city to its crowds.
-    """
-
-    city_days: DataFrame
-    reaching: DataFrame
-    joining: DataFrame
-
-
-def _day_graph(days: DataFrame, cities: DataFrame, radius_km: float, crowd_size: int) -> _DayGraph:
-    places = located_cities(cities)
-    near = neighbourhoods(places, radius_km, crowd_size)
-    areas = (cube_of(side).alias(area) for area, side in _AREAS_KM.items())
-    placed = days.select(*CITY_DAY).join(places.select("city_id", *areas), "city_id")
-    crowds = placed.join(near.crowd_members, "city_id").groupBy(*_BLOCK_DAY)
-    nodes = materialize(
-        placed.selectExpr("city_id AS block", "0L AS part", "forecast_date", *_AREAS_KM)
-        .union(crowds.min(*_AREAS_KM))
-        .hint("rebalance", "region", "forecast_date")
-        .sortWithinPartitions("region", "forecast_date", "district", "locality")
-        .select(*_BLOCK_DAY, F.monotonically_increasing_id().alias("node"))
-    )
-    city_days = nodes.where("part = 0").selectExpr("block AS city_id", "forecast_date", "node")
-
-    def links(blocks_of_cities: DataFrame) -> DataFrame:
-        cities_side = city_days.withColumnRenamed("node", "city_node")
-        return cities_side.join(blocks_of_cities, "city_id").join(nodes, _BLOCK_DAY)
-
-    return _DayGraph(
-        city_days,
-        links(near.reach).selectExpr("node AS source", "city_node AS target", "part = 0 AS mutual"),
-        links(near.crowd_members).selectExpr("city_node AS source", "node AS target"),
-    )
-
-
-def storm_systems(
-    forecasts: DataFrame, cities: DataFrame, radius_km: float = 20, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
-    """Group risky city-days that touch, on one day within the radius or in one city overnight.
-
-    A system is named after its first date and its lowest city id on that date.
-    """
-    graph = _day_graph(forecasts.where(is_high()), cities, radius_km, crowd_size)
-    eves = graph.city_days.selectExpr(
-        "city_id", "date_add(forecast_date, 1) AS forecast_date", "node AS source"
-    )
-    overnight = eves.join(graph.city_days, list(CITY_DAY)).selectExpr("source", "node AS target")
-    # A crowd binds its cities together only on the days when some risky city reaches all of it.
-    reached = graph.reaching.where("NOT mutual").selectExpr("source AS target").distinct()
-    within_crowds = attach(graph.joining, reached, ["target"], "left_semi")
-
-    nearby = graph.reaching.where("source <= target OR NOT mutual").drop("mutual")
-    edges = nearby.unionByName(overnight).unionByName(within_crowds)
-    members = materialize(graph.city_days.join(connected_components(edges), "node"))
-    systems = (
-        members.groupBy("component", "city_id")
-        .agg(F.min("forecast_date").alias("first_date"), F.count("*").alias("days"))
-        .groupBy("component")
-        .agg(
-            F.min("first_date").alias("system_date"),
-            F.expr("min_by(city_id, (first_date, city_id)) AS system_city_id"),
-            F.sum("days").alias("system_rows"),
-            F.count("*").alias("system_cities"),
-        )
-    )
-    return attach(members, systems, ["component"]).drop("node", "component")
-
-
-def storm_tracks(systems: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each day of each of `storm_systems`: its cities, its people, its centre and how far it moved.
-
-    The centre is the mean of the cities' points in space, so it is right across the 180th meridian.
-    """
-    system = ("system_date", "system_city_id")
-    days = (
-        systems.join(located_cities(cities), "city_id")
-        .groupBy(*system, "forecast_date")
-        .agg(
-            F.count("*").alias("city_count"),
-            F.expr("coalesce(sum(population), 0) AS people"),
-            F.expr("degrees(atan2(sum(z), hypot(sum(x), sum(y)))) AS lat"),
-            F.expr("degrees(atan2(sum(y), sum(x))) AS lng"),
-        )
-    )
-    by_day = Window.partitionBy(*system).orderBy("forecast_date")
-    chord = reduce(F.hypot, (F.col(axis) - F.lag(axis).over(by_day) for axis in "xyz"))
-    return locate(days).withColumn("moved_km", arc_km(chord)).drop("x", "y", "z")
-
-
-def safe_route_legs(
-    forecasts: DataFrame,
-    cities: DataFrame,
-    as_of: date,
-    leg_km: float = 25,
-    depot_population: int = 1_000_000,
-    crowd_size: int = CROWD_SIZE,
-) -> DataFrame:
-    """For each calm city and coming day, the fewest legs from a depot through calm cities only.
-
-    Depots are the calm cities of at least `depot_population`. `legs` and `depot_id` are null
-    for a city that is cut off.
-    """
-    graph = _day_graph(forecasts.where(is_safe() & ~is_past(as_of)), cities, leg_km, crowd_size)
-    large = cities.where(F.col("population") >= depot_population).selectExpr("id AS city_id")
-    depots = graph.city_days.join(large, "city_id").selectExpr("node", "city_id AS origin")
-    legs = graph.reaching.selectExpr("source", "target", "1 AS length")
-    edges = legs.unionByName(graph.joining.withColumn("length", F.lit(0)))
-    return graph.city_days.join(nearest_origins(edges, depots), "node", "left").selectExpr(
-        *CITY_DAY, "int(distance) AS legs", "origin AS depot_id"
-    )

@@ -49,7 +49,8 @@ def _in_chunks(
         if waiting:
             yield pa.record_batch(solve(pa.Table.from_batches(waiting)))
 
-    ranges = edges.repartitionByRange("source", "target").sortWithinPartitions("source")
+    # The order is total, so a task that runs again cuts the same chunks and gives the same rows.
+    ranges = edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
     return ranges.mapInArrow(solve_partition, schema)
 
 

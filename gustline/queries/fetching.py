@@ -1,4 +1,4 @@
-"""The fetch and the archiving of its documents, played back from the recorded replies."""
+"""The fetch and the archiving of its documents, from the recorded replies or the live service."""
 
 import logging
 from contextlib import suppress
@@ -17,7 +17,7 @@ from gustline.queries import EVE_OF_RUN, LOAD_TIME, RUN_DAY
 from gustline.queries.catalog import SELECTED_IDS_SQL
 from gustline.sources.inputs import Inputs
 from gustline.sources.lake import Lake
-from gustline.sources.service import RecordedService
+from gustline.sources.service import HttpService, RecordedService
 from gustline.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
@@ -42,21 +42,28 @@ def playback(inputs: Inputs, day: date) -> dict:
     }
 
 
-def _run_day_fetch(inputs: Inputs) -> Fetch:
-    """The run day's fetch, finished or stopped by the quota, which its outcomes then show."""
-    fetch = Fetch(inputs.spark, new_workspace(inputs.spark, "fetch"), **playback(inputs, RUN_DAY))
+def _run_until_refused(fetch: Fetch, selected: DataFrame) -> None:
+    """Run a fetch. A refusal is logged as its failure, and shows in the outcomes as 'quota'."""
     try:
-        fetch.run(select_cities(inputs.catalog()))
+        fetch.run(selected)
     except QuotaExceeded as refusal:
         log.error("the fetch failed: %s", refusal)
+
+
+def _outcomes(fetch: Fetch, selected: DataFrame) -> DataFrame:
+    return fetch.progress(selected).selectExpr("city_id", "status", "requests AS attempts", "body")
+
+
+def _run_day_fetch(inputs: Inputs) -> Fetch:
+    fetch = Fetch(inputs.spark, new_workspace(inputs.spark, "fetch"), **playback(inputs, RUN_DAY))
+    _run_until_refused(fetch, select_cities(inputs.catalog()))
     return fetch
 
 
 def fetch_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch a document for every selected city, and return the stored outcome of each."""
     inputs = Inputs(spark, folder)
-    progress = _run_day_fetch(inputs).progress(select_cities(inputs.catalog()))
-    return progress.selectExpr("city_id", "status", "requests AS attempts", "body")
+    return _outcomes(_run_day_fetch(inputs), select_cities(inputs.catalog()))
 
 
 # Which cities a stopped run no longer reaches is open, so this holds for a day without refusals.
@@ -102,6 +109,25 @@ FETCH_RESUME_AFTER_QUOTA_SQL = f"""
 """
 
 
+def fetch_live_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch all selected cities from the live service, and return the stored outcome of each.
+
+    The session names the service in `spark.gustline.service.url`, and may give its quota in
+    `spark.gustline.service.citiesPerSecond`. Without an address this is a dry run, so that no
+    quota is spent by accident: it lists the cities to ask for, all as 'not_reached'.
+    """
+    url = spark.conf.get("spark.gustline.service.url", None)
+    rate = spark.conf.get("spark.gustline.service.citiesPerSecond", None)
+    policy = FetchPolicy(cities_per_second=float(rate)) if rate else FetchPolicy()
+    fetch = Fetch(spark, new_workspace(spark, "fetch"), HttpService(url), policy)
+    selected = select_cities(Inputs(spark, folder).catalog())
+    if url:
+        _run_until_refused(fetch, selected)
+    else:
+        log.warning("spark.gustline.service.url is not set, so nothing is fetched")
+    return _outcomes(fetch, selected)
+
+
 def archive_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the run day's documents, and list every file with its fate and its text's hash."""
     inputs = Inputs(spark, folder)

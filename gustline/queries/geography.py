@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import fetch_points, geography
+from gustline.operators import fetch_points, geography, networks, outliers
 from gustline.queries import RUN_DAY
 from gustline.queries.reports import IS_HIGH_SQL, IS_SAFE_SQL
 from gustline.sources.inputs import Inputs
@@ -70,7 +70,7 @@ SMALL_TOWN_RISK_SQL = f"""
 
 def neighbour_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Temperatures more than 8 degrees off the median of the cities within 25 km."""
-    return geography.neighbour_outliers(*Inputs(spark, folder).store())
+    return outliers.neighbour_outliers(*Inputs(spark, folder).store())
 
 
 NEIGHBOUR_OUTLIERS_SQL = f"""
@@ -92,17 +92,17 @@ NEIGHBOUR_OUTLIERS_SQL = f"""
 
 def storm_systems(spark: SparkSession, folder: str) -> DataFrame:
     """Risky city-days grouped into the weather systems that they form in space and time."""
-    return geography.storm_systems(*Inputs(spark, folder).store())
+    return networks.storm_systems(*Inputs(spark, folder).store())
 
 
 def storm_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Where each weather system stood on each day, whom it covered and how far it had moved."""
-    return geography.storm_tracks(storm_systems(spark, folder), Inputs(spark, folder).cities())
+    return networks.storm_tracks(storm_systems(spark, folder), Inputs(spark, folder).cities())
 
 
 def safe_route_legs(spark: SparkSession, folder: str) -> DataFrame:
     """For each coming day, how calm cities are reached from a depot without passing a risky one."""
-    return geography.safe_route_legs(*Inputs(spark, folder).store(), RUN_DAY)
+    return networks.safe_route_legs(*Inputs(spark, folder).store(), RUN_DAY)
 
 
 def shared_fetch_points(spark: SparkSession, folder: str) -> DataFrame:

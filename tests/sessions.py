@@ -4,12 +4,12 @@ from contextlib import contextmanager
 
 
 @contextmanager
-def settings(spark, changes):
-    """Set `spark.sql.*` options for the length of a `with` block."""
+def settings(spark, changes, prefix="spark.sql"):
+    """Set the options under `prefix` for the length of a `with` block."""
     for name, value in changes.items():
-        spark.conf.set(f"spark.sql.{name}", value)
+        spark.conf.set(f"{prefix}.{name}", value)
     try:
         yield
     finally:
         for name in changes:
-            spark.conf.unset(f"spark.sql.{name}")
+            spark.conf.unset(f"{prefix}.{name}")

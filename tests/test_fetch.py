@@ -8,10 +8,13 @@ import requests
 from gustline.errors import QuotaExceeded
 from gustline.operators.fetching import FetchPolicy, InstantClock, Lane
 from gustline.plans.fetch import Fetch
+from gustline.queries.fetching import fetch_live_service
 from gustline.schemas import MEASURES, SELECTED_CITIES, SERVICE_REPLIES
 from gustline.shipping import ship_with_tasks
 from gustline.sources.service import HttpService, RecordedService, Reply, Request
+from tests import awkward_tables
 from tests.rows import TODAY, document, frame, line, reply, values
+from tests.sessions import settings
 
 ship_with_tasks(__name__)
 
@@ -119,6 +122,18 @@ def test_live_service_and_real_clock_run_on_executors(spark, tmp_path):
     assert fetch.run(selected) == {"gave_up": 2, "skipped": 1, "saved": 2}
 
 
+def test_live_query_asks_only_once_the_session_names_a_service(spark, tmp_path):
+    folder = awkward_tables.write(tmp_path, {"city_catalog": [line(1, "A"), line(2, "B")]})
+    dry_run = fetch_live_service(spark, folder)
+    assert values(dry_run, "status", "attempts") == [("not_reached", 0)] * 2
+
+    # A made-up scheme, which the HTTP client turns down without touching the network.
+    named = {"service.url": "nowhere://forecast", "service.citiesPerSecond": "100"}
+    with settings(spark, named, prefix="spark.gustline"):
+        asked = fetch_live_service(spark, folder)
+    assert values(asked, "status", "attempts") == [("skipped", 1)] * 2
+
+
 def test_stopped_fetch_keeps_its_outcomes_and_resumes_without_asking_twice(spark, tmp_path):
     selected = frame(spark, SELECTED_CITIES, [line(n, f"C{n}") for n in range(12)])
     replies = [reply(0, 5, "timeout"), reply(1, 5, 429)]

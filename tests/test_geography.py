@@ -7,8 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from gustline.operators import fetch_points, geography
-from gustline.operators.proximity import CROWD_SIZE, neighbourhoods
+from gustline.operators import fetch_points, geography, networks, outliers
+from gustline.operators.proximity import CROWD_SIZE, located_cities, neighbourhoods
 from gustline.schemas import CATALOG, CITIES
 from tests.rows import TODAY, city, day, forecast, frame, line, store, values
 
@@ -126,7 +126,7 @@ def test_neighbour_outliers(world, tables, crowd_size):
         if len(tenths) >= 3 and abs(round(own * 10) - statistics.median(tenths)) > 80:
             expected.append((city_id, date, own, len(tenths), statistics.median(tenths) / 10))
     assert expected
-    assert values(geography.neighbour_outliers(*tables, crowd_size=crowd_size)) == sorted(expected)
+    assert values(outliers.neighbour_outliers(*tables, crowd_size=crowd_size)) == sorted(expected)
 
 
 def test_storm_systems(world, tables, crowd_size):
@@ -140,7 +140,7 @@ def test_storm_systems(world, tables, crowd_size):
             system += [key for key in linked if unvisited.pop(key, None)]
         name = min((date, city_id) for city_id, date in system)
         expected += [(*key, *name, len(system), len({i for i, _ in system})) for key in system]
-    assert values(geography.storm_systems(*tables, crowd_size=crowd_size)) == sorted(expected)
+    assert values(networks.storm_systems(*tables, crowd_size=crowd_size)) == sorted(expected)
 
 
 def test_storm_is_tracked_across_the_180th_meridian(spark):
@@ -148,7 +148,7 @@ def test_storm_is_tracked_across_the_180th_meridian(spark):
     risky = [forecast(1, 0, 60.0), forecast(2, 0, 60.0), forecast(2, 1, 60.0), forecast(3, 1, 60.0)]
     tables = store(spark, [*risky, forecast(1, 1), forecast(9, 0, 60.0)], cities)
     moved = km({"lat": 0, "lng": 179.875}, {"lat": 0, "lng": -179.975})
-    assert values(geography.storm_tracks(geography.storm_systems(*tables), tables[1])) == [
+    assert values(networks.storm_tracks(networks.storm_systems(*tables), tables[1])) == [
         (day(0), 1, day(0), 2, 200_000, 0, pytest.approx(179.875), None),
         (day(0), 1, day(1), 2, 100_000, 0, pytest.approx(-179.975), pytest.approx(moved)),
     ]
@@ -167,7 +167,7 @@ def test_safe_route_legs(world, tables, crowd_size):
         front, legs = {key: min(depots) for key, depots in offers.items()}, legs + 1
     assert legs > 30 and cut_off
     expected += [(*key, None, None) for key in cut_off]
-    found = geography.safe_route_legs(*tables, TODAY, crowd_size=crowd_size)
+    found = networks.safe_route_legs(*tables, TODAY, crowd_size=crowd_size)
     assert values(found) == sorted(expected)
 
 
@@ -185,5 +185,5 @@ def test_shared_fetch_points(world, tables, cities_per_pass):
 def test_a_dense_town_costs_far_less_than_its_pairs(spark):
     chance = random.Random(3)
     dense = [city(n, "", chance.gauss(31, 0.02), chance.gauss(-7, 0.02)) for n in range(5000)]
-    near = neighbourhoods(geography.located_cities(frame(spark, CITIES.schema, dense)), 25)
+    near = neighbourhoods(located_cities(frame(spark, CITIES.schema, dense)), 25)
     assert near.reach.count() < 10 * len(dense)
