@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None reads the clock or publishes a table."""
+"""Transformations from DataFrames to DataFrames.
+
+None publishes a table, and today's date is always an argument. Those that iterate, or that need a
+result twice, keep it in the shared folder.
+"""

@@ -5,6 +5,7 @@ How many is measured on the data: a small sample gets its true neighbours from o
 and the search goes as deep as it takes to find nearly all of those.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ from gustline.sources.workspace import materialize, materialize_counting
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 # The sample that trains the centres holds at most this many numbers (128 MB), and a sixteenth
 # of it at most is broadcast as centres.
 SAMPLE_VALUES = 2**24
@@ -35,11 +38,17 @@ BLOCK_CITIES = 20_000
 # Distances are worked out for this many pairs at a time (32 MB).
 _PAIRS_AT_ONCE = 2**22
 
+_NO_SCORE = np.iinfo(np.int16).min
+
+_PROFILES = "city_id long, profile array<short>"
 _PAIRS = "city_id long, similar_city_id long, profile_distance double"
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["profile"]).to_numpy().reshape(rows.num_rows, -1)
+    """Profiles as scores, with each city's own mean on the dates that it lacks."""
+    scores = pc.list_flatten(rows["profile"]).to_numpy().reshape(rows.num_rows, -1)
+    known = scores != _NO_SCORE
+    return np.where(known, scores, scores.mean(axis=1, where=known, keepdims=True)) / 10
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -82,7 +91,7 @@ def _best_pairs(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
 
 
 def risk_profiles(forecasts: DataFrame) -> DataFrame:
-    """Each city's `profile`: its score on every date of the table, or else its own mean score."""
+    """Each city's `profile`: its score in tenths on every date of the table, in two bytes each."""
     scores = forecasts.select(
         "city_id", F.unix_date("forecast_date").alias("day"), tenths("risk_score").alias("tenths")
     )
@@ -93,13 +102,12 @@ def risk_profiles(forecasts: DataFrame) -> DataFrame:
             known = batch["known"]
             city = known.value_parent_indices().to_numpy()
             day, value = (field.to_numpy() for field in known.flatten().flatten())
-            means = np.bincount(city, value) / np.bincount(city)
-            matrix = means[:, None].repeat(len(calendar), axis=1)
+            matrix = np.full((batch.num_rows, len(calendar)), _NO_SCORE, dtype=np.int16)
             matrix[city, calendar.searchsorted(day)] = value
-            yield pa.record_batch({"city_id": batch["city_id"], "profile": _as_lists(matrix / 10)})
+            yield pa.record_batch({"city_id": batch["city_id"], "profile": _as_lists(matrix)})
 
     series = scores.groupBy("city_id").agg(F.expr("collect_list(struct(day, tenths)) AS known"))
-    return series.mapInArrow(fill, "city_id long, profile array<double>")
+    return series.mapInArrow(fill, _PROFILES)
 
 
 def _sample(profiles: DataFrame, city_count: int) -> pa.Table:
@@ -128,7 +136,7 @@ def _with_cells(profiles: DataFrame, centres: Broadcast, count: int) -> DataFram
             cells = numbers[_closest(_matrix(batch), positions, count)]
             yield batch.append_column("cells", _as_lists(cells))
 
-    return profiles.mapInArrow(assign, "city_id long, profile array<double>, cells array<long>")
+    return profiles.mapInArrow(assign, f"{_PROFILES}, cells array<long>")
 
 
 def _tune_depth(
@@ -194,6 +202,7 @@ def _candidate_pairs(
 
     # Visiting one cell more than `count` finds enough others even if each cell has one member.
     depth = max(count + 1, _tune_depth(members, sample[:TUNING_CITIES], centres, count, recall))
+    log.info("each city searches %d of %d cells", min(depth, len(inhabited)), len(inhabited))
     visits = materialize(_with_cells(profiles, centres, depth))
     seekers = visits.selectExpr("city_id", "profile", "explode(cells) AS cell")
     return _search(seekers, members, count, block_cities)
