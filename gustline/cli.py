@@ -77,6 +77,7 @@ def _daily(spark: SparkSession, given: Arguments) -> dict:
         strict=given.strict,
         layer_format=given.layer_format,
         lookback_days=given.lookback_days,
+        database=Database(spark, given.jdbc_url, given.properties) if given.jdbc_url else None,
     ).run(given.until)
 
 
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="folder of the layers and stored tables")
     loading.add_argument("--load-time", required=True, type=datetime.fromisoformat)
     loading.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    loading.add_argument("--properties", type=_json_file, default={}, help="JSON file for JDBC")
     scoring.add_argument("--model", type=_model_file, default=DEFAULT_MODEL, help="JSON file")
     showing.add_argument("--output", help="write the result to this new folder as Parquet")
     showing.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
@@ -188,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--waves", type=int, default=FetchPolicy.waves, help="times to store fetch progress")
     option("--layer-format", choices=["parquet", "csv"], default="parquet")
     option("--lookback-days", type=int, help="build silver from recent issue dates only")
+    option("--jdbc-url", help="also load this SQL database")
     option("--until", help="stop after this stage")
 
     option = command(_import, lake)
@@ -197,7 +200,6 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_publish, lake, loading)
     option("--jdbc-url", required=True)
-    option("--properties", type=_json_file, default={}, help="JSON file with user and password")
 
     option = command(_dashboard, lake)
     option("--output", required=True)

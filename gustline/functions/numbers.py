@@ -20,15 +20,12 @@ def round_to_even_tenth(value: Column) -> Column:
     """Round the exact binary value to one decimal, ties to even, as Python's `round` does.
 
     Spark's `round` and `bround` start from the shortest decimal text instead, so they take
-    0.15 (really 0.1499...) for a tie. Here an apparent tie is settled by the rounding error of
-    the multiplication by ten, which is recovered exactly because 8x and 2x are exact.
-    `value` is used several times, so pass a column rather than a long expression.
+    0.15 (really 0.1499...) for a tie. `format_number` is exact but slow, so it decides only the
+    few values whose tenfold looks like a tie.
     """
     scaled = value * 10
-    nearest = F.rint(scaled)
-    error = value * 2 - (scaled - value * 8)
-    settled = F.rint(scaled + F.signum(error) / 4)
-    return F.when(F.abs(scaled - nearest) == 0.5, settled).otherwise(nearest) / 10
+    exact = F.call_function("format_number", value, F.lit("0.0")).cast("double")
+    return F.when(F.abs(scaled) % 1 == 0.5, exact).otherwise(F.rint(scaled) / 10)
 
 
 def tenths(name: str) -> Column:

@@ -55,7 +55,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 
 def _unpack_days(parsed: DataFrame, generator: str, *keep: str) -> DataFrame:
-    days = parsed.selectExpr("*", f"{generator}(daily.time) AS (day_index, day)")
+    # From a bare array, Spark would infer a filter and push it beneath the parse, repeating that.
+    times = "coalesce(daily.time, array())"
+    days = parsed.selectExpr("*", f"{generator}({times}) AS (day_index, day)")
     return days.selectExpr(
         "file_path",
         "day_index",

@@ -49,11 +49,16 @@ def with_sub_scores(weather: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Dat
 
 
 def with_risk(weather: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Add the sub-scores, the rounded `risk_score` and its `risk_level`."""
+    """Add the sub-scores, the rounded `risk_score` and its `risk_level`.
+
+    The score passes through a one-row generator. A later filter on it stops there, where it would
+    otherwise be rewritten into dozens of copies of the formula, too long to compile.
+    """
     score = F.col("risk_score")
+    blended = risk.blended_score(*map(F.col, SUB_SCORES), model)
     return (
         with_sub_scores(weather, model)
-        .withColumn("risk_score", risk.blended_score(*map(F.col, SUB_SCORES), model))
+        .withColumn("risk_score", F.explode(F.array(blended)))
         .withColumn("risk_score", round_to_even_tenth(score))
         .withColumn("risk_level", risk.risk_level(score, model.levels))
     )

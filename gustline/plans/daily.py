@@ -15,6 +15,7 @@ from gustline.operators.fetching import Clock, FetchPolicy
 from gustline.plans import layers, load
 from gustline.plans.fetch import Fetch
 from gustline.sources.archive import for_all_cores
+from gustline.sources.database import Database
 from gustline.sources.lake import Lake
 from gustline.sources.locations import Ledger, Location
 from gustline.sources.service import Service
@@ -34,6 +35,7 @@ class DailyRun:
 
     Silver is built from the whole archive. With `lookback_days` it is built only from the files
     issued that many days before `as_of` or since, so that the cost stays level as years go by.
+    With `database`, two last stages apply the same load there.
     """
 
     lake: Lake
@@ -49,6 +51,7 @@ class DailyRun:
     strict: bool = False
     layer_format: str = "parquet"
     lookback_days: int | None = None
+    database: Database | None = None
 
     @property
     def folder(self) -> str:
@@ -81,8 +84,8 @@ class DailyRun:
         return finished
 
     def _stages(self) -> dict[str, Callable[[], Counts]]:
-        lake = self.lake
-        return {
+        lake, database = self.lake, self.database
+        stages = {
             "select_cities": lambda: layers.write_selected_cities(
                 lake, self.catalog, self.country, self.population_threshold
             ),
@@ -95,6 +98,12 @@ class DailyRun:
             "load_cities": lambda: load.load_cities(lake, self.strict),
             "load_forecasts": lambda: load.load_forecasts(lake, self.load_time, self.strict),
         }
+        if database:
+            stages["publish_cities"] = lambda: load.publish_cities(lake, database, self.strict)
+            stages["publish_forecasts"] = lambda: load.publish_forecasts(
+                lake, database, self.load_time, self.strict
+            )
+        return stages
 
     def _fetch(self) -> Counts:
         """Fetch. If the quota runs out, archive what was saved before the run fails."""

@@ -22,7 +22,10 @@ from gustline.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
-JUDGED_REPLIES_SQL = """
+# A recording can answer any number of lanes at once, so they grow with the catalog.
+LINES_PER_LANE = 4000
+
+REPLY_STATUSES_SQL = """
     SELECT city_id, requested_at::DATE AS day, body,
         row_number() OVER (PARTITION BY city_id, day ORDER BY requested_at, reply_id) AS request,
         CASE WHEN outcome IN ('timeout', 'connection') THEN 'gave_up'
@@ -35,9 +38,10 @@ JUDGED_REPLIES_SQL = """
 
 def playback(inputs: Inputs, day: date) -> dict:
     """Service, policy and clock for a fetch that answers from one day's replies without waiting."""
+    cores = inputs.spark.sparkContext.defaultParallelism
     return {
         "service": RecordedService(inputs.replies(), day),
-        "policy": FetchPolicy(lanes=inputs.spark.sparkContext.defaultParallelism),
+        "policy": FetchPolicy(lanes=max(cores, inputs.catalog().count() // LINES_PER_LANE)),
         "clock": InstantClock(),
     }
 
@@ -69,7 +73,7 @@ def fetch_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 # Which cities a stopped run no longer reaches is open, so this holds for a day without refusals.
 FETCH_FORECASTS_SQL = f"""
     WITH decisive AS (
-        SELECT * FROM ({JUDGED_REPLIES_SQL})
+        SELECT * FROM ({REPLY_STATUSES_SQL})
         WHERE day = '{RUN_DAY}' AND request <= 3 AND status != 'gave_up'
         QUALIFY request = min(request) OVER (PARTITION BY city_id))
     SELECT city_id, coalesce(status, 'gave_up') AS status, coalesce(request, 3)::INT AS attempts,
@@ -92,7 +96,7 @@ def fetch_resume_after_quota(spark: SparkSession, folder: str) -> DataFrame:
 
 FETCH_RESUME_AFTER_QUOTA_SQL = f"""
     WITH RECURSIVE replies AS (
-        SELECT * FROM ({JUDGED_REPLIES_SQL}) WHERE day = '{EVE_OF_RUN.date()}'),
+        SELECT * FROM ({REPLY_STATUSES_SQL}) WHERE day = '{EVE_OF_RUN.date()}'),
     steps AS (
         SELECT city_id, 'quota' AS status, 0 AS requests, 0 AS quota_stops, NULL::TEXT AS body,
             0 AS failures

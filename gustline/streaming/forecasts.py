@@ -94,12 +94,12 @@ def risk_upsert(
 
     def absorb(batch: DataFrame) -> None:
         cities = read_cities()
-        judged = with_city(batch, cities, "left").withColumn("reason", reason)
+        checked = with_city(batch, cities, "left").withColumn("reason", reason)
         together(
             spark,
             lambda: table.merge(batch, partial(newest, cities)),
             lambda: quarantine.append_new(
-                judged.where("reason IS NOT NULL"), FETCHED_DAY, quarantine.days_of(batch)
+                checked.where("reason IS NOT NULL"), FETCHED_DAY, quarantine.days_of(batch)
             ),
         )
 

@@ -26,7 +26,7 @@ SCHEMAS = {
 HUB = 7_000_000_000
 IDS = [-5, 0, *range(HUB, HUB + 38)]
 NAMES = ["", " Lead", "Trail ", 'Say "hi"', "A, B", "Two\nlines", "Back\\slash", "Éa", "ea", "Ea"]
-NAMES += ["\U0001d538" * 100, "Ａ", "null", "#hash", "Carriage\r\nreturn"]
+NAMES += ["\U0001d538" * 100, "\uff21", "null", "#hash", "Carriage\r\nreturn"]
 ANSWERS = [200, 200, 200, 304, 500, None, "timeout", "connection", "other"]
 CENTRES = [(31.0, -7.0), (31.0, -7.0), (-17.0, 180.0), (89.85, 0.0)]
 

@@ -35,7 +35,7 @@ BROKEN = {
         GOOD.replace('"', "'"),
         GOOD.replace("500.0", "0500"),
         GOOD.replace("500.0", '"a\tb"'),
-        "﻿" + GOOD,
+        "\ufeff" + GOOD,
         document(precipitation_sum=[math.nan, 0]),
         '{"daily": {"time": [],}}',
     ],
@@ -103,7 +103,7 @@ def test_only_exact_file_names_are_accepted(spark):
         "weather_old_1_2025-10-15.json",
         "weather_1_2025-10-15 (1).json",
         "weather_+1_2025-10-15.json",
-        "weather_١_2025-10-15.json",
+        "weather_\u0661_2025-10-15.json",
         "weather_1_2025-02-30.json",
         "Weather_1_2025-10-15.json",
         f"weather_{2**63}_2025-10-15.json",

@@ -13,6 +13,7 @@ from gustline.plans.daily import DailyRun
 from gustline.queries import loading
 from gustline.sources.archive import export_archive_tree
 from gustline.sources.catalog import write_catalog
+from gustline.sources.database import embedded_database
 from gustline.sources.lake import Lake
 from gustline.sources.service import RecordedService
 from tests import awkward_tables
@@ -77,7 +78,10 @@ def test_run_that_died_in_its_load_resumes_there(spark, tmp_path, monkeypatch):
 
 
 def test_first_run_that_gets_no_answer_still_loads_its_cities(spark, tmp_path):
-    report = daily_run(spark, tmp_path, []).run()
+    with embedded_database(spark) as database:
+        report = replace(daily_run(spark, tmp_path, []), database=database).run()
+        assert database.number("SELECT COUNT(*) FROM cities") == 3
+    assert report["publish_forecasts"] == report["load_forecasts"]
     assert report["silver"]["files"] == 0 and report["gold"] == {"rows": 0, "past_rows": 0}
     assert (report["load_cities"]["loaded"], report["load_forecasts"]["loaded"]) == (3, 0)
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.errors import GustlineError
-from gustline.operators import bronze
+from gustline.operators import bronze, cities, silver
 from gustline.operators.keyed import attach, number_rows
+from gustline.plans.replay import last_writes
 from gustline.queries import all_queries
 from gustline.schemas import DATE, LONG, struct_of
 from gustline.sources.inputs import Inputs
@@ -37,6 +38,12 @@ def test_scoring_needs_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
 
 
+def test_filter_on_the_level_still_compiles_to_native_code(spark, sample):
+    with settings(spark, {"codegen.fallback": "false"}):
+        rescored = all_queries()["rescore_with_model"](spark, sample)
+        assert rescored.where("level_changed AND new_score > 20").count() > 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["flatten_bronze", "layer_summary", "archive_gaps", "risk_level_counts", "load_violations"],
@@ -45,6 +52,21 @@ def test_each_document_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
 
 
+@pytest.mark.parametrize(
+    "use",
+    [
+        lambda flat, selected: silver.findings(silver.build_silver(flat, selected)),
+        lambda flat, _: last_writes(flat, day(-9), day(0)).select("risk_score"),
+        lambda flat, _: flat.where("weather_code > 90").select("city_id", "forecast_date"),
+    ],
+    ids=["findings", "replay", "few columns"],
+)
+def test_later_steps_do_not_make_spark_repeat_the_parse(spark, sample, explain, use):
+    inputs = Inputs(spark, sample)
+    rows = use(bronze.flatten_files(inputs.files()), cities.select_cities(inputs.catalog()))
+    assert explain(rows).count("from_json(") == 1
+
+
 def test_only_rejected_documents_are_parsed_again(spark, sample, explain):
     rejected = explain(bronze.rejected_files(bronze.inspect_files(Inputs(spark, sample).files())))
     assert rejected.count("ArrayType(DoubleType") == 7
