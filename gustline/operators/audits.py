@@ -87,7 +87,7 @@ def archive_gaps(
     expected = selected.where("id IS NOT NULL").selectExpr("id AS city_id")
     covered = (
         parsed.where(F.col("issue_date").between(first_day, last_day))
-        .selectExpr("city_id", "issue_date", "explode(slice(daily.time, 1, 1))")
+        .where("size(daily.time) > 0")
         .select("city_id", "issue_date")
         .distinct()
         .join(expected.distinct(), "city_id", "left_semi")

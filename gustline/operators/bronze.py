@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gustline.functions import documents, file_names
 from gustline.functions.dates import local_time
+from gustline.functions.evaluation import computed_once
 from gustline.operators.keyed import keep_latest
-from gustline.schemas import CITY_DAY, MEASURE_TYPES
+from gustline.schemas import CITY_DAY, MEASURE_TYPES, REJECTED_FILES
 from gustline.sources.workspace import counting, materialize
 
 # Among the rows of one city and date, the greatest in these columns is the newest forecast.
@@ -38,6 +39,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("daily", documents.daily_arrays(F.col("parsed")))
         .withColumn("daily", F.when(F.expr(_IS_WELL_NAMED) & documents.is_sound(daily), daily))
+        .withColumn("daily", computed_once(daily))
         .drop("parsed")
     )
 
@@ -55,9 +57,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 
 def _unpack_days(parsed: DataFrame, generator: str, *keep: str) -> DataFrame:
-    # From a bare array, Spark would infer a filter and push it beneath the parse, repeating that.
-    times = "coalesce(daily.time, array())"
-    days = parsed.selectExpr("*", f"{generator}({times}) AS (day_index, day)")
+    days = parsed.selectExpr("*", f"{generator}(daily.time) AS (day_index, day)")
     return days.selectExpr(
         "file_path",
         "day_index",
@@ -78,14 +78,8 @@ def flatten_files(files: DataFrame) -> DataFrame:
 
 
 def rejected_files(inspected: DataFrame) -> DataFrame:
-    """The files that cannot be read as forecasts, with their reason and their text.
-
-    A filter on the reason would be pushed beneath the parse, which would then run once for
-    each use of its result. Generating no row or one has the same effect and stays in place.
-    """
-    return inspected.selectExpr(
-        "file_path", "modified_at", "explode(array_compact(array(reason))) AS reason", "body"
-    )
+    """The files that cannot be read as forecasts, with their reason and their text."""
+    return inspected.where("reason IS NOT NULL").select(*REJECTED_FILES.names)
 
 
 class Digest(NamedTuple):
@@ -106,7 +100,7 @@ def digest(files: DataFrame) -> Digest:
     keyed = rows.withColumn("dayless", F.expr("IF(forecast_date IS NULL, file_path, NULL)"))
     stored = materialize(keep_latest(keyed, [*CITY_DAY, "dayless"], LANDING_ORDER).drop("dayless"))
     newest = stored.where("forecast_date IS NOT NULL").drop("reason", "body")
-    return Digest(newest, rejected_files(stored.where("reason IS NOT NULL")), file_count())
+    return Digest(newest, rejected_files(stored), file_count())
 
 
 def as_archive_files(outcomes: DataFrame, issue_date: date, landed_at: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import dates, risk
+from gustline.functions.evaluation import computed_once
 from gustline.functions.numbers import round_to_even_tenth
 from gustline.model import DEFAULT_MODEL, RiskModel
 from gustline.schemas import CITY_DAY, GOLD
@@ -49,16 +50,12 @@ def with_sub_scores(weather: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Dat
 
 
 def with_risk(weather: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Add the sub-scores, the rounded `risk_score` and its `risk_level`.
-
-    The score passes through a one-row generator. A later filter on it stops there, where it would
-    otherwise be rewritten into dozens of copies of the formula, too long to compile.
-    """
+    """Add the sub-scores, the rounded `risk_score` and its `risk_level`."""
     score = F.col("risk_score")
     blended = risk.blended_score(*map(F.col, SUB_SCORES), model)
     return (
         with_sub_scores(weather, model)
-        .withColumn("risk_score", F.explode(F.array(blended)))
+        .withColumn("risk_score", computed_once(blended))
         .withColumn("risk_score", round_to_even_tenth(score))
         .withColumn("risk_level", risk.risk_level(score, model.levels))
     )

@@ -21,7 +21,7 @@ from gustline.sources.workspace import materialize, materialize_counting
 ship_with_tasks(__name__)
 
 CHUNK_EDGES = 2_000_000
-NODES_PER_BLOCK = 65_536
+NODES_PER_BLOCK = 4096
 
 # Multiplying by an odd number shuffles 64-bit integers without ever merging two.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)

@@ -14,11 +14,14 @@ from gustline.schemas import CITY_DAY, SCORED_MEASURES
 
 
 def with_final(issued: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
-    """The early issues, each with `final_<column>` from the same-day issue of its city-day."""
+    """The early issues, each with `final_<column>` from the same-day issue of its city-day.
+
+    Both sides grow with the history and compress very well, so neither is left to be broadcast.
+    """
     final = issued.where("lead_days = 0").selectExpr(
         *CITY_DAY, *(f"{name} AS final_{name}" for name in columns)
     )
-    return issued.where("lead_days > 0").join(final, list(CITY_DAY), how)
+    return issued.where("lead_days > 0").join(final.hint("merge"), list(CITY_DAY), how)
 
 
 def lead_time_errors(history: DataFrame) -> DataFrame:
