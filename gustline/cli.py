@@ -3,8 +3,10 @@
 import argparse
 import json
 import logging
+import math
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -58,11 +60,12 @@ STREAMS = {
 
 def _daily(spark: SparkSession, given: Arguments) -> dict:
     """Run, or resume, the day's refresh from the catalog to the stored tables."""
+    service, clock = HttpService(given.url), time
+    policy = FetchPolicy(cities_per_second=given.rate, lanes=given.lanes)
     if given.replies:
         recorded = spark.read.schema(SERVICE_REPLIES).parquet(given.replies)
-        service = RecordedService(recorded, given.as_of)
-    else:
-        service = HttpService(given.url)
+        service, clock = RecordedService(recorded, given.as_of), InstantClock()
+        policy = replace(policy, wave_seconds=math.inf)
     return DailyRun(
         Lake(spark, given.lake),
         read_catalog(spark, given.catalog),
@@ -72,8 +75,8 @@ def _daily(spark: SparkSession, given: Arguments) -> dict:
         country=given.country,
         population_threshold=given.population_above,
         model=given.model,
-        policy=FetchPolicy(cities_per_second=given.rate, lanes=given.lanes, waves=given.waves),
-        clock=InstantClock() if given.replies else time,
+        policy=policy,
+        clock=clock,
         strict=given.strict,
         layer_format=given.layer_format,
         lookback_days=given.lookback_days,
@@ -187,7 +190,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--replies", help="Parquet table of recorded replies to play back instead")
     option("--rate", type=float, default=FetchPolicy.cities_per_second, help="cities per second")
     option("--lanes", type=int, default=FetchPolicy.lanes, help="connections at a time")
-    option("--waves", type=int, default=FetchPolicy.waves, help="times to store fetch progress")
     option("--layer-format", choices=["parquet", "csv"], default="parquet")
     option("--lookback-days", type=int, help="build silver from recent issue dates only")
     option("--jdbc-url", help="also load this SQL database")

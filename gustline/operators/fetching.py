@@ -5,6 +5,7 @@ as `gustline.plans.fetch` does, or every action will ask the service again.
 """
 
 import json
+import math
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -32,20 +33,25 @@ class FetchPolicy:
     """How patient and how fast a fetch is.
 
     `cities_per_second` holds for the whole job and is shared evenly by its `lanes`, each of
-    which is one task with one connection. Outcomes are stored after each of the `waves`, which
-    bounds the requests that a lost executor or a stopped job has to repeat.
+    which is one task with one connection. The cities are fetched in waves of about `wave_seconds`
+    and stored after each, which bounds what a lost executor or a killed job has to ask again.
     """
 
     timeout_seconds: float = 10
     retry_waits: tuple[float, ...] = (2, 4)
     cities_per_second: float = 1
     lanes: int = 8
-    waves: int = 1
+    wave_seconds: float = 900
 
     @property
     def attempts(self) -> int:
         return len(self.retry_waits) + 1
 
+    def waves(self, cities: DataFrame) -> int:
+        if math.isinf(self.wave_seconds):
+            return 1
+        return math.ceil(cities.count() / (self.cities_per_second * self.wave_seconds))
+
 
 class Clock(Protocol):
     """Time as the fetch sees it. The module `time` is the real one."""

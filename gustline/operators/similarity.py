@@ -113,7 +113,7 @@ def risk_profiles(forecasts: DataFrame) -> DataFrame:
 def _sample(profiles: DataFrame, city_count: int) -> pa.Table:
     """A repeatable sample of bounded size, in random order."""
     length = profiles.select(F.size("profile")).first()[0]
-    wanted = max(TUNING_CITIES, SAMPLES_PER_CENTRE * math.isqrt(city_count))
+    wanted = TUNING_CITIES + SAMPLES_PER_CENTRE * math.isqrt(city_count)
     size = min(wanted, SAMPLE_VALUES // length)
     draw = F.pmod(F.xxhash64("city_id"), F.lit(city_count))
     return profiles.where(draw < 2 * size).orderBy(draw, "city_id").limit(size).toArrow()
@@ -189,7 +189,9 @@ def _candidate_pairs(
 ) -> DataFrame:
     context = profiles.sparkSession.sparkContext
     sample = _sample(profiles, city_count)
-    positions = _train_centres(_matrix(sample))
+    # Centres lean towards the cities that trained them, so other cities measure the search.
+    probes = sample.take(np.arange(min(TUNING_CITIES, len(sample))))
+    positions = _train_centres(_matrix(sample[min(TUNING_CITIES, len(sample) // 2) :]))
 
     # Of any number of equal profiles, the few with the lowest ids are all that anyone can need.
     marked = profiles.withColumn("mark", F.xxhash64("profile"))
@@ -201,7 +203,7 @@ def _candidate_pairs(
     centres = context.broadcast((inhabited, positions[inhabited]))
 
     # Visiting one cell more than `count` finds enough others even if each cell has one member.
-    depth = max(count + 1, _tune_depth(members, sample[:TUNING_CITIES], centres, count, recall))
+    depth = max(count + 1, _tune_depth(members, probes, centres, count, recall))
     log.info("each city searches %d of %d cells", min(depth, len(inhabited)), len(inhabited))
     visits = materialize(_with_cells(profiles, centres, depth))
     seekers = visits.selectExpr("city_id", "profile", "explode(cells) AS cell")

@@ -57,11 +57,12 @@ class Fetch:
         counts = self._counts()
         refusals = counts.get("quota", 0)
         most_earlier_requests = min(refusals, self.outcomes.appends()) * self.policy.attempts
-        for wave in range(self.policy.waves):
+        waves = self.policy.waves(selected)
+        for wave in range(waves):
             pending = (
                 self.progress(selected)
                 .where(~F.col("status").isin(*SETTLED))
-                .where(f"pmod(xxhash64(city_id), {self.policy.waves}) = {wave}")
+                .where(f"pmod(xxhash64(city_id), {waves}) = {wave}")
                 .select("city_id", "lat", "lng", "requests")
             )
             fetched = fetch_cities(

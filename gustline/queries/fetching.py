@@ -1,6 +1,7 @@
 """The fetch and the archiving of its documents, from the recorded replies or the live service."""
 
 import logging
+import math
 from contextlib import suppress
 from datetime import date
 
@@ -39,9 +40,10 @@ REPLY_STATUSES_SQL = """
 def playback(inputs: Inputs, day: date) -> dict:
     """Service, policy and clock for a fetch that answers from one day's replies without waiting."""
     cores = inputs.spark.sparkContext.defaultParallelism
+    lanes = max(cores, inputs.catalog().count() // LINES_PER_LANE)
     return {
         "service": RecordedService(inputs.replies(), day),
-        "policy": FetchPolicy(lanes=max(cores, inputs.catalog().count() // LINES_PER_LANE)),
+        "policy": FetchPolicy(lanes=lanes, wave_seconds=math.inf),
         "clock": InstantClock(),
     }
 

@@ -141,7 +141,8 @@ def test_stopped_fetch_keeps_its_outcomes_and_resumes_without_asking_twice(spark
 
     def restarted():
         service = RecordedService(frame(spark, SERVICE_REPLIES, replies * 2), TODAY)
-        return Fetch(spark, str(tmp_path), service, FetchPolicy(lanes=1, waves=2), InstantClock())
+        two_waves = FetchPolicy(lanes=1, wave_seconds=6)
+        return Fetch(spark, str(tmp_path), service, two_waves, InstantClock())
 
     with pytest.raises(QuotaExceeded):
         restarted().run(selected)
