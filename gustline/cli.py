@@ -175,9 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gustline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        name = action.__name__.lstrip("_")
-        added = commands.add_parser(name, help=action.__doc__, parents=shared)
+    def command(action: Callable, *shared: argparse.ArgumentParser, epilog: str = "") -> Callable:
+        added = commands.add_parser(
+            action.__name__.lstrip("_"),
+            help=action.__doc__,
+            description=action.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            parents=shared,
+        )
         added.set_defaults(action=action)
         return added.add_argument
 
@@ -226,8 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, lake, showing)("name", choices=sorted(REPORTS))
     command(_sql, lake, showing)("statement")
 
-    option = command(_query, showing)
-    option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    listing = "".join(f"\n  {name}\n    {purpose}" for name, purpose in purposes.items())
+    option = command(_query, showing, epilog=f"queries:{listing}")
+    option("name", choices=purposes, metavar="name", help="one of the queries below")
     option("--tables", required=True, help="folder of the six input tables")
     return parser
 

@@ -2,7 +2,8 @@
 
 A document's object `daily` holds parallel arrays: `time` and one per measure. Sound documents
 are parsed once, straight into their declared types. Only those that fail are parsed a second
-time, loosely, to tell what is wrong with them.
+time, loosely, to tell what is wrong with them. JSON leaves open what a repeated name means. Here
+its last value counts, and an earlier value of the wrong type is still a bad value.
 """
 
 from functools import reduce

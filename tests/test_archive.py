@@ -1,11 +1,16 @@
+import json
 import math
+import random
+import re
+from contextlib import suppress
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from gustline.errors import MissingData
 from gustline.operators import bronze
-from gustline.schemas import ARCHIVE_FILES
+from gustline.schemas import ARCHIVE_FILES, MEASURES, WHOLE_MEASURES
 from gustline.sources.archive import export_archive_tree, read_archive
 from gustline.sources.inputs import Inputs
 from tests.rows import day, document, file, frame, values
@@ -61,6 +66,7 @@ BROKEN = {
         document(precipitation_sum=3, weather_code=[0]),
     ],
     "bad_value": [
+        GOOD.replace("elevation", "daily"),
         *(
             document(time=["2025-10-15", second])
             for second in (None, 20251016, "2025-02-29", "2025-1-16", "2025-10-16T00:00")
@@ -98,6 +104,58 @@ def test_each_broken_document_gets_its_first_reason_and_no_sound_one_is_rejected
     assert found.keys().isdisjoint(values(flat, "file_path"))
 
 
+def plain_reason(body):
+    """The same checks with Python's own JSON parser, one value at a time."""
+
+    def is_date(text):
+        with suppress(TypeError, ValueError):
+            return date.fromisoformat(text).isoformat() == text
+
+    def fits(name, number):
+        is_whole = name not in WHOLE_MEASURES or (abs(number) < 2**31 and number % 1 == 0)
+        return not isinstance(number, bool) and is_whole
+
+    def as_object(pairs):
+        mistyped = any(name == "daily" and not isinstance(v, dict | None) for name, v in pairs)
+        return {**dict(pairs), "has mistyped daily": mistyped}
+
+    try:
+        whole = json.loads(body, parse_constant=int, object_pairs_hook=as_object)
+        daily = whole.get("daily")
+    except (ValueError, AttributeError):
+        return "bad_json"
+    if not isinstance(daily, dict) or not isinstance(daily.get("time"), list):
+        return "no_days"
+    arrays = {name: daily[name] for name in MEASURES if daily.get(name) is not None}
+    if any(isinstance(a, list) and len(a) != len(daily["time"]) for a in arrays.values()):
+        return "uneven"
+    sound = all(map(is_date, daily["time"])) and all(
+        isinstance(array, list)
+        and all(v is None or (isinstance(v, int | float) and fits(name, v)) for v in array)
+        for name, array in arrays.items()
+    )
+    return None if sound and not whole["has mistyped daily"] else "bad_value"
+
+
+def test_reasons_agree_with_a_plain_version_on_randomly_damaged_documents(spark):
+    chance = random.Random(11)
+    tokens = re.findall(r'"[^"]*"|[\d.]+|\S', GOOD)
+    spares = [*tokens, *'{}[]:,"\\-+.e0 \n']
+    spares += ["", "null", "true", "[]", "{}", '""', "1e2", "-0", "//"]
+
+    # The damage is made up for the test: tokens replaced, or joined by others.
+    def damaged():
+        parts = tokens.copy()
+        for place in chance.sample(range(len(parts)), chance.choice([1, 1, 1, 2])):
+            parts[place] = chance.choice(["", parts[place]]) + chance.choice(spares)
+        return "".join(parts)
+
+    files = [file(number, body=damaged()) for number in range(30_000)]
+    found = reasons(spark, files)
+    assert set(found.values()) == set(BROKEN)
+    assert [f["body"] for f in files if found.get(f["file_path"]) != plain_reason(f["body"])] == []
+
+
 def test_only_exact_file_names_are_accepted(spark):
     bad = [
         "weather_old_1_2025-10-15.json",

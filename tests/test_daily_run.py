@@ -122,5 +122,10 @@ def test_command_line_from_import_to_reports(spark, tmp_path, capsys):
     assert json.loads(run("refresh", "--output", tmp_path / "newest")) == {"new_files": 2}
 
 
+def test_command_line_runs_a_ready_made_query(spark, sample, capsys):
+    assert cli.main(["query", "global_summary", "--tables", sample]) == 0
+    assert "nombre_villes" in capsys.readouterr().out
+
+
 def test_command_line_reports_failure_by_its_exit_code(spark, tmp_path):
     assert cli.main(["report", "global_summary", "--lake", str(tmp_path)]) == 1
