@@ -102,6 +102,10 @@ def test_gusts_beat_the_training_mean(spark, sample, tmp_path):
     report = load_report(spark, str(tmp_path))
     assert report["model_mae"] == pytest.approx(error) and error < report["constant_mae"]
 
+    wind_alone = fetched(1, 1, 0, 0, precipitation_sum=float("nan"), weather_code=None)
+    later = gusts.estimate(frame(spark, HISTORY, [wind_alone]), load_model(spark, str(tmp_path)))
+    assert wind_alone["wind_speed_10m_max"] < later.first().estimated_gust < 40
+
 
 def test_gusts_are_estimated_for_exactly_the_rows_that_did_not_train(spark, awkward, tmp_path):
     history = pd.read_parquet(f"{awkward}/forecast_history.parquet").drop_duplicates()
@@ -139,7 +143,10 @@ def test_climate_groups_are_tight_and_settled(spark, request, tmp_path, tables):
     assert set(found.group_no) <= set(range(1, 7))
     assert (distances.idxmin(axis=1) == found.group_no).mean() >= 0.95
     assert distances.min(axis=1).sum() <= 0.5 * points.pow(2).to_numpy().sum()
-    assert len(load_model(spark, str(tmp_path))["group_means"]) == len(means)
+
+    climates = climate.city_climates(Inputs(spark, folder).forecasts())
+    again = climate.assign_groups(climates, load_model(spark, str(tmp_path)))
+    assert dict(values(again, "city_id", "group_no")) == found.group_no.to_dict()
 
 
 def test_equal_cities_form_one_climate_group(spark, tmp_path):
