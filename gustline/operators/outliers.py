@@ -1,49 +1,93 @@
-"""Temperatures that disagree with the cities around, a sign of wrong coordinates or bad data."""
+"""Temperatures that disagree with the cities around, a sign of wrong coordinates or bad data.
 
-from pyspark.sql import Column, DataFrame, Window
+Close cities share most of their neighbours. So they are handled in small groups, and each group
+gets the temperatures of its surroundings once, rather than once for every pair of neighbours.
+A crowd takes part as its daily histogram.
+"""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.dates import week_start
 from gustline.functions.numbers import tenths
-from gustline.operators.proximity import CROWD_SIZE, located_cities, neighbourhoods
-from gustline.schemas import CITY_DAY
+from gustline.operators.proximity import CROWD_SIZE, cube_of, located_cities, neighbourhoods
+from gustline.shipping import ship_with_tasks
 from gustline.sources.workspace import materialize
 
-_WEEKDAYS = range(7)
+ship_with_tasks(__name__)
 
+# One piece of work covers at most this many cities and days.
+GROUP_CITIES = 128
+PERIOD_DAYS = 128
 
-def _by_weekday(name: str) -> Column:
-    """Aggregate a column into an array with one slot for each `weekday`."""
-    return F.expr(f"array({', '.join(f'max(IF(weekday = {n}, {name}, NULL))' for n in _WEEKDAYS)})")
+# Cities are sorted through nested cubes of these sizes, and a group stays within the largest.
+_SIDES_KM = (128, 32, 8, 2, 0.5, 0.125)
 
+_BLOCK = ["block", "part"]
+_FOUND = ("city_id", "day", "own", "neighbours", "twice_median")
 
-def _temperature_weeks(forecasts: DataFrame) -> DataFrame:
-    """Each city's weeks, with the seven maxima in tenths as `own`; null where there is none."""
-    days = forecasts.withColumns(
-        {"weekday": F.weekday("forecast_date"), "value": tenths("temperature_2m_max").cast("int")}
-    )
-    weeks = days.groupBy("city_id", week_start("forecast_date").alias("week"))
-    return weeks.agg(_by_weekday("value").alias("own"))
 
+def _unnest(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """For a column of lists of structs: the row of each struct, then each of its fields."""
+    fields = pc.list_flatten(lists).flatten()
+    return [column.to_numpy() for column in (pc.list_parent_indices(lists), *fields)]
 
-def _block_weeks(weeks: DataFrame, crowd_members: DataFrame) -> DataFrame:
-    """The temperatures of each block as weeks of `others`, each found in `counts` of its cities.
 
-    A crowd has as many rows per week as it has different temperatures on one day.
-    """
-    block_week = ("block", "part", "week")
-    place = F.row_number().over(Window.partitionBy(*block_week, "weekday").orderBy("value"))
-    of_crowds = (
-        weeks.join(crowd_members, "city_id")
-        .selectExpr(*block_week, "posexplode(own) AS (weekday, value)")
-        .groupBy(*block_week, "weekday", "value")
-        .count()
-        .withColumn("place", place)
-        .groupBy(*block_week, "place")
-        .agg(_by_weekday("value").alias("others"), _by_weekday("count").alias("counts"))
-        .drop("place")
-    )
-    return of_crowds.union(weeks.selectExpr("city_id", "0L", "week", "own", "array_repeat(1L, 7)"))
+class _Readings(NamedTuple):
+    """Temperatures in tenths: the row that they belong to, and how many cities have each."""
+
+    row: np.ndarray
+    day: np.ndarray
+    value: np.ndarray
+    cities: np.ndarray
+
+    def on(self, day: int) -> Self:
+        chosen = np.flatnonzero(self.day == day)
+        return self._make(column[chosen] for column in self)
+
+
+def _membership(cities: pa.Table, blocks: pa.Table) -> np.ndarray:
+    """A matrix of cities by blocks, with 1 where the block is near the city."""
+    city, *reached = _unnest(cities["reach"])
+    known = pd.MultiIndex.from_arrays([blocks[name].to_numpy() for name in _BLOCK])
+    block = known.get_indexer(pd.MultiIndex.from_arrays(reached))
+    is_near = np.zeros((len(cities), len(blocks)))
+    is_near[city[block >= 0], block[block >= 0]] = 1
+    return is_near
+
+
+def _medians(cities: pa.Table, blocks: pa.Table) -> pa.Table:
+    """For each city-day of a group, the number of its neighbours and twice their median."""
+    found = [np.empty((len(_FOUND), 0), dtype=np.int64)]
+    if len(cities):
+        ids, is_near = cities["city_id"].to_numpy(), _membership(cities, blocks)
+        of_cities, of_blocks = (_Readings(*_unnest(rows["readings"])) for rows in (cities, blocks))
+        for day in np.unique(of_cities.day):
+            own, others = of_cities.on(day), of_blocks.on(day)
+            values, bins = np.unique(others.value, return_inverse=True)
+            histograms = np.zeros((len(blocks), len(values)))
+            histograms[others.row, bins] = others.cities
+
+            with_own = (is_near[own.row] @ histograms).cumsum(axis=1)
+            up_to = with_own - (values >= own.value[:, None])
+            count = up_to[:, -1:]
+            lower, upper = (2 * up_to >= count).argmax(axis=1), (2 * up_to > count).argmax(axis=1)
+            twice_median = values[lower] + values[upper]
+            found.append([ids[own.row], own.day, own.value, count[:, 0].astype(int), twice_median])
+    return pa.table(dict(zip(_FOUND, np.hstack(found))))
+
+
+def _groups(places: DataFrame) -> DataFrame:
+    """Each `city_id` with the `tile` and the `group` of close cities that it is handled in."""
+    cubes = [cube_of(side) for side in _SIDES_KM]
+    run = F.expr(f"monotonically_increasing_id() DIV {GROUP_CITIES}")
+    in_order = places.orderBy(*cubes, "city_id")
+    return materialize(in_order.select("city_id", cubes[0].alias("tile"), run.alias("group")))
 
 
 def neighbour_outliers(
@@ -54,49 +98,48 @@ def neighbour_outliers(
     tolerance: float = 8,
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
-    """Temperatures more than `tolerance` degrees off the median of the surrounding cities.
-
-    That needs half of the neighbours to be so far off on one side, which plain counts can tell.
-    Exact medians are computed only for the few rows that pass this test. A row carries a whole
-    week, so the join between neighbours moves a seventh of the rows.
-    """
-    near = neighbourhoods(located_cities(cities), radius_km, crowd_size)
-    weeks = materialize(_temperature_weeks(forecasts))
-    blocks = _block_weeks(weeks, near.crowd_members)
-
-    def surroundings(rows: DataFrame) -> DataFrame:
-        reaching = rows.join(near.reach, "city_id")
-        return reaching.join(blocks.hint("merge"), ["block", "part", "week"])
-
-    limit = round(tolerance * 10)
-    tallies = ", ".join(
-        f"struct(sum(IF(others[{n}] IS NULL, 0, counts[{n}])) - 1 AS neighbour_count,"
-        f" sum(IF(others[{n}] - own[{n}] > {limit}, counts[{n}], 0)) AS warmer,"
-        f" sum(IF(own[{n}] - others[{n}] > {limit}, counts[{n}], 0)) AS colder)"
-        for n in _WEEKDAYS
+    """Temperatures more than `tolerance` degrees off the exact median of the cities around."""
+    places = located_cities(cities)
+    near = neighbourhoods(places, radius_km, crowd_size)
+    reach = near.reach.join(_groups(places), "city_id")
+
+    readings = forecasts.where("temperature_2m_max IS NOT NULL").select(
+        "city_id",
+        F.expr(f"unix_date(forecast_date) DIV {PERIOD_DAYS} AS period"),
+        F.unix_date("forecast_date").alias("day"),
+        tenths("temperature_2m_max").alias("value"),
+        F.expr("1L AS count"),
+    )
+    packed = F.expr("collect_list(struct(day, value, count)) AS readings")
+    of_cities = readings.groupBy("city_id", "period").agg(packed)
+    of_blocks = (
+        readings.join(near.crowd_members, "city_id")
+        .groupBy(*_BLOCK, "period", "day", "value")
+        .count()
+        .groupBy(*_BLOCK, "period")
+        .agg(packed)
+        .union(of_cities.selectExpr("city_id", "0L", "period", "readings"))
     )
-    suspects = (
-        surroundings(weeks)
-        .groupBy("city_id", "week", "own")
-        .agg(F.expr(f"array({tallies}) AS tallies"))
-        .selectExpr("*", "posexplode(tallies) AS (weekday, tally)")
-        .selectExpr("city_id", "week", "weekday", "own[weekday] AS own", "tally.*")
-        .where(f"neighbour_count BETWEEN {least_neighbours} AND 2 * greatest(warmer, colder)")
+
+    work = ("tile", "group", "period")
+    members = reach.groupBy("tile", "group", "city_id").agg(
+        F.collect_list(F.struct(*_BLOCK)).alias("reach")
     )
-    suspect = [*CITY_DAY, "own", "neighbour_count"]
+    surroundings = reach.drop("city_id").distinct().join(of_blocks.hint("merge"), _BLOCK)
+    # Both sides descend from the same tables, and Spark tells them apart only by fresh columns.
+    surroundings = surroundings.toDF(*surroundings.columns)
     return (
-        surroundings(materialize(suspects))
-        .selectExpr("*", "date_add(week, weekday) AS forecast_date", "others[weekday] AS other")
-        .where("other IS NOT NULL")
-        .groupBy(*suspect, "other")
-        .agg(F.expr("sum(counts[weekday]) - IF(other = own, 1, 0) AS count"))
-        .groupBy(*suspect)
-        .agg(F.expr("percentile(other, 0.5, count) AS median"))
-        .where(f"abs(own - median) > {limit}")
+        members.join(of_cities.hint("merge"), "city_id")
+        .groupBy(*work)
+        .cogroup(surroundings.groupBy(*work))
+        .applyInArrow(_medians, ", ".join(f"{name} long" for name in _FOUND))
+        .where(f"neighbours >= {max(least_neighbours, 1)}")
+        .where(f"abs(2 * own - twice_median) > {round(20 * tolerance)}")
         .selectExpr(
-            *CITY_DAY,
+            "city_id",
+            "date_from_unix_date(int(day)) AS forecast_date",
             "own / 10 AS temperature_2m_max",
-            "neighbour_count",
-            "median / 10 AS neighbour_median",
+            "neighbours AS neighbour_count",
+            "twice_median / 20 AS neighbour_median",
         )
     )
