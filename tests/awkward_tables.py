@@ -24,7 +24,7 @@ SCHEMAS = {
 }
 
 HUB = 7_000_000_000
-IDS = [-5, 0, *range(HUB, HUB + 38)]
+IDS = [-5, 0, *range(HUB, HUB + 8), -(2**63), 2**63 - 1, *range(HUB + 10, HUB + 38)]
 NAMES = ["", " Lead", "Trail ", 'Say "hi"', "A, B", "Two\nlines", "Back\\slash", "Éa", "ea", "Ea"]
 NAMES += ["\U0001d538" * 100, "\uff21", "null", "#hash", "Carriage\r\nreturn"]
 ANSWERS = [200, 200, 200, 304, 500, None, "timeout", "connection", "other"]
@@ -124,6 +124,8 @@ def _files(chance: random.Random) -> list[dict]:
     names = ["weather_007_2025-10-15.json", "weather_1_2025-13-01.json"]
     names += ["weather_1_2025-10-15.JSON"]
     names += [f"weather_{2**63}_2025-10-15.json", "weather_0_2025-10-15.json/notes.json"]
+    far_days = rows.document(days=3, time=["0001-01-01", "1582-10-10", "9999-12-31"])
+    files.append(rows.file(0, body=far_days, folder="bronze/far"))
     return files + [rows.file(0, file_path=f"bronze/odd/{name}") for name in names]
 
 
