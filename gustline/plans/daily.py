@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from gustline.errors import QuotaExceeded, StageFailed
+from gustline.errors import ConcurrentWrite, QuotaExceeded, StageFailed
 from gustline.model import DEFAULT_MODEL, RiskModel
 from gustline.operators.cities import COUNTRY, POPULATION_THRESHOLD
 from gustline.operators.fetching import Clock, FetchPolicy
@@ -53,9 +53,13 @@ class DailyRun:
     lookback_days: int | None = None
     database: Database | None = None
 
+    @property
+    def name(self) -> str:
+        return f"{self.as_of}_{self.load_time:%Y%m%dT%H%M%S%f}"
+
     @property
     def folder(self) -> str:
-        return f"{self.lake.path}/runs/{self.as_of}_{self.load_time:%Y%m%dT%H%M%S%f}"
+        return f"{self.lake.path}/runs/{self.name}"
 
     @property
     def fetch(self) -> Fetch:
@@ -71,6 +75,8 @@ class DailyRun:
             raise ValueError(f"{until!r} is not one of the stages {list(stages)}")
         journal = Ledger(Location(self.lake.spark, self.folder) / "stages")
         finished = journal.latest().content
+        if stages.keys() - finished.keys():
+            self._claim_layers(resuming=bool(finished))
         for name, stage in stages.items():
             if name not in finished:
                 try:
@@ -83,6 +89,16 @@ class DailyRun:
                 break
         return finished
 
+    def _claim_layers(self, resuming: bool) -> None:
+        """Record that the layers are this run's. An overtaken run would load another's rows."""
+        claims = Ledger(Location(self.lake.spark, self.lake.path) / "runs" / "current")
+        last = claims.latest()
+        if last.content.get("run") == self.name:
+            return
+        if resuming:
+            raise ConcurrentWrite(f"another run has overtaken {self.name}; start a new run instead")
+        claims.publish({"run": self.name}, last)
+
     def _stages(self) -> dict[str, Callable[[], Counts]]:
         lake, database = self.lake, self.database
         stages = {

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gustline import cli, schemas
-from gustline.errors import QuotaExceeded, StageFailed
+from gustline.errors import ConcurrentWrite, QuotaExceeded, StageFailed
 from gustline.operators.fetching import FetchPolicy, InstantClock
 from gustline.plans import layers, load
 from gustline.plans.daily import DailyRun
@@ -77,6 +77,14 @@ def test_run_that_died_in_its_load_resumes_there(spark, tmp_path, monkeypatch):
     assert daily.lake.bronze.read().count() == 1
 
 
+def test_overtaken_run_cannot_be_resumed(spark, tmp_path):
+    earlier = daily_run(spark, tmp_path, [])
+    earlier.run(until="select_cities")
+    replace(earlier, as_of=day(1)).run(until="select_cities")
+    with pytest.raises(ConcurrentWrite):
+        earlier.run()
+
+
 def test_first_run_that_gets_no_answer_still_loads_its_cities(spark, tmp_path):
     with embedded_database(spark) as database:
         report = replace(daily_run(spark, tmp_path, []), database=database).run()
