@@ -61,7 +61,7 @@ def _renumber(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, positions[: edges.num_rows], positions[edges.num_rows :]
 
 
-def _contract(edges: pa.Table) -> dict[str, np.ndarray]:
+def contract(edges: pa.Table) -> dict[str, np.ndarray]:
     """Give each node of a chunk the root of its component within that chunk.
 
     The root is the least node in a scrambled order. That makes every pass shrink the graph by
@@ -91,7 +91,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     both_ways = edges.selectExpr(
         "inline(array(struct(source, target), struct(target AS source, source AS target)))"
     )
-    contracted = _in_chunks(both_ways, _contract, "node long, root long", chunk_edges)
+    contracted = _in_chunks(both_ways, contract, "node long, root long", chunk_edges)
     by_root = Window.partitionBy("node").orderBy("root")
     ranked = contracted.withColumns(
         {"least": F.first("root").over(by_root), "place": F.row_number().over(by_root)}

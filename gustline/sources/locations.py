@@ -65,6 +65,11 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def delete(self) -> None:
+        """Remove the folder and all that it holds. Only for folders that the caller has made."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
 
 class Entry(NamedTuple):
     """One published state of a ledger. Number 0 is the empty state before the first."""

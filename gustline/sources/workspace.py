@@ -4,11 +4,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import GustlineError
+from gustline.sources.locations import Location
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +44,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The steps of one job as tables in the shared folder, removed when its `with` block ends.
+
+    A step's shuffle files are freed as soon as its table is written, so the job needs disk for
+    its largest step and not for the sum of all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute `rows` once and read them from Parquet, written with these extra options."""
+        folder = Location(self.spark, new_workspace(self.spark, "step"))
+        before = self.spark.conf.get(_FREE_SHUFFLES)
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            rows.write.options(**{"compression": "zstd", **(options or {})}).parquet(folder.path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
+        stored = self.spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def result(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """A `table` that outlives the block, for the DataFrame that the job returns to read."""
+        stored = self.table(rows, options)
+        del self._folders[stored]
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).delete()
+
+
 def counting_each(
     rows: DataFrame, conditions: Mapping[str, Column]
 ) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
