@@ -126,7 +126,7 @@ def _repeated_anchors(texts: DataFrame, method: Method, scratch: Scratch) -> tup
     """Each `key` with its `anchors` that occur twice or more, and how many windows they have."""
     occurrences = scratch.table(
         texts.select("key", "text").mapInArrow(
-            partial(_winnow, method), "anchor long, key binary, first int, stop int"
+            partial(_winnow, method), "anchor long, key binary, first int, stop int, recurs boolean"
         )
     )
     home_units = _WINDOW_LENGTHS_PER_HOME * method.window
@@ -136,8 +136,9 @@ def _repeated_anchors(texts: DataFrame, method: Method, scratch: Scratch) -> tup
             F.count("*").alias("copies"),
             F.expr(f"min(shiftleft(xxhash64(key), 24) | first DIV {home_units}) AS home"),
             F.expr("sum(stop - first) AS windows"),
+            F.bool_or("recurs").alias("recurs"),
         )
-        .where("copies > 1")
+        .where("copies > 1 OR recurs")
     )
     salts = f"shiftleft(1L, int(log2(greatest(copies DIV {_COPIES_PER_HOME}, 1))))"
     anchor = f"struct(first, stop, anchor, copies, xxhash64(home, pmod(hash(key), {salts})) home)"
@@ -160,7 +161,10 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _winnow(method: Method, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch of windows, `first` up to `stop`, that share an anchor."""
+    """One row for each stretch of windows, `first` up to `stop`, that share an anchor.
+
+    In periodic text one stretch holds its anchor many times. `recurs` is true for all of those.
+    """
     for chunk in in_chunks(batches):
         grams, bounds = method.grams(as_texts(chunk["text"]))
         least = _sliding_min(grams, method.window - method.gram + 1)
@@ -171,16 +175,26 @@ def _winnow(method: Method, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         text = np.searchsorted(begins, cuts[:-1], "right") - 1
         first, stop = cuts[:-1] - begins[text], cuts[1:] - begins[text]
         inside = first < n_windows[text]
+        anchors = least[cuts[:-1][inside]]
         yield pa.record_batch(
             {
-                "anchor": least[cuts[:-1][inside]].view(np.int64),
+                "anchor": anchors.view(np.int64),
                 "key": chunk["key"].take(text[inside]),
                 "first": first[inside].astype(np.int32),
                 "stop": stop[inside].astype(np.int32),
+                "recurs": _occurrences(anchors, grams) > 1,
             }
         )
 
 
+def _occurrences(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How often each of a few hashes occurs among many. Their low bits rule out most."""
+    may_be_wanted = np.zeros(1 << 16, bool)
+    may_be_wanted[wanted.astype(np.uint16)] = True
+    found = np.sort(hashes[may_be_wanted.take(hashes.astype(np.uint16))])
+    return found.searchsorted(wanted, "right") - found.searchsorted(wanted)
+
+
 def _unnest(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
     """The row of each struct in a column of lists, then the named fields."""
     structs = lists.flatten()
@@ -229,7 +243,7 @@ def _match_shards(
             key=shard["key"].take(region), first=first + shift[region], stop=stop + shift[region]
         )
 
-        is_open = matches.undecided | _also_elsewhere(shard["anchors"], bounds)
+        is_open = matches.undecided | _also_elsewhere(shard["anchors"], shift, bounds[-1])
         starts = np.flatnonzero(is_open & ~matches.copy)
         region = np.searchsorted(bounds, starts, "right") - 1
         entries = np.empty(len(starts), _ENTRY)
@@ -243,13 +257,12 @@ def _match_shards(
         yield _sorted_runs(entries, n_ranges)
 
 
-def _also_elsewhere(anchors: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+def _also_elsewhere(anchors: pa.ListArray, shift: np.ndarray, size: int) -> np.ndarray:
     """For each window of a shard, whether its anchor has occurrences in other shards."""
     region, first, stop, anchor, copies = _unnest(anchors, "first", "stop", "anchor", "copies")
     _, which, here = np.unique(anchor, return_inverse=True, return_counts=True)
     split = here[which] < copies
-    begins = bounds[region[split]]
-    return covered(begins + first[split], begins + stop[split], bounds[-1])
+    return covered((first - shift[region])[split], (stop - shift[region])[split], size)
 
 
 def _sorted_runs(entries: np.ndarray, n_ranges: int) -> pa.RecordBatch:
