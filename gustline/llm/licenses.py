@@ -46,7 +46,7 @@ _FILTER_BITS = 18
 
 
 class Shingles(NamedTuple):
-    """The shingles of some texts in their order, with the byte spans that they cover."""
+    """The shingles of some texts in their order, with the bytes that they cover in their text."""
 
     hashes: np.ndarray
     spans: Words
@@ -130,8 +130,9 @@ def _shingles(column: pa.Array) -> Shingles:
     first = window_starts(words.bounds, SHINGLE_WORDS)
     hashes = gram_hashes(word_hashes(texts.data.lower(), words), SHINGLE_WORDS)[first]
     bounds = np.searchsorted(first, words.bounds)
-    spans = Words(words.starts[first], words.ends[first + SHINGLE_WORDS - 1], bounds)
-    return Shingles(mix(hashes), spans)
+    starts, ends = words.starts[first], words.ends[first + SHINGLE_WORDS - 1]
+    begins = texts.bounds[owners(bounds)]
+    return Shingles(mix(hashes), Words(starts - begins, ends - begins, bounds))
 
 
 def _index(templates: Shingles, containment: float, miss_chance: float) -> list[Bands]:
