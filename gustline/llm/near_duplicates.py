@@ -45,7 +45,7 @@ _DIGITS, _DIGIT_BITS = 8, 7
 
 _BINS = 100
 _SHINGLES_PER_NODE = 1024
-_ROWS_PER_SEARCH = 64
+_ROWS_PER_SEARCH = 32
 _COLUMNS_PER_PRODUCT = 2048
 
 
@@ -285,10 +285,9 @@ def _candidates(
     is_diagonal = tile["low"][0] == tile["high"][0]
     pairs = [np.empty((2, 0), np.int64)]
     for some in np.array_split(rows, math.ceil(len(rows) / _ROWS_PER_SEARCH) or 1):
-        row, tree = np.nonzero(follows[some])
-        low, high = (np.searchsorted(trie, prefixes[some[row], tree], s) for s in ("left", "right"))
+        low, high = (trie.searchsorted(prefixes[some].ravel(), side) for side in ("left", "right"))
         meets = np.zeros((len(some), len(labels)), bool)
-        meets[np.repeat(row, high - low), leaves[ranges(low, high - low)]] = True
+        meets[owners(offsets(high - low)) // forest.trees, leaves[ranges(low, high - low)]] = True
         if is_diagonal:
             meets &= some[:, None] < np.arange(len(labels))
         row, right = np.nonzero(meets)
