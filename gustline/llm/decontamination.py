@@ -13,6 +13,7 @@ by weighted shingles. All of it is DataFrame operations, and the corpus is never
 
 import math
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ SHINGLE_WORDS = 5
 _WIDTHS = (5, 7, 11, 15, 19, 25, 33, 43, 53, 63)
 _BLOCKS, _BLOCK_BITS = 4, 16
 
+# The JVM never compiles a method of over 8,000 bytes. Spark starts a new one at each generator.
+_VOTES_PER_METHOD = 22
+
 
 def find_benchmark_passages(
     docs: DataFrame,
@@ -152,12 +156,14 @@ def simhash(windows: DataFrame, widest: int, keep: list[str]) -> DataFrame:
     one weight become their sum and a carry of twice the weight. Every window is padded with as
     many ones as zeros to 63 votes, which makes the carry of weight 32 the majority.
     """
-    votes = []
-    for place in range(_WIDTHS[-1]):
-        padding = f"{-(place % 2)}L"
-        vote = f"IF({place} < width, get(hashes, start + {place}), NULL)"
-        votes.append(f"coalesce({vote}, {padding})" if place < widest else padding)
-    terms = {1: votes}
+    votes = [f"{-(place % 2)}L" for place in range(_WIDTHS[-1])]
+    for places in batched(range(widest), _VOTES_PER_METHOD):
+        loads = (
+            f"coalesce(IF({n} < width, get(hashes, start + {n}), NULL), {votes[n]}) AS vote_{n}"
+            for n in places
+        )
+        windows = windows.selectExpr("*", *loads).withColumn("start", computed_once(F.col("start")))
+    terms = {1: [f"vote_{place}" for place in range(widest)] + votes[widest:]}
     while 32 not in terms:
         names = {w: [f"sum_{w}_{n}" for n in range(len(found))] for w, found in terms.items()}
         columns = (f"{term} AS {name}" for w in terms for term, name in zip(terms[w], names[w]))
