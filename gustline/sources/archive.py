@@ -3,20 +3,28 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gustline import schemas
 from gustline.errors import MissingData
 from gustline.shipping import ship_with_tasks
 from gustline.sources.locations import Location
+from gustline.sources.task_files import Address
+from gustline.sources.workspace import counting_each, materialize
 
 ship_with_tasks(__name__)
 
+FILES_PER_TASK = 10_000
+FOLDERS_PER_TASK = 100
+
+_ENTRIES = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64()})
+
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archive file. A path ending in `.parquet` is a table, any other a folder tree."""
@@ -28,21 +36,57 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Read every `.json` file under `folder`, at any depth, as one row with its whole text.
 
-    `file_path` starts with the folder's own name. Spark's listing passes over empty files and
-    over names that start with a dot or an underscore.
+    `file_path` starts with the folder's own name. Executors list the tree, one level at a time,
+    and read a file only if its `body` is used. Spark's own listing would hold every file on the
+    submitting machine, and pass over empty files and names that start with a dot or underscore.
     """
     root = Location(spark, folder)
     if not root.exists():
         raise MissingData(f"there is no archive at {folder}")
-    name_start = root.absolute().rindex("/") + 2
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.select(
-        F.substr("path", F.lit(name_start)).alias("file_path"),
-        F.col("modificationTime").cast(schemas.TIMESTAMP).alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+    address, cores = Address.of(root), spark.sparkContext.defaultParallelism
+    kinds = {"folders": F.col("is_folder"), "files": ~F.col("is_folder")}
+    folders, n_folders, levels, n_files = spark.sql("SELECT '' AS name"), 1, [], 0
+    while n_folders:
+        tasks = max(min(cores, n_folders), n_folders // FOLDERS_PER_TASK)
+        listed = folders.repartition(tasks).mapInArrow(
+            partial(_list_folders, address), from_arrow_schema(_ENTRIES)
+        )
+        listed, counts = counting_each(listed, kinds)
+        levels.append(materialize(listed))
+        folders, n_folders = levels[-1].where("is_folder"), counts()["folders"]
+        n_files += counts()["files"]
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, top = address.open()
+        for names in batches:
+            yield pa.array([_read_file(system, top + name) for name in names.to_pylist()], "binary")
+
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return files.repartition(max(cores, n_files // FILES_PER_TASK), "name").select(
+        F.concat(F.lit(posixpath.basename(root.absolute())), "name").alias("file_path"),
+        F.timestamp_micros("micros").cast(schemas.TIMESTAMP).alias("modified_at"),
+        read("name").cast("string").alias("body"),
     )
 
 
+def _list_folders(root: Address, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The folders and documents directly inside each named folder. Names are relative to `root`."""
+    system, top = root.open()
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        entries = [
+            (found.path.removeprefix(top), not found.is_file, (found.mtime_ns or 0) // 1000)
+            for found in system.get_file_info(FileSelector(top + name))
+            if found.type == FileType.Directory or found.is_file and found.path.endswith(".json")
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+
+
+def _read_file(system: FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.readall()
+
+
 def for_all_cores(files: DataFrame) -> DataFrame:
     """Give every core a share of a scan of the archive, before its documents are parsed.
 
@@ -83,10 +127,10 @@ def export_archive_tree(files: DataFrame, folder: str) -> int:
     if target.exists():
         raise FileExistsError(folder)
     (target / "bronze").make_folder()
-    address = quote(target.absolute(), safe="/:@")
+    address = Address.of(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
+        system, root = address.open()
         for batch in batches:
             for row in batch.to_pylist():
                 _write_document(system, root, **row)
