@@ -6,6 +6,7 @@ time, loosely, to tell what is wrong with them. JSON leaves open what a repeated
 its last value counts, and an earlier value of the wrong type is still a bad value.
 """
 
+import uuid
 from functools import reduce
 from operator import and_, or_
 
@@ -18,6 +19,9 @@ from gustline.schemas import MEASURES, WHOLE_MEASURES
 _TYPED_DAILY = ", ".join(["time array<string>", *(f"{name} array<double>" for name in MEASURES)])
 _LOOSE_DAILY = ", ".join(f"{name} variant" for name in ("time", *MEASURES))
 
+# No document can know this name, so none can forge the end mark or clash with it.
+_END = f"_end_{uuid.uuid4().hex}"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,14 +35,14 @@ def _parse(body: Column | str, fields: str) -> Column:
     `from_json` stops after the first complete value, so on its own it would accept a document
     with anything after it. The end mark is in its place only if the body is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"_values":['), body, F.lit(',{"_end":true}]}'))
-    schema = f"_values array<struct<{fields}, _end boolean>>, _unparsed string"
+    wrapped = F.concat(F.lit('{"_values":['), body, F.lit(f',{{"{_END}":true}}]}}'))
+    schema = f"_values array<struct<{fields}, {_END} boolean>>, _unparsed string"
     return F.from_json(wrapped, schema, _STANDARD_JSON)
 
 
 def _document(parsed: Column) -> Column:
     values = parsed["_values"]
-    whole = parsed["_unparsed"].isNull() & (F.size(values) == 2) & F.get(values, 1)["_end"]
+    whole = parsed["_unparsed"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END]
     return F.when(whole, F.get(values, 0))
 
 

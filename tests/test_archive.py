@@ -34,6 +34,7 @@ BROKEN = {
         GOOD + "]",
         GOOD + "]}",
         GOOD + " tail",
+        GOOD + ',{"_end":true}]} junk',
         GOOD + GOOD,
         f"{GOOD},{GOOD}",
         GOOD + ', "more": 1',
@@ -195,6 +196,22 @@ def test_folder_tree_holds_the_same_files_as_the_table(spark, tmp_path):
     assert values(tree, "file_path", "body") == sorted((f["file_path"], f["body"]) for f in files)
 
 
+def test_folder_tree_loses_no_hidden_folder_and_no_empty_file(spark, tmp_path):
+    files = [file(1, folder="bronze/_retry"), file(2, folder="bronze/.old/_a"), file(3, body="")]
+    table = frame(spark, ARCHIVE_FILES, [*files, file(4, file_path="bronze/_draft.json")])
+    export_archive_tree(table, f"{tmp_path}/tree")
+    tree = read_archive(spark, f"{tmp_path}/tree/bronze")
+    assert values(bronze.flatten_files(tree)) == values(bronze.flatten_files(table))
+    assert values(bronze.flatten_files(tree), "city_id") == [1, 1, 2, 2]
+    rejected = bronze.rejected_files(bronze.inspect_files(tree))
+    assert values(rejected, "reason") == ["bad_json", "bad_name"]
+
+
+def test_a_field_of_any_name_leaves_a_document_sound(spark):
+    files = frame(spark, ARCHIVE_FILES, [file(1, body='{"_end": "x",' + GOOD[1:])])
+    assert values(bronze.flatten_files(files), "forecast_date") == [day(0), day(1)]
+
+
 def test_export_stays_inside_a_new_folder(spark, tmp_path):
     escaping = frame(spark, ARCHIVE_FILES, [file(1, folder="bronze/../..")])
     with pytest.raises(FileExistsError):
