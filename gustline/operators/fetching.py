@@ -6,6 +6,7 @@ as `gustline.plans.fetch` does, or every action will ask the service again.
 
 import json
 import math
+import threading
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -14,11 +15,13 @@ from typing import Any, Protocol
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gustline.schemas import INT, LONG, STRING, struct_of
 from gustline.shipping import ship_with_tasks
 from gustline.sources.service import Reply, Request, Send, Service
+from gustline.sources.task_files import Address, SharedFlag
 
 ship_with_tasks(__name__)
 
@@ -99,14 +102,24 @@ def status_of(reply: Reply) -> str:
 
 
 class Lane:
-    """One task's share of a fetch: its cities in turn, at its share of the rate."""
+    """One task's share of a fetch: its cities in turn, at its share of the rate.
 
-    def __init__(self, send: Send, policy: FetchPolicy, clock: Clock, index: int):
+    Lanes that share the flag `refused` all stop when one of them is refused for quota.
+    """
+
+    def __init__(
+        self,
+        send: Send,
+        policy: FetchPolicy,
+        clock: Clock,
+        index: int,
+        refused: SharedFlag | None = None,
+    ):
         self._send = send
         self._policy = policy
         self._clock = clock
         self._next_turn = clock.monotonic() + index / policy.cities_per_second
-        self._refused = False
+        self._refused = refused or threading.Event()
 
     def _wait_for_turn(self) -> None:
         early = self._next_turn - self._clock.monotonic()
@@ -116,11 +129,12 @@ class Lane:
         self._next_turn = self._clock.monotonic() + interval
 
     def fetch(self, city: Mapping[str, Any]) -> dict[str, Any]:
-        """The outcome for one city. After a refusal for quota, the lane asks no more."""
+        """The outcome for one city. After a refusal for quota, no further city is started."""
         outcome = {"city_id": city["city_id"], "status": "not_reached", "attempts": 0}
-        if self._refused:
+        if not self._refused.is_set():
+            self._wait_for_turn()
+        if self._refused.is_set():
             return outcome
-        self._wait_for_turn()
         for wait in (*self._policy.retry_waits, None):
             number = city["requests"] + outcome["attempts"]
             reply = self._send(Request(city, number, self._policy.timeout_seconds))
@@ -128,13 +142,15 @@ class Lane:
             if outcome["status"] != "gave_up" or wait is None:
                 break
             self._clock.sleep(wait)
-        self._refused = outcome["status"] == "quota"
+        if outcome["status"] == "quota":
+            self._refused.set()
         return {**outcome, "body": reply.body if outcome["status"] == "saved" else None}
 
 
 def fetch_cities(
     cities: DataFrame,
     service: Service,
+    stop_marker: Address,
     policy: FetchPolicy = FetchPolicy(),
     clock: Clock = time,
     most_earlier_requests: int = 0,
@@ -143,20 +159,24 @@ def fetch_cities(
 
     `cities` has `city_id`, `lat`, `lng` and `requests`, the number made for the city so far,
     which is at most `most_earlier_requests`. A refusal for quota is an outcome and not an
-    exception, because Spark would answer an exception by running the task again.
+    exception, because Spark would answer an exception by running the task again. The refused
+    lane creates the file `stop_marker`, which every lane looks for before it starts a city.
     """
     connect = service.connector()
     schema = to_arrow_schema(OUTCOMES)
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with connect() as send:
-            lane = Lane(send, policy, clock, TaskContext.get().partitionId())
+            index = TaskContext.get().partitionId()
+            lane = Lane(send, policy, clock, index, SharedFlag(stop_marker))
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(map(lane.fetch, batch.to_pylist())), schema)
 
+    # Spark may drop or merge a plain repartitioning, but keeps one that names each row's task.
+    lane_of_city = F.pmod(F.xxhash64("city_id"), F.lit(policy.lanes)).cast("int")
     return (
         service.prepare(cities, most_earlier_requests + policy.attempts)
-        .repartition(policy.lanes, "city_id")
+        .repartitionById(policy.lanes, lane_of_city)
         .sortWithinPartitions("city_id")
         .mapInArrow(run_lane, OUTCOMES)
     )

@@ -2,6 +2,8 @@
 
 import logging
 import time
+import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,11 @@ from pyspark.sql import functions as F
 from gustline.errors import QuotaExceeded
 from gustline.operators.cities import one_per_id
 from gustline.operators.fetching import OUTCOMES, SETTLED, Clock, FetchPolicy, fetch_cities
+from gustline.sources.locations import Location
 from gustline.sources.service import Service
 from gustline.sources.tables import AppendLog
+from gustline.sources.task_files import Address
+from gustline.sources.workspace import Scratch, counting_each
 
 log = logging.getLogger(__name__)
 
@@ -55,26 +60,38 @@ class Fetch:
         Raises `QuotaExceeded` if the service refuses, after storing all that it did answer.
         """
         counts = self._counts()
-        refusals = counts.get("quota", 0)
+        refusals = counts["quota"]
         most_earlier_requests = min(refusals, self.outcomes.appends()) * self.policy.attempts
-        waves = self.policy.waves(selected)
-        for wave in range(waves):
-            pending = (
-                self.progress(selected)
-                .where(~F.col("status").isin(*SETTLED))
-                .where(f"pmod(xxhash64(city_id), {waves}) = {wave}")
-                .select("city_id", "lat", "lng", "requests")
-            )
-            fetched = fetch_cities(
-                pending, self.service, self.policy, self.clock, most_earlier_requests
-            )
-            self.outcomes.append(fetched.where("attempts > 0"))
-            counts = self._counts()
-            if counts.get("quota", 0) > refusals:
-                raise QuotaExceeded(f"the service's quota is used up; outcomes so far: {counts}")
-        if missed := counts.get("skipped", 0) + counts.get("gave_up", 0):
+        stop = Address.of(Location(self.spark, self.path) / "stops" / uuid.uuid4().hex)
+        statuses = {status: F.col("status") == status for status in (*SETTLED, "quota")}
+        with Scratch(self.spark) as scratch:
+            for cities in self._waves(selected, scratch):
+                fetched = fetch_cities(
+                    cities, self.service, stop, self.policy, self.clock, most_earlier_requests
+                )
+                asked, by_status = counting_each(fetched.where("attempts > 0"), statuses)
+                self.outcomes.append(asked)
+                counts += Counter(by_status())
+                if counts["quota"] > refusals:
+                    raise QuotaExceeded(f"the quota is used up; outcomes so far: {dict(counts)}")
+        if missed := counts["skipped"] + counts["gave_up"]:
             log.warning("%d cities have no new forecast", missed)
-        return counts
+        return dict(counts)
+
+    def _waves(self, selected: DataFrame, scratch: Scratch) -> list[DataFrame]:
+        """The unsettled cities. Several waves are stored in order, so each reads only its own."""
+        pending = (
+            self.progress(selected)
+            .where(~F.col("status").isin(*SETTLED))
+            .select("city_id", "lat", "lng", "requests")
+        )
+        waves = self.policy.waves(pending)
+        if waves <= 1:
+            return [pending] * waves
+        # A hash of its own, or a wave's cities would share only some of the lanes.
+        numbered = pending.withColumn("wave", F.pmod(F.hash("city_id"), F.lit(waves)))
+        stored = scratch.table(numbered.orderBy("wave"))
+        return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
 
-    def _counts(self) -> dict[str, int]:
-        return dict(self.outcomes.read().groupBy("status").count().collect())
+    def _counts(self) -> Counter[str]:
+        return Counter(dict(self.outcomes.read().groupBy("status").count().collect()))
