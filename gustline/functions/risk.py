@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import nan_to_null
-from gustline.model import HIGH_LEVELS, SAFE_LEVELS, Bands, Ramp, RiskModel
+from gustline.model import DEFAULT_MODEL, Bands, Ramp, RiskModel
 from gustline.schemas import SCORED_MEASURES
 
 
@@ -72,11 +72,11 @@ def is_scorable() -> Column:
     return F.expr(" AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in SCORED_MEASURES))
 
 
-def is_high(level: str = "risk_level") -> Column:
-    """True at the two levels at which deliveries are at risk."""
-    return F.col(level).isin(*HIGH_LEVELS)
+def is_high(level: str = "risk_level", model: RiskModel = DEFAULT_MODEL) -> Column:
+    """True at the model's levels at which deliveries are at risk."""
+    return F.col(level).isin(*model.high_levels)
 
 
-def is_safe(level: str = "risk_level") -> Column:
-    """True at the two calm levels. An unknown label is neither safe nor high."""
-    return F.col(level).isin(*SAFE_LEVELS)
+def is_safe(level: str = "risk_level", model: RiskModel = DEFAULT_MODEL) -> Column:
+    """True at the model's calm levels. An unknown label is neither safe nor high."""
+    return F.col(level).isin(*model.safe_levels)

@@ -7,8 +7,6 @@ from typing import Any, Self
 
 # The four risk levels, from calm to critical, as they are stored and shown.
 LEVELS = ("Faible", "Modere", "Eleve", "Critique")
-SAFE_LEVELS = LEVELS[:2]
-HIGH_LEVELS = LEVELS[2:]
 
 # How much each WMO weather code disrupts deliveries, from 0 to 100.
 CODE_SEVERITIES = {
@@ -96,6 +94,16 @@ class RiskModel:
     sky_codes: Mapping[str, Sequence[int]] = field(default_factory=SKY_CODES.copy)
     unknown_sky: str = "Inconnu"
 
+    @property
+    def safe_levels(self) -> Sequence[str]:
+        """The calmer half of the levels."""
+        return self.levels.labels[: len(self.levels.labels) // 2]
+
+    @property
+    def high_levels(self) -> Sequence[str]:
+        """The other levels, at which deliveries are at risk."""
+        return self.levels.labels[len(self.safe_levels) :]
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
         """The default model with the fields of a parsed JSON document in place of its own."""

@@ -145,8 +145,8 @@ def forecast_at_cutoff(
 
 def scored_fetches(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """The rows that have a score, reduced to that score and whether its level is `high`."""
-    scored = scored_only(history, model)
-    return scored.select(*CITY_DAY, "fetch_id", "fetched_at", "risk_score", is_high().alias("high"))
+    scored = scored_only(history, model).withColumn("high", is_high(model=model))
+    return scored.select(*CITY_DAY, "fetch_id", "fetched_at", "risk_score", "high")
 
 
 def risk_alerts(scored: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def risk_drivers(forecasts: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Data
     causes = F.lit([name.removesuffix("_score") for name in SUB_SCORES])
     largest = F.expr("int(array_position(scores, array_max(scores)))")
     counts = (
-        with_sub_scores(forecasts.where(is_high()), model)
+        with_sub_scores(forecasts.where(is_high(model=model)), model)
         .withColumn("scores", scores)
         .groupBy("city_id", F.element_at(causes, largest).alias("driver"))
         .agg(F.count("*").alias("high_days"), F.expr("double(max(risk_score)) AS peak_score"))

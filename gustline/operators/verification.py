@@ -70,9 +70,9 @@ def threshold_skill(
     tried against the thresholds.
     """
     pairs = with_final(scored_only(issues(history), model), ["risk_level"])
-    counts = pairs.groupBy("lead_days", "risk_score", is_high("final_risk_level").alias("came"))
     return (
-        counts.count()
+        pairs.groupBy("lead_days", "risk_score", is_high("final_risk_level", model).alias("came"))
+        .count()
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .groupBy("lead_days", "threshold")
         .agg(
@@ -89,7 +89,7 @@ def warning_notice(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Data
     in_time = scored_only(issues(history).where("lead_days >= 0"), model)
     back_from_the_day = Window.partitionBy(*CITY_DAY).orderBy("lead_days")
     return (
-        in_time.withColumn("high", is_high())
+        in_time.withColumn("high", is_high(model=model))
         .withColumn("steady", F.bool_and("high").over(back_from_the_day))
         .groupBy(*CITY_DAY)
         .agg(

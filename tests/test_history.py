@@ -1,10 +1,12 @@
 """The history operators on one city-day's series, worked by hand."""
 
 import math
+from dataclasses import replace
 from datetime import time, timedelta
 
 import pytest
 
+from gustline.model import DEFAULT_MODEL, Bands
 from gustline.operators import bronze, history, verification
 from gustline.plans.history import compact_snapshots
 from gustline.plans.replay import last_writes
@@ -92,3 +94,11 @@ def test_compacting_again_adds_no_rows_and_one_day_can_be_redone(spark, series,
     longer = frame(spark, ARCHIVE_FILES, [file(1, 2, document(days=5))])
     table = compact_snapshots(series.limit(0), longer, str(tmp_path))
     assert (table.read().count(), table.read([day(2)]).count()) == (18, 5)
+
+
+def test_renamed_levels_still_raise_alerts(spark):
+    model = replace(DEFAULT_MODEL, levels=Bands((25, 50, 75), ("calm", "fair", "bad", "worst")))
+    stormy = frame(spark, HISTORY, [fetched(n, 1, -n, 0, wind_gusts_10m_max=95.0) for n in (0, 1)])
+    assert values(history.risk_alerts(history.scored_fetches(stormy, model)), "alert") == ["raised"]
+    assert values(verification.warning_notice(stormy, model), "first_notice_days") == [1]
+    assert values(verification.threshold_skill(stormy, [50], model), "hits") == [1]
