@@ -73,11 +73,14 @@ def serving_view(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def register_views(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
-    """Make `forecasts`, `cities` and `serving_view` available to `spark.sql`; return the view."""
-    view = serving_view(forecasts, cities)
-    forecasts.createOrReplaceTempView("forecasts")
+    """Make `forecasts`, `cities` and `serving_view` available to `spark.sql`; return the view.
+
+    In SQL, `forecast_date` also goes by the short name `date`.
+    """
+    view, short_name = serving_view(forecasts, cities), {"date": F.col("forecast_date")}
+    forecasts.withColumns(short_name).createOrReplaceTempView("forecasts")
     cities.createOrReplaceTempView("cities")
-    view.createOrReplaceTempView("serving_view")
+    view.withColumns(short_name).createOrReplaceTempView("serving_view")
     return view
 
 
