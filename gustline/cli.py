@@ -31,7 +31,7 @@ from gustline.sources.database import Database
 from gustline.sources.lake import Lake
 from gustline.sources.service import FORECAST_URL, HttpService, RecordedService
 from gustline.streaming import forecasts, replies
-from gustline.streaming.jobs import read_landing
+from gustline.streaming.jobs import BUCKETS, read_landing
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def _daily(spark: SparkSession, given: Arguments) -> dict:
         policy = replace(policy, wave_seconds=math.inf)
     return DailyRun(
         Lake(spark, given.lake),
-        read_catalog(spark, given.catalog),
+        read_catalog(spark, given.catalog, line_breaks_in_values=not given.split_catalog),
         service,
         given.as_of,
         given.load_time,
@@ -79,7 +79,6 @@ def _daily(spark: SparkSession, given: Arguments) -> dict:
         clock=clock,
         strict=given.strict,
         layer_format=given.layer_format,
-        lookback_days=given.lookback_days,
         database=Database(spark, given.jdbc_url, given.properties) if given.jdbc_url else None,
     ).run(given.until)
 
@@ -132,7 +131,7 @@ def _stream(spark: SparkSession, given: Arguments) -> dict:
         if not given.lake:
             raise GustlineError(f"{given.name} needs --lake for its cities")
         inputs.append(Lake(spark, given.lake).cities.read)
-    job = build(*inputs, given.output)
+    job = build(*inputs, given.output, buckets=given.buckets)
     trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
     return {"rows": job.result().count()}
@@ -189,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_daily, lake, loading, scoring)
     option("--catalog", required=True, help="CSV file, or folder of CSV files")
+    option("--split-catalog", action="store_true", help="read in parts; no value spans lines")
     option("--as-of", required=True, type=date.fromisoformat, help="the run day")
     option("--country", default=cities.COUNTRY)
     option("--population-above", type=float, default=cities.POPULATION_THRESHOLD)
@@ -197,7 +197,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--rate", type=float, default=FetchPolicy.cities_per_second, help="cities per second")
     option("--lanes", type=int, default=FetchPolicy.lanes, help="connections at a time")
     option("--layer-format", choices=["parquet", "csv"], default="parquet")
-    option("--lookback-days", type=int, help="build silver from recent issue dates only")
     option("--jdbc-url", help="also load this SQL database")
     option("--until", help="stop after this stage")
 
@@ -226,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--landing", required=True, nargs="+", help="folder of Parquet files; replies go first")
     option("--output", required=True, help="folder for the job's tables and checkpoint")
     option("--lake", help="where risk_upsert finds the stored cities")
+    option("--buckets", type=int, default=BUCKETS, help="parts per day; fixed by the first run")
     option("--every", help="an interval such as '5 minutes', to keep running")
 
     command(_refresh, lake, scoring)("--output", required=True)

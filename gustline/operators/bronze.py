@@ -11,7 +11,7 @@ from gustline.functions.dates import local_time
 from gustline.functions.evaluation import computed_once
 from gustline.operators.keyed import keep_latest
 from gustline.schemas import CITY_DAY, MEASURE_TYPES, REJECTED_FILES
-from gustline.sources.workspace import counting, materialize
+from gustline.sources.workspace import Scratch, counting
 
 # Among the rows of one city and date, the greatest in these columns is the newest forecast.
 FILE_ORDER = ("issue_date", "file_path", "day_index")
@@ -82,6 +82,11 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     return inspected.where("reason IS NOT NULL").select(*REJECTED_FILES.names)
 
 
+def days_and_rejects(inspected: DataFrame) -> DataFrame:
+    """One row per file and day, and one for each file without days, with its `reason` if any."""
+    return _unpack_days(inspected, "posexplode_outer", "modified_at", "reason", "body")
+
+
 class Digest(NamedTuple):
     """All that a job needs of a set of files, at a tiny fraction of their size."""
 
@@ -90,15 +95,16 @@ class Digest(NamedTuple):
     file_count: int
 
 
-def digest(files: DataFrame) -> Digest:
+def digest(files: DataFrame, scratch: Scratch) -> Digest:
     """Read `files` once, and store both the newest row of each city-day and the rejected files.
 
     A file without days goes through the same shuffle as the days, under a key of its own.
     """
     inspected, file_count = counting(inspect_files(files))
-    rows = _unpack_days(inspected, "posexplode_outer", "modified_at", "reason", "body")
-    keyed = rows.withColumn("dayless", F.expr("IF(forecast_date IS NULL, file_path, NULL)"))
-    stored = materialize(keep_latest(keyed, [*CITY_DAY, "dayless"], LANDING_ORDER).drop("dayless"))
+    dayless = F.expr("IF(forecast_date IS NULL, file_path, NULL)")
+    keyed = days_and_rejects(inspected).withColumn("dayless", dayless)
+    latest = keep_latest(keyed, [*CITY_DAY, "dayless"], LANDING_ORDER)
+    stored = scratch.table(latest.drop("dayless"))
     newest = stored.where("forecast_date IS NOT NULL").drop("reason", "body")
     return Digest(newest, rejected_files(stored), file_count())
 

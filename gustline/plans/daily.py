@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from gustline.operators.cities import COUNTRY, POPULATION_THRESHOLD
 from gustline.operators.fetching import Clock, FetchPolicy
 from gustline.plans import layers, load
 from gustline.plans.fetch import Fetch
-from gustline.sources.archive import for_all_cores
+from gustline.plans.silver_refresh import refresh_silver
 from gustline.sources.database import Database
 from gustline.sources.lake import Lake
 from gustline.sources.locations import Ledger, Location
@@ -33,8 +33,7 @@ class DailyRun:
     so starting the same run again resumes after the last one, and a later load time is a new
     run. Every stage may be repeated safely, in case the job dies before its record is written.
 
-    Silver is built from the whole archive. With `lookback_days` it is built only from the files
-    issued that many days before `as_of` or since, so that the cost stays level as years go by.
+    Silver covers the whole archive, but a run parses only the issue dates that have changed.
     With `database`, two last stages apply the same load there.
     """
 
@@ -50,7 +49,6 @@ class DailyRun:
     clock: Clock = time
     strict: bool = False
     layer_format: str = "parquet"
-    lookback_days: int | None = None
     database: Database | None = None
 
     @property
@@ -107,9 +105,7 @@ class DailyRun:
             ),
             "fetch": self._fetch,
             "archive": self._archive,
-            "silver": lambda: layers.write_silver(
-                lake, for_all_cores(self._archived_files()), self.strict, self.layer_format
-            ),
+            "silver": lambda: refresh_silver(lake, self.strict, self.layer_format),
             "gold": lambda: layers.write_gold(lake, self.as_of, self.model, self.layer_format),
             "load_cities": lambda: load.load_cities(lake, self.strict),
             "load_forecasts": lambda: load.load_forecasts(lake, self.load_time, self.strict),
@@ -132,9 +128,3 @@ class DailyRun:
     def _archive(self) -> Counts:
         outcomes = self.fetch.outcomes.read()
         return layers.archive_documents(self.lake, outcomes, self.as_of, self.load_time)
-
-    def _archived_files(self) -> DataFrame:
-        if self.lookback_days is None:
-            return self.lake.bronze.read()
-        ages = range(self.lookback_days + 1)
-        return self.lake.bronze.read(self.as_of - timedelta(days=age) for age in ages)

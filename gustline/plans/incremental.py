@@ -12,7 +12,8 @@ from gustline.operators.keyed import keep_latest
 from gustline.schemas import CITY_DAY, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
 from gustline.sources.archive import for_all_cores
 from gustline.sources.locations import Ledger, Location
-from gustline.sources.tables import DailyTable
+from gustline.sources.tables import Buckets, DailyTable
+from gustline.sources.workspace import Scratch
 
 # A file that is written again lands again.
 LANDING = ["file_path", "modified_at"]
@@ -50,22 +51,26 @@ class NewestForecasts:
     in any grouping and the table ends up the same.
     """
 
-    def __init__(self, spark: SparkSession, path: str, model: RiskModel = DEFAULT_MODEL):
+    def __init__(
+        self, spark: SparkSession, path: str, model: RiskModel = DEFAULT_MODEL, buckets: int = 1
+    ):
         self.spark = spark
         self.model = model
-        self.table = DailyTable(spark, f"{path}/forecasts", NEWEST, "forecast_date")
+        by_city = Buckets("city_id", buckets)
+        self.table = DailyTable(spark, f"{path}/forecasts", NEWEST, "forecast_date", by_city)
         self.quarantine = DailyTable(spark, f"{path}/quarantine", QUARANTINED, "landed_on")
         self._processed = DailyTable(spark, f"{path}/processed", PROCESSED, "landed_on")
         self._progress = Ledger(Location(spark, path) / "progress")
 
     def absorb(self, files: DataFrame) -> int:
         """Parse `files` once, quarantine the bad ones and merge the rest. Returns their number."""
-        newest, rejected, file_count = bronze.digest(files)
-        together(
-            self.spark,
-            lambda: self.table.merge(newest, self._newest),
-            lambda: self.quarantine.append_new(_with_landing_day(rejected), LANDING),
-        )
+        with Scratch(self.spark) as scratch:
+            newest, rejected, file_count = bronze.digest(files, scratch)
+            together(
+                self.spark,
+                lambda: self.table.merge(newest, self._newest),
+                lambda: self.quarantine.append_new(_with_landing_day(rejected), LANDING),
+            )
         return file_count
 
     def refresh(self, files: DataFrame) -> int:

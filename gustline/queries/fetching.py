@@ -1,7 +1,11 @@
-"""The fetch and the archiving of its documents, from the recorded replies or the live service."""
+"""The fetch and the archiving of its documents, from the recorded replies or the live service.
+
+The session may set the number of lanes in `spark.gustline.service.lanes`.
+"""
 
 import logging
 import math
+import uuid
 from contextlib import suppress
 from datetime import date
 
@@ -13,19 +17,16 @@ from gustline.operators.bronze import as_archive_files
 from gustline.operators.cities import select_cities
 from gustline.operators.fetching import FetchPolicy, InstantClock
 from gustline.plans.fetch import Fetch
-from gustline.plans.layers import archive_documents
+from gustline.plans.layers import archive_documents, import_archive
 from gustline.queries import EVE_OF_RUN, LOAD_TIME, RUN_DAY
 from gustline.queries.catalog import SELECTED_IDS_SQL
 from gustline.sources.inputs import Inputs
 from gustline.sources.lake import Lake
 from gustline.sources.service import HttpService, RecordedService
-from gustline.sources.workspace import new_workspace
+from gustline.sources.workspace import new_workspace, shared_folder
 
 log = logging.getLogger(__name__)
 
-# A recording can answer any number of lanes at once, so they grow with the catalog.
-LINES_PER_LANE = 4000
-
 REPLY_STATUSES_SQL = """
     SELECT city_id, requested_at::DATE AS day, body,
         row_number() OVER (PARTITION BY city_id, day ORDER BY requested_at, reply_id) AS request,
@@ -37,13 +38,19 @@ REPLY_STATUSES_SQL = """
 """
 
 
+def _setting(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(f"spark.gustline.service.{name}", None)
+
+
+def _lanes(spark: SparkSession) -> int:
+    return int(_setting(spark, "lanes") or FetchPolicy.lanes)
+
+
 def playback(inputs: Inputs, day: date) -> dict:
     """Service, policy and clock for a fetch that answers from one day's replies without waiting."""
-    cores = inputs.spark.sparkContext.defaultParallelism
-    lanes = max(cores, inputs.catalog().count() // LINES_PER_LANE)
     return {
         "service": RecordedService(inputs.replies(), day),
-        "policy": FetchPolicy(lanes=lanes, wave_seconds=math.inf),
+        "policy": FetchPolicy(lanes=_lanes(inputs.spark), wave_seconds=math.inf),
         "clock": InstantClock(),
     }
 
@@ -121,11 +128,16 @@ def fetch_live_service(spark: SparkSession, folder: str) -> DataFrame:
     The session names the service in `spark.gustline.service.url`, and may give its quota in
     `spark.gustline.service.citiesPerSecond`. Without an address this is a dry run, so that no
     quota is spent by accident: it lists the cities to ask for, all as 'not_reached'.
+
+    Progress lies in `spark.gustline.service.progressDir`, or else in the shared folder, under a
+    name made of the run day, the address and the tables. A second call asks only for the rest.
     """
-    url = spark.conf.get("spark.gustline.service.url", None)
-    rate = spark.conf.get("spark.gustline.service.citiesPerSecond", None)
-    policy = FetchPolicy(cities_per_second=float(rate)) if rate else FetchPolicy()
-    fetch = Fetch(spark, new_workspace(spark, "fetch"), HttpService(url), policy)
+    url = _setting(spark, "url")
+    rate = float(_setting(spark, "citiesPerSecond") or FetchPolicy.cities_per_second)
+    progress = _setting(spark, "progressDir") or f"{shared_folder(spark)}/gustline"
+    name = f"fetch-{RUN_DAY}-{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {folder}').hex}"
+    policy = FetchPolicy(cities_per_second=rate, lanes=_lanes(spark))
+    fetch = Fetch(spark, f"{progress}/{name}", HttpService(url), policy)
     selected = select_cities(Inputs(spark, folder).catalog())
     if url:
         _run_until_refused(fetch, selected)
@@ -139,7 +151,7 @@ def archive_bronze(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     outcomes = _run_day_fetch(inputs).outcomes.read()
     lake = Lake(spark, new_workspace(spark, "lake"))
-    lake.bronze.adopt(inputs.path("weather_files"))
+    import_archive(lake, inputs.files())
     before = lake.bronze.read([RUN_DAY]).selectExpr("file_path", "'replaced' AS action")
     archive_documents(lake, outcomes, RUN_DAY, LOAD_TIME)
 

@@ -21,9 +21,14 @@ def _feed(table: DataFrame) -> Feed:
     return Feed(table, new_workspace(table.sparkSession, "feed"))
 
 
+def _feed_as_landed(files: DataFrame) -> Feed:
+    path = new_workspace(files.sparkSession, "feed")
+    return Feed(files, path, order=("modified_at", "file_path"))
+
+
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The newest forecast per city and date, kept current as archive files land."""
-    files = _feed(Inputs(spark, folder).files())
+    files = _feed_as_landed(Inputs(spark, folder).files())
     job = forecasts.bronze_ingest(files.stream, new_workspace(spark, "ingest"))
     return backfill(job, [files]).selectExpr(*CITY_DAY, "issue_date", "file_path", *MEASURES)
 
@@ -132,7 +137,8 @@ STREAM_RETRY_SESSIONS_SQL = f"""
 def stream_archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The service's answers matched with the landed files, to find answers without a file."""
     inputs = Inputs(spark, folder)
-    answers, files = _feed(inputs.replies().drop("body")), _feed(inputs.files().drop("body"))
+    answers = _feed(inputs.replies().drop("body"))
+    files = _feed_as_landed(inputs.files().drop("body"))
     path = new_workspace(spark, "reconciliation")
     job = replies.archive_reconciliation(answers.stream, files.stream, path)
     return backfill(job, [answers, files])

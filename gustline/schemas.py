@@ -87,6 +87,19 @@ ARCHIVE_FILES = struct_of(file_path=STRING, modified_at=TIMESTAMP, body=STRING)
 
 REJECTED_FILES = struct_of(file_path=STRING, modified_at=TIMESTAMP, reason=STRING, body=STRING)
 
+# One row per file and day. A file without days has one row, with its reason and text if bad.
+PARSED_FILES = struct_of(
+    file_path=STRING,
+    modified_at=TIMESTAMP,
+    day_index=INT,
+    city_id=LONG,
+    issue_date=DATE,
+    forecast_date=DATE,
+    **MEASURE_TYPES,
+    reason=STRING,
+    body=STRING,
+)
+
 VIOLATIONS = T.ArrayType(struct_of(column_name=STRING, violation=STRING))
 
 HISTORY = struct_of(

@@ -9,6 +9,7 @@ Nothing is ever deleted; `unused_folders` tells a retention job what it may remo
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from gustline.sources.workspace import counting
 # The name that Spark gives to the partition of null values.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# A part that appends have scattered over more folders than this is merged into one.
+MOST_WRITES = 8
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -131,12 +135,19 @@ class AppendLog(_PublishedFolders):
         self._ledger.publish({"all": [*entry.content.get("all", ()), folder]}, entry)
 
 
+class Buckets(NamedTuple):
+    """Splits each day into `count` parts, by the hash of a column that belongs to every key."""
+
+    column: str
+    count: int
+
+
 class DailyTable(_AdoptingTable):
-    """A Parquet table partitioned by a date, so that a change costs only the days it touches.
+    """A Parquet table partitioned by a date, so that a change costs only the parts it touches.
 
-    The table is empty until its first write. `day_of_adopted` computes the date for adopted
-    files that do not hold it as a column. `serial` names a column whose highest value is kept
-    with each state, so that new ids can be dealt without reading the table.
+    A part is a day, or with `buckets` one bucket of a day. The table is empty until its first
+    write, which fixes its buckets. `serial` names a column whose highest value is kept with
+    each state, so that new ids can be dealt without reading the table.
     """
 
     def __init__(
@@ -145,12 +156,12 @@ class DailyTable(_AdoptingTable):
         path: str,
         schema: StructType,
         day: str,
-        day_of_adopted: Callable[[], Column] | None = None,
+        buckets: Buckets | None = None,
         serial: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.day = day
-        self._day_of_adopted = day_of_adopted
+        self._buckets = buckets if buckets and buckets.count > 1 else None
         self._serial = serial
 
     def highest_serial(self) -> int:
@@ -158,26 +169,39 @@ class DailyTable(_AdoptingTable):
         return self._ledger.latest().content.get("highest", 0)
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
-        """The current rows. With `days`, the folders of other days are not even listed."""
+        """The current rows. With `days`, or parts of days, other folders are not even listed."""
         return self._read(self._ledger.latest(), None if days is None else set(map(str, days)))
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days that `rows` fall on. Their number is bounded by the calendar."""
-        return {row[0] for row in rows.select(self.day).distinct().select(self._label()).collect()}
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that `rows` fall in. Their number is bounded by calendar and buckets."""
+        return {part for (part,) in rows.select(self.part()).distinct().collect()}
+
+    def part(self) -> Column:
+        """The name of the part that a row falls in."""
+        day = F.expr(f"coalesce(string({self.day}), '{_NO_DAY}')")
+        return F.concat_ws("/bucket=", day, self._bucket()) if self._buckets else day
+
+    def versions(self) -> dict[str, list[str]]:
+        """For each part, a value that changes whenever its rows are written."""
+        content = self._ledger.latest().content
+        if "adopted" in content:
+            raise GustlineError(f"{self.path} has adopted files, which have no versions")
+        return content.get("days", {})
 
     def append_new(
-        self, rows: DataFrame, keys: Sequence[str], days: set[str] | None = None
+        self, rows: DataFrame, keys: Sequence[str], parts: set[str] | None = None
     ) -> None:
         """Append one of each row whose key is not stored. Rows with equal keys must be copies."""
         entry = self._ledger.latest()
-        days = self.days_of(rows) if days is None else days
-        if days:
-            new = rows.dropDuplicates([*keys]).join(self._read(entry, days), [*keys], "left_anti")
+        parts = self.parts_of(rows) if parts is None else parts
+        if parts:
+            new = rows.dropDuplicates([*keys]).join(self._read(entry, parts), [*keys], "left_anti")
             self._publish(entry, new)
+            self.compact(MOST_WRITES)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that `rows` fall on, and leave all others."""
-        self._publish(self._ledger.latest(), rows, replacing=set())
+    def replace_days(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
+        """Replace the parts that `rows` fall in, clear those in `also`, and leave all others."""
+        self._publish(self._ledger.latest(), rows, replacing=set(also))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -187,30 +211,32 @@ class DailyTable(_AdoptingTable):
         self,
         batch: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        days: set[str] | None = None,
+        parts: set[str] | None = None,
     ) -> None:
-        """Rewrite the days that `batch` falls on as `combine(their stored rows, batch)`.
+        """Rewrite the parts that `batch` falls in as `combine(their stored rows, batch)`.
 
-        `batch` is read twice unless its `days` are given, so it should be stored or cached.
+        `batch` is read twice unless its `parts` are given, so it should be stored or cached.
         """
         entry = self._ledger.latest()
-        days = self.days_of(batch) if days is None else days
-        if days:
-            self._publish(entry, combine(self._read(entry, days), batch), replacing=days)
+        parts = self.parts_of(batch) if parts is None else parts
+        if parts:
+            self._publish(entry, combine(self._read(entry, parts), batch), replacing=parts)
 
     def compact(self, most_writes: int = 1) -> None:
-        """Rewrite the days that appends have scattered over more than `most_writes` folders."""
+        """Rewrite the parts that appends have scattered over more than `most_writes` folders."""
         entry = self._ledger.latest()
         writes = entry.content.get("days", {})
-        if days := {day for day in writes if len(writes[day]) > most_writes}:
-            self._publish(entry, self._read(entry, days), replacing=days)
+        if parts := {part for part in writes if len(writes[part]) > most_writes}:
+            self._publish(entry, self._read(entry, parts), replacing=parts)
 
     def unused_folders(self) -> list[str]:
-        """Day folders of earlier states and of unfinished writes."""
-        used = set(self._folders(self._ledger.latest(), None))
+        """Folders of parts of earlier states and of unfinished writes."""
+        entry = self._ledger.latest()
+        self._check_buckets(entry)
+        used = set(self._folders(entry, None))
         writes = self._data.children() if self._data.exists() else []
-        found = (self._folder(write, day) for write in writes for day in self._days_in(write))
-        return [folder for folder in found if folder not in used]
+        found = (self._folder(write, part) for write in writes for part in self._parts_in(write))
+        return [folder.path for folder in found if folder.path not in used]
 
     def _describe_adopted(self, parquet_path: str) -> dict:
         description = super()._describe_adopted(parquet_path)
@@ -219,62 +245,73 @@ class DailyTable(_AdoptingTable):
             description["highest"] = max(rows.agg(F.max(self._serial)).first()[0] or 0, 0)
         return description
 
-    def _label(self) -> Column:
-        return F.expr(f"coalesce(string({self.day}), '{_NO_DAY}')")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._buckets.column), F.lit(self._buckets.count))
+
+    def _check_buckets(self, entry: Entry) -> None:
+        stored = entry.content.get("buckets", [])
+        if entry.content and stored != list(self._buckets or ()):
+            raise GustlineError(f"{self.path} was written with other buckets: {stored or 'none'}")
 
     def _is_one_of(self, days: Iterable[str]) -> str:
         dates = ", ".join(f"DATE '{day}'" for day in sorted(days) if day != _NO_DAY)
         dated = f"{self.day} IS NOT NULL AND {self.day} IN ({dates})" if dates else "false"
         return f"({self.day} IS NULL OR {dated})" if _NO_DAY in days else f"({dated})"
 
-    def _folder(self, write: str, day: str) -> str:
-        return (self._data / write / f"{self.day}={day}").path
+    def _folder(self, write: str, part: str) -> Location:
+        return self._data / write / f"{self.day}={part}"
 
-    def _folders(self, entry: Entry, days: set[str] | None) -> list[str]:
+    def _folders(self, entry: Entry, wanted: set[str] | None) -> list[str]:
         return [
-            self._folder(write, day)
-            for day, writes in entry.content.get("days", {}).items()
-            if days is None or day in days
+            self._folder(write, part).path
+            for part, writes in entry.content.get("days", {}).items()
+            if wanted is None or part in wanted or part.partition("/")[0] in wanted
             for write in writes
         ]
 
-    def _days_in(self, write: str) -> list[str]:
+    def _parts_in(self, write: str) -> list[str]:
         names = (self._data / write).children()
-        return [name.partition("=")[2] for name in names if name.startswith(f"{self.day}=")]
-
-    def _read(self, entry: Entry, days: set[str] | None) -> DataFrame:
-        parts = []
-        if folders := self._folders(entry, days):
+        days = [name.partition("=")[2] for name in names if name.startswith(f"{self.day}=")]
+        if not self._buckets:
+            return days
+        return [f"{day}/{bucket}" for day in days for bucket in self._folder(write, day).children()]
+
+    def _read(self, entry: Entry, wanted: set[str] | None) -> DataFrame:
+        sources = []
+        if folders := self._folders(entry, wanted):
             reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-            parts.append(self._in_column_order(reader.parquet(*folders)))
+            sources.append(self._in_column_order(reader.parquet(*folders)))
         if "adopted" in entry.content:
             adopted = self.spark.read.schema(self.schema).parquet(entry.content["adopted"])
-            if self._day_of_adopted:
-                adopted = adopted.withColumn(self.day, self._day_of_adopted())
             replaced = set(entry.content.get("replaced", ()))
-            if days is None:
-                parts.append(adopted.where(f"NOT {self._is_one_of(replaced)}"))
+            if wanted is None:
+                sources.append(adopted.where(f"NOT {self._is_one_of(replaced)}"))
             else:
-                parts.append(adopted.where(self._is_one_of(days - replaced)))
-        if not parts:
+                sources.append(adopted.where(self._is_one_of(wanted - replaced)))
+        if not sources:
             return no_rows(self.spark, self.schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return sources[0] if len(sources) == 1 else sources[0].unionByName(sources[1])
 
     def _publish(self, entry: Entry, rows: DataFrame, replacing: set[str] | None = None) -> None:
-        """Add `rows` to the state `entry`. With `replacing`, those days and their own are cleared.
+        """Add `rows` to the state `entry`. With `replacing`, those parts and their own are cleared.
 
-        Rebalancing gives a small day one file and spreads a large day over many tasks.
+        Rebalancing gives a small part one file and spreads a large one over many tasks.
         """
+        self._check_buckets(entry)
         content, write, seen = dict(entry.content), self._new_folder(), Observation()
-        rows = self._as_declared(rows).hint("rebalance", self.day)
+        rows, layout = self._as_declared(rows), [self.day]
+        if self._buckets:
+            rows, layout = rows.withColumn("bucket", self._bucket()), [self.day, "bucket"]
+            content["buckets"] = self._buckets
+        rows = rows.hint("rebalance", *layout)
         if self._serial:
             rows = rows.observe(seen, F.max(self._serial).alias("highest"))
-        rows.write.partitionBy(self.day).parquet((self._data / write).path)
+        rows.write.partitionBy(*layout).parquet((self._data / write).path)
 
-        written = self._days_in(write)
+        written = self._parts_in(write)
         cleared = set() if replacing is None else {*replacing, *written}
-        days = {day: kept for day, kept in content.get("days", {}).items() if day not in cleared}
-        content["days"] = days | {day: [*days.get(day, ()), write] for day in written}
+        kept = {part: old for part, old in content.get("days", {}).items() if part not in cleared}
+        content["days"] = kept | {part: [*kept.get(part, ()), write] for part in written}
         if "adopted" in content:
             content["replaced"] = sorted({*content.get("replaced", ()), *cleared})
         if self._serial:

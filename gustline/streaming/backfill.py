@@ -5,27 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.keyed import number_rows
 from gustline.sources.locations import Location
 from gustline.streaming.jobs import StreamJob, read_landing
 
 DELIVERIES = 3
+STORED_ORDER = ("_metadata.file_path", "_metadata.row_index")
 
 
 class Feed:
-    """A Parquet table cut into deliveries, which land one by one in a folder that is streamed.
+    """A table cut into deliveries, which land one by one in a folder that is streamed.
 
-    The rows are unchanged and keep their stored order, so late rows and repeats come as they did.
+    The rows are unchanged and come in `order`. By default that is the stored order of a Parquet
+    table, file by file, so late rows and repeats come as they did.
     """
 
-    def __init__(self, table: DataFrame, path: str, deliveries: int = DELIVERIES):
+    def __init__(
+        self,
+        table: DataFrame,
+        path: str,
+        deliveries: int = DELIVERIES,
+        order: Sequence[str] = STORED_ORDER,
+    ):
         spark = table.sparkSession
         self.deliveries = deliveries
         self._waiting = Location(spark, path) / "waiting"
         self._landing = Location(spark, path) / "landing"
 
-        place = F.col("_metadata.row_index")
-        length = (table.select(F.max(place)).first()[0] or 0) + 1
-        numbered = table.withColumn("delivery", F.floor(place * deliveries / length))
+        keys = {f"order_{rank}": F.col(name) for rank, name in enumerate(order)}
+        numbered = number_rows(table.withColumns(keys), list(keys), "place")
+        delivery = F.expr(f"(place - 1) * {deliveries} DIV {max(numbered.count(), 1)}")
+        numbered = numbered.select(*table.columns, delivery.alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(self._waiting.path)
         self._landing.make_folder()
         self.stream = read_landing(spark, self._landing.path, table.schema)

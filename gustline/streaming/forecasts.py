@@ -18,8 +18,8 @@ from gustline.operators.reports import with_city
 from gustline.plans.incremental import NewestForecasts
 from gustline.schemas import CITY_DAY, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
 from gustline.sources.archive import for_all_cores
-from gustline.sources.tables import DailyTable
-from gustline.streaming.jobs import GroupedResult, StreamJob
+from gustline.sources.tables import Buckets, DailyTable
+from gustline.streaming.jobs import BUCKETS, GroupedResult, StreamJob
 
 # Rows that are equal in these columns are copies of one another.
 FETCHED_DAY = ("fetch_id", "forecast_date")
@@ -38,12 +38,14 @@ CURRENT_RISK = struct_of(
 REJECTED_FETCHES = schemas.extended(schemas.HISTORY, reason=STRING)
 
 
-def bronze_ingest(files: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL) -> StreamJob:
+def bronze_ingest(
+    files: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep the newest forecast of each city and date as archive files land.
 
     Bad files go to `<path>/quarantine` and stop nothing.
     """
-    newest = NewestForecasts(files.sparkSession, path, model)
+    newest = NewestForecasts(files.sparkSession, path, model, buckets)
     return StreamJob(
         files,
         lambda batch: newest.absorb(for_all_cores(batch)),
@@ -53,12 +55,13 @@ def bronze_ingest(files: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL)
     )
 
 
-def distinct_history(forecasts: DataFrame, path: str) -> StreamJob:
+def distinct_history(forecasts: DataFrame, path: str, buckets: int = BUCKETS) -> StreamJob:
     """Append each arriving forecast once, however far apart its copies come.
 
-    Copies share their issue date, so a batch is compared only with the keys of its own dates.
+    Copies share issue date and city, so a batch is compared only with the keys of its own buckets.
     """
-    table = DailyTable(forecasts.sparkSession, f"{path}/history", schemas.HISTORY, "issue_date")
+    spark, by_city = forecasts.sparkSession, Buckets("city_id", buckets)
+    table = DailyTable(spark, f"{path}/history", schemas.HISTORY, "issue_date", by_city)
     return StreamJob(
         history.without_nan(forecasts),
         lambda batch: table.append_new(batch, FETCHED_DAY),
@@ -72,15 +75,16 @@ def risk_upsert(
     read_cities: Callable[[], DataFrame],
     path: str,
     model: RiskModel = DEFAULT_MODEL,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Score forecasts as they arrive and keep the newest issue of each city and date.
 
     Rows without a score or without a stored city go to `<path>/quarantine` and replace nothing.
     The cities are read anew for each batch, so a running job learns of those that loads add.
     """
-    spark = forecasts.sparkSession
-    table = DailyTable(spark, f"{path}/risk", CURRENT_RISK, "forecast_date")
-    quarantine = DailyTable(spark, f"{path}/quarantine", REJECTED_FETCHES, "issue_date")
+    spark, by_city = forecasts.sparkSession, Buckets("city_id", buckets)
+    table = DailyTable(spark, f"{path}/risk", CURRENT_RISK, "forecast_date", by_city)
+    quarantine = DailyTable(spark, f"{path}/quarantine", REJECTED_FETCHES, "issue_date", by_city)
     reason = F.when(~is_scorable(), "no_score").when(F.isnull("city_ascii"), "unknown_city")
 
     def newest(cities: DataFrame, stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -99,22 +103,24 @@ def risk_upsert(
             spark,
             lambda: table.merge(batch, partial(newest, cities)),
             lambda: quarantine.append_new(
-                checked.where("reason IS NOT NULL"), FETCHED_DAY, quarantine.days_of(batch)
+                checked.where("reason IS NOT NULL"), FETCHED_DAY, quarantine.parts_of(batch)
             ),
         )
 
     return StreamJob(forecasts, absorb, table.read, path, quarantine.read)
 
 
-def risk_alerts(forecasts: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL) -> StreamJob:
+def risk_alerts(
+    forecasts: DataFrame, path: str, model: RiskModel = DEFAULT_MODEL, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep the table of the moments at which city-days turned risky or calm again.
 
     A late forecast takes its place in its city-day's series and may withdraw earlier alerts.
     """
-    spark = forecasts.sparkSession
+    spark, by_city = forecasts.sparkSession, Buckets("city_id", buckets)
     alerts = GroupedResult(
-        events=DailyTable(spark, f"{path}/scored", SCORED_FETCHES, "forecast_date"),
-        table=DailyTable(spark, f"{path}/alerts", ALERTS, "forecast_date"),
+        events=DailyTable(spark, f"{path}/scored", SCORED_FETCHES, "forecast_date", by_city),
+        table=DailyTable(spark, f"{path}/alerts", ALERTS, "forecast_date", by_city),
         event_key=FETCHED_DAY,
         group_key=CITY_DAY,
         derive=history.risk_alerts,

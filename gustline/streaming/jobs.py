@@ -1,9 +1,9 @@
 """What all stream jobs share: landing folders as sources, and sinks that can repeat a batch.
 
 No job drops a row for being late, so none can rely on a watermark to bound Spark's state store.
-Each keeps its state in tables partitioned by day instead, and a batch reads and writes only the
-days that it touches. Spark repeats a batch that was cut short; every sink gives the same tables
-for a repeated batch, which makes the jobs exact.
+Each keeps its state in tables partitioned by day and by key bucket instead, and a batch reads and
+writes only the buckets that it touches. Spark repeats a batch that was cut short; every sink gives
+the same tables for a repeated batch, which makes the jobs exact.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from gustline.operators.keyed import attach
 from gustline.sources.tables import DailyTable
 
+# The buckets per day. A late row costs one of them, so raise this until one holds under a gigabyte.
+BUCKETS = 4
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -40,17 +43,25 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume. `availableNow=True` catches up and stops; see Spark's `trigger`."""
-        writer = self.stream.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+        writer = self.stream.writeStream.foreachBatch(self._absorb_cached)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def _absorb_cached(self, batch: DataFrame, _: int) -> None:
+        """Sinks look at a batch several times, and should read its files once."""
+        try:
+            self.absorb(batch.persist())
+        finally:
+            batch.unpersist()
+
 
 @dataclass(frozen=True)
 class GroupedResult:
     """A result whose groups are each derived from all their events, whenever those arrive.
 
     A batch adds its new events to the log. Only the groups that it touches are derived again,
-    and they replace their earlier rows, so a late event can also withdraw a row.
+    and they replace their earlier rows, so a late event can also withdraw a row. Both tables
+    must have the same days and buckets.
     """
 
     events: DailyTable
@@ -60,12 +71,12 @@ class GroupedResult:
     derive: Callable[[DataFrame], DataFrame]
 
     def absorb(self, batch: DataFrame) -> None:
-        days = self.events.days_of(batch)
+        parts = self.events.parts_of(batch)
         touched = batch.select(*self.group_key).distinct()
-        self.events.append_new(batch, self.event_key, days)
-        fresh = self.derive(attach(self.events.read(days), touched, self.group_key, "left_semi"))
+        self.events.append_new(batch, self.event_key, parts)
+        fresh = self.derive(attach(self.events.read(parts), touched, self.group_key, "left_semi"))
 
         def replace_groups(stored: DataFrame, new: DataFrame) -> DataFrame:
             return attach(stored, touched, self.group_key, "left_anti").unionByName(new)
 
-        self.table.merge(fresh, replace_groups, days)
+        self.table.merge(fresh, replace_groups, parts)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gustline.functions.dates import period_start
 from gustline.operators import service_health
 from gustline.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
-from gustline.sources.tables import DailyTable
-from gustline.streaming.jobs import GroupedResult, StreamJob
+from gustline.sources.tables import Buckets, DailyTable
+from gustline.streaming.jobs import BUCKETS, GroupedResult, StreamJob
 
 REQUESTS = struct_of(
     reply_id=LONG,
@@ -54,12 +54,12 @@ def _requests(replies: DataFrame) -> DataFrame:
     )
 
 
-def fetch_monitor(replies: DataFrame, path: str) -> StreamJob:
+def fetch_monitor(replies: DataFrame, path: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep the table of requests, failures and refusals per ten-minute period."""
-    spark = replies.sparkSession
+    spark, by_period = replies.sparkSession, Buckets("window_start", buckets)
     periods = GroupedResult(
-        events=DailyTable(spark, f"{path}/requests", REQUESTS, "day"),
-        table=DailyTable(spark, f"{path}/periods", PERIODS, "day"),
+        events=DailyTable(spark, f"{path}/requests", REQUESTS, "day", by_period),
+        table=DailyTable(spark, f"{path}/periods", PERIODS, "day", by_period),
         event_key=["reply_id"],
         group_key=["window_start"],
         derive=lambda requests: service_health.period_totals(requests).withColumn(
@@ -70,15 +70,15 @@ def fetch_monitor(replies: DataFrame, path: str) -> StreamJob:
     return StreamJob(requests, periods.absorb, lambda: periods.table.read().drop("day"), path)
 
 
-def retry_sessions(replies: DataFrame, path: str) -> StreamJob:
+def retry_sessions(replies: DataFrame, path: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep each city's bursts of requests. The result shows the bursts that had a failure.
 
     Bursts are stored cut at midnight, so that a batch changes only its own days.
     """
-    spark = replies.sparkSession
+    spark, by_city = replies.sparkSession, Buckets("city_id", buckets)
     sessions = GroupedResult(
-        events=DailyTable(spark, f"{path}/requests", REQUESTS, "day"),
-        table=DailyTable(spark, f"{path}/sessions", SESSIONS, "day"),
+        events=DailyTable(spark, f"{path}/requests", REQUESTS, "day", by_city),
+        table=DailyTable(spark, f"{path}/sessions", SESSIONS, "day", by_city),
         event_key=["reply_id"],
         group_key=["city_id", "day"],
         derive=service_health.daily_sessions,
@@ -90,16 +90,18 @@ def retry_sessions(replies: DataFrame, path: str) -> StreamJob:
     return StreamJob(_requests(replies), sessions.absorb, troubled, path)
 
 
-def archive_reconciliation(replies: DataFrame, files: DataFrame, path: str) -> StreamJob:
+def archive_reconciliation(
+    replies: DataFrame, files: DataFrame, path: str, buckets: int = BUCKETS
+) -> StreamJob:
     """Match answers with landed files, to find the answered fetches that have no file.
 
     The two streams are merged and counted per city and day. A join would pair every answer of a
     much-fetched city with every one of its files.
     """
-    spark = replies.sparkSession
+    spark, by_city = replies.sparkSession, Buckets("city_id", buckets)
     matches = GroupedResult(
-        events=DailyTable(spark, f"{path}/events", ARCHIVE_EVENTS, "issue_date"),
-        table=DailyTable(spark, f"{path}/reconciled", RECONCILED, "issue_date"),
+        events=DailyTable(spark, f"{path}/events", ARCHIVE_EVENTS, "issue_date", by_city),
+        table=DailyTable(spark, f"{path}/reconciled", RECONCILED, "issue_date", by_city),
         event_key=["is_file", "name"],
         group_key=["city_id", "issue_date"],
         derive=service_health.reconcile,

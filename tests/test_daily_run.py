@@ -1,23 +1,40 @@
 import json
+import shutil
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from gustline import cli, schemas
+from gustline.concurrency import together
 from gustline.errors import ConcurrentWrite, QuotaExceeded, StageFailed
 from gustline.operators.fetching import FetchPolicy, InstantClock
 from gustline.plans import layers, load
 from gustline.plans.daily import DailyRun
-from gustline.queries import loading
+from gustline.plans.silver_refresh import refresh_silver
+from gustline.queries import fetching, loading, streams
 from gustline.sources.archive import export_archive_tree
 from gustline.sources.catalog import write_catalog
 from gustline.sources.database import embedded_database
 from gustline.sources.lake import Lake
 from gustline.sources.service import RecordedService
 from tests import awkward_tables
-from tests.rows import NOON, TODAY, city, day, file, forecast, frame, line, reply, table, values
+from tests.rows import (
+    NOON,
+    TODAY,
+    city,
+    day,
+    document,
+    file,
+    forecast,
+    frame,
+    line,
+    reply,
+    table,
+    values,
+)
 
 CATALOG = [line(1, "First"), line(2, "Second"), line(3, "Third")]
 
@@ -94,15 +111,51 @@ def test_first_run_that_gets_no_answer_still_loads_its_cities(spark, tmp_path):
     assert (report["load_cities"]["loaded"], report["load_forecasts"]["loaded"]) == (3, 0)
 
 
-def test_lookback_leaves_older_issues_unread(spark, tmp_path):
-    daily = replace(daily_run(spark, tmp_path, []), lookback_days=1)
-    older_files = frame(spark, schemas.ARCHIVE_FILES, [file(1, -1), file(2, -2)])
+def test_a_later_run_parses_only_its_new_files(spark, tmp_path):
+    daily = daily_run(spark, tmp_path, [reply(1, 1)])
+    older_files = frame(spark, schemas.ARCHIVE_FILES, [file(1, -1), file(2, -20)])
     layers.import_archive(daily.lake, older_files)
-    assert daily.run(until="silver")["silver"]["files"] == 1
+    for as_of, files in [(TODAY, (3, 3)), (day(1), (4, 1))]:
+        counts = replace(daily, as_of=as_of).run(until="silver")["silver"]
+        assert (counts["files"], counts["parsed_files"], counts["rows"]) == (*files, 5)
+    (one_day,) = daily.lake.bronze.read([day(-1)]).inputFiles()
+    assert f"/issue_date={day(-1)}/" in one_day
     with pytest.raises(ValueError):
         daily.run(until="platinum")
 
 
+def test_refreshed_silver_equals_a_rebuild_whatever_becomes_of_a_file(spark, tmp_path):
+    lake, rebuilt = Lake(spark, f"{tmp_path}/lake"), Lake(spark, f"{tmp_path}/rebuilt")
+    for each in (lake, rebuilt):
+        layers.write_selected_cities(each, frame(spark, schemas.CATALOG, CATALOG))
+    stormy = document(-1, 4, weather_code=[95] * 4)
+    for arrivals in [
+        [file(1, -9), file(1, -1), file(1, body=stormy), file(2, file_path="bronze/odd.json")],
+        [file(1, body=document(1, 1)), file(2, -1, document(3, 1))],
+        [file(1, body="made-up rubbish")],
+    ]:
+        layers.import_archive(lake, frame(spark, schemas.ARCHIVE_FILES, arrivals))
+        counts = refresh_silver(lake)
+        del counts["parsed_files"]
+        assert counts == layers.write_silver(rebuilt, lake.bronze.read())
+        assert values(lake.silver.read()) == values(rebuilt.silver.read())
+        assert values(lake.rejected_files.read()) == values(rebuilt.rejected_files.read())
+    assert refresh_silver(lake) == counts | {"parsed_files": 0}
+
+
+def test_jobs_give_the_same_rows_from_a_folder_tree(spark, tmp_path):
+    files = [file(1), file(2, -1, folder="bronze/_late"), file(3, body="")]
+    tables = {"city_catalog": CATALOG, "service_replies": [reply(1, 2)], "weather_files": files}
+    with_table, with_tree = awkward_tables.write(tmp_path, tables), tmp_path / "tree"
+    export_archive_tree(frame(spark, schemas.ARCHIVE_FILES, files), str(with_tree))
+    for name in ("city_catalog", "service_replies", "stored_cities", "stored_forecasts"):
+        shutil.copy(tmp_path / f"{name}.parquet", with_tree)
+    for query in (fetching.archive_bronze, loading.daily_refresh, streams.stream_bronze_ingest):
+        runs = (partial(query, spark, str(folder)) for folder in (with_tree, with_table))
+        found, expected = map(values, together(spark, *runs))
+        assert found == expected != []
+
+
 def test_command_line_from_import_to_reports(spark, tmp_path, capsys):
     def run(command, *arguments):
         code = cli.main([command, "--lake", f"{tmp_path}/lake", *map(str, arguments)])
@@ -123,6 +176,8 @@ def test_command_line_from_import_to_reports(spark, tmp_path, capsys):
 
     run("sql", "SELECT DISTINCT city_ascii FROM serving_view", "--output", tmp_path / "names")
     assert values(spark.read.parquet(f"{tmp_path}/names"), "city_ascii") == ["First", "Second"]
+    by_day = "SELECT f.date, count(*) FROM forecasts f GROUP BY f.date, f.days_ahead ORDER BY 1"
+    assert f"|{TODAY}|2 " in run("sql", by_day)
     panels = json.loads(run("dashboard", "--output", tmp_path / "dashboard", "--city", "First"))
     assert (panels["serving_view"], panels["risk_heatmap_cells"]) == (3, 2)
     days = ("--first-day", day(-1), "--last-day", TODAY)

@@ -1,5 +1,7 @@
 import io
 import json
+import math
+from itertools import repeat
 from urllib.parse import parse_qs, urlparse
 
 import pytest
@@ -11,7 +13,9 @@ from gustline.plans.fetch import Fetch
 from gustline.queries.fetching import fetch_live_service
 from gustline.schemas import MEASURES, SELECTED_CITIES, SERVICE_REPLIES
 from gustline.shipping import ship_with_tasks
+from gustline.sources.locations import Location
 from gustline.sources.service import HttpService, RecordedService, Reply, Request
+from gustline.sources.task_files import Address, SharedFlag
 from tests import awkward_tables
 from tests.rows import TODAY, document, frame, line, reply, values
 from tests.sessions import settings
@@ -23,7 +27,7 @@ OK = Reply("http", 200, "{}")
 TIMEOUT = Reply("timeout")
 
 
-def scripted_lane(replies, policy=FetchPolicy(lanes=1), index=0):
+def scripted_lane(replies, policy=FetchPolicy(lanes=1), index=0, refused=None):
     """A lane that gets `replies` in turn, and the list of the times at which it asked."""
     clock, times, script = InstantClock(), [], iter(replies)
 
@@ -31,7 +35,7 @@ def scripted_lane(replies, policy=FetchPolicy(lanes=1), index=0):
         times.append(clock.now)
         return next(script)
 
-    return Lane(send, policy, clock, index), times
+    return Lane(send, policy, clock, index, refused), times
 
 
 # The broken bodies are made up for the test.
@@ -66,6 +70,34 @@ def test_lane_asks_no_more_after_a_refusal():
     assert len(asked_at) == 1
 
 
+def test_no_lane_starts_a_city_once_another_is_refused(spark, tmp_path):
+    marker = Address.of(Location(spark, f"{tmp_path}/stops/first"))
+    refused, _ = scripted_lane([Reply("http", 429)], refused=SharedFlag(marker))
+    other, asked_at = scripted_lane(repeat(OK), refused=SharedFlag(marker))
+    statuses = [lane.fetch(CITY)["status"] for lane in (other, refused, other)]
+    assert (statuses, len(asked_at)) == (["saved", "quota", "not_reached"], 1)
+
+
+def test_a_refusal_stops_the_lanes_of_other_tasks(spark, tmp_path):
+    selected = frame(spark, SELECTED_CITIES, [line(n, f"C{n}") for n in range(400)])
+    replies = [reply(n, n, 200 if n else 429) for n in range(400)]
+    service = RecordedService(frame(spark, SERVICE_REPLIES, replies), TODAY)
+    fetch = Fetch(spark, str(tmp_path), service, FetchPolicy(cities_per_second=5, lanes=4))
+    with pytest.raises(QuotaExceeded):
+        fetch.run(selected)
+    assert fetch.outcomes.read().count() < 100
+
+
+def test_as_many_lanes_as_shuffle_partitions_are_as_many_tasks(spark, tmp_path):
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    selected = frame(spark, SELECTED_CITIES, [line(n, f"C{n}") for n in range(60)])
+    service = RecordedService(frame(spark, SERVICE_REPLIES, [reply(1, 1)]), TODAY)
+    policy = FetchPolicy(lanes=lanes, wave_seconds=math.inf)
+    fetch = Fetch(spark, str(tmp_path), service, policy, InstantClock())
+    fetch.run(selected)
+    assert len(fetch.outcomes.read().inputFiles()) == lanes
+
+
 def test_lanes_together_keep_one_rate_limit():
     policy, everyone = FetchPolicy(cities_per_second=2, lanes=4), []
     for index in range(policy.lanes):
@@ -134,6 +166,19 @@ def test_live_query_asks_only_once_the_session_names_a_service(spark, tmp_path):
     assert values(asked, "status", "attempts") == [("skipped", 1)] * 2
 
 
+def test_a_second_live_query_asks_for_no_settled_city(spark, tmp_path, monkeypatch):
+    folder = awkward_tables.write(tmp_path, {"city_catalog": [line(1, "A"), line(2, "B")]})
+    named = {"service.url": "https://made-up.invalid", "service.citiesPerSecond": "100"}
+
+    def fetch_with(new_session):
+        service = HttpService(new_session=new_session)
+        monkeypatch.setattr("gustline.queries.fetching.HttpService", lambda url: service)
+        with settings(spark, named, prefix="spark.gustline"):
+            return values(fetch_live_service(spark, folder), "status", "attempts")
+
+    assert fetch_with(stub_session) == fetch_with(lambda: 1 / 0) == [("saved", 1)] * 2
+
+
 def test_stopped_fetch_keeps_its_outcomes_and_resumes_without_asking_twice(spark, tmp_path):
     selected = frame(spark, SELECTED_CITIES, [line(n, f"C{n}") for n in range(12)])
     replies = [reply(0, 5, "timeout"), reply(1, 5, 429)]

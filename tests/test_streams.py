@@ -13,6 +13,7 @@ from gustline.plans.incremental import NewestForecasts
 from gustline.schemas import ARCHIVE_FILES, CITIES, HISTORY, SERVICE_REPLIES
 from gustline.sources.lake import Lake
 from gustline.streaming import forecasts, replies
+from gustline.streaming.backfill import Feed
 from gustline.streaming.jobs import read_landing
 from tests.rows import NOON, TODAY, city, day, document, fetched, file, frame, reply, table, values
 
@@ -85,6 +86,28 @@ def test_late_forecast_withdraws_an_alert(spark, tmp_path):
     assert alerts == [(1, "raised"), (3, "cleared"), (5, "raised")]
 
 
+def test_one_late_row_rewrites_one_bucket(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "in", HISTORY)
+    job = forecasts.risk_alerts(landing.stream, str(tmp_path), buckets=5)
+    landing.add(*(fetched(n, n, -1, 0, wind_gusts_10m_max=90.0) for n in range(40)))
+    before = set(catch_up(job).inputFiles())
+    landing.add(fetched(99, 7, 0, 0))
+    after = set(catch_up(job).inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (5, 1, 1)
+    assert job.result().count() == 41
+
+
+def test_a_feed_keeps_the_order_of_several_files(spark, tmp_path):
+    stored = Landing(spark, tmp_path / "stored", HISTORY)
+    for first in (0, 3):
+        stored.add(*(fetched(first + n, 1, 0, 0) for n in range(3)))
+    feed = Feed(spark.read.parquet(str(stored.folder)), f"{tmp_path}/feed")
+    for number in range(3):
+        feed.land(number)
+        landed = spark.read.parquet(f"{tmp_path}/feed/landing/{number}")
+        assert values(landed, "fetch_id") == [2 * number, 2 * number + 1]
+
+
 def test_late_reply_joins_two_bursts_across_midnight(spark, tmp_path):
     def at(seconds, answer):
         return reply(seconds, 1, answer, requested_at=NOON + timedelta(hours=12, seconds=seconds))

@@ -8,7 +8,8 @@ from gustline.errors import ConcurrentWrite, GustlineError, MissingData
 from gustline.operators.keyed import upsert
 from gustline.schemas import DATE, DOUBLE, LONG, STRING, struct_of
 from gustline.sources.locations import Ledger, Location
-from gustline.sources.tables import AppendLog, DailyTable, Layer
+from gustline.sources.tables import MOST_WRITES, AppendLog, Buckets, DailyTable, Layer
+from gustline.sources.workspace import Scratch
 from tests.rows import day, frame, values
 
 DAYS = struct_of(id=LONG, day=DATE, text=STRING)
@@ -150,3 +151,21 @@ def test_new_rows_are_appended_once_and_can_be_compacted(spark, tmp_path):
     table.compact()
     assert len(table.read().inputFiles()) == 1
     assert values(table.read(), "text") == ["a", "b", "c"]
+
+
+def test_many_appends_leave_few_folders_and_the_buckets_cannot_change(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), DAYS, "day", Buckets("text", 2))
+    for number in range(30):
+        table.append_new(frame(spark, DAYS, [(number, day(0), "a")]), ["id"])
+        assert len(*table.versions().values()) <= MOST_WRITES
+    assert values(table.read([day(0)]), "id") == list(range(30))
+    with pytest.raises(GustlineError, match="other buckets"):
+        DailyTable(spark, str(tmp_path), DAYS, "day").merge(table.read(), by_id)
+
+
+def test_scratch_removes_its_steps_but_not_its_result(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.table(spark.range(3))
+        result = scratch.result(step.where("id > 0"))
+    assert not any(Path(name.removeprefix("file:")).exists() for name in step.inputFiles())
+    assert values(result, "id") == [1, 2]
