@@ -4,6 +4,9 @@ Taken from the largest down, a city becomes a fetch point unless one already lie
 radius. That rule is sequential, but each decision rests only on larger cities nearby. So large
 tiles apply it side by side and leave open whatever depends on a city across their border. The
 next pass shifts the tiles and takes up the cities that are still open.
+
+A tile sees only the largest few cities of each small cube. The cube's diagonal is within the
+radius, so a fetch point among them serves all the others, and a dense town costs no extra pass.
 """
 
 from functools import reduce
@@ -11,11 +14,17 @@ from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.operators.keyed import keep_first
-from gustline.operators.proximity import chord_km, cube_of, located_cities, pairs_within
+from gustline.operators.proximity import (
+    chord_km,
+    clique_of,
+    cube_of,
+    located_cities,
+    pairs_within,
+)
 from gustline.shipping import ship_with_tasks
 from gustline.sources.workspace import materialize, materialize_counting
 
@@ -23,8 +32,8 @@ ship_with_tasks(__name__)
 
 TILE_RADII = 32
 
-# A tile decides only on its largest cities in one pass. The others stay open for the next.
-CITIES_PER_PASS = 1000
+# One pass decides on this many cities of a cube. The others stay open unless they are served.
+CITIES_PER_CUBE = 3
 
 # Shifting by this irrational share of a tile never puts a border where one has been.
 _TILE_SHIFT = (5**0.5 - 1) / 2
@@ -38,37 +47,51 @@ def _certain_points(chord: float, tile: pa.Table) -> pa.Table:
     """The cities of a tile that are fetch points whatever happens beyond its border."""
     tile = tile.sort_by([("population", "descending"), ("city_id", "ascending")])
     positions = np.column_stack([tile[axis].to_numpy() for axis in "xyz"])
+    cube, is_rest = tile["cube"].to_numpy(), tile["is_rest"].to_numpy()
     in_doubt = ~tile["is_home"].to_numpy()
     covered = np.zeros(len(tile), dtype=bool)
     chosen = np.zeros(len(tile), dtype=bool)
     for city, position in enumerate(positions):
-        if covered[city]:
+        if cube[city] in cube[chosen] if is_rest[city] else covered[city]:
             continue
-        near = np.linalg.norm(positions - position, axis=1) <= chord
-        if in_doubt[city]:
-            in_doubt |= near
+        distances = np.linalg.norm(positions - position, axis=1)
+        if is_rest[city]:
+            in_doubt |= distances <= 2 * chord
+        elif in_doubt[city]:
+            in_doubt |= distances <= chord
         else:
             chosen[city] = True
-            covered |= near
-    return tile.filter(chosen).drop_columns(["tile", "is_home"])
+            covered |= distances <= chord
+    return tile.filter(chosen).drop_columns(["cube", "is_rest", "tile", "is_home"])
+
 
+def _decide(open_cities: DataFrame, radius_km: float, number: int, per_cube: int) -> DataFrame:
+    """Pass `number`: a city goes to its own tile, and as a guest to those that it may affect.
 
-def _decide(open_cities: DataFrame, radius_km: float, number: int, per_tile: int) -> DataFrame:
-    """Pass `number`: each city goes to its own tile, and as a guest to those within its radius."""
+    The first city beyond a cube's largest stands for all the rest. Unless the cube gets a fetch
+    point, any of those may become one, which leaves smaller cities around the cube in doubt.
+    """
     chord, side = chord_km(radius_km), TILE_RADII * max(radius_km, 1)
     shift = side * (number * _TILE_SHIFT % 1)
-    corners = product((shift - 1.001 * chord, shift + 1.001 * chord), repeat=3)
+    corners = product((shift - 2.001 * chord, shift + 2.001 * chord), repeat=3)
     tiles = F.array_distinct(F.array(*(cube_of(side, corner) for corner in corners)))
-    placed = open_cities.withColumn("tile", F.explode(tiles))
-    placed = placed.withColumn("is_home", F.col("tile") == cube_of(side, [shift] * 3))
-    largest = keep_first(placed, ["tile"], _by_rank("city_id"), per_tile)
+    rank = F.row_number().over(Window.partitionBy("cube").orderBy(*_by_rank("city_id")))
+    largest = (
+        open_cities.withColumn("cube", clique_of(radius_km))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= per_cube + 1)
+        .withColumn("is_rest", F.col("rank") > per_cube)
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_home", F.col("tile") == cube_of(side, [shift] * 3))
+        .drop("rank")
+    )
     return largest.groupBy("tile").applyInArrow(
         lambda tile: _certain_points(chord, tile), open_cities.schema
     )
 
 
 def shared_fetch_points(
-    cities: DataFrame, radius_km: float = 10, cities_per_pass: int = CITIES_PER_PASS
+    cities: DataFrame, radius_km: float = 10, cities_per_cube: int = CITIES_PER_CUBE
 ) -> DataFrame:
     """Each city with its fetch point, the largest within the radius, and the distance to it.
 
@@ -77,7 +100,7 @@ def shared_fetch_points(
     places = located_cities(cities).select("city_id", "population", "x", "y", "z")
     open_cities, found = places, []
     for number in count():
-        decided = materialize(_decide(open_cities, radius_km, number, cities_per_pass))
+        decided = materialize(_decide(open_cities, radius_km, number, cities_per_cube))
         found.append(decided.withColumnRenamed("city_id", "point_id"))
         served = pairs_within(open_cities.drop("population"), found[-1], radius_km)
         open_cities, left = materialize_counting(open_cities.join(served, "city_id", "left_anti"))

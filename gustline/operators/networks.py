@@ -18,10 +18,14 @@ from gustline.operators.proximity import (
     locate,
     located_cities,
     neighbourhoods,
+    touching_cliques,
 )
 from gustline.schemas import CITY_DAY
 from gustline.sources.workspace import materialize
 
+# Every link of a route is repeated for each day, so crowds are split sooner than in other searches.
+ROUTE_CROWD_SIZE = CROWD_SIZE // 4
+
 _BLOCK_DAY = ["block", "part", "forecast_date"]
 
 # Graph nodes are numbered through nested cubes of these sizes, so most links stay within one task.
@@ -31,8 +35,7 @@ _AREAS_KM = {"region": 2048, "district": 256, "locality": 32}
 class _DayGraph(NamedTuple):
     """City-days and the crowds that hold them as numbered nodes, linked within each day.
 
-    `reaching` leads from a block to each city near it, and is `mutual` between two cities.
-    `joining` leads from a city to its crowds.
+    `reaching` leads from a block to each city near it, and `joining` from a city to its crowds.
     """
 
     city_days: DataFrame
@@ -61,7 +64,7 @@ def _day_graph(days: DataFrame, cities: DataFrame, radius_km: float, crowd_size:
 
     return _DayGraph(
         city_days,
-        links(near.reach).selectExpr("node AS source", "city_node AS target", "part = 0 AS mutual"),
+        links(near.reach).selectExpr("node AS source", "city_node AS target"),
         links(near.crowd_members).selectExpr("city_node AS source", "node AS target"),
     )
 
@@ -73,18 +76,20 @@ def storm_systems(
 
     A system is named after its first date and its lowest city id on that date.
     """
-    graph = _day_graph(forecasts.where(is_high()), cities, radius_km, crowd_size)
-    eves = graph.city_days.selectExpr(
+    places = located_cities(cities).select("city_id", "x", "y", "z")
+    risky = forecasts.where(is_high()).select(*CITY_DAY).join(places, "city_id")
+    city_days, nearby = touching_cliques(risky, radius_km, "forecast_date", crowd_size)
+    city_days = materialize(city_days.select(*CITY_DAY, "node"))
+    eves = city_days.selectExpr(
         "city_id", "date_add(forecast_date, 1) AS forecast_date", "node AS source"
     )
-    overnight = eves.join(graph.city_days, list(CITY_DAY)).selectExpr("source", "node AS target")
-    # A crowd binds its cities together only on the days when some risky city reaches all of it.
-    reached = graph.reaching.where("NOT mutual").selectExpr("source AS target").distinct()
-    within_crowds = attach(graph.joining, reached, ["target"], "left_semi")
-
-    nearby = graph.reaching.where("source <= target OR NOT mutual").drop("mutual")
-    edges = nearby.unionByName(overnight).unionByName(within_crowds)
-    members = materialize(graph.city_days.join(connected_components(edges), "node"))
+    overnight = eves.join(city_days, list(CITY_DAY)).selectExpr("source", "node AS target")
+    components = connected_components(nearby.union(overnight.distinct()))
+    members = materialize(
+        attach(city_days, components, ["node"], "left").withColumn(
+            "component", F.coalesce("component", "node")
+        )
+    )
     systems = (
         members.groupBy("component", "city_id")
         .agg(F.min("forecast_date").alias("first_date"), F.count("*").alias("days"))
@@ -126,7 +131,7 @@ def safe_route_legs(
     as_of: date,
     leg_km: float = 25,
     depot_population: int = 1_000_000,
-    crowd_size: int = CROWD_SIZE,
+    crowd_size: int = ROUTE_CROWD_SIZE,
 ) -> DataFrame:
     """For each calm city and coming day, the fewest legs from a depot through calm cities only.
 

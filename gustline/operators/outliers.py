@@ -21,9 +21,10 @@ from gustline.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# One piece of work covers at most this many cities and days.
+# One piece of work covers at most this many cities and days, and takes so many blocks at a time.
 GROUP_CITIES = 128
 PERIOD_DAYS = 128
+SLICE_BLOCKS = 256
 
 # Cities are sorted through nested cubes of these sizes, and a group stays within the largest.
 _SIDES_KM = (128, 32, 8, 2, 0.5, 0.125)
@@ -51,29 +52,41 @@ class _Readings(NamedTuple):
         return self._make(column[chosen] for column in self)
 
 
-def _membership(cities: pa.Table, blocks: pa.Table) -> np.ndarray:
-    """A matrix of cities by blocks, with 1 where the block is near the city."""
+def _reach(cities: pa.Table, blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each city and of each block near it, in the order of the blocks."""
     city, *reached = _unnest(cities["reach"])
     known = pd.MultiIndex.from_arrays([blocks[name].to_numpy() for name in _BLOCK])
     block = known.get_indexer(pd.MultiIndex.from_arrays(reached))
-    is_near = np.zeros((len(cities), len(blocks)))
-    is_near[city[block >= 0], block[block >= 0]] = 1
-    return is_near
+    order = np.argsort(block)
+    return city[order], block[order]
+
+
+def _histograms(
+    city: np.ndarray, block: np.ndarray, readings: _Readings, bins: np.ndarray
+) -> np.ndarray:
+    """For each city, the sum of the histograms of its blocks, added up one slice at a time."""
+    total = np.zeros((city.max() + 1, bins.max() + 1))
+    for first in range(0, readings.row[-1] + 1, SLICE_BLOCKS):
+        ends = [first, first + SLICE_BLOCKS]
+        links, cells = slice(*block.searchsorted(ends)), slice(*readings.row.searchsorted(ends))
+        is_near = np.zeros((len(total), SLICE_BLOCKS))
+        is_near[city[links], block[links] - first] = 1
+        counts = np.zeros((SLICE_BLOCKS, total.shape[1]))
+        counts[readings.row[cells] - first, bins[cells]] = readings.cities[cells]
+        total += is_near @ counts
+    return total
 
 
 def _medians(cities: pa.Table, blocks: pa.Table) -> pa.Table:
     """For each city-day of a group, the number of its neighbours and twice their median."""
     found = [np.empty((len(_FOUND), 0), dtype=np.int64)]
     if len(cities):
-        ids, is_near = cities["city_id"].to_numpy(), _membership(cities, blocks)
+        ids, reach = cities["city_id"].to_numpy(), _reach(cities, blocks)
         of_cities, of_blocks = (_Readings(*_unnest(rows["readings"])) for rows in (cities, blocks))
         for day in np.unique(of_cities.day):
             own, others = of_cities.on(day), of_blocks.on(day)
             values, bins = np.unique(others.value, return_inverse=True)
-            histograms = np.zeros((len(blocks), len(values)))
-            histograms[others.row, bins] = others.cities
-
-            with_own = (is_near[own.row] @ histograms).cumsum(axis=1)
+            with_own = _histograms(*reach, others, bins)[own.row].cumsum(axis=1)
             up_to = with_own - (values >= own.value[:, None])
             count = up_to[:, -1:]
             lower, upper = (2 * up_to >= count).argmax(axis=1), (2 * up_to > count).argmax(axis=1)

@@ -33,6 +33,7 @@ _MOST_SPLITS = 20
 # A cube's number packs its three coordinates, each below 2**20 in size.
 _AXES = {"x": 2**42, "y": 2**21, "z": 1}
 _SMALLEST_SIDE_KM = 0.01
+_AREA_KM = 2048
 
 # Searching rows have x, y and z. The points that they look for have px, py and pz.
 _AS_POINT = {axis: f"p{axis}" for axis in _AXES}
@@ -85,6 +86,12 @@ def cube_of(side_km: float, shifts: Sequence[float] = (0, 0, 0)) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def clique_of(radius_km: float) -> Column:
+    """A number that located rows share only if they all lie within the radius of each other."""
+    side = 0.999 * chord_km(radius_km) / math.sqrt(3)
+    return cube_of(side) if side >= _SMALLEST_SIDE_KM else F.xxhash64(*_AXES)
+
+
 def _side_km(radius_km: float) -> float:
     return max(2.001 * chord_km(radius_km), _SMALLEST_SIDE_KM)
 
@@ -247,3 +254,65 @@ def neighbourhoods(
         "cube AS block", f"explode(array_remove({enclosing}, 0L)) AS part", "member_id AS city_id"
     )
     return Neighbourhoods(materialize(reduce(DataFrame.union, blocks)), members)
+
+
+def touching_cliques(
+    points: DataFrame, radius_km: float, key: str, crowd_size: int = CROWD_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """Contract located points to cliques, and link those of one `key` that come within the radius.
+
+    Returns `points` with their clique's `node`, and one edge from `source` to `target` for each
+    pair of touching cliques, however many points they hold. One point of each settles most
+    pairs. For the others, only the points near the opposite bounding box are searched.
+    """
+    points = materialize(points.withColumn("clique", clique_of(radius_km)))
+    ends = (f"{end}({axis})" for axis in _AXES for end in ("min", "max"))
+    bounds = (F.expr(end).alias(name) for end, name in zip(ends, _BOX))
+    # Numbering by area keeps most links within one task of a later search for components.
+    cliques = materialize(
+        points.groupBy(key, "clique")
+        .agg(F.min(F.struct(*_AXES)).alias("one"), *bounds)
+        .select(key, "clique", "one.*", *_BOX)
+        .withColumn("area", cube_of(_AREA_KM))
+        .hint("rebalance", "area", key)
+        .sortWithinPartitions("area", key, "clique")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    members = points.join(cliques.select(key, "clique", "node"), [key, "clique"]).drop("clique")
+
+    def side(name: str) -> DataFrame:
+        box = F.struct(*_BOX).alias(f"{name}_box")
+        return cliques.select(key, *_AXES, F.col("node").alias(name), box)
+
+    reach, chord = 3.001 * radius_km, chord_km(radius_km)
+    gap = (
+        "greatest(source_box.low_{0} - target_box.high_{0},"
+        " target_box.low_{0} - source_box.high_{0}, 0)"
+    )
+    pairs, n_unsure = materialize_counting(
+        _meet(_visit_cubes(side("source"), reach), _in_cubes(side("target"), reach), [key])
+        .where(f"source < target AND {_length(gap)} <= {chord}D")
+        .withColumn("is_sure", F.col("distance_km") < 0.999 * radius_km),
+        "NOT is_sure",
+    )
+    edges = pairs.where("is_sure").select("source", "target")
+    if not n_unsure:
+        return members, edges
+
+    def facing(own: str, other: str) -> DataFrame:
+        unsure = pairs.where("NOT is_sure").select("source", "target", f"{other}_box.*")
+        own_points = members.select(F.col("node").alias(own), *_AXES)
+        near = unsure.join(own_points, own).where(f"{_TO_NEAR_SIDE} <= {chord}D")
+        spot = F.xxhash64(*_AXES).alias(f"{own}_spot")
+        return near.select("source", "target", *_AXES, spot).distinct()
+
+    met = nearest(
+        facing("source", "target"),
+        facing("target", "source"),
+        radius_km,
+        search_id="source_spot",
+        point_id="target_spot",
+        keys=["source", "target"],
+        crowd_size=crowd_size,
+    )
+    return members, materialize(edges.union(met.select("source", "target").distinct()))

@@ -8,7 +8,12 @@ from collections import defaultdict
 import pytest
 
 from gustline.operators import fetch_points, geography, networks, outliers
-from gustline.operators.proximity import CROWD_SIZE, located_cities, neighbourhoods
+from gustline.operators.proximity import (
+    CROWD_SIZE,
+    located_cities,
+    neighbourhoods,
+    touching_cliques,
+)
 from gustline.schemas import CATALOG, CITIES
 from tests.rows import TODAY, city, day, forecast, frame, line, store, values
 
@@ -171,14 +176,14 @@ def test_safe_route_legs(world, tables, crowd_size):
     assert values(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("cities_per_pass", [fetch_points.CITIES_PER_PASS, 25])
-def test_shared_fetch_points(world, tables, cities_per_pass):
+@pytest.mark.parametrize("cities_per_cube", [fetch_points.CITIES_PER_CUBE, 1])
+def test_shared_fetch_points(world, tables, cities_per_cube):
     points, expected = [], []
     for place in sorted(world.places.values(), key=lambda p: (-(p["population"] or -1), p["id"])):
         point = next((point for point in points if km(place, point) <= 10), place)
         points += [place] if point is place else []
         expected.append((place["id"], point["id"], round(km(place, point) * 1000) / 1000))
-    found = fetch_points.shared_fetch_points(tables[1], cities_per_pass=cities_per_pass)
+    found = fetch_points.shared_fetch_points(tables[1], cities_per_cube=cities_per_cube)
     assert values(found) == sorted(expected)
 
 
@@ -187,3 +192,25 @@ def test_a_dense_town_costs_far_less_than_its_pairs(spark):
     dense = [city(n, "", chance.gauss(31, 0.02), chance.gauss(-7, 0.02)) for n in range(5000)]
     near = neighbourhoods(located_cities(frame(spark, CITIES.schema, dense)), 25)
     assert near.reach.count() < 10 * len(dense)
+
+
+def test_storm_edges_grow_with_the_area_and_not_with_its_cities(spark):
+    chance = random.Random(3)
+    dense = [city(n, "", chance.uniform(31, 31.5), chance.uniform(-7, -6.5)) for n in range(8000)]
+    places = located_cities(frame(spark, CITIES.schema, dense))
+    members, edges = touching_cliques(places, 20, "population")
+    cliques = members.select("node").distinct().count()
+    assert cliques < 60 and edges.distinct().count() == edges.count() < cliques**2 / 2
+
+
+def test_separate_dense_towns_share_their_passes(spark, monkeypatch):
+    chance, decide, passes = random.Random(4), fetch_points._decide, []
+    monkeypatch.setattr(fetch_points, "_decide", lambda *given: passes.append(1) or decide(*given))
+    spots = [(31 + town // 4 * 0.4, -7 + town % 4 * 0.4) for town in range(16) for _ in range(1100)]
+    towns = [
+        city(n, "", chance.gauss(lat, 0.005), chance.gauss(lng, 0.005), 900_000 - n)
+        for n, (lat, lng) in enumerate(spots)
+    ]
+    found = fetch_points.shared_fetch_points(frame(spark, CITIES.schema, towns))
+    assert values(found.select("point_id").distinct(), "point_id") == list(range(0, 17_600, 1100))
+    assert len(passes) == 1
