@@ -2,12 +2,14 @@
 
 Profiles are sorted into cells around centres, and a city searches only its nearest few cells.
 How many is measured on the data: a small sample gets its true neighbours from one exact pass,
-and the search goes as deep as it takes to find nearly all of those.
+and the search goes as deep as it takes to find nearly all of those. Cells are packed into shards,
+and a profile travels once to each shard that it searches, however many cells it visits there.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,12 +28,13 @@ ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
-# The sample that trains the centres holds at most this many numbers (128 MB), and a sixteenth
-# of it at most is broadcast as centres.
-SAMPLE_VALUES = 2**24
-SAMPLES_PER_CENTRE = 16
 TUNING_CITIES = 256
 
+# The centres are broadcast, and so there are only as many as fit this size.
+CENTRE_BYTES = 128 << 20
+
+_TRAINING_STEPS = 2
+
 # One task compares about this many profiles with as many others, however large their cell is.
 BLOCK_CITIES = 20_000
 
@@ -40,6 +43,7 @@ _PAIRS_AT_ONCE = 2**22
 
 _NO_SCORE = np.iinfo(np.int16).min
 
+_CLOSEST_FIRST = ("city_id", "profile_distance", "similar_city_id")
 _PROFILES = "city_id long, profile array<short>"
 _PAIRS = "city_id long, similar_city_id long, profile_distance double"
 
@@ -110,20 +114,38 @@ def risk_profiles(forecasts: DataFrame) -> DataFrame:
     return series.mapInArrow(fill, _PROFILES)
 
 
-def _sample(profiles: DataFrame, city_count: int) -> pa.Table:
-    """A repeatable sample of bounded size, in random order."""
-    length = profiles.select(F.size("profile")).first()[0]
-    wanted = TUNING_CITIES + SAMPLES_PER_CENTRE * math.isqrt(city_count)
-    size = min(wanted, SAMPLE_VALUES // length)
+def _draw(profiles: DataFrame, city_count: int, size: int) -> pa.Table:
+    """About `size` profiles, the same in every run, in random order."""
     draw = F.pmod(F.xxhash64("city_id"), F.lit(city_count))
-    return profiles.where(draw < 2 * size).orderBy(draw, "city_id").limit(size).toArrow()
-
-
-def _train_centres(sample: np.ndarray, steps: int = 4) -> np.ndarray:
-    centres = sample[-math.ceil(len(sample) / SAMPLES_PER_CENTRE) :]
-    for _ in range(steps):
-        cell = _closest(sample, centres, 1)[:, 0]
-        centres = pd.DataFrame(sample).groupby(cell).mean().to_numpy()
+    return profiles.where(draw < 2 * size + 32).orderBy(draw, "city_id").limit(size).toArrow()
+
+
+def _cell_sums(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each cell, the sum of a task's profiles in it, followed by their number."""
+    sums = np.zeros(np.add(centres.value.shape, (0, 1)))
+    for batch in batches:
+        vectors = _matrix(batch)
+        cells = _closest(vectors, centres.value, 1)[:, 0]
+        totals = pd.DataFrame(vectors).assign(cities=1).groupby(cells).sum()
+        sums[totals.index] += totals.to_numpy()
+    cells = np.flatnonzero(sums[:, -1])
+    yield pa.record_batch({"cell": cells, "sums": _as_lists(sums[cells])})
+
+
+def _train_centres(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Steps of k-means over all profiles. Only the sums of the cells leave the executors."""
+    for _ in range(_TRAINING_STEPS):
+        shared = profiles.sparkSession.sparkContext.broadcast(centres)
+        totals = (
+            profiles.mapInArrow(partial(_cell_sums, shared), "cell long, sums array<double>")
+            .select("cell", F.posexplode("sums"))
+            .groupBy("cell", "pos")
+            .agg(F.sum("col").alias("total"))
+            .toArrow()
+            .sort_by([("cell", "ascending"), ("pos", "ascending")])
+        )
+        sums = totals["total"].to_numpy().reshape(-1, centres.shape[1] + 1)
+        centres = sums[:, :-1] / sums[:, -1:]
     return centres
 
 
@@ -159,39 +181,62 @@ def _tune_depth(
     return math.ceil(np.quantile(depths or [1], recall))
 
 
-def _search(seekers: DataFrame, members: DataFrame, count: int, block_cities: int) -> DataFrame:
-    """Compare each cell's seekers with its members, in blocks of bounded size."""
+def _search_shard(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Compare the members of each of a shard's cells with the seekers that visit it."""
+    visited = pd.Series(pc.list_flatten(seekers["cells"]).to_numpy())
+    visitor, homes = pc.list_parent_indices(seekers["cells"]), members["cell"].to_pandas()
+    visits, found = visited.groupby(visited).indices, [_best_pairs(seekers[:0], members, count)]
+    for cell, rows in homes.groupby(homes).indices.items():
+        if cell in visits:
+            visitors = seekers.take(visitor.take(visits[cell]))
+            found.append(_best_pairs(visitors, members.take(rows), count))
+    pairs = pa.concat_tables(found).sort_by([(name, "ascending") for name in _CLOSEST_FIRST])
+    ids = pairs["city_id"].to_numpy()
+    return pairs.filter(np.arange(len(ids)) - ids.searchsorted(ids) < count)
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_cities}) AS {name}s"))
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return attach(rows, layout, ["cell"]).selectExpr(
-            "city_id",
-            "profile",
-            "cell",
-            f"pmod(xxhash64(city_id), {own}s) AS {own}",
-            f"explode(sequence(0L, {other}s - 1)) AS {other}",
-        )
-
-    layout = blocks(seekers, "seeker_block").join(blocks(members, "member_block"), "cell")
-    task = ("cell", "seeker_block", "member_block")
+def _search(
+    seekers: DataFrame, members: DataFrame, sizes: np.ndarray, count: int, block_cities: int
+) -> DataFrame:
+    """Lay cells of these `sizes` end to end, cut them into shards, and search each in blocks."""
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    shard_cities = min(block_cities, math.ceil(sizes.sum() / cores))
+    bounds = f"array({', '.join(f'{end}L' for end in np.cumsum([0, *sizes]))})"
+    start, end = f"{bounds}[int(cell)]", f"{bounds}[int(cell) + 1]"
+    own = f"({start} + pmod(xxhash64(city_id), {end} - {start})) DIV {shard_cities}"
+    spanned = f"sequence({start} DIV {shard_cities}, ({end} - 1) DIV {shard_cities})"
+    visited = f"explode(array_distinct(flatten(transform(cells, cell -> {spanned}))))"
+
+    seekers = seekers.withColumn("shard", F.expr(visited))
+    layout = seekers.groupBy("shard").agg(F.expr(f"ceil(count(*) / {block_cities}) AS blocks"))
+    dealt = attach(seekers, layout, ["shard"]).selectExpr(
+        "city_id", "profile", "cells", "shard", "pmod(xxhash64(city_id), blocks) AS block"
+    )
+    copied = attach(members.withColumn("shard", F.expr(own)), layout, ["shard"]).selectExpr(
+        "city_id", "profile", "cell", "shard", "explode(sequence(0L, blocks - 1)) AS block"
+    )
     return (
-        deal(seekers, "seeker_block", "member_block")
-        .groupBy(*task)
-        .cogroup(deal(members, "member_block", "seeker_block").groupBy(*task))
-        .applyInArrow(lambda left, right: _best_pairs(left, right, count), _PAIRS)
+        dealt.groupBy("shard", "block")
+        .cogroup(copied.groupBy("shard", "block"))
+        .applyInArrow(lambda left, right: _search_shard(left, right, count), _PAIRS)
     )
 
 
 def _candidate_pairs(
-    profiles: DataFrame, city_count: int, count: int, recall: float, block_cities: int
+    profiles: DataFrame,
+    city_count: int,
+    count: int,
+    recall: float,
+    block_cities: int,
+    tuning_cities: int,
 ) -> DataFrame:
     context = profiles.sparkSession.sparkContext
-    sample = _sample(profiles, city_count)
-    # Centres lean towards the cities that trained them, so other cities measure the search.
-    probes = sample.take(np.arange(min(TUNING_CITIES, len(sample))))
-    positions = _train_centres(_matrix(sample[min(TUNING_CITIES, len(sample) // 2) :]))
+    most_cells = CENTRE_BYTES // (8 * profiles.select(F.size("profile")).first()[0])
+    n_cells = min(math.isqrt(city_count), most_cells)
+    # Centres lean towards the cities that they start from, so other cities measure the search.
+    drawn = _draw(profiles, city_count, tuning_cities + n_cells)
+    probes = drawn.take(np.arange(min(tuning_cities, len(drawn))))
+    positions = _train_centres(profiles, _matrix(drawn)[-n_cells:])
 
     # Of any number of equal profiles, the few with the lowest ids are all that anyone can need.
     marked = profiles.withColumn("mark", F.xxhash64("profile"))
@@ -199,27 +244,31 @@ def _candidate_pairs(
     all_centres = context.broadcast((np.arange(len(positions)), positions))
     homes = _with_cells(distinct_enough, all_centres, 1)
     members = materialize(homes.selectExpr("city_id", "profile", "cells[0] AS cell"))
-    inhabited = np.sort([cell for (cell,) in members.select("cell").distinct().collect()])
+    sizes = np.bincount(*zip(*members.groupBy("cell").count().collect())).astype(int)
+    inhabited = np.flatnonzero(sizes)
     centres = context.broadcast((inhabited, positions[inhabited]))
 
     # Visiting one cell more than `count` finds enough others even if each cell has one member.
     depth = max(count + 1, _tune_depth(members, probes, centres, count, recall))
     log.info("each city searches %d of %d cells", min(depth, len(inhabited)), len(inhabited))
     visits = materialize(_with_cells(profiles, centres, depth))
-    seekers = visits.selectExpr("city_id", "profile", "explode(cells) AS cell")
-    return _search(seekers, members, count, block_cities)
+    return _search(visits, members, sizes, count, block_cities)
 
 
 def similar_cities(
-    forecasts: DataFrame, count: int = 5, recall: float = 0.97, block_cities: int = BLOCK_CITIES
+    forecasts: DataFrame,
+    count: int = 5,
+    recall: float = 0.97,
+    block_cities: int = BLOCK_CITIES,
+    tuning_cities: int = TUNING_CITIES,
 ) -> DataFrame:
     """For each city, `count` others with close profiles, ranked by their exact distance.
 
-    About `recall` of them are among the city's true nearest.
+    About `recall` of them are among the city's true nearest, as measured on `tuning_cities`.
     """
     profiles, city_count = materialize_counting(risk_profiles(forecasts))
     if city_count:
-        pairs = _candidate_pairs(profiles, city_count, count, recall, block_cities)
+        pairs = _candidate_pairs(profiles, city_count, count, recall, block_cities, tuning_cities)
     else:
         pairs = forecasts.sparkSession.createDataFrame([], _PAIRS)
     closest_first = Window.partitionBy("city_id").orderBy("profile_distance", "similar_city_id")
