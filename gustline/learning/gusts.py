@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import finite_or_null
-from gustline.learning.models import clipped, fit_linear, predict_linear, save_model
+from gustline.learning.models import clipped, fit_robust, predict_linear, save_model
 from gustline.sources.workspace import materialize
 
-# No wind on Earth is faster, in km/h. Greater values are fillers and teach nothing.
+# No wind on Earth is faster, in km/h. The feature levels off here, so estimates stay finite.
 FASTEST_WIND = 500
 
 _WIND = clipped("wind_speed_10m_max", 0, FASTEST_WIND)
@@ -60,8 +60,7 @@ def learn_gusts(history: DataFrame, split: date, model_path: str) -> DataFrame:
     rows = materialize(examples(history))
     is_training = F.isnotnull("known_gust") & (F.col("issue_date") < split)
     training = rows.where(is_training)
-    plausible = training.where(f"greatest(known_gust, wind_speed_10m_max) <= {FASTEST_WIND}")
-    weights = fit_linear(plausible, FEATURES, "known_gust")
+    weights = fit_robust(training, FEATURES, "known_gust")
 
     estimated = estimate(rows.where(~is_training), weights)
     errors = estimated.withColumn("mean", training.agg(F.avg("known_gust")).scalar()).selectExpr(

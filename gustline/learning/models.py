@@ -43,18 +43,23 @@ def load_report(spark: SparkSession, path: str) -> dict[str, Any]:
     return _stored(spark, path)["report"]
 
 
-def fit_linear(examples: DataFrame, features: Mapping[str, str], target: str) -> dict[str, float]:
+def fit_linear(
+    examples: DataFrame, features: Mapping[str, str], target: str, spread: str = "1"
+) -> dict[str, float]:
     """Least-squares weights of named SQL expressions for `target`; all zero without examples.
 
-    One aggregation gives the means of all terms and of their products, and the fit needs no more.
+    Each row's error is measured in units of its `spread`. One aggregation gives the means of all
+    terms and of their products, and the fit needs no more.
     """
     terms = ["1", *features.values(), target]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    numbers = examples.selectExpr(*(f"double({term}) AS t{n}" for n, term in enumerate(terms)))
+    numbers = examples.withColumn("_spread", F.expr(spread)).selectExpr(
+        *(f"double({term}) / _spread AS t{n}" for n, term in enumerate(terms))
+    )
     found = numbers.selectExpr(*(f"coalesce(avg(t{a} * t{b}), 0)" for a, b in pairs)).first()
     moments = np.empty((len(terms), len(terms)))
     for (a, b), moment in zip(pairs, found):
-        moments[a, b] = moments[b, a] = moment
+        moments[a, b] = moments[b, a] = moment / (found[0] or 1)
 
     means = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(means, means)
@@ -64,10 +69,32 @@ def fit_linear(examples: DataFrame, features: Mapping[str, str], target: str) ->
     return dict(zip([INTERCEPT, *features], map(float, [intercept, *weights])))
 
 
-def predict_linear(weights: Mapping[str, float], features: Mapping[str, str]) -> Column:
-    """The weighted sum that `fit_linear` found."""
+def fit_robust(
+    examples: DataFrame, features: Mapping[str, str], target: str, most_steps: int = 10
+) -> dict[str, float]:
+    """`fit_linear` under a Cauchy loss: every row counts, but the less the further off it is.
+
+    The fit starts from the target's median, and the spread of its quartiles sets the scale.
+    """
+    quartiles = examples.agg(F.percentile_approx(target, [0.25, 0.5, 0.75])).first()[0]
+    low, median, high = quartiles or (0, 0, 0)
+    weights = {INTERCEPT: float(median), **dict.fromkeys(features, 0.0)}
+    for _ in range(most_steps):
+        error = f"({target} - ({_weighted_sum(weights, features)})) / {float(high - low or 1)}D"
+        before, weights = weights, fit_linear(examples, features, target, f"hypot(1, {error})")
+        if np.allclose([*before.values()], [*weights.values()], rtol=0.01, atol=0.01):
+            break
+    return weights
+
+
+def _weighted_sum(weights: Mapping[str, float], features: Mapping[str, str]) -> str:
     terms = (f"{weights[name]}D * ({feature})" for name, feature in features.items())
-    return F.expr(" + ".join([f"{weights[INTERCEPT]}D", *terms]))
+    return " + ".join([f"{weights[INTERCEPT]}D", *terms])
+
+
+def predict_linear(weights: Mapping[str, float], features: Mapping[str, str]) -> Column:
+    """The weighted sum that a fit found."""
+    return F.expr(_weighted_sum(weights, features))
 
 
 def clipped(value: str, low: float, high: float) -> str:

@@ -179,3 +179,19 @@ def test_outlook_beats_the_last_score_and_ignores_later_rows(spark, sample, tmp_
 
 def test_falling_shares_are_pooled_by_their_weight():
     assert rising_shares([1, 3, 1, 0, 5], [10, 4, 2, 4, 5]) == [0.1, 0.4, 0.4, 0.4, 1.0]
+
+
+def test_the_gust_fit_keeps_huge_values_but_is_not_swayed_by_a_few(spark, tmp_path):
+    def weights(pairs):
+        rows = [
+            fetched(n, n, -30, -30, wind_speed_10m_max=wind, wind_gusts_10m_max=gust)
+            for n, (wind, gust) in enumerate(pairs)
+        ]
+        gusts.learn_gusts(frame(spark, HISTORY, rows), TODAY, str(tmp_path))
+        return load_model(spark, str(tmp_path))
+
+    all_huge = weights([(wind, 600.0 + wind) for wind in np.arange(50.0)])
+    assert all_huge["intercept"] == pytest.approx(600, abs=0.01)
+    fillers = [(10.0, 9999.9), (9999.9, 20.0), (9999.9, 9999.9), (5.0, 1e308)]
+    few_huge = weights([*((wind, 2 * wind) for wind in np.arange(0, 50, 0.25)), *fillers])
+    assert few_huge["wind"] == pytest.approx(2, abs=0.05)
