@@ -7,6 +7,7 @@ joined back to the blocks, which put them in place by position.
 """
 
 import base64
+import hashlib
 import heapq
 import os
 from array import array
@@ -77,12 +78,54 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     There are no special tokens. Null and empty texts give no ids. A block closes after
     `block_words` words, at the end of a document.
     """
+    return _answered_blocks(docs, vocabulary, block_words).mapInArrow(
+        _reassemble, f"doc_id {id_type(docs)}, token_ids array<int>"
+    )
+
+
+def decode(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The bytes that a column of ids stands for. Null gives null, and an unknown id is an error.
+
+    The table of token bytes is broadcast and joined by id inside each task, which keeps the
+    order of the ids without a shuffle.
+    """
+    table = _token_table(spark, vocabulary)
+
+    @F.arrow_udf("binary")
+    def join_tokens(lists: pa.Array) -> pa.Array:
+        return _join_tokens(lists, table.value)
+
+    return join_tokens(token_ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode`, and `decode` the ids again in the same task, which spares a Python worker.
+
+    Adds the `decoded` bytes, and `ids_sha256` over the ids as little-endian 32-bit integers.
+    """
+    table = _token_table(docs.sparkSession, vocabulary)
+
+    def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(batches):
+            lists = batch["token_ids"]
+            digests = [hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists]
+            batch = batch.append_column("ids_sha256", pa.array(digests))
+            yield batch.append_column("decoded", _join_tokens(lists, table.value))
+
+    return _answered_blocks(docs, vocabulary, BLOCK_WORDS).mapInArrow(
+        there_and_back,
+        f"doc_id {id_type(docs)}, token_ids array<int>, ids_sha256 string, decoded binary",
+    )
+
+
+def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary, block_words: int) -> DataFrame:
+    """Blocks of documents, each joined with the ids of its distinct words."""
     spark, n_buckets = docs.sparkSession, shuffle_partitions(docs)
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
     split = plain_texts(docs).mapInArrow(
         partial(_split_blocks, vocabulary.pattern, block_words, n_buckets),
-        f"doc_ids array<{id_type(docs)}>, lengths binary, positions binary, buckets binary, "
-        "words array<struct<bucket: int, words: binary>>",
+        f"doc_ids array<{id_type(docs)}>, lengths binary, positions array<binary>, "
+        "buckets binary, words array<struct<bucket: int, words: binary>>",
     )
     with Scratch(spark) as scratch:
         blocks = scratch.result(
@@ -95,35 +138,25 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
         .groupBy("block")
         .agg(F.expr("sort_array(collect_list(struct(bucket, ids))).ids AS ids"))
     )
-    return (
-        blocks.drop("words")
-        .join(answers.hint("merge"), "block", "left")
-        .mapInArrow(_reassemble, f"doc_id {id_type(docs)}, token_ids array<int>")
-    )
-
+    return blocks.drop("words").join(answers.hint("merge"), "block", "left")
 
-def decode(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that a column of ids stands for. Null gives null, and an unknown id is an error.
 
-    The table of token bytes is broadcast and joined by id inside each task, which keeps the
-    order of the ids without a shuffle.
-    """
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    table = spark.sparkContext.broadcast(pa.array([by_id.get(n) for n in range(max(by_id) + 1)]))
+    return spark.sparkContext.broadcast(pa.array([by_id.get(n) for n in range(max(by_id) + 1)]))
 
-    @F.arrow_udf("binary")
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
-        parts = [pa.array([], pa.binary())]
-        for start, end in slices(bounds[:-1] // _WORDS_PER_BATCH):
-            tokens = table.value.take(lists[start:end].flatten())
-            if tokens.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            data, places = as_texts(tokens)
-            parts.append(as_binary(data, places[bounds[start : end + 1] - bounds[start]]))
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
 
-    return join_tokens(token_ids)
+def _join_tokens(lists: pa.Array, table: pa.Array) -> pa.Array:
+    bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
+    parts = []
+    for start, end in slices(bounds[:-1] // _WORDS_PER_BATCH):
+        tokens = table.take(lists[start:end].flatten())
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        data, places = as_texts(tokens)
+        texts = as_binary(data, places[bounds[start : end + 1] - bounds[start]])
+        parts.append(pc.if_else(lists[start:end].is_valid(), texts, None))
+    return pa.concat_arrays(parts)
 
 
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -169,6 +202,11 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), "<i4")
 
 
+def _pieces(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The stretches of a block's documents whose positions are packed and unpacked together."""
+    return slices(offsets(lengths)[:-1] // _WORDS_PER_BATCH)
+
+
 class _Block:
     """Documents as sequences of numbers into the block's distinct words."""
 
@@ -189,8 +227,11 @@ class _Block:
 
     def as_row(self, n_buckets: int) -> pa.RecordBatch:
         """Renumber the words, commonest first, and list those of each bucket in that order."""
-        positions = np.concatenate(self.positions)
-        by_count = np.argsort(-np.bincount(positions), kind="stable")
+        lengths = np.array([len(document) for document in self.positions])
+        pieces = [self.positions[start:end] for start, end in _pieces(lengths)]
+        counts = sum(np.bincount(np.concatenate(p), minlength=len(self.numbers)) for p in pieces)
+        by_count = np.argsort(-counts, kind="stable")
+        renumbered = np.argsort(by_count).astype(np.int32)
         words = np.array([word.encode() for word in self.numbers], object)[by_count]
         buckets = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64) % n_buckets
         by_bucket = np.argsort(buckets, kind="stable")
@@ -201,8 +242,8 @@ class _Block:
         return pa.record_batch(
             {
                 "doc_ids": as_lists(pa.array(self.doc_ids), np.array([0, len(self.doc_ids)])),
-                "lengths": [_pack([len(document) for document in self.positions])],
-                "positions": [_pack(np.argsort(by_count).astype("<i4")[positions])],
+                "lengths": [_pack(lengths)],
+                "positions": [[_pack(renumbered[np.concatenate(piece)]) for piece in pieces]],
                 "buckets": [_pack(buckets)],
                 "words": pa.array(
                     [[(bucket, zstandard.compress(joined)) for bucket, joined in requests]],
@@ -248,17 +289,15 @@ def _encode_words(ranks: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterat
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            lengths, positions, buckets = (
-                _unpack(batch[name][row].as_py()) for name in ("lengths", "positions", "buckets")
-            )
+            lengths, buckets = (_unpack(batch[n][row].as_py()) for n in ("lengths", "buckets"))
             answers = [_unpack(answer) for answer in batch["ids"][row].as_py() or []]
             marked = np.concatenate([np.empty(0, np.int32), *answers])
             words = as_lists(marked >> 1, np.append(0, np.flatnonzero(marked & 1) + 1))
             words = words.take(np.argsort(np.argsort(buckets, kind="stable")))
-            doc_ids, bounds = batch["doc_ids"][row].values, offsets(lengths)
-            for start, end in slices(bounds[:-1] // _WORDS_PER_BATCH):
-                placed = words.take(positions[bounds[start] : bounds[end]])
-                cuts = placed.offsets.to_numpy()[bounds[start : end + 1] - bounds[start]]
+            doc_ids = batch["doc_ids"][row].values
+            for (start, end), positions in zip(_pieces(lengths), batch["positions"][row].values):
+                placed = words.take(_unpack(positions.as_py()))
+                cuts = placed.offsets.to_numpy()[offsets(lengths[start:end])]
                 yield pa.record_batch(
                     {"doc_id": doc_ids[start:end], "token_ids": as_lists(placed.values, cuts)}
                 )

@@ -5,11 +5,8 @@ The folder holds `documents` (doc_id, text and more), `labels` (doc_id, quality,
 can be compared cheaply. A constant `<NAME>_SQL` states a report in DuckDB's dialect.
 """
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +54,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        rows = (np.asarray(ids.values, "<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string())
-
-    vocabulary = read_vocabulary()
-    return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), read_vocabulary()).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
