@@ -192,14 +192,25 @@ def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers byte by byte, so that small ones cost little."""
-    planes = np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress numbers of which most are small, as streams of bytes with like frequencies."""
+    high, low = (numbers >> 8).astype("<i4"), numbers.astype(np.uint8)
+    heads = np.minimum(high, 255).astype(np.uint8)
+    tails = high[heads == 255].view(np.uint8).reshape(-1, 4).T
+    streams = (heads, low[heads == 0], low[heads > 0], *tails)
+    frames = [zstandard.compress(stream.tobytes(), 1) for stream in streams]
+    return len(numbers).to_bytes(4) + b"".join(frames)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    size = int.from_bytes(packed[:4])
+    frames = zstandard.ZstdDecompressor().decompressobj(read_across_frames=True)
+    data = np.frombuffer(frames.decompress(packed[4:]), np.uint8)
+    heads, low, tails = np.split(data, [size, 2 * size])
+    numbers = heads.astype(np.int32)
+    numbers[heads == 255] = np.frombuffer(tails.reshape(4, -1).T.tobytes(), "<i4")
+    numbers <<= 8
+    numbers[np.argsort(heads > 0, kind="stable")] |= low
+    return numbers
 
 
 def _pieces(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
