@@ -54,12 +54,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens.
     """
-    vocabulary = read_vocabulary()
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256),
-        }
+    return bpe.round_trip(docs, read_vocabulary()).selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
