@@ -5,11 +5,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-MAX_FEATURES = 256
-
-_FEATURES_PER_STEP = 8
+# The first, small steps take the few strong signals. Later ones admit rare words that say the
+# same thing side by side, before any of them can make the others look needless.
+_FEATURES_PER_STEP = (8, 8, 96, 48, 32, 32, 32)
 _MIN_EVIDENCE = 16
-_RIDGE = 0.05
+_RIDGE = 0.01
 _NEWTON_STEPS = 30
 
 
@@ -31,10 +31,10 @@ def fit_sparse(x: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarra
     design, chosen = np.empty((len(levels), 0)), []
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds, weights = np.log(below / (1 - below)), np.empty(0)
-    while len(chosen) < MAX_FEATURES:
+    for most in _FEATURES_PER_STEP:
         evidence = _score_test(x._replace(columns=codes), levels, thresholds, design @ weights)
         evidence[chosen] = 0
-        best = np.argsort(-evidence, kind="stable")[:_FEATURES_PER_STEP]
+        best = np.argsort(-evidence, kind="stable")[:most]
         best = best[evidence[best] > _MIN_EVIDENCE]
         if not len(best):
             break

@@ -22,7 +22,7 @@ from gustline.llm.substrings import remove_repeated_passages
 from gustline.llm.suffix_arrays import remove_repeated_bytes
 from gustline.sources.workspace import new_workspace
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,12 +30,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels as grades: junk, then well written but toxic, then clean; null if unknown."""
-    grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
-    )
+    """The labels as rising grades: toxic, junk and clean. Null where a needed label is null."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    harmless = F.when(quality == 0, JUNK).when(quality == 1, CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(toxic == 0, harmless)
     return read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
 
 
