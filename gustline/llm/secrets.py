@@ -140,6 +140,8 @@ class SecretLedger:
         scans.write.parquet((self.folder / part).path)
         if n_scanned():
             self._states.publish({"parts": [*parts, part]}, after=state)
+        else:
+            (self.folder / part).delete()
 
 
 def _pieces(rule: Rule, matches: Column) -> Column:
