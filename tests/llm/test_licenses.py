@@ -25,9 +25,11 @@ def test_containment_is_exact_and_scattered_words_are_no_notice(spark):
     template = prose("terms", 202).split()
 
     def with_edits(count):
-        return " ".join("other" if n % 5 == 4 and n < 5 * count else w for n, w in enumerate(template))
+        places = range(4, 5 * count, 5)
+        return " ".join("other" if n in places else word for n, word in enumerate(template))
 
-    scattered = f" {prose('filler', 500)} ".join(" ".join(template[n : n + 52]) for n in range(0, 200, 50))
+    quarters = (" ".join(template[start : start + 52]) for start in range(0, 200, 50))
+    scattered = f" {prose('filler', 500)} ".join(quarters)
     rows = [(1, with_edits(1)), (13, with_edits(13)), (14, with_edits(14)), (99, scattered)]
     found = scan_licenses(documents(spark, rows), [("Own", " ".join(template))])
     found = dict(found.select("doc_id", "notices.containment").collect())

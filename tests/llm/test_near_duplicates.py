@@ -50,7 +50,7 @@ def test_one_row_of_each_class_stays(spark):
     text = prose("kept", 200)
     rows = [(2, text), (2, text), (3, edited(text, 1, 1)), (None, text), (4, None), (5, "")]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
-    assert unordered(kept) == unordered((*row, *CLASHING) for row in [(2, text), (4, None), (5, "")])
+    assert sorted(kept) == [(*row, *CLASHING) for row in [(2, text), (4, None), (5, "")]]
 
 
 def test_the_prefix_is_shortened_only_as_far_as_the_links_demand():

@@ -17,7 +17,7 @@ def base_counts(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {n + i for n, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -58,7 +58,8 @@ def test_learned_rules_hold_on_unseen_labels(spark, sample):
 
 
 def test_grades_hold_on_unseen_ratings(spark, sample):
-    docs, ratings = queries.read_table(spark, sample, "documents"), queries.read_ratings(spark, sample)
+    docs = queries.read_table(spark, sample, "documents")
+    ratings = queries.read_ratings(spark, sample)
     model = fit_quality_model(docs, ratings.where("doc_id % 4 > 0"))
     assert QualityModel.from_json(model.to_json()) == model
     assert model.grades == [0, 1, 2] and model.thresholds[0] < model.thresholds[1]
@@ -92,7 +93,8 @@ def test_samples_are_bounded_and_settle_odd_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = [(1, 1), (1, 0), (2, 1), (2, 1), (3, None), (None, 1), (4, 1)]
     labels = spark.createDataFrame(labels, "doc_id long, quality int")
-    assert sorted(labelled_sample(docs, labels, "quality", 9).collect()) == [(1, 0, "a"), (2, 1, "")]
+    drawn = labelled_sample(docs, labels, "quality", 9).collect()
+    assert sorted(drawn) == [(1, 0, "a"), (2, 1, "")]
     assert labelled_sample(docs, labels, "quality", 1).count() == 1
 
 
@@ -104,4 +106,5 @@ def test_without_two_kinds_of_label_nothing_is_learned(spark, labelled):
     assert (rules, model) == (DecisionList(()), QualityModel([1] if labelled else [], [], [], []))
     assert grade_documents(documents(spark, [(1, "text")]), model, min_grade=1).first().kept
     nothing = documents(spark, [])
-    assert apply_rules(nothing, rules).collect() == grade_documents(nothing, model, 1).collect() == []
+    assert apply_rules(nothing, rules).collect() == []
+    assert grade_documents(nothing, model, min_grade=1).collect() == []

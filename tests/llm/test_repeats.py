@@ -26,7 +26,7 @@ def brute_force(rows, units_of, width):
         for start in range(len(units) - width + 1):
             if counts[units[start : start + width]] > 1:
                 gone[start : start + width] = [True] * width
-        stretches = [[*run] for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        stretches = [[*run] for cut, run in groupby(range(len(gone)), gone.__getitem__) if cut]
         spans = [(stretch[0], stretch[-1] + 1) for stretch in stretches]
         kept = [unit for unit, is_gone in zip(units, gone) if not is_gone]
         yield doc_id, len(units), sum(gone), spans, kept
@@ -54,7 +54,8 @@ def corpus():
     texts += [prose(f"clean{n}", 80) for n in range(250)]
     texts += [f"{prose(f'p{n}', 20)} {side} {shared[:250]} tail{n}" for n in range(2)]
     for size in (34, 35):
-        texts += [f"a{n} {prose(f'edge{size}', size).replace(' ', gap)} z{n}" for n, gap in enumerate(" \n")]
+        edge = prose(f"edge{size}", size)
+        texts += [f"a{n} {edge.replace(' ', gap)} z{n}" for n, gap in enumerate(" \n")]
     for size in (399, 400):
         letters = "".join(random.Random(size).choices("abcdefgh", k=size))
         texts += [f"{n}{letters}{n}" for n in range(2)]
