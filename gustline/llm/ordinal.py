@@ -1,9 +1,9 @@
 """Fitting a sparse proportional-odds model to a sample that fits in memory."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 # The first, small steps take the few strong signals. Later ones admit rare words that say the
 # same thing side by side, before any of them can make the others look needless.
@@ -11,6 +11,7 @@ _FEATURES_PER_STEP = (8, 8, 96, 48, 32, 32, 32)
 _MIN_EVIDENCE = 16
 _RIDGE = 0.01
 _NEWTON_STEPS = 30
+_CELLS_PER_CHUNK = 250_000
 
 
 class SparseRows(NamedTuple):
@@ -20,6 +21,10 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def chunks(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The cells a few at a time, so that sums over them need little memory."""
+        return zip(*(np.array_split(part, len(part) // _CELLS_PER_CHUNK + 1) for part in self))
+
 
 def fit_sparse(x: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Thresholds, and sorted features with their weights, for `levels` from 0 without gaps.
@@ -27,7 +32,8 @@ def fit_sparse(x: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarra
     A text has far more features than a sample has rows, so features enter a few at a time, and
     only while a score test says that they explain more than chance would.
     """
-    codes, features = pd.factorize(x.columns)
+    features = np.unique(x.columns)
+    codes = np.concatenate([features.searchsorted(c).astype(np.int32) for _, c, _ in x.chunks()])
     design, chosen = np.empty((len(levels), 0)), []
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds, weights = np.log(below / (1 - below)), np.empty(0)
@@ -68,11 +74,12 @@ def _score_test(
     slopes = cumulative[:, 1:] + cumulative[:, :-1] - 1
     information = (np.diff(cumulative) * slopes**2).sum(axis=1)
     residuals = slopes[np.arange(len(levels)), levels]
-    gradient = np.bincount(x.columns, residuals[x.rows] * x.values)
-    weighted = information[x.rows] * x.values
-    variance = np.bincount(x.columns, weighted * x.values)
-    variance -= np.bincount(x.columns, weighted) ** 2 / information.sum()
-    return gradient**2 / (variance + 1)
+    gradient, total, squares = np.zeros((3, x.columns.max() + 1))
+    for rows, columns, values in x.chunks():
+        np.add.at(gradient, columns, residuals[rows] * values)
+        np.add.at(total, columns, information[rows] * values)
+        np.add.at(squares, columns, information[rows] * values**2)
+    return gradient**2 / (squares - total**2 / information.sum() + 1)
 
 
 def _newton(

@@ -13,6 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,9 +130,8 @@ def fit_quality_model(
     grades, levels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], [], [])
-    lists = sample["x"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    rows = owners(offsets(lists.value_lengths().to_numpy()))
+    columns, values = (field.to_numpy() for field in pc.list_flatten(sample["x"]).flatten())
+    rows = np.arange(len(levels), dtype=np.int32).repeat(pc.list_value_length(sample["x"]))
     fitted = fit_sparse(SparseRows(rows, columns, values), levels)
     return QualityModel(grades.tolist(), *(part.tolist() for part in fitted))
 
