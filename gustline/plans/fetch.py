@@ -15,7 +15,7 @@ from gustline.operators.fetching import OUTCOMES, SETTLED, Clock, FetchPolicy, f
 from gustline.sources.locations import Location
 from gustline.sources.service import Service
 from gustline.sources.tables import AppendLog
-from gustline.sources.task_files import Address
+from gustline.sources.task_files import address_of
 from gustline.sources.workspace import Scratch, counting_each
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ class Fetch:
         counts = self._counts()
         refusals = counts["quota"]
         most_earlier_requests = min(refusals, self.outcomes.appends()) * self.policy.attempts
-        stop = Address.of(Location(self.spark, self.path) / "stops" / uuid.uuid4().hex)
+        stop = address_of(Location(self.spark, self.path) / "stops" / uuid.uuid4().hex)
         statuses = {status: F.col("status") == status for status in (*SETTLED, "quota")}
         with Scratch(self.spark) as scratch:
             for cities in self._waves(selected, scratch):

@@ -15,7 +15,7 @@ from gustline import schemas
 from gustline.errors import MissingData
 from gustline.shipping import ship_with_tasks
 from gustline.sources.locations import Location
-from gustline.sources.task_files import Address
+from gustline.sources.task_files import Address, address_of
 from gustline.sources.workspace import counting_each, materialize
 
 ship_with_tasks(__name__)
@@ -43,7 +43,7 @@ def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
     root = Location(spark, folder)
     if not root.exists():
         raise MissingData(f"there is no archive at {folder}")
-    address, cores = Address.of(root), spark.sparkContext.defaultParallelism
+    address, cores = address_of(root), spark.sparkContext.defaultParallelism
     kinds = {"folders": F.col("is_folder"), "files": ~F.col("is_folder")}
     folders, n_folders, levels, n_files = spark.sql("SELECT '' AS name"), 1, [], 0
     while n_folders:
@@ -127,7 +127,7 @@ def export_archive_tree(files: DataFrame, folder: str) -> int:
     if target.exists():
         raise FileExistsError(folder)
     (target / "bronze").make_folder()
-    address = Address.of(target)
+    address = address_of(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = address.open()

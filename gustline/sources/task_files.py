@@ -3,7 +3,6 @@
 import posixpath
 import re
 from dataclasses import dataclass
-from typing import Self
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, FileType
@@ -20,14 +19,14 @@ class Address:
 
     uri: str
 
-    @classmethod
-    def of(cls, location: Location) -> Self:
-        return cls(re.sub("^s3a:", "s3:", quote(location.absolute(), safe="/:@")))
-
     def open(self) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(self.uri)
 
 
+def address_of(location: Location) -> Address:
+    return Address(re.sub("^s3a:", "s3:", quote(location.absolute(), safe="/:@")))
+
+
 class SharedFlag:
     """Like a `threading.Event`, but between the tasks of a job: it is set once a file exists."""
 

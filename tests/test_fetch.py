@@ -1,11 +1,14 @@
 import io
 import json
 import math
+import subprocess
+import sys
 from itertools import repeat
 from urllib.parse import parse_qs, urlparse
 
 import pytest
 import requests
+from pyspark import cloudpickle
 
 from gustline.errors import QuotaExceeded
 from gustline.operators.fetching import FetchPolicy, InstantClock, Lane
@@ -15,7 +18,7 @@ from gustline.schemas import MEASURES, SELECTED_CITIES, SERVICE_REPLIES
 from gustline.shipping import ship_with_tasks
 from gustline.sources.locations import Location
 from gustline.sources.service import HttpService, RecordedService, Reply, Request
-from gustline.sources.task_files import Address, SharedFlag
+from gustline.sources.task_files import SharedFlag, address_of
 from tests import awkward_tables
 from tests.rows import TODAY, document, frame, line, reply, values
 from tests.sessions import settings
@@ -71,13 +74,19 @@ def test_lane_asks_no_more_after_a_refusal():
 
 
 def test_no_lane_starts_a_city_once_another_is_refused(spark, tmp_path):
-    marker = Address.of(Location(spark, f"{tmp_path}/stops/first"))
+    marker = address_of(Location(spark, f"{tmp_path}/stops/first"))
     refused, _ = scripted_lane([Reply("http", 429)], refused=SharedFlag(marker))
     other, asked_at = scripted_lane(repeat(OK), refused=SharedFlag(marker))
     statuses = [lane.fetch(CITY)["status"] for lane in (other, refused, other)]
     assert (statuses, len(asked_at)) == (["saved", "quota", "not_reached"], 1)
 
 
+def test_a_lane_and_its_marker_load_where_the_package_is_not_installed(spark, tmp_path):
+    shipped = cloudpickle.dumps([Lane, SharedFlag, address_of(Location(spark, tmp_path))])
+    load = "import pickle, sys; sys.modules['gustline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def test_a_refusal_stops_the_lanes_of_other_tasks(spark, tmp_path):
     selected = frame(spark, SELECTED_CITIES, [line(n, f"C{n}") for n in range(400)])
     replies = [reply(n, n, 200 if n else 429) for n in range(400)]
