@@ -37,6 +37,8 @@ def local_session(
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": str(cores),
+            # One machine lists its folders faster in a loop than in a Spark job.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             **(settings or {}),
         }
     )
