@@ -24,7 +24,6 @@ from gustline.llm.arrays import (
     changes,
     in_chunks,
     mix,
-    offsets,
     owners,
     runs,
     split_words,
