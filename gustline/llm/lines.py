@@ -139,6 +139,8 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
         lines.groupBy("digest", "bits")
         .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("id"), "digest", "bits", "copies", "first.*")
+        # Stored in the order of a posting, both sides of the self-join share one shuffle.
+        .select(*_SUMMARY, "prefix", "place", "digest", "copies")
     )
 
 
