@@ -55,10 +55,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         sets = scratch.table(_distinct_sets(lines))
         copies = scratch.table(_later_copies(lines, sets))
         scratch.drop(lines)
-        suspects = scratch.table(_suspects(sets, ratio, common_level, scratch))
+        suspects = scratch.table(_suspect_postings(sets, ratio, common_level))
+        places = scratch.table(_ranked_places(sets, suspects))
         scratch.drop(sets)
-        suspects = scratch.table(_with_words(suspects, texts))
-        similar = _later_matches(suspects, ratio, scratch)
+        postings = scratch.table(suspects.join(places.select("id", "rank"), "id"))
+        wording = scratch.table(_read_lines(places, texts))
+        matched = _later_matches(postings, wording, ratio, scratch)
+        similar = places.join(matched, "id", "left_semi").select("place.key", "place.number")
         numbers = F.sort_array(F.collect_set("number")).alias("gone")
         removed = scratch.result(copies.union(similar).groupBy("key").agg(numbers))
     return _without_lines(docs, removed)
@@ -70,8 +73,8 @@ def _plain_spaces(text: str) -> Column:
     return F.when(has_others, F.translate(text, others, " " * len(others))).otherwise(F.col(text))
 
 
-def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+def _words(line: str) -> str:
+    return f"array_remove(split({line}, ' '), '')"
 
 
 def _level(count: float) -> int:
@@ -81,8 +84,8 @@ def _level(count: float) -> int:
 
 def _rarity(texts: DataFrame) -> tuple[bytes, int]:
     """The level of each cell's word count over all texts, and the least level of a common word."""
-    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
-    cells = words.groupBy(F.expr(f"xxhash64(col) & {_CELLS - 1} AS cell")).count()
+    words = texts.selectExpr("explode(split(text, '\\n'))").selectExpr("explode(split(col, ' '))")
+    cells = words.groupBy(F.expr(f"hash(col) & {_CELLS - 1} AS cell")).count()
     pages = cells.groupBy(F.expr("cell DIV 256")).agg(
         F.collect_list("cell").alias("cells"), F.collect_list("count").alias("counts")
     )
@@ -97,11 +100,6 @@ def _rarity(texts: DataFrame) -> tuple[bytes, int]:
 def _describe_lines(texts: DataFrame, levels: bytes, ratio: Fraction) -> DataFrame:
     """Each line with words: its `place`, and the digest, size, prefix and bitmap of its set."""
 
-    def ranked(word: Column) -> Column:
-        cell = word.bitwiseAND(_CELLS - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), cell + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
-
     def parities(name: str, having: int) -> str:
         """For 64 classes of words, whether the set has an odd number with the bits `having`."""
         flipped = "bits ^ shiftleft(1L, int(word & 63))"
@@ -111,8 +109,11 @@ def _describe_lines(texts: DataFrame, levels: bytes, ratio: Fraction) -> DataFra
         return f"IF(size(words) >= {_LARGE_SET}, aggregate(words, 0L, {step}), NULL) AS {name}"
 
     lines = F.posexplode(F.split("text", "\n")).alias("number", "line")
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    words = F.sort_array(F.transform(hashes, ranked))
+    # A word is its level followed by its hash. Spark folds the table of levels into a constant.
+    table = f"CAST(split('{','.join(map(str, levels))}', ',') AS array<long>)"
+    level = f"coalesce(get({table}, hash(word) & {_CELLS - 1}), 0L)"
+    ranked = f"shiftleft({level}, 56) | shiftrightunsigned(xxhash64(word), 8)"
+    words = F.expr(f"sort_array(array_distinct(transform({_words('line')}, word -> {ranked})))")
     p, q = ratio.as_integer_ratio()
     prefix = f"slice(words, 1, int(size(words) * {q - p}L DIV {q}) + 1)"
     return (
@@ -150,10 +151,6 @@ def _later_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     return later.select("place.key", "place.number")
 
 
-def _postings(sets: DataFrame, *extra: str) -> DataFrame:
-    return sets.select(*extra, *_SUMMARY, F.posexplode("prefix").alias("position", "word"))
-
-
 def _may_match(ratio: Fraction) -> Column:
     """The filters on postings `a` and `b`, taking their word for the first that the sets share."""
     p, q = ratio.as_integer_ratio()
@@ -168,70 +165,74 @@ def _may_match(ratio: Fraction) -> Column:
     return F.expr(f"a.word = b.word AND {length} AND {position} AND {bitmap} AND a.id != b.id")
 
 
-def _suspects(sets: DataFrame, ratio: Fraction, common_level: int, scratch: Scratch) -> DataFrame:
-    """The sets that may have a match. Only their words are read again.
+def _suspect_postings(sets: DataFrame, ratio: Fraction, common_level: int) -> DataFrame:
+    """The prefix words through which a set may have a match. Only such lines are read again.
 
-    A semi-join finds them without listing pairs. A common word in the prefix is reason enough,
-    which keeps its long list of postings out of that join.
+    A semi-join finds them without listing pairs. A common word is a suspect anyway, which keeps
+    its long list of postings out of that join.
     """
-    postings = _postings(sets)
-    is_common = F.shiftright("word", 24) >= common_level
-    rare = postings.where(~is_common)
-    paired = rare.alias("a").join(rare.alias("b"), _may_match(ratio), "left_semi")
-    ids = scratch.table(paired.union(postings.where(is_common)).select("id").distinct())
-    return sets.join(ids, "id", "left_semi").drop("digest", "copies")
-
-
-def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy("place.key").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    lines = texts.join(wanted, "key").select(
-        "wanted", computed_once(F.split("text", "\n")).alias("lines")
+    prefix_words = F.posexplode("prefix").alias("position", "word")
+    first_common = common_level << 24
+    rare = sets.select(*_SUMMARY, prefix_words).where(F.col("word") < first_common)
+    common = (
+        sets.where(F.element_at("prefix", -1) >= first_common)
+        .select(*_SUMMARY, prefix_words)
+        .where(F.col("word") >= first_common)
     )
+    return rare.alias("a").join(rare.alias("b"), _may_match(ratio), "left_semi").union(common)
+
+
+def _ranked_places(sets: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The `id` and `place` of the suspects, with a `rank` that rises with the place."""
+    places = sets.select("id", "place").join(suspects, "id", "left_semi")
+    return places.orderBy("place").withColumn("rank", F.monotonically_increasing_id())
 
-    def with_words(suspect: Column) -> Column:
-        line = F.get("lines", suspect["place"]["number"])
-        return suspect.withField("words", F.array_distinct(_words(line)))
 
-    return lines.select(F.inline(F.transform("wanted", with_words)))
+def _read_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `line` at each place, by `id`."""
+    wanted = places.groupBy("place.key").agg(F.expr("collect_list((id, place.number)) AS wanted"))
+    return (
+        texts.join(wanted.hint("rebalance"), "key")
+        .select("wanted", computed_once(F.split("text", "\n")).alias("lines"))
+        .select("lines", F.inline("wanted"))
+        .selectExpr("id", "lines[number] AS line")
+    )
 
 
-def _later_matches(suspects: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
-    """The `key` and `number` of each suspect that is similar to an earlier one.
+def _later_matches(
+    postings: DataFrame, wording: DataFrame, ratio: Fraction, scratch: Scratch
+) -> DataFrame:
+    """The `id` of each set that is similar to an earlier one.
 
     Each first meets only the two leaders of each prefix word: the earliest set, and the
     earliest of those that have the word furthest in front, as the original of near copies has.
     Those that remain meet all earlier sets that pass the filters.
     """
     p, q = ratio.as_integer_ratio()
-    words = suspects.select("id", "words")
+    sets = f"array_distinct({_words('line')}) AS x, array_distinct({_words('other_line')}) AS y"
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        pairs = (
+        return (
             later.alias("a")
-            .join(earlier.alias("b"), _may_match(ratio) & F.expr("b.place < a.place"))
+            .join(earlier.alias("b"), _may_match(ratio) & F.expr("b.rank < a.rank"))
             .selectExpr("a.id", "b.id AS other")
             .distinct()
-        )
-        shared = "size(array_intersect(words, others))"
-        return (
-            pairs.join(words, "id")
-            .join(words.toDF("other", "others"), "other")
-            .where(f"{p + q}L * {shared} >= {p}L * (size(words) + size(others))")
+            .join(wording, "id")
+            .join(wording.toDF("other", "other_line"), "other")
+            .selectExpr("id", f"inline(array(struct({sets})))")
+            .where(f"{p + q}L * size(array_intersect(x, y)) >= {p}L * (size(x) + size(y))")
             .select("id")
         )
 
-    postings = _postings(suspects, "place")
-    posting = F.struct("place", "position", *_SUMMARY)
-    both = F.array(F.min(posting), F.min_by(posting, F.struct("position", "place")))
-    leaders = (
+    both = "array_distinct(array(min(rank), min_by(rank, (position, rank))))"
+    leading = (
         postings.groupBy("word")
-        .agg(F.array_distinct(both).alias("leaders"), F.count("*").alias("sets"))
+        .agg(F.expr(both).alias("ranks"), F.count("*").alias("sets"))
         .where("sets > 1")
-        .select("word", F.inline("leaders"))
+        .select("word", F.explode("ranks").alias("rank"))
     )
-    led = scratch.table(matched(postings, scratch.table(leaders)))
-    rest = matched(_postings(suspects.join(led, "id", "left_anti"), "place"), postings)
-    return suspects.join(led.union(rest), "id", "left_semi").select("place.key", "place.number")
+    led = scratch.table(matched(postings, postings.join(leading, ["word", "rank"], "left_semi")))
+    return led.union(matched(postings.join(led, "id", "left_anti"), postings))
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
