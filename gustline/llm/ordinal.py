@@ -88,9 +88,10 @@ def _newton(
     """Minimize the ridge loss, halving each step until it helps and keeps thresholds in order."""
     cuts = len(thresholds)
     ridge = np.append(np.full(cuts, 1e-6), np.full(len(weights), _RIDGE))
-    # How the two margins around each row's level change with every parameter.
-    upper = np.hstack([levels[:, None] == np.arange(cuts), -design])
-    lower = np.hstack([levels[:, None] == np.arange(1, cuts + 1), -design])
+    # How the two margins around each row's level change with the thresholds and with its score.
+    by_score = np.full((len(levels), 1), -1.0)
+    upper = np.hstack([levels[:, None] == np.arange(cuts), by_score])
+    lower = np.hstack([levels[:, None] == np.arange(1, cuts + 1), by_score])
 
     def bounds(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low, high = _around(_cumulative(point[:cuts], design @ point[cuts:]), levels)
@@ -106,10 +107,13 @@ def _newton(
         low, high, chance = bounds(point)
         up, down = high * (1 - high) / chance, low * (1 - low) / chance
         slopes = up[:, None] * upper - down[:, None] * lower
-        hessian = slopes.T @ slopes + np.diag(ridge)
-        hessian -= (upper.T * (up * (1 - 2 * high))) @ upper
-        hessian += (lower.T * (down * (1 - 2 * low))) @ lower
-        step, before = np.linalg.solve(hessian, slopes.sum(axis=0) - ridge * point), loss(point)
+        bends = np.einsum("ni,nj->nij", slopes, slopes)
+        bends -= np.einsum("n,ni,nj->nij", up * (1 - 2 * high), upper, upper)
+        bends += np.einsum("n,ni,nj->nij", down * (1 - 2 * low), lower, lower)
+        mixed, of_weights = bends[:, :cuts, cuts].T @ design, design.T * bends[:, cuts, cuts]
+        hessian = np.block([[bends[:, :cuts, :cuts].sum(0), mixed], [mixed.T, of_weights @ design]])
+        gradient = np.append(slopes[:, :cuts].sum(0), slopes[:, cuts] @ design) - ridge * point
+        step, before = np.linalg.solve(hessian + np.diag(ridge), gradient), loss(point)
         while loss(point + step) > before:
             step /= 2
         point = point + step

@@ -125,13 +125,12 @@ def fit_quality_model(
         sizes = drawn.select("draw", F.size("x").alias("size")).toArrow().sort_by("draw")
         beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_values]
         fitting = drawn.where(F.col("draw") < int(beyond[0])) if len(beyond) else drawn
-        sample = fitting.toArrow().sort_by("draw")
-    grades, levels = np.unique(sample["label"].to_numpy(), return_inverse=True)
+        x, labels = _as_matrix(fitting.toArrow())
+    pa.default_memory_pool().release_unused()
+    grades, levels = np.unique(labels, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], [], [])
-    columns, values = (field.to_numpy() for field in pc.list_flatten(sample["x"]).flatten())
-    rows = np.arange(len(levels), dtype=np.int32).repeat(pc.list_value_length(sample["x"]))
-    fitted = fit_sparse(SparseRows(rows, columns, values), levels)
+    fitted = fit_sparse(x, levels)
     return QualityModel(grades.tolist(), *(part.tolist() for part in fitted))
 
 
@@ -165,6 +164,14 @@ def drop_low_quality(
     return graded.where("kept").select(*others).toDF(*docs.columns)
 
 
+def _as_matrix(sample: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """A sample's features and labels, with its rows numbered in the order of their draws."""
+    order = np.argsort(sample["draw"].to_numpy())
+    rows = np.argsort(order).astype(np.int32).repeat(pc.list_value_length(sample["x"]))
+    columns, values = (field.to_numpy() for field in pc.list_flatten(sample["x"]).flatten())
+    return SparseRows(rows, columns, values), sample["label"].to_numpy()[order]
+
+
 def _features(column: pa.Array) -> SparseRows:
     """Per text: 1 for each word and for its length class, and the root of each shape's share."""
     texts = as_texts(column)
