@@ -2,26 +2,25 @@
 
 Each tree of the forest labels a document with a few MinHash digits. Sorted labels are a trie:
 the documents under a prefix are a range of them. The search starts with whole labels and
-shortens the prefix until the links that it has verified show that the target recall is reached.
+shortens the prefix until the pairs that it has met show that the target recall is reached. Only
+then are texts read again, to verify the pairs exactly.
 
 Equal shingle sets become one node first. A node travels to the leader of each branch that it
 shares, and a leader's followers are cut into tiles of bounded size. A tile reports link counts
 and a spanning forest, so a large group of near copies never turns into rows of pairs.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import (
-    as_binary,
     as_lists,
     as_texts,
     changes,
@@ -116,7 +115,10 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        found = _search(_tiles(nodes, texts, forest, scratch), forest, scratch)
+        seats = scratch.table(_seats(nodes, forest, scratch))
+        depth = _shorten(_tiles(seats), forest)
+        with_text = seats.join(texts.select("key", "text").dropDuplicates(["key"]), "key")
+        found = scratch.table(_verify(_tiles(with_text), forest, depth))
         classes = scratch.table(_classes(nodes, found))
         return scratch.result(
             signed.join(classes, "digest", "left").selectExpr(
@@ -181,135 +183,124 @@ def _shift(depth: int) -> int:
     return _DIGIT_BITS * (_DIGITS - depth)
 
 
-def _tiles(nodes: DataFrame, texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """The nodes that share a branch, with their shingles, once for each tile that needs them.
+def _seats(nodes: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """The nodes that share a branch, once per `leader`, with the `blocks` of its followers.
 
-    A branch is a prefix of the least depth, so it holds all longer ones, and its least node
-    leads it. `trees` has a bit for each tree in which a node follows this leader.
+    A branch is a prefix of the least depth, so it holds all longer ones. It goes to the least
+    leader of its least node, which gathers nearly all branches of a group under one leader.
+    `trees` has a bit for each tree in which a node follows this leader.
     """
     branches = nodes.select("node", "size", F.posexplode("labels").alias("tree", "label"))
     branches = branches.withColumn("branch", F.shiftright("label", _shift(forest.least_depth)))
-    leaders = scratch.table(
+    shared = (
         branches.groupBy("branch")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
+        .agg(F.min("node").alias("least"), F.count("*").alias("nodes"))
         .where("nodes > 1")
     )
-    follows = scratch.table(
-        branches.join(leaders, "branch")
-        .groupBy("node", "size", "leader")
+    direct = scratch.table(
+        branches.join(shared.hint("rebalance"), "branch")
+        .groupBy("node", "size", "least")
         .agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
     )
+    leaders = direct.groupBy("node").min("least").toDF("least", "leader")
+    follows = (
+        direct.join(leaders.hint("rebalance"), "least")
+        .groupBy("node", "size", "leader")
+        .agg(F.bit_or("trees").alias("trees"))
+    )
     weight = f"sum(least(greatest(1, size / {_SHINGLES_PER_NODE}), {forest.block_nodes}))"
     blocks = follows.groupBy("leader").agg(F.expr(f"ceil({weight} / {forest.block_nodes}) blocks"))
-
-    @F.arrow_udf("binary")
-    def shingles_of(column: pa.Array) -> pa.Array:
-        chunks = in_chunks([pa.record_batch({"text": column})])
-        sets = [s for chunk in chunks for s in _shingle_sets(chunk["text"], forest.shingle_words)]
-        return as_binary(np.concatenate(sets), offsets([shingles.nbytes for shingles in sets]))
-
-    members = scratch.table(
-        nodes.join(follows, "node", "left_semi")
-        .select("node", "copies", "labels", "first.key")
-        .join(texts.select("key", "text").dropDuplicates(["key"]), "key")
-        .select("node", "copies", "labels", shingles_of("text").alias("shingles"))
+    return follows.join(blocks.hint("rebalance"), "leader").join(
+        nodes.select("node", "copies", "labels", "first.key"), "node"
     )
-    seats = scratch.table(follows.join(blocks.hint("rebalance"), "leader").drop("size"))
+
+
+def _tiles(seats: DataFrame) -> GroupedData:
+    """One group for each two blocks of a leader, `low` and `high`, and for each block alone."""
     return (
-        members.join(seats, "node")
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+        seats.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("key", "size", "blocks", "other")
+        .groupBy("leader", "low", "high")
     )
 
 
-def _search(tiles: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """Shorten the prefix until the recall is reached. Each pass verifies only new pairs."""
-    passes, histogram = [], np.zeros(_BINS + 1)
-    depth, done = _DIGITS, _DIGITS + 1
-    while depth < done:
-        found = scratch.table(_verify_tiles(tiles, forest, depth, done))
-        passes.append(found)
-        bins = found.select(F.posexplode("histogram")).groupBy("pos").sum("col")
-        for percent, links in bins.collect():
-            histogram[percent] += links
-        depth, done = forest.depth_for(histogram, depth), depth
-    return reduce(DataFrame.union, passes)
+def _shorten(tiles: GroupedData, forest: Forest) -> int:
+    """Shorten the prefix until the recall is reached, judging similarity by equal digits."""
 
+    def estimate(tile: pa.Table) -> pa.Table:
+        labels, histogram = _labels(tile), np.zeros(_BINS + 1, np.int64)
+        for left, right in _candidates(tile, forest, depth):
+            differ, digit = labels[left] ^ labels[right], (1 << _DIGIT_BITS) - 1
+            equal = sum((differ >> _shift(n + 1) & digit == 0).sum(axis=1) for n in range(_DIGITS))
+            histogram += np.bincount(equal * _BINS // (forest.trees * _DIGITS), None, _BINS + 1)
+        percents = np.flatnonzero(histogram)
+        return pa.table({"percent": percents, "pairs": histogram[percents]})
 
-def _verify_tiles(tiles: DataFrame, forest: Forest, depth: int, done: int) -> DataFrame:
-    """Per tile and linked `node`: the rows linked to it, and the `root` of its class there.
+    depth = _DIGITS
+    while depth > forest.least_depth:
+        met, links = tiles.applyInArrow(estimate, "percent long, pairs long"), np.zeros(_BINS + 1)
+        for percent, pairs in met.groupBy("percent").sum("pairs").collect():
+            links[percent] = pairs if percent >= forest.threshold * _BINS else 0
+        if (shorter := forest.depth_for(links, depth)) == depth:
+            break
+        depth = shorter
+    return depth
 
-    The first row of a tile also has the `histogram` of its links' similarities.
-    """
+
+def _verify(tiles: GroupedData, forest: Forest, depth: int) -> DataFrame:
+    """Per tile and linked `node`: the rows linked to it, and the `root` of its class there."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        block = tile["block"].to_numpy()
-        rows, columns = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low", "high"))
-        left, right = _candidates(tile, rows, columns, forest, depth, done)
-        similarity = _jaccard(tile["shingles"].combine_chunks(), left, right)
-        linked = similarity >= forest.threshold
-        left, right = left[linked], right[linked]
+        left, right = np.hstack([np.empty((2, 0), np.int64), *_candidates(tile, forest, depth)])
+        if len(left):
+            chunks = in_chunks(tile.select(["text"]).to_batches())
+            sets = [s for c in chunks for s in _shingle_sets(c["text"], forest.shingle_words)]
+            linked = _jaccard(sets, left, right) >= forest.threshold
+            left, right = left[linked], right[linked]
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(np.append(left, right), copies[np.append(right, left)])
-        classes = contract(pa.table({"source": left, "target": right}))
-        histogram = np.bincount((similarity[linked] * _BINS).astype(int))
-        bounds = np.minimum(np.arange(len(classes["node"]) + 1), 1) * len(histogram)
-        return pa.table(
-            {
-                "node": node[classes["node"]],
-                "root": node[classes["root"]],
-                "links": links[classes["node"]].astype(np.int64),
-                "histogram": as_lists(histogram, bounds),
-            }
-        )
+        links = np.bincount(np.append(left, right), copies[np.append(right, left)]).astype(np.int64)
+        member, root = contract(pa.table({"source": left, "target": right})).values()
+        return pa.table({"node": node[member], "root": node[root], "links": links[member]})
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(
-        verify, "node long, root long, links long, histogram array<long>"
-    )
+    return tiles.applyInArrow(verify, "node long, root long, links long")
+
+
+def _labels(tile: pa.Table) -> np.ndarray:
+    return tile["labels"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1)
 
 
-def _candidates(
-    tile: pa.Table, rows: np.ndarray, columns: np.ndarray, forest: Forest, depth: int, done: int
-) -> np.ndarray:
-    """The pairs of a tile whose longest shared prefix has `depth` digits or more, but not `done`.
+def _candidates(tile: pa.Table, forest: Forest, depth: int) -> Iterator[np.ndarray]:
+    """The pairs of a tile's rows that share a prefix of `depth` digits, a few rows at a time.
 
     A pair may meet under several leaders. It belongs to that of its first shared branch.
     """
-    labels = tile["labels"].combine_chunks().flatten().to_numpy().reshape(-1, forest.trees)
+    labels, block = _labels(tile), tile["block"].to_numpy()
+    rows, columns = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low", "high"))
     follows = tile["trees"].to_numpy()[:, None] >> np.arange(forest.trees) & 1 == 1
     prefixes = labels >> _shift(depth)
     leaves = np.argsort(prefixes[columns], axis=None)
     trie, leaves = prefixes[columns].ravel()[leaves], columns[leaves // forest.trees]
-    is_diagonal = tile["low"][0] == tile["high"][0]
-    pairs = [np.empty((2, 0), np.int64)]
-    for some in np.array_split(rows, math.ceil(len(rows) / _ROWS_PER_SEARCH) or 1):
+    for start in range(0, len(rows), _ROWS_PER_SEARCH):
+        some = rows[start : start + _ROWS_PER_SEARCH]
         low, high = (trie.searchsorted(prefixes[some].ravel(), side) for side in ("left", "right"))
         meets = np.zeros((len(some), len(labels)), bool)
         meets[owners(offsets(high - low)) // forest.trees, leaves[ranges(low, high - low)]] = True
-        if is_diagonal:
+        if tile["low"][0] == tile["high"][0]:
             meets &= some[:, None] < np.arange(len(labels))
         row, right = np.nonzero(meets)
-        left = some[row]
-        differ = labels[left] ^ labels[right]
-        is_due = follows[left, np.argmax(differ < 1 << _shift(forest.least_depth), axis=1)]
-        if done <= _DIGITS:
-            is_due &= differ.min(axis=1) >= 1 << _shift(done)
-        pairs.append(np.array([left[is_due], right[is_due]]))
-    return np.concatenate(pairs, axis=1)
+        shares = labels[some[row]] ^ labels[right] < 1 << _shift(forest.least_depth)
+        yield np.array([some[row], right])[:, follows[some[row], shares.argmax(axis=1)]]
 
 
-def _jaccard(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of these pairs of sets, by products of their incidence matrices."""
-    if not len(left):
-        return np.empty(0)
-    data, bounds = as_texts(sets)
-    shingles, sizes = np.frombuffer(data, np.uint64), np.diff(bounds) // 8
+    shingles, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
     order = np.argsort(shingles)
     is_first = changes(shingles[order])
     is_shared = ~(is_first & np.append(is_first[1:], True))
-    owner, column = owners(bounds // 8)[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
+    owner, column = owners(offsets(sizes))[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
     in_left, in_right = (np.bincount(side, minlength=len(sizes)) > 0 for side in (left, right))
     common = np.zeros((in_left.sum(), in_right.sum()))
     for start, end in slices(column // _COLUMNS_PER_PRODUCT):
