@@ -8,8 +8,12 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A small session, in a time zone with summer time so that any reliance on it shows."""
+    """A small session, in a time zone with summer time so that any reliance on it shows.
+
+    It refuses cartesian products, also in the plans that a job runs before it returns.
+    """
     settings = {
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/Los_Angeles",
