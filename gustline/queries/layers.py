@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import audits, bronze, cities, gold, silver
+from gustline.operators import audits, bronze, cities, gold, schema_drift, silver
 from gustline.plans import layers
 from gustline.queries import FIRST_ARCHIVED_DAY, RUN_DAY
 from gustline.queries.catalog import SELECTED_IDS_SQL, SELECTED_LINES_SQL
@@ -92,6 +92,11 @@ def scan_bronze_json(spark: SparkSession, folder: str) -> DataFrame:
 SCAN_BRONZE_JSON_SQL = FLATTEN_BRONZE_SQL
 
 
+def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and type of the raw documents by issue date, to notice a change of format."""
+    return schema_drift.field_profile(Inputs(spark, folder).documents())
+
+
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the files that cannot be read as forecasts, and list them with their reason."""
     quarantine = Lake(spark, new_workspace(spark, "lake")).rejected_files
