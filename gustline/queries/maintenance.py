@@ -1,11 +1,13 @@
-"""Jobs beside the daily run: replaying the archive, refreshing incrementally, and compacting."""
+"""Jobs beside the daily run: replaying the archive, refreshing, compacting and merging ids."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.dates import local_time
+from gustline.operators.constraints import widen
 from gustline.plans.history import compact_snapshots
 from gustline.plans.incremental import NewestForecasts, with_actions
+from gustline.plans.merge import MergedStore
 from gustline.plans.replay import replay
 from gustline.queries import EVE_OF_RUN, FIRST_ARCHIVED_DAY, RUN_DAY
 from gustline.queries.layers import (
@@ -80,3 +82,36 @@ UNION_SNAPSHOTS_SQL = f"""
         {MEASURE_COLUMNS_SQL}
     FROM (({HISTORY_WITHOUT_NAN_SQL}) UNION ALL BY NAME ({FLATTEN_BRONZE_SQL}))
 """
+
+
+def merge_city_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Join the forecast histories of cities that are stored under several ids, in new tables."""
+    merged = MergedStore(spark, new_workspace(spark, "merged"))
+    merged.rebuild(*Inputs(spark, folder).store())
+    shown = ("id", "source_city_id", "risk_score", "risk_level", "merged_rows")
+    return widen(merged.forecasts.read().select(*CITY_DAY, *shown))
+
+
+MERGE_CITY_IDS_SQL = """
+    WITH RECURSIVE places AS (
+        SELECT id, trim(lower(strip_accents(city_ascii)), ' ') AS name,
+            radians(lat::DOUBLE) AS north, radians(lng::DOUBLE) AS east
+        FROM stored_cities WHERE abs(lat) <= 90 AND abs(lng) <= 180),
+    matches AS (
+        SELECT a.id AS here, b.id AS there FROM places a JOIN places b USING (name)
+        WHERE sin((a.north - b.north) / 2) ** 2
+            + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ** 2
+            <= sin(5 / 6371 / 2) ** 2),
+    reached AS (
+        SELECT id, id AS here FROM stored_cities
+        UNION SELECT id, there FROM reached JOIN matches USING (here)),
+    runs AS (SELECT city_id AS here, max(run_date) AS last_run FROM stored_forecasts GROUP BY 1),
+    survivors AS (
+        SELECT id AS city_id, first(here ORDER BY last_run DESC NULLS LAST, here) AS survivor
+        FROM reached LEFT JOIN runs USING (here) GROUP BY id)
+    SELECT coalesce(survivor, f.city_id) AS city_id, forecast_date, id, f.city_id AS source_city_id,
+        risk_score::DOUBLE AS risk_score, risk_level, count(*) OVER meeting AS merged_rows
+    FROM stored_forecasts f LEFT JOIN survivors USING (city_id)
+    WINDOW meeting AS (PARTITION BY coalesce(survivor, f.city_id), forecast_date)
+    QUALIFY row_number() OVER (meeting ORDER BY run_date DESC, id DESC) = 1
+"""
