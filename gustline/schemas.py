@@ -85,6 +85,10 @@ SERVICE_REPLIES = struct_of(
 
 ARCHIVE_FILES = struct_of(file_path=STRING, modified_at=TIMESTAMP, body=STRING)
 
+IMPORTED_FILES = struct_of(
+    file_path=STRING, size_bytes=LONG, modified_ns=LONG, body_sha256=STRING, action=STRING
+)
+
 REJECTED_FILES = struct_of(file_path=STRING, modified_at=TIMESTAMP, reason=STRING, body=STRING)
 
 # One row per file and day. A file without days has one row, with its reason and text if bad.

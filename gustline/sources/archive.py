@@ -16,14 +16,21 @@ from gustline.errors import MissingData
 from gustline.shipping import ship_with_tasks
 from gustline.sources.locations import Location
 from gustline.sources.task_files import Address, address_of
-from gustline.sources.workspace import counting_each, materialize
+from gustline.sources.workspace import materialize_counting
 
 ship_with_tasks(__name__)
 
 FILES_PER_TASK = 10_000
 FOLDERS_PER_TASK = 100
 
-_ENTRIES = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64()})
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_ns": pa.int64(),
+    }
+)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -36,48 +43,72 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def read_archive_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Read every `.json` file under `folder`, at any depth, as one row with its whole text.
 
-    `file_path` starts with the folder's own name. Executors list the tree, one level at a time,
-    and read a file only if its `body` is used. Spark's own listing would hold every file on the
-    submitting machine, and pass over empty files and names that start with a dot or underscore.
+    `file_path` starts with the folder's own name. A file is read only if its `body` is used.
     """
-    root = Location(spark, folder)
-    if not root.exists():
-        raise MissingData(f"there is no archive at {folder}")
-    address, cores = address_of(root), spark.sparkContext.defaultParallelism
-    kinds = {"folders": F.col("is_folder"), "files": ~F.col("is_folder")}
-    folders, n_folders, levels, n_files = spark.sql("SELECT '' AS name"), 1, [], 0
-    while n_folders:
-        tasks = max(min(cores, n_folders), n_folders // FOLDERS_PER_TASK)
-        listed = folders.repartition(tasks).mapInArrow(
-            partial(_list_folders, address), from_arrow_schema(_ENTRIES)
-        )
-        listed, counts = counting_each(listed, kinds)
-        levels.append(materialize(listed))
-        folders, n_folders = levels[-1].where("is_folder"), counts()["folders"]
-        n_files += counts()["files"]
-
-    @F.arrow_udf("binary")
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, top = address.open()
-        for names in batches:
-            yield pa.array([_read_file(system, top + name) for name in names.to_pylist()], "binary")
-
-    files = reduce(DataFrame.union, levels).where("NOT is_folder")
-    return files.repartition(max(cores, n_files // FILES_PER_TASK), "name").select(
-        F.concat(F.lit(posixpath.basename(root.absolute())), "name").alias("file_path"),
-        F.timestamp_micros("micros").cast(schemas.TIMESTAMP).alias("modified_at"),
-        read("name").cast("string").alias("body"),
+    tree = Tree(spark, folder)
+    files = tree.files(".json")
+    return tree.with_bodies(files, files.count()).select(
+        F.concat(F.lit(f"{tree.name}/"), "file_path").alias("file_path"), "modified_at", "body"
     )
 
 
-def _list_folders(root: Address, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The folders and documents directly inside each named folder. Names are relative to `root`."""
+class Tree:
+    """A folder tree that executors list, one level at a time, and read.
+
+    Spark's own listing would hold every file on the submitting machine, and pass over empty
+    files and names that start with a dot or underscore.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        root = Location(spark, folder)
+        if not root.exists():
+            raise MissingData(f"there is no archive at {folder}")
+        self.spark = spark
+        self.name = posixpath.basename(root.absolute())
+        self._address = address_of(root)
+        self._cores = spark.sparkContext.defaultParallelism
+
+    def files(self, ending: str = "") -> DataFrame:
+        """The relative `file_path`, `size_bytes` and `modified_ns` of each file with `ending`."""
+        folders, n_folders, levels = self.spark.sql("SELECT '' AS file_path"), 1, []
+        while n_folders:
+            tasks = max(min(self._cores, n_folders), n_folders // FOLDERS_PER_TASK)
+            listed = folders.repartition(tasks).mapInArrow(
+                partial(_list_folders, self._address, ending), from_arrow_schema(_ENTRIES)
+            )
+            level, n_folders = materialize_counting(listed, "is_folder")
+            folders = level.where("is_folder")
+            levels.append(level)
+        return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+    def with_bodies(self, files: DataFrame, n_files: int) -> DataFrame:
+        """Add `modified_at` and `body` to so many listed files. A body keeps any bytes it has."""
+        address = self._address
+
+        @F.arrow_udf("binary")
+        def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            system, top = address.open()
+            for names in batches:
+                bodies = [_read_file(system, f"{top}/{name}") for name in names.to_pylist()]
+                yield pa.array(bodies, "binary")
+
+        modified_at = F.expr("timestamp_micros(modified_ns DIV 1000)").cast(schemas.TIMESTAMP)
+        spread = files.repartition(max(self._cores, n_files // FILES_PER_TASK), F.hash("file_path"))
+        return spread.withColumns(
+            {"modified_at": modified_at, "body": read("file_path").cast("string")}
+        )
+
+
+def _list_folders(
+    root: Address, ending: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The folders and files directly inside each named folder. Names are relative to `root`."""
     system, top = root.open()
-    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+    for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
         entries = [
-            (found.path.removeprefix(top), not found.is_file, (found.mtime_ns or 0) // 1000)
-            for found in system.get_file_info(FileSelector(top + name))
-            if found.type == FileType.Directory or found.is_file and found.path.endswith(".json")
+            (found.path.removeprefix(f"{top}/"), not found.is_file, found.size, found.mtime_ns or 0)
+            for found in system.get_file_info(FileSelector(f"{top}/{name}".rstrip("/")))
+            if found.type == FileType.Directory or found.is_file and found.path.endswith(ending)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
 
@@ -109,25 +140,29 @@ def _write_document(system: FileSystem, root: str, file_path: str, body: str) ->
     path = posixpath.normpath(f"{root}/{file_path}")
     if not path.startswith(f"{root}/"):
         raise ValueError(f"{file_path} would lie outside the exported archive")
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    system.create_dir(folder)
+    draft = f"{root}/.{uuid.uuid4().hex}"
+    system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(draft, compression=None) as stream:
         stream.write(body.encode())
     system.move(draft, path)
 
 
 def export_archive_tree(files: DataFrame, folder: str) -> int:
-    """Write each row as a file under the new `folder`, for tools that want single documents.
-
-    Executors write in parallel. A document gets its name only when it is whole, so a task that
-    is lost leaves no half of one. Returns the number of files.
-    """
+    """`write_documents` into the new `folder`, for tools that want single documents."""
     target = Location(files.sparkSession, folder)
     if target.exists():
         raise FileExistsError(folder)
     (target / "bronze").make_folder()
-    address = address_of(target)
+    return write_documents(files, folder)
+
+
+def write_documents(files: DataFrame, folder: str) -> int:
+    """Write each row as the file at its path under `folder`, and return the number of files.
+
+    Executors write in parallel. A document gets its name only when it is whole, so a task that
+    is lost leaves no half of one.
+    """
+    address = address_of(Location(files.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = address.open()
