@@ -25,6 +25,14 @@ class QuotaExceeded(GustlineError):
     """The weather service refused a request because the quota is used up."""
 
 
+class ReportsFailed(GustlineError):
+    """Some reports of a script failed. The others have been published."""
+
+    def __init__(self, names: list[str]):
+        super().__init__(f"failed reports: {', '.join(names)}")
+        self.names = names
+
+
 class StageFailed(GustlineError):
     """A stage of the daily run failed. Running again resumes at that stage."""
 

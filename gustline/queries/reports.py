@@ -1,9 +1,13 @@
-"""The six standing reports."""
+"""The six standing reports, one by one and as a script of SQL."""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import reports
+from gustline.plans.sql_reports import PublishedReports
 from gustline.sources.inputs import Inputs
+from gustline.sources.workspace import new_workspace
 
 IS_HIGH_SQL = "risk_level IN ('Eleve', 'Critique')"
 IS_SAFE_SQL = "risk_level IN ('Faible', 'Modere')"
@@ -97,3 +101,38 @@ GLOBAL_SUMMARY_SQL = """
         max(precipitation_sum)::DOUBLE AS precipitation_max_globale
     FROM stored_forecasts
 """
+
+
+def run_sql_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the standing reports from their SQL script, and list every cell that was written."""
+    script = resources.files(__package__).joinpath("standing_reports.sql").read_text()
+    published = PublishedReports(spark, new_workspace(spark, "reports"))
+    published.run(script, *Inputs(spark, folder).store())
+    return published.cells()
+
+
+# A template: the cells of the report `name`, whose query is `sql`.
+REPORT_CELLS_SQL = """
+    SELECT '{name}' AS report, row_no, column_name,
+        CASE WHEN cell.kind = 'VARCHAR' THEN cell.shown END AS text_value,
+        CASE WHEN cell.kind = 'DATE' THEN try_cast(cell.shown AS DATE) END AS date_value,
+        CASE WHEN cell.kind NOT IN ('VARCHAR', 'DATE')
+            THEN try_cast(cell.shown AS DOUBLE) END AS number_value
+    FROM (
+        SELECT row_number() OVER () AS row_no,
+            struct_pack(kind := typeof(COLUMNS(*)), shown := COLUMNS(*)::TEXT)
+        FROM ({sql}))
+    UNPIVOT (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))
+"""
+
+RUN_SQL_REPORTS_SQL = " UNION ALL ".join(
+    REPORT_CELLS_SQL.format(name=name, sql=sql)
+    for name, sql in {
+        "hottest_cities": HOTTEST_CITIES_SQL,
+        "wettest_city_days": WETTEST_CITY_DAYS_SQL,
+        "riskiest_cities": RISKIEST_CITIES_SQL,
+        "riskiest_days": RISKIEST_DAYS_SQL,
+        "worst_day_per_city": WORST_DAY_PER_CITY_SQL,
+        "global_summary": GLOBAL_SUMMARY_SQL,
+    }.items()
+)
