@@ -17,15 +17,21 @@ from gustline.model import DEFAULT_MODEL, LEVELS, RiskModel
 from gustline.operators import cities, reports
 from gustline.operators.dashboard import Selection, register_views
 from gustline.operators.fetching import FetchPolicy, InstantClock
+from gustline.operators.identities import SAME_CITY_KM
+from gustline.operators.schema_drift import field_profile
 from gustline.plans import layers, load
+from gustline.plans.backlog import load_backlog
 from gustline.plans.daily import DailyRun
 from gustline.plans.dashboard import Dashboard
 from gustline.plans.incremental import NewestForecasts
+from gustline.plans.merge import MergedStore
 from gustline.plans.replay import replay
+from gustline.plans.sql_reports import PublishedReports
+from gustline.plans.tree_import import import_tree
 from gustline.queries import all_queries
 from gustline.schemas import ARCHIVE_FILES, HISTORY, SERVICE_REPLIES
 from gustline.session import build_session
-from gustline.sources.archive import read_archive
+from gustline.sources.archive import for_all_cores, read_archive
 from gustline.sources.catalog import read_catalog
 from gustline.sources.database import Database
 from gustline.sources.lake import Lake
@@ -93,6 +99,36 @@ def _import(spark: SparkSession, given: Arguments) -> dict:
     return layers.import_archive(lake, read_archive(spark, given.archive)) if given.archive else {}
 
 
+def _sync(spark: SparkSession, given: Arguments) -> dict:
+    """Bring the lake's archive in step with a folder tree, reading new and rewritten files only."""
+    return import_tree(Lake(spark, given.lake), given.tree)
+
+
+def _backlog(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Load many issue dates of uncleaned forecasts, and show what became of each one's rows."""
+    lake, history = Lake(spark, given.lake), spark.read.schema(HISTORY).parquet(given.history)
+    counts = load_backlog(lake, history, given.load_time, given.strict, given.model)
+    return counts.orderBy("issue_date")
+
+
+def _merge(spark: SparkSession, given: Arguments) -> dict:
+    """Copy the stored tables with each city under one id."""
+    merged = MergedStore(spark, given.output)
+    return merged.rebuild(*Lake(spark, given.lake).store(), given.radius_km)
+
+
+def _drift(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Show the fields and types of the archive's documents, the latest to appear first."""
+    fields = field_profile(for_all_cores(Lake(spark, given.lake).bronze.read()))
+    return fields.orderBy(fields.first_seen.desc(), "field_path", "json_type", "issue_date")
+
+
+def _reports(spark: SparkSession, given: Arguments) -> dict:
+    """Run a script of named SQL reports over `forecasts` and `cities`, and publish each result."""
+    script = Path(given.script).read_text()
+    return PublishedReports(spark, given.output).run(script, *Lake(spark, given.lake).store())
+
+
 def _publish(spark: SparkSession, given: Arguments) -> dict:
     """Upsert the lake's selected cities and gold layer into a SQL database."""
     lake, database = Lake(spark, given.lake), Database(spark, given.jdbc_url, given.properties)
@@ -205,6 +241,20 @@ def _parser() -> argparse.ArgumentParser:
     option("--cities", help="Parquet table, which stays where it is")
     option("--forecasts", help="Parquet table, which stays where it is")
 
+    option = command(_sync, lake)
+    option("--tree", required=True, help="the folder that holds `bronze`")
+
+    option = command(_backlog, lake, loading, scoring, showing)
+    option("--history", required=True, help="Parquet table with a row per fetch and day")
+
+    option = command(_merge, lake)
+    option("--output", required=True)
+    option("--radius-km", type=float, default=SAME_CITY_KM, help="how near namesakes must lie")
+
+    option = command(_reports, lake)
+    option("--script", required=True, help="SQL file; a line '-- name: ...' starts each report")
+    option("--output", required=True)
+
     option = command(_publish, lake, loading)
     option("--jdbc-url", required=True)
 
@@ -228,6 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--buckets", type=int, default=BUCKETS, help="parts per day; fixed by the first run")
     option("--every", help="an interval such as '5 minutes', to keep running")
 
+    command(_drift, lake, showing)
     command(_refresh, lake, scoring)("--output", required=True)
     command(_report, lake, showing)("name", choices=sorted(REPORTS))
     command(_sql, lake, showing)("statement")
