@@ -7,6 +7,7 @@ import pytest
 
 from gustline.llm.lines import remove_similar_lines
 from tests.llm.texts import CLASHING, documents, edited, odd_rows, prose, unordered, words_of
+from tests.plans import broadcasts, record_steps
 
 
 def brute_force(rows, threshold):
@@ -53,5 +54,12 @@ def test_the_threshold_counts_and_a_removed_line_still_removes_others(spark):
     assert unordered(remove_similar_lines(docs).collect()) == unordered(expected)
 
 
+def test_the_postings_of_all_lines_are_not_broadcast(spark, monkeypatch):
+    steps = record_steps(monkeypatch)
+    remove_similar_lines(documents(spark, [(1, "a b c d"), (2, "a b c d e")]))
+    assert any("posexplode(prefix" in step for step in steps)
+    assert not any("posexplode(prefix" in part for part in broadcasts(steps))
+
+
 def test_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []

@@ -7,6 +7,7 @@ import pytest
 
 from gustline.llm.near_duplicates import Forest, drop_near_duplicates, similarity_classes
 from tests.llm.texts import CLASHING, documents, edited, odd_rows, prose, unordered, words_of
+from tests.plans import broadcasts, plan_of, record_steps
 
 
 def brute_force(rows):
@@ -53,6 +54,15 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(kept) == [(*row, *CLASHING) for row in [(2, text), (4, None), (5, "")]]
 
 
+def test_neither_the_forest_nor_the_list_of_kept_rows_is_broadcast(spark, monkeypatch):
+    steps = record_steps(monkeypatch)
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1, 50)), (2, prose(1, 51))]))
+    assert any("posexplode(labels" in step for step in steps)
+    assert not any("posexplode(labels" in part for part in broadcasts(steps))
+    assert not [*broadcasts([plan_of(kept)])]
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_the_prefix_is_shortened_only_as_far_as_the_links_demand():
     forest, close, borderline = Forest(), np.zeros(101), np.zeros(101)
     close[97] = borderline[80] = 10_000
