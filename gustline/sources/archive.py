@@ -1,12 +1,14 @@
 """The bronze archive in its two forms: a folder tree of JSON documents, or a table of them."""
 
+import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +24,7 @@ ship_with_tasks(__name__)
 
 FILES_PER_TASK = 10_000
 FOLDERS_PER_TASK = 100
+ENTRIES_PER_PAGE = 2_000
 
 _ENTRIES = pa.schema(
     {
@@ -104,15 +107,29 @@ def _list_folders(
 ) -> Iterator[pa.RecordBatch]:
     """The folders and files directly inside each named folder. Names are relative to `root`."""
     system, top = root.open()
-    for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+    names = (name for batch in batches for name in batch["file_path"].to_pylist())
+    for page in (page for name in names for page in _pages(system, f"{top}/{name}".rstrip("/"))):
         entries = [
             (found.path.removeprefix(f"{top}/"), not found.is_file, found.size, found.mtime_ns or 0)
-            for found in system.get_file_info(FileSelector(f"{top}/{name}".rstrip("/")))
+            for found in page
             if found.type == FileType.Directory or found.is_file and found.path.endswith(ending)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
 
 
+def _pages(system: FileSystem, folder: str) -> Iterator[Sequence[FileInfo]]:
+    """A folder's entries, a few at a time, since one folder can hold millions.
+
+    PyArrow lists a folder only as a whole, so a mounted one is walked by the operating system.
+    """
+    if isinstance(system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for page in batched(entries, ENTRIES_PER_PAGE):
+                yield system.get_file_info([entry.path for entry in page])
+    else:
+        yield from batched(system.get_file_info(FileSelector(folder)), ENTRIES_PER_PAGE)
+
+
 def _read_file(system: FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.readall()

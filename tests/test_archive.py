@@ -2,17 +2,20 @@ import json
 import math
 import random
 import re
+import tracemalloc
 from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from gustline.errors import MissingData
 from gustline.operators import bronze
 from gustline.schemas import ARCHIVE_FILES, MEASURES, WHOLE_MEASURES
-from gustline.sources.archive import export_archive_tree, read_archive
+from gustline.sources.archive import _list_folders, export_archive_tree, read_archive
 from gustline.sources.inputs import Inputs
+from gustline.sources.task_files import Address
 from tests.rows import day, document, file, frame, values
 
 GOOD = document()
@@ -224,3 +227,26 @@ def test_export_stays_inside_a_new_folder(spark, tmp_path):
 def test_absent_archive_is_an_error(spark, tmp_path):
     with pytest.raises(MissingData):
         read_archive(spark, str(tmp_path / "bronze"))
+
+
+def listing_peak(folder, n_files):
+    """The most memory that it takes to list a folder of so many files, each of them once."""
+    unseen = {f"{n}.json" for n in range(n_files)}
+    folder.mkdir()
+    for name in unseen:
+        (folder / name).touch()
+    top = [pa.record_batch({"file_path": [""]})]
+    tracemalloc.start()
+    try:
+        for batch in _list_folders(Address(folder.as_uri()), ".json", top):
+            for name in batch["file_path"].to_pylist():
+                unseen.remove(name)
+        assert not unseen
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_listing_a_fuller_folder_takes_no_more_memory(tmp_path):
+    few, many = (listing_peak(tmp_path / str(n), n) for n in (5_000, 20_001))
+    assert many < 1.5 * few
