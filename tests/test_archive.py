@@ -250,3 +250,15 @@ def listing_peak(folder, n_files):
 def test_listing_a_fuller_folder_takes_no_more_memory(tmp_path):
     few, many = (listing_peak(tmp_path / str(n), n) for n in (5_000, 20_001))
     assert many < 1.5 * few
+
+
+def test_a_scan_finds_the_documents_on_all_pages_of_a_folder(spark, tmp_path):
+    names = [f"{n}.json" for n in range(2_500)]
+    for name in (*names, "notes.txt"):
+        (tmp_path / name).write_text(name)
+    (tmp_path / "linked.json").symlink_to(tmp_path / "notes.txt")
+    (tmp_path / "dangling.json").symlink_to(tmp_path / "absent")
+    top = [pa.record_batch({"file_path": [""]})]
+    pages = _list_folders(Address(tmp_path.as_uri()), ".json", top)
+    assert max(page.num_rows for page in pages) < len(names)
+    assert values(read_archive(spark, str(tmp_path)), "body") == sorted([*names, "notes.txt"])
