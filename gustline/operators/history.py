@@ -149,18 +149,21 @@ def scored_fetches(history: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Data
     return scored.select(*CITY_DAY, "fetch_id", "fetched_at", "risk_score", "high")
 
 
-def risk_alerts(scored: DataFrame) -> DataFrame:
+def risk_alerts(scored: DataFrame, long_series: int = 100_000) -> DataFrame:
     """The fetches at which a city-day turned risky ('raised') or calm again ('cleared').
 
     `scored` holds every distinct row of `scored_fetches`, so a much-fetched city-day can be of
-    any size. Its series is therefore cut into minutes. Most rows find their predecessor within
-    the minute; only each minute's first row goes on to meet the last state of the minute before.
+    any size. A series of more than `long_series` rows is therefore cut into minutes, and each
+    minute's first row goes on to meet the last state of the minute before. Only the keys of such
+    series are broadcast. All others are settled in one piece, and only their alerts go on.
     """
+    lengths = scored.groupBy(*CITY_DAY).agg((F.count("*") > long_series).alias("is_long"))
+    marked = scored.join(F.broadcast(lengths.where("is_long")), [*CITY_DAY], "left")
     minute = Window.partitionBy(*CITY_DAY, "minute").orderBy(*FETCH_ORDER)
     whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = scored.withColumn("minute", period_start("fetched_at", 1)).withColumns(
-        {"was_high": F.lag("high").over(minute), "ends_high": F.last("high").over(whole_minute)}
-    )
+    was_high = F.coalesce(F.lag("high").over(minute), F.when(F.isnull("is_long"), False))
+    cut = marked.withColumn("minute", F.when(F.col("is_long"), period_start("fetched_at", 1)))
+    rows = cut.withColumns({"was_high": was_high, "ends_high": F.last("high").over(whole_minute)})
     apart_unless_first = F.expr("IF(was_high IS NULL, NULL, minute)")
     first_rows = Window.partitionBy(*CITY_DAY, apart_unless_first).orderBy("minute")
     carried = F.lag("ends_high", 1, False).over(first_rows)

@@ -1,6 +1,8 @@
 """Feed stored tables through a stream job, to fill its tables or to rehearse a restart."""
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ class Feed:
     """A table cut into deliveries, which land one by one in a folder that is streamed.
 
     The rows are unchanged and come in `order`. By default that is the stored order of a Parquet
-    table, file by file, so late rows and repeats come as they did.
+    table, file by file, so late rows and repeats come as they did. Only another order is sorted.
     """
 
     def __init__(
@@ -32,11 +34,15 @@ class Feed:
         self._waiting = Location(spark, path) / "waiting"
         self._landing = Location(spark, path) / "landing"
 
-        keys = {f"order_{rank}": F.col(name) for rank, name in enumerate(order)}
-        numbered = number_rows(table.withColumns(keys), list(keys), "place")
-        delivery = F.expr(f"(place - 1) * {deliveries} DIV {max(numbered.count(), 1)}")
-        numbered = numbered.select(*table.columns, delivery.alias("delivery"))
-        numbered.write.partitionBy("delivery").parquet(self._waiting.path)
+        if tuple(order) == STORED_ORDER:
+            for number, rows in _stored_stretches(table, deliveries):
+                rows.write.parquet((self._waiting / f"delivery={number}").path)
+        else:
+            keys = {f"order_{rank}": F.col(name) for rank, name in enumerate(order)}
+            numbered = number_rows(table.withColumns(keys), list(keys), "place")
+            delivery = F.expr(f"(place - 1) * {deliveries} DIV {max(numbered.count(), 1)}")
+            numbered = numbered.select(*table.columns, delivery.alias("delivery"))
+            numbered.write.partitionBy("delivery").parquet(self._waiting.path)
         self._landing.make_folder()
         self.stream = read_landing(spark, self._landing.path, table.schema)
 
@@ -47,6 +53,29 @@ class Feed:
             delivery.move_to(self._landing / str(number))
 
 
+def _stored_stretches(table: DataFrame, count: int) -> Iterator[tuple[int, DataFrame]]:
+    """A Parquet table as `count` numbered stretches of equal length, without the empty ones.
+
+    The lengths of its files tell in which file and row each stretch begins and ends.
+    """
+    file, row = map(F.col, STORED_ORDER)
+    places = table.select(file.alias("file"), row.alias("row"))
+    files = sorted(places.groupBy("file").agg(F.max("row") + 1).collect())
+    *starts, total = accumulate((length for _, length in files), initial=0)
+
+    def locate(place: int) -> tuple[str, int]:
+        index = bisect_right(starts, place) - 1
+        return files[index].file, place - starts[index]
+
+    bounds = (-(-number * total // count) for number in range(count + 1))
+    for number, (start, stop) in enumerate(pairwise(bounds)):
+        if start < stop:
+            (first_file, first_row), (last_file, last_row) = locate(start), locate(stop - 1)
+            begun = (file > first_file) | (row >= first_row)
+            unfinished = (file < last_file) | (row <= last_row)
+            yield number, table.where(file.between(first_file, last_file) & begun & unfinished)
+
+
 def backfill(job: StreamJob, feeds: Sequence[Feed]) -> DataFrame:
     """Run `job` over all deliveries, one batch each, and return its result.
 

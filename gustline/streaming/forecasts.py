@@ -122,7 +122,6 @@ def risk_alerts(
         events=DailyTable(spark, f"{path}/scored", SCORED_FETCHES, "forecast_date", by_city),
         table=DailyTable(spark, f"{path}/alerts", ALERTS, "forecast_date", by_city),
         event_key=FETCHED_DAY,
-        group_key=CITY_DAY,
         derive=history.risk_alerts,
     )
     scored = history.scored_fetches(forecasts, model)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gustline.operators.keyed import attach
 from gustline.sources.tables import DailyTable
 
 # The buckets per day. A late row costs one of them, so raise this until one holds under a gigabyte.
@@ -59,24 +58,19 @@ class StreamJob:
 class GroupedResult:
     """A result whose groups are each derived from all their events, whenever those arrive.
 
-    A batch adds its new events to the log. Only the groups that it touches are derived again,
-    and they replace their earlier rows, so a late event can also withdraw a row. Both tables
-    must have the same days and buckets.
+    A batch adds its new events to the log. Only the buckets that it touches are derived again,
+    and they replace their earlier rows, so a late event can also withdraw a row. Picking single
+    groups out of those buckets would cost one more shuffle of their events. Both tables must
+    have the same days and buckets, and a group's events and rows must all lie in one of them.
     """
 
     events: DailyTable
     table: DailyTable
     event_key: Sequence[str]
-    group_key: Sequence[str]
     derive: Callable[[DataFrame], DataFrame]
 
     def absorb(self, batch: DataFrame) -> None:
         parts = self.events.parts_of(batch)
-        touched = batch.select(*self.group_key).distinct()
         self.events.append_new(batch, self.event_key, parts)
-        fresh = self.derive(attach(self.events.read(parts), touched, self.group_key, "left_semi"))
-
-        def replace_groups(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return attach(stored, touched, self.group_key, "left_anti").unionByName(new)
-
-        self.table.merge(fresh, replace_groups, parts)
+        if parts:
+            self.table.replace_days(self.derive(self.events.read(parts)), also=parts)

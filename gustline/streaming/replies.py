@@ -61,7 +61,6 @@ def fetch_monitor(replies: DataFrame, path: str, buckets: int = BUCKETS) -> Stre
         events=DailyTable(spark, f"{path}/requests", REQUESTS, "day", by_period),
         table=DailyTable(spark, f"{path}/periods", PERIODS, "day", by_period),
         event_key=["reply_id"],
-        group_key=["window_start"],
         derive=lambda requests: service_health.period_totals(requests).withColumn(
             "day", F.to_date("window_start")
         ),
@@ -80,7 +79,6 @@ def retry_sessions(replies: DataFrame, path: str, buckets: int = BUCKETS) -> Str
         events=DailyTable(spark, f"{path}/requests", REQUESTS, "day", by_city),
         table=DailyTable(spark, f"{path}/sessions", SESSIONS, "day", by_city),
         event_key=["reply_id"],
-        group_key=["city_id", "day"],
         derive=service_health.daily_sessions,
     )
 
@@ -103,7 +101,6 @@ def archive_reconciliation(
         events=DailyTable(spark, f"{path}/events", ARCHIVE_EVENTS, "issue_date", by_city),
         table=DailyTable(spark, f"{path}/reconciled", RECONCILED, "issue_date", by_city),
         event_key=["is_file", "name"],
-        group_key=["city_id", "issue_date"],
         derive=service_health.reconcile,
     )
     events = service_health.answer_events(replies).unionByName(service_health.file_events(files))

@@ -9,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gustline import cli
+from gustline.operators import history
 from gustline.plans.incremental import NewestForecasts
 from gustline.schemas import ARCHIVE_FILES, CITIES, HISTORY, SERVICE_REPLIES
+from gustline.sources import workspace
 from gustline.sources.lake import Lake
 from gustline.streaming import forecasts, replies
 from gustline.streaming.backfill import Feed
 from gustline.streaming.jobs import read_landing
+from tests.plans import plan_of
 from tests.rows import NOON, TODAY, city, day, document, fetched, file, frame, reply, table, values
 
 
@@ -108,6 +111,53 @@ def test_a_feed_keeps_the_order_of_several_files(spark, tmp_path):
         assert values(landed, "fetch_id") == [2 * number, 2 * number + 1]
 
 
+@pytest.mark.parametrize("lengths", [(1, 0, 7, 2), (2,), (0,)])
+def test_a_feed_in_stored_order_writes_only_its_deliveries(spark, tmp_path, monkeypatch, lengths):
+    stored, total = Landing(spark, tmp_path / "stored 100% é", HISTORY), 0
+    for length in lengths:
+        stored.add(*(fetched(total + n, 1, 0, 0) for n in range(length)))
+        total += length
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/scratch")
+    feed = Feed(spark.read.parquet(str(stored.folder)), f"{tmp_path}/feed")
+    assert not (tmp_path / "scratch").exists()
+    for number in range(3):
+        feed.land(number)
+        files = (tmp_path / "feed" / "landing").glob(f"{number}/*.parquet")
+        landed = [row for path in files for row in pq.read_table(path).to_pylist()]
+        assert all([*row] == HISTORY.names for row in landed)
+        expected = [n for n in range(total) if n * 3 // total == number]
+        assert sorted(row["fetch_id"] for row in landed) == expected
+
+
+@pytest.mark.parametrize("long_series", [0, 5, 100])
+def test_alerts_do_not_depend_on_which_series_are_cut_into_minutes(spark, long_series):
+    series = {1: "-++-+++++--+", 2: "++-", 3: "--", None: "+-++++-"}
+    rows, expected = [], set()
+    for city_id, levels in series.items():
+        for n, (before, level) in enumerate(zip(f"-{levels}", levels)):
+            rows.append((city_id, TODAY, n, NOON + timedelta(seconds=25 * n), 1.0, level == "+"))
+            if level != before:
+                expected.add((city_id, n, "raised" if level == "+" else "cleared"))
+    alerts = history.risk_alerts(spark.createDataFrame(rows, forecasts.SCORED_FETCHES), long_series)
+    found = alerts.select("city_id", "fetch_id", "alert").collect()
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_logged_events_are_not_joined_before_alerts_are_derived(spark, tmp_path, monkeypatch):
+    plans, derive = [], history.risk_alerts
+
+    def recorded(events):
+        plans.append(plan_of(events))
+        return derive(events)
+
+    monkeypatch.setattr(history, "risk_alerts", recorded)
+    landing = Landing(spark, tmp_path / "in", HISTORY)
+    landing.add(fetched(1, 1, 0, 0, wind_gusts_10m_max=90.0))
+    job = forecasts.risk_alerts(landing.stream, str(tmp_path))
+    assert values(catch_up(job), "alert") == ["raised"]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_late_reply_joins_two_bursts_across_midnight(spark, tmp_path):
     def at(seconds, answer):
         return reply(seconds, 1, answer, requested_at=NOON + timedelta(hours=12, seconds=seconds))
