@@ -61,5 +61,25 @@ def test_the_postings_of_all_lines_are_not_broadcast(spark, monkeypatch):
     assert not any("posexplode(prefix" in part for part in broadcasts(steps))
 
 
+def test_copies_are_settled_in_the_step_that_describes_the_lines(spark, monkeypatch):
+    steps = record_steps(monkeypatch)
+    remove_similar_lines(documents(spark, [(1, "a b c d"), (2, "a b c d e")]))
+    assert "posexplode(split(" in steps[0] and "Exchange hashpartitioning(digest" in steps[0]
+    assert not any("digest" in step for step in steps[1:])
+
+
+def test_matches_at_the_threshold_between_sets_with_bitmaps_of_any_widths(spark):
+    lines = []
+    for size in (52, 60, 64, 128, 156, 160, 400):
+        for extra in (size // 4, size // 4 + 1):
+            words = [f"w{size}-{extra}-{n}" for n in range(size + extra)]
+            lines += ["\t".join(words[:size]), " \v", " ".join(words)]
+    for ordered in (lines, lines[::-1]):
+        rows = [(1, "\n".join(ordered))]
+        found = remove_similar_lines(documents(spark, rows)).first()
+        assert len(found.removed_lines) == 7
+        assert [(1, found.text, found.n_lines, found.removed_lines)] == brute_force(rows, 0.8)
+
+
 def test_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
