@@ -3,7 +3,7 @@
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched
 
@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 FILES_PER_TASK = 10_000
 FOLDERS_PER_TASK = 100
 ENTRIES_PER_PAGE = 2_000
+BYTES_PER_BATCH = 1 << 19
 
 _ENTRIES = pa.schema(
     {
@@ -92,8 +93,7 @@ class Tree:
         def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             system, top = address.open()
             for names in batches:
-                bodies = [_read_file(system, f"{top}/{name}") for name in names.to_pylist()]
-                yield pa.array(bodies, "binary")
+                yield from _read_files(system, (f"{top}/{name.as_py()}" for name in names))
 
         modified_at = F.expr("timestamp_micros(modified_ns DIV 1000)").cast(schemas.TIMESTAMP)
         spread = files.repartition(max(self._cores, n_files // FILES_PER_TASK), F.hash("file_path"))
@@ -130,6 +130,19 @@ def _pages(system: FileSystem, folder: str) -> Iterator[Sequence[FileInfo]]:
         yield from batched(system.get_file_info(FileSelector(folder)), ENTRIES_PER_PAGE)
 
 
+def _read_files(system: FileSystem, paths: Iterable[str]) -> Iterator[pa.Array]:
+    """The whole bytes of each file, in batches that close once they hold `BYTES_PER_BATCH`."""
+    bodies, size = [], 0
+    for path in paths:
+        bodies.append(_read_file(system, path))
+        size += len(bodies[-1])
+        if size >= BYTES_PER_BATCH:
+            yield pa.array(bodies, "binary")
+            bodies, size = [], 0
+    if bodies:
+        yield pa.array(bodies, "binary")
+
+
 def _read_file(system: FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.readall()
@@ -184,8 +197,8 @@ def write_documents(files: DataFrame, folder: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = address.open()
         for batch in batches:
-            for row in batch.to_pylist():
-                _write_document(system, root, **row)
+            for file_path, body in zip(batch["file_path"], batch["body"]):
+                _write_document(system, root, file_path.as_py(), body.as_py())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = for_all_cores(files.select("file_path", "body")).mapInArrow(write, "files long")

@@ -13,7 +13,7 @@ import pytest
 from gustline.errors import MissingData
 from gustline.operators import bronze
 from gustline.schemas import ARCHIVE_FILES, MEASURES, WHOLE_MEASURES
-from gustline.sources.archive import _list_folders, export_archive_tree, read_archive
+from gustline.sources.archive import _list_folders, _read_files, export_archive_tree, read_archive
 from gustline.sources.inputs import Inputs
 from gustline.sources.task_files import Address
 from tests.rows import day, document, file, frame, values
@@ -262,3 +262,32 @@ def test_a_scan_finds_the_documents_on_all_pages_of_a_folder(spark, tmp_path):
     pages = _list_folders(Address(tmp_path.as_uri()), ".json", top)
     assert max(page.num_rows for page in pages) < len(names)
     assert values(read_archive(spark, str(tmp_path)), "body") == sorted([*names, "notes.txt"])
+
+
+def reading_peak(folder, n_files):
+    """The most memory that it takes to read so many files of 50,000 bytes."""
+    folder.mkdir()
+    for n in range(n_files):
+        (folder / str(n)).write_bytes(bytes(50_000))
+    system, top = Address(folder.as_uri()).open()
+    tracemalloc.start()
+    try:
+        batches = _read_files(system, (f"{top}/{n}" for n in range(n_files)))
+        assert sum(map(len, batches)) == n_files
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_reading_more_files_takes_no_more_memory(tmp_path):
+    few, many = (reading_peak(tmp_path / str(n), n) for n in (30, 301))
+    assert many < min(1.5 * few, 2_000_000)
+
+
+def test_each_body_stays_whole_and_with_its_name_across_batches(spark, tmp_path):
+    sizes = [0, 2_000_000, *[150_000] * 20, 1]
+    bodies = {f"{n}.json": chr(97 + n) * size for n, size in enumerate(sizes)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    found = read_archive(spark, str(tmp_path)).collect()
+    assert sorted((Path(row.file_path).name, row.body) for row in found) == sorted(bodies.items())
