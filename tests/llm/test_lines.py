@@ -83,3 +83,10 @@ def test_matches_at_the_threshold_between_sets_with_bitmaps_of_any_widths(spark)
 
 def test_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
+
+
+def test_no_plan_spells_out_the_word_counts(spark, monkeypatch):
+    steps = record_steps(monkeypatch)
+    remove_similar_lines(documents(spark, [(1, "a b c d"), (2, "a b c d e")]))
+    assert max(map(len, steps)) < 100_000
+    assert not any(" AS levels" in step for step in steps)

@@ -108,3 +108,19 @@ def test_without_two_kinds_of_label_nothing_is_learned(spark, labelled):
     nothing = documents(spark, [])
     assert apply_rules(nothing, rules).collect() == []
     assert grade_documents(nothing, model, min_grade=1).collect() == []
+
+
+def test_the_features_of_the_sample_stay_on_the_executors(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 300) + " spam" * (n % 2)) for n in range(200)])
+    ratings = docs.selectExpr("doc_id", "1 - doc_id % 2 AS grade")
+    fetched, fetch = [], type(docs).toArrow
+
+    def recorded(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    model = fit_quality_model(docs, ratings)
+    assert sum(table.nbytes for table in fetched) < 200 * 20
+    kept = drop_low_quality(docs, model, min_grade=1).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 200, 2))
