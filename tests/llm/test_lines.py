@@ -4,10 +4,14 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from gustline.llm.lines import remove_similar_lines
+from gustline.llm.corpus import keyed_texts
+from gustline.llm.lines import _may_be_among, _read_lines, remove_similar_lines
+from gustline.sources.workspace import materialize
 from tests.llm.texts import CLASHING, documents, edited, odd_rows, prose, unordered, words_of
-from tests.plans import broadcasts, record_steps
+from tests.plans import broadcasts, plan_of, record_steps
+from tests.sessions import settings
 
 
 def brute_force(rows, threshold):
@@ -90,3 +94,16 @@ def test_no_plan_spells_out_the_word_counts(spark, monkeypatch):
     remove_similar_lines(documents(spark, [(1, "a b c d"), (2, "a b c d e")]))
     assert max(map(len, steps)) < 100_000
     assert not any(" AS levels" in step for step in steps)
+
+
+def test_only_texts_with_a_wanted_line_are_shuffled_to_read_it(spark):
+    rows = [(n, f"title\nline {n}") for n in range(300)]
+    texts = materialize(keyed_texts(documents(spark, rows)))
+    wanted = texts.where("doc_id % 3 = 0")
+    places = wanted.select(F.col("doc_id").alias("id"), F.expr("struct(key, 1 AS number) AS place"))
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        lines = _read_lines(places, texts)
+        before_shuffle = plan_of(lines).split("Exchange")[1]
+        assert "Subquery" in before_shuffle and "text#" in before_shuffle
+        assert sorted(lines.collect()) == [(n, f"line {n}") for n in range(0, 300, 3)]
+    assert texts.where(_may_be_among(wanted)).count() == 100
