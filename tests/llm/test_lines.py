@@ -107,3 +107,33 @@ def test_only_texts_with_a_wanted_line_are_shuffled_to_read_it(spark):
         assert "Subquery" in before_shuffle and "text#" in before_shuffle
         assert sorted(lines.collect()) == [(n, f"line {n}") for n in range(0, 300, 3)]
     assert texts.where(_may_be_among(wanted)).count() == 100
+
+
+def test_postings_carry_no_wider_a_bitmap_than_their_size_needs(spark, monkeypatch):
+    steps = record_steps(monkeypatch)
+    remove_similar_lines(documents(spark, [(1, "a b c d"), (2, "a b c d e")]))
+    joins = [line for line in steps[1].splitlines() if "SortMergeJoin [word" in line]
+    widths = [sum(f"bits{end}#" in join for end in ("", "_x", "_y", "_xy")) for join in joins]
+    assert widths == [1, 2, 4]
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_no_match_is_lost_at_the_edge_of_a_band_of_sizes(spark, threshold):
+    p, q = Fraction(str(threshold)).as_integer_ratio()
+    lines = []
+    for size in range(1, 200):
+        fitting = size * (q - p) // p
+        for extra in (fitting, fitting + 1):
+            words = [f"w{size}-{extra}-{n}" for n in range(size + extra)]
+            own = extra * (size % 3) // 2
+            lines += [" ".join(words[: size + own]), f" {'  '.join(words[own:])} "]
+    rows = [(1, "\n".join(lines))]
+    found = remove_similar_lines(documents(spark, rows), threshold).first()
+    assert found.removed_lines == list(range(1, len(lines), 4))
+
+
+def test_lines_of_common_words_only_still_match(spark):
+    common = "a b c d e f g h "
+    rows = [(1, common * 5000), (2, "a b c d e f g\na b c\nb c a\na b c d e f g h rare")]
+    found = remove_similar_lines(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.removed_lines) for row in found) == [(1, []), (2, [0, 2, 3])]
