@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.llm.corpus import keyed_texts
-from gustline.llm.lines import _may_be_among, _read_lines, remove_similar_lines
+from gustline.llm.lines import (
+    _describe_lines,
+    _hashed_lines,
+    _may_be_among,
+    _rarity,
+    _read_lines,
+    remove_similar_lines,
+)
 from gustline.sources.workspace import materialize
 from tests.llm.texts import CLASHING, documents, edited, odd_rows, prose, unordered, words_of
 from tests.plans import broadcasts, plan_of, record_steps
@@ -137,3 +144,41 @@ def test_lines_of_common_words_only_still_match(spark):
     rows = [(1, common * 5000), (2, "a b c d e f g\na b c\nb c a\na b c d e f g h rare")]
     found = remove_similar_lines(documents(spark, rows)).collect()
     assert sorted((row.doc_id, row.removed_lines) for row in found) == [(1, []), (2, [0, 2, 3])]
+
+
+def test_words_that_stand_in_thousands_of_lines_still_match(spark):
+    rows = [(1, "a b c d e f g h\n" * 5000), (2, "a b c d e f g\na b c\na b c d e f g h rare")]
+    found = remove_similar_lines(documents(spark, rows)).collect()
+    expected = [(1, list(range(1, 5000))), (2, [0, 2])]
+    assert sorted((row.doc_id, row.removed_lines) for row in found) == expected
+
+
+def test_texts_are_read_once_for_their_words_and_once_for_the_suspects(spark):
+    context = spark.sparkContext
+    reads, cached = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = context.parallelize([(1, "a b c d\na b c d e")], 1).map(counted)
+    remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert reads.value == 2
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_set_is_described_alike_in_any_order_and_begins_with_its_rarest_words(spark):
+    rows = [(1, "a b c d rare"), (1, "rare\td c  b a a"), (2, "rare"), (3, "a b c d\n" * 50)]
+    lines = materialize(_hashed_lines(keyed_texts(documents(spark, rows))))
+    described = _describe_lines(lines, _rarity(lines)[0], Fraction(4, 5)).drop("place").distinct()
+    alone, common, mixed = described.orderBy("size").collect()
+    assert (alone.size, common.size, mixed.size) == (1, 4, 5)
+    assert mixed.prefix == alone.prefix + common.prefix
+
+
+def test_words_that_share_a_short_hash_stay_different_words(spark):
+    many = _hashed_lines(keyed_texts(documents(spark, [(n, f"w{n}") for n in range(40_000)])))
+    alike = many.groupBy("words").agg(F.collect_list("place.doc_id").alias("ids"))
+    one, other = (f"w{n}" for n in alike.where("size(ids) = 2").first().ids)
+    rows = [(1, f"{one}\n{other}\na b c {one}\na b c {other}\na b c {one} {other}")]
+    assert remove_similar_lines(documents(spark, rows)).first().removed_lines == [4]
